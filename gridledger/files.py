@@ -1,0 +1,58 @@
+"""The few file-system calls the library needs, on whatever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed through Hadoop's ``FileSystem``, so local, HDFS and object-store paths all work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def create_temporary(self, label: str) -> str:
+        """Make a uniquely named subfolder that is removed when the application ends, and return its path."""
+        child = self._child(f"{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return child.toString()
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder does not exist."""
+        if not self._fs.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+        target, draft = self._child(name), self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was written by another job in the meantime")
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)

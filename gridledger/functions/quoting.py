@@ -1,0 +1,33 @@
+"""Python names and values as Spark SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def identifier(name: str) -> str:
+    """A column name, quoted so that spaces, dots and keywords are harmless."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> str:
+    return ", ".join(map(identifier, names))
+
+
+def text_literal(value: str) -> str:
+    """A string constant. ``$`` is escaped too, because Spark substitutes ``${...}`` before it parses."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(text_literal, values))})"
+
+
+def instant_literal(moment: datetime) -> str:
+    """A timestamp constant that means the same instant in every session time zone."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return f"timestamp_micros({(moment - EPOCH) // timedelta(microseconds=1)}L)"

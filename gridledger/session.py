@@ -1,0 +1,74 @@
+"""Session settings, shared scratch space and side-by-side execution of independent Spark jobs."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from gridledger.files import Folder
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default, INT96, carries no statistics, so filters on load times could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; ``settings`` adds to or overrides them."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("gridledger").config(map=chosen).getOrCreate()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir``, reachable by every executor, that lasts for the application."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared).create_temporary(label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back.
+
+    This cuts lineage in a way that survives the loss of any executor, and gives the optimizer the real size
+    of the data when it decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """Run independent tasks side by side, so that one's last stragglers do not leave the cluster idle.
+
+    Every task runs to its end; the first failure, in the order given, is raised afterwards.
+    """
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run ``task`` for every item side by side, and return the results by item."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, *(partial(task, item) for item in items))))
