@@ -1,0 +1,26 @@
+"""Deliberate stops, for rehearsing that a job recovers from a failure at a chosen point."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from gridledger.environment import Environment
+from gridledger.tables.table import Snapshot, Table
+
+
+class DrillStop(RuntimeError):
+    """Stands in for a crash."""
+
+
+def stop(at: object) -> None:
+    raise DrillStop(f"stopped on purpose at {at}")
+
+
+def stopping_at(env: Environment, target: Table) -> Environment:
+    """The same environment, except that a job stops when it has written data for ``target`` but not published it."""
+
+    def check(table: Table, _: Snapshot) -> None:
+        if table.path == target.path:
+            stop(table.path)
+
+    return replace(env, before_publish=check)

@@ -1,0 +1,90 @@
+"""A table with one row per key, where an upsert writes only the rows that change."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridledger.functions.quoting import identifiers
+from gridledger.operators.frames import derive, union_all
+from gridledger.operators.latest import greatest_first, latest_per_key
+from gridledger.operators.lookup import restrict
+from gridledger.tables.table import Part, Snapshot, Table
+
+MAX_PARTS = 8
+
+
+class KeyedTable(Table):
+    """Each upsert is a part of its own, and a key's row is the one in the latest part that has it.
+
+    Parts are folded into one when there are ``MAX_PARTS`` of them. The first upsert creates the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options: Any):
+        super().__init__(spark, path, **options)
+        self.keys = list(keys)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``only``. The others are dropped before any shuffle."""
+        snapshot = self.snapshot()
+        stored = self.scan(snapshot)
+        if only is None:
+            rows = self._resolve(snapshot, stored)
+        elif set(only.columns) <= set(self.keys):
+            rows = self._resolve(snapshot, restrict(stored, only))
+        else:
+            ever_matched = restrict(stored, only).select(*self.keys)
+            rows = restrict(self._resolve(snapshot, restrict(stored, ever_matched)), only)
+        return rows.drop("_write", "_removed")
+
+    def last_upserted(self) -> DataFrame:
+        """The rows that the most recent upsert wrote."""
+        snapshot = self.snapshot()
+        return self.scan(snapshot, snapshot.parts[-1:]).where("NOT _removed").drop("_write", "_removed")
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Insert or replace one row per key. A row whose optional ``_removed`` column is true removes its key."""
+        base = self._snapshot_or_blank()
+        parts = base.parts
+        if len(parts) >= MAX_PARTS:
+            parts = (Part(self._write(self._resolve(base, self.scan(base)))),)
+        removed = "_removed" if "_removed" in rows.columns else "false"
+        rows = derive(rows, _removed=removed, _write=f"{base.number + 1}L")
+        self._publish(replace(base, schema=rows.schema), [*parts, Part(self._write(rows))], **notes)
+
+    def keep_greatest(self, rows: DataFrame, order: Sequence[str], remember: Sequence[str] = (), **notes: Any) -> None:
+        """Upsert each key's row with the greatest ``order`` values, unless the stored row is at least as great.
+
+        The outcome is the same for any order and batching of the rows. The ``remember`` columns of the row that
+        was replaced are kept in the struct ``replaced``, which is null for a new key.
+        """
+        contenders = derive(latest_per_key(rows, self.keys, order), _stored="false")
+        if self.exists():
+            stored = self.read(only=rows.select(*self.keys)).drop("replaced")
+            contenders = contenders.unionByName(derive(stored, _stored="true"))
+        duel = greatest_first(self.keys, [*order, "_stored"])
+        outcome = {"_place": f"row_number() OVER {duel}"}
+        if remember:
+            outcome["replaced"] = f"lead(struct({identifiers(remember)})) OVER {duel}"
+        winners = derive(contenders, **outcome).where("_place = 1 AND NOT _stored")
+        self.upsert(winners.drop("_place", "_stored"), **notes)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole content of the ``groups``, writing only the differences."""
+        if not self.exists():
+            self.upsert(rows, **notes)
+            return
+        both = union_all([derive(rows, _removed="false"), derive(self.read(only=groups), _removed="true")])
+        new_first = f"(PARTITION BY {identifiers(self.keys)} ORDER BY _removed)"
+        content = f"struct({identifiers(rows.columns)})"
+        compared = derive(
+            both, _place=f"row_number() OVER {new_first}", _same=f"lead({content}) OVER {new_first} <=> {content}"
+        )
+        self.upsert(compared.where("_place = 1 AND NOT _same").drop("_place", "_same"), **notes)
+
+    def _resolve(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
+        latest = latest_per_key(stored, self.keys, ["_write"]) if len(snapshot.parts) > 1 else stored
+        return latest.where("NOT _removed")
