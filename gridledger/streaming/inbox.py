@@ -1,0 +1,39 @@
+"""Raw rows as streams, and replaying stored raw tables through a streaming job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+from gridledger.environment import Environment
+from gridledger.files import Folder
+from gridledger.session import run_each
+from gridledger.sources.feeds import Feed, RawRows
+from gridledger.streaming.runner import file_stream
+
+Result = TypeVar("Result")
+
+
+def arrivals(env: Environment, feed: Feed) -> DataFrame:
+    """The raw rows that reach the feed's inbox, as a stream."""
+    Folder(env.spark, env.inbox(feed)).create()
+    return file_stream(env.spark).schema(feed.schema).parquet(env.inbox(feed))
+
+
+def deliver(env: Environment, raw: RawRows) -> None:
+    """Put raw rows into their feeds' inboxes."""
+    run_each(env.spark, lambda feed: raw[feed].write.mode("append").parquet(env.inbox(feed)), raw)
+
+
+def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result], waves: int = 2) -> Result:
+    """Deliver stored raw tables in waves, running ``job`` after each, and return what its last run returns.
+
+    The job stops after every wave and resumes from its recorded progress. Files are dealt to the waves without
+    regard to time, so later waves bring rows that are older than some already processed.
+    """
+    for wave in range(waves):
+        deliver(env, {feed: rows.where(f"pmod(xxhash64(_source_file), {waves}) = {wave}") for feed, rows in raw.items()})
+        result = job(env)
+    return result

@@ -1,0 +1,52 @@
+"""A stored table that follows a stream exactly, however late its rows are.
+
+Watermarks bound a stream's state by dropping late rows, which these tables must not do. Their state is a table of
+facts instead, one per key. Each batch updates the facts, and the view is derived again for just the groups in
+which a fact changed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from gridledger.environment import Environment
+from gridledger.streaming.runner import run_batches
+from gridledger.tables.keyed import KeyedTable
+
+
+@dataclass(frozen=True)
+class LiveView:
+    """Of the rows with the same ``fact_key``, the one with the greatest ``precedence`` is the fact.
+
+    ``compute`` turns all facts of some groups into those groups' rows of the view, which are unique by ``view_key``.
+    """
+
+    name: str
+    fact_key: Sequence[str]
+    precedence: Sequence[str]
+    group: Sequence[str]
+    view_key: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+
+    def follow(self, env: Environment, stream: DataFrame) -> KeyedTable:
+        """Process everything that is waiting in ``stream`` and return the view."""
+        facts = env.keyed_table(f"state/{self.name}_facts", self.fact_key)
+        view = env.keyed_table(f"live/{self.name}", self.view_key)
+        can_move = not set(self.group) <= set(self.fact_key)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # Each table notes the batch with its rows, so a stop between the two writes is finished on restart.
+            if not facts.has_reached(batch_id):
+                facts.keep_greatest(batch, self.precedence, self.group if can_move else (), position=batch_id)
+            if not view.has_reached(batch_id):
+                changed = facts.last_upserted()
+                groups = changed.select(*self.group)
+                if can_move:
+                    groups = groups.unionByName(changed.where("replaced IS NOT NULL").select("replaced.*"))
+                view.replace_groups(groups, self.compute(facts.read(only=groups)), position=batch_id)
+
+        run_batches(stream, env.progress(self.name), apply)
+        return view
