@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from gridledger.conform.crosswalk import assign_der_type
 from gridledger.conform.entities import INSTALLED_DER, PLANNED_DER, Entity
+from gridledger.functions.periods import first_stamp_after
+from gridledger.functions.quoting import instant_literal
 from gridledger.functions.records import business_key, listed_keys
 from gridledger.operators.frames import derive, union_all
 from gridledger.operators.latest import latest_per_key
@@ -85,6 +88,13 @@ def conform_by_load(entity: Entity, raw: RawRows, stamp: str, crosswalk: DataFra
     return unify(entity, parts, crosswalk, keep=["effective_from"])
 
 
+def conform_at(entity: Entity, raw: RawRows, stamps: Sequence[datetime], crosswalk: DataFrame | None = None) -> DataFrame:
+    """``conform_by_load`` for loads with the given stamps. All rows must have been ingested before the last."""
+    if len(stamps) == 1:
+        return derive(conform(entity, raw, crosswalk), effective_from=instant_literal(stamps[0]))
+    return conform_by_load(entity, raw, first_stamp_after("_ingested_at", stamps), crosswalk)
+
+
 def all_der(installed: DataFrame, planned: DataFrame) -> DataFrame:
     """Installed and planned DER in one frame, told apart by ``der_status``."""
     return union_all([derive(installed, der_status="'installed'"), derive(planned, der_status="'planned'")])

@@ -39,9 +39,13 @@ class Environment:
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", keys, before_publish=self.before_publish)
 
+    @property
+    def landing_zone(self) -> str:
+        return f"{self.root}/landing"
+
     def landing(self, feed: Feed) -> str:
         """The folder into which the feed's CSV files are dropped."""
-        return f"{self.root}/landing/{feed.name}"
+        return f"{self.landing_zone}/feed={feed.name}"
 
     def inbox(self, feed: Feed) -> str:
         """The folder from which the streaming jobs take the feed's raw rows, as Parquet files."""

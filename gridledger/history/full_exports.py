@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql.types import StringType
 
-from gridledger.conform.entities import CIRCUIT, Entity
-from gridledger.conform.links import circuits_in_history, flag_links
-from gridledger.conform.records import conform_by_load
+from gridledger.conform.entities import Entity
+from gridledger.conform.links import flag_links
+from gridledger.conform.records import conform_at
 from gridledger.environment import Environment
 from gridledger.functions.quoting import instant_literal, text_array
+from gridledger.history.loads import stored_circuits
 from gridledger.history.merge import timeline_of, versions_of
 from gridledger.operators.frames import derive
 from gridledger.tables.history import HistoryTable
@@ -37,10 +38,9 @@ def merge_export(env: Environment, entity: Entity, load_ts: datetime) -> None:
     raw = {feed: env.raw(feed).read_load_month(load_ts) for feed in entity.feeds}
     exporters = [feed.utility for feed in entity.feeds if load_ts in env.raw(feed).load_stamps()]
 
-    observed = conform_by_load(entity, raw, stamp, env.crosswalk.read())
+    observed = conform_at(entity, raw, [load_ts], env.crosswalk.read())
     if entity.is_der:
-        circuits = circuits_in_history(env.history(CIRCUIT).valid_after(load_ts))
-        observed = flag_links(observed, circuits, at="effective_from")
+        observed = flag_links(observed, stored_circuits(env, load_ts), at="effective_from")
     timeline = derive(
         timeline_of(history.current(), observed), last_seen=f"max(effective_from) OVER (PARTITION BY {entity.key})"
     )

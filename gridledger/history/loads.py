@@ -14,22 +14,18 @@ from pyspark.sql import DataFrame
 
 from gridledger.conform.crosswalk import apply_edits
 from gridledger.conform.entities import CIRCUIT, ENTITIES, Entity
-from gridledger.conform.links import circuits_in_history, flag_links
-from gridledger.conform.records import conform_by_load, latest_rows
+from gridledger.conform.links import circuits_in_feeds, circuits_in_history, flag_links
+from gridledger.conform.records import conform_at, latest_rows
 from gridledger.environment import Environment
-from gridledger.functions.periods import first_stamp_after
 from gridledger.history.merge import timeline_of, versions_of
 from gridledger.history.reports import drop_effect
 from gridledger.operators.frames import union_all
 from gridledger.session import run_each
-from gridledger.sources.feeds import Feed, RawRows
+from gridledger.sources.feeds import CIRCUIT_FEEDS, Feed, RawRows
 from gridledger.tables.raw import Bookmark
 
 log = logging.getLogger(__name__)
 
-# Rereading a few exports is cheaper than rewriting the latest segments on every load.
-LOADS_BETWEEN_SEGMENT_SNAPSHOTS = 4
-
 
 def run_load(env: Environment, load_ts: datetime, entities: Sequence[Entity] = ENTITIES) -> None:
     """Merge everything ingested before ``load_ts`` into the histories, all under that one stamp."""
@@ -39,20 +35,27 @@ def run_load(env: Environment, load_ts: datetime, entities: Sequence[Entity] = E
 def run_loads(env: Environment, stamps: Sequence[datetime], entities: Sequence[Entity] = ENTITIES) -> None:
     """Merge several loads with one write per history. The versions are those that load-by-load merging gives.
 
-    Circuits go first, because DER are linked to the circuits of the same load.
+    Circuits go first, because DER are linked to the stored circuits of the same load.
     """
     for stage in ([each for each in entities if not each.is_der], [each for each in entities if each.is_der]):
         run_each(env.spark, lambda entity: merge_loads(env, entity, stamps), stage)
 
 
-def catch_up(env: Environment, entities: Sequence[Entity] = ENTITIES, through: datetime | None = None) -> None:
-    """Merge every monthly load that the raw tables call for, up to and including the stamp ``through``."""
-    stamps = env.load_stamps(feed for entity in entities for feed in entity.feeds)
-    run_loads(env, [stamp for stamp in stamps if through is None or stamp <= through], entities)
+def backfill(env: Environment, stamps: Sequence[datetime], entities: Sequence[Entity] = ENTITIES) -> None:
+    """``run_loads`` for filling new histories with past monthly loads.
+
+    All raw rows are read anyway, so the circuits that each load saw are taken from them and no history has to wait
+    for another.
+    """
+    circuits = reported_circuits(env)
+    run_each(env.spark, lambda entity: merge_loads(env, entity, stamps, circuits), entities)
+
 
+def merge_loads(env: Environment, entity: Entity, stamps: Sequence[datetime], circuits: DataFrame | None = None) -> None:
+    """Merge loads into one entity's history. Loads that it already holds are skipped.
 
-def merge_loads(env: Environment, entity: Entity, stamps: Sequence[datetime]) -> None:
-    """Merge loads into one entity's history. Loads that it already holds are skipped."""
+    DER are linked to ``circuits``, by default those in the stored circuit history.
+    """
     history = env.history(entity)
     stamps = history.pending(stamps)
     if not stamps:
@@ -68,20 +71,29 @@ def merge_loads(env: Environment, entity: Entity, stamps: Sequence[datetime]) ->
     raw = {}
     for feed in entity.feeds:
         if feed.section:
-            raw[feed] = _all_segments(env, feed, history.loads(), stamps[-1])
+            raw[feed] = _segment_rows(env, feed, stamps)
         else:
             raw[feed], bookmark = env.raw(feed).read_since(Bookmark.from_note(bookmarks.get(feed.name)), stamps[-1])
             bookmarks[feed.name] = bookmark.to_note()
 
-    observed = conform_by_load(entity, raw, first_stamp_after("_ingested_at", stamps), crosswalk)
+    observed = conform_at(entity, raw, stamps, crosswalk)
     if entity.is_der:
-        circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
-        observed = flag_links(observed, circuits, at="effective_from")
+        observed = flag_links(observed, stored_circuits(env, stamps[0]) if circuits is None else circuits, "effective_from")
     versions = versions_of(entity, timeline_of(history.current(), observed))
     history.advance(versions, stamps, entity.layout, bookmarks=bookmarks, **notes)
     log.info("%s: merged %d load(s) up to %s", entity.name, len(stamps), stamps[-1])
 
 
+def reported_circuits(env: Environment) -> DataFrame:
+    """The circuits to link DER to, from the raw tables."""
+    return circuits_in_feeds({feed: env.raw(feed).read() for feed in CIRCUIT_FEEDS})
+
+
+def stored_circuits(env: Environment, first_load: datetime) -> DataFrame:
+    """The circuits to link DER to in loads from ``first_load`` on, from the circuit history."""
+    return circuits_in_history(env.history(CIRCUIT).valid_after(first_load))
+
+
 def load_drop(env: Environment, drop: RawRows, load_ts: datetime) -> DataFrame:
     """Append a drop to the raw tables and run one load. Returns its effect on each entity and utility."""
     before = {entity: env.history(entity).read() for entity in ENTITIES}
@@ -95,18 +107,21 @@ def revise_crosswalk(env: Environment, edits: DataFrame) -> None:
     env.crosswalk.rebuild(apply_edits(env.crosswalk.read(), edits))
 
 
-def _all_segments(env: Environment, feed: Feed, merged: Sequence[datetime], before: datetime) -> DataFrame:
-    """Raw rows that include every segment's latest one, since segments that were not delivered again still count.
+def _segment_rows(env: Environment, feed: Feed, stamps: Sequence[datetime]) -> DataFrame:
+    """Raw rows that include each segment's latest one at each load, since a segment that is not resent still counts.
 
-    A stored snapshot of the latest segments stands in for the older rows. It never gets ahead of the loads merged.
+    A stored table of the latest segments stands in for all older rows, and a single load brings it up to date.
     """
-    raw, snapshot = env.raw(feed), env.table(f"state/{feed.name}_latest")
-
-    def rows_before(moment: datetime) -> tuple[DataFrame, Bookmark]:
-        rows, bookmark = raw.read_since(Bookmark.from_note(snapshot.note("bookmark")), moment)
-        return (union_all([snapshot.read(), rows]) if snapshot.exists() else rows), bookmark
-
-    if len(merged) - snapshot.note("loads", 0) >= LOADS_BETWEEN_SEGMENT_SNAPSHOTS:
-        rows, bookmark = rows_before(merged[-1])
-        snapshot.rebuild(latest_rows(feed, rows), bookmark=bookmark.to_note(), loads=len(merged))
-    return rows_before(before)[0]
+    latest = env.table(f"state/{feed.name}_latest")
+    bookmark = Bookmark.from_note(latest.note("bookmark"))
+    if bookmark and bookmark.before > stamps[0]:
+        # Left by a later load that failed; it would hide rows that these earlier loads must see.
+        bookmark = None
+    rows, reached = env.raw(feed).read_since(bookmark, stamps[-1])
+    if bookmark:
+        rows = union_all([latest.read(), rows])
+    if len(stamps) > 1:
+        return rows
+    if reached != bookmark:
+        latest.rebuild(latest_rows(feed, rows), bookmark=reached.to_note())
+    return latest.read()

@@ -23,14 +23,14 @@ from gridledger.functions.periods import start_of_next_month
 from gridledger.functions.quoting import EPOCH, instant_literal
 from gridledger.history.changes import publish_history_changes
 from gridledger.history.full_exports import export_history, merge_export
-from gridledger.history.loads import catch_up, merge_loads, revise_crosswalk, run_load, run_loads
+from gridledger.history.loads import backfill, merge_loads, reported_circuits, revise_crosswalk, run_load
 from gridledger.history.merge import replay_history
 from gridledger.history.reports import column_churn, count_current, integrity, load_summary, merge_actions, retyped_der
 from gridledger.history.segment_rollup import SegmentRollup
 from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.quality.quarantine import quarantine_new_rows
-from gridledger.session import run_each, run_together
+from gridledger.session import materialize, run_each, run_together
 from gridledger.sources.dataset import read_feeds, read_table
 from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, FEEDS, INSTALLED_FEEDS, PLANNED_FEEDS, U1_CIRCUITS
 
@@ -65,7 +65,7 @@ def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest load into histories that hold all earlier ones, and show what happened to every key."""
     env = open_dataset(spark, data_dir)
     earlier, newest = split_last(env.load_stamps())
-    run_loads(env, earlier)
+    backfill(env, earlier)
     run_load(env, newest)
     raw = {feed: env.raw(feed).read() for feed in FEEDS}
     return union_all(merge_actions(entity, env.history(entity).read(), raw, newest) for entity in ENTITIES)
@@ -75,11 +75,10 @@ def setup_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``hybrid_flag`` to the filled history of installed DER before its last load; only newer versions have it."""
     env = open_dataset(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
     earlier, newest = split_last(env.load_stamps())
-    merge_loads(env, CIRCUIT, [*earlier, newest])
-    merge_loads(env, INSTALLED_DER, earlier)
+    backfill(env, earlier, [INSTALLED_DER])
     widened = INSTALLED_DER.with_attribute(HYBRID_FLAG)
     set_up(env, [widened])
-    merge_loads(env, widened, [newest])
+    merge_loads(env, widened, [newest], reported_circuits(env))
     shown = ["der_bk", "effective_from", "effective_to", "is_current", "nameplate_rating_mw", HYBRID_FLAG.name]
     return env.history(widened).read().select(*shown)
 
@@ -87,7 +86,7 @@ def setup_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosswalk_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``der_type_edits`` to the crosswalk, run one more load, and list the DER that it retypes."""
     env = open_dataset(spark, data_dir, DER_FEEDS)
-    catch_up(env, DER_ENTITIES)
+    backfill(env, env.load_stamps(), DER_ENTITIES)
     revise_crosswalk(env, read_table(spark, data_dir, "der_type_edits"))
     _, newest = split_last(env.load_stamps())
     reload_ts = start_of_next_month(newest)
@@ -158,13 +157,11 @@ def split_last(stamps: Sequence[datetime]) -> tuple[Sequence[datetime], datetime
 
 def _history_load_by_load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     env = open_dataset(spark, data_dir, {*CIRCUIT_FEEDS, *entity.feeds})
-    stamps = env.load_stamps()
 
     def merge_all() -> None:
-        if entity.is_der:
-            merge_loads(env, CIRCUIT, stamps)
-        for load_ts in stamps:
-            merge_loads(env, entity, [load_ts])
+        circuits = materialize(reported_circuits(env)) if entity.is_der else None
+        for load_ts in env.load_stamps():
+            merge_loads(env, entity, [load_ts], circuits)
 
     run_together(spark, merge_all, partial(quarantine_new_rows, env, entity.feeds))
     return flattened(env.history(entity).read())

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 
 from gridledger.functions.parsing import BYTE_ORDER_MARK
 from gridledger.functions.quoting import text_array
+from gridledger.ingest.deliveries import FILE, IS_KNOWN_FEED
 from gridledger.ingest.headers import file_headers, record_lines
 from gridledger.operators.frames import derive
 from gridledger.sources.feeds import FEEDS
 
-FILE = ("feed", "file_name")
-
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """For each file, how its header differs from its feed's columns: missing, extra or reordered names."""
     schemas = ", ".join(f"'{feed.name}', {text_array(feed.columns)}" for feed in FEEDS)
-    headers = derive(file_headers(_of_known_feeds(lines), FILE), expected=f"map({schemas})[feed]")
+    headers = derive(file_headers(lines.where(IS_KNOWN_FEED), FILE), expected=f"map({schemas})[feed]")
     is_extra = "NOT array_contains(expected, name) OR array_position(names, name) <= i"
     return headers.selectExpr(
         *FILE,
@@ -30,7 +29,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have fewer or more fields than the header of their file."""
-    lines = _of_known_feeds(lines)
+    lines = lines.where(IS_KNOWN_FEED)
     counted = record_lines(lines, file_headers(lines, FILE), FILE).selectExpr(
         *FILE, "line_no", "size(names) AS expected_fields", "size(fields) AS found_fields", "line_text"
     )
@@ -42,7 +41,3 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "found_fields",
         "line_text",
     )
-
-
-def _of_known_feeds(lines: DataFrame) -> DataFrame:
-    return lines.where(lines["feed"].isin([feed.name for feed in FEEDS]))

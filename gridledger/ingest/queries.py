@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +11,10 @@ from gridledger.environment import Environment
 from gridledger.functions.quoting import identifier, text_literal
 from gridledger.functions.records import record_text
 from gridledger.ingest.audit import header_drift, malformed_lines
-from gridledger.ingest.deliveries import arrival_months, delivered_name, land_files
+from gridledger.ingest.deliveries import WaitingFiles, delivered_name
 from gridledger.ingest.headers import rescued_text
 from gridledger.ingest.loader import Ingest
 from gridledger.operators.frames import aggregate, union_all
-from gridledger.session import run_each
 from gridledger.sources.dataset import read_table
 from gridledger.sources.feeds import AUDIT_COLUMNS, FEEDS, Feed
 
@@ -25,11 +23,6 @@ def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
-def land_all(env: Environment, lines: DataFrame, month: date | None = None) -> None:
-    """Put every feed's waiting files, or those of one month, into its landing folder."""
-    run_each(env.spark, lambda feed: land_files(lines, feed, env.landing(feed), month), FEEDS)
-
-
 def landing_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header of each waiting file drifts from its feed's schema."""
     return header_drift(waiting_lines(spark, data_dir))
@@ -43,7 +36,7 @@ def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all waiting files, and show every stored raw row with its rescued fields and lineage."""
     env = Environment.temporary(spark)
-    land_all(env, waiting_lines(spark, data_dir))
+    WaitingFiles(waiting_lines(spark, data_dir)).land(env)
     Ingest(env).run()
     return union_all(
         env.raw(feed)
@@ -66,8 +59,8 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Files land month by month, with a run after each. The last run is stopped between storing its rows and recording
     its progress, and is restarted. One further run finds nothing new.
     """
-    env, lines = Environment.temporary(spark), waiting_lines(spark, data_dir)
-    months = arrival_months(lines)
+    env, files = Environment.temporary(spark), WaitingFiles(waiting_lines(spark, data_dir))
+    months = files.months()
     stored, parts_seen = [], dict.fromkeys(FEEDS, 0)
 
     def run(run_no: int) -> None:
@@ -82,7 +75,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             )
 
     for run_no, month in enumerate(months, start=1):
-        land_all(env, lines, month)
+        files.land(env, month)
         if month == months[-1]:
             with suppress(DrillStop):
                 Ingest(env, after_store=stop).run()
@@ -94,11 +87,11 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest month by month, letting new header names become columns, and show how full every column ends up."""
-    env, lines = Environment.temporary(spark), waiting_lines(spark, data_dir)
+    env, files = Environment.temporary(spark), WaitingFiles(waiting_lines(spark, data_dir))
     for feed in FEEDS:
         env.raw(feed).declare(feed.schema)
-    for month in arrival_months(lines):
-        land_all(env, lines, month)
+    for month in files.months():
+        files.land(env, month)
         Ingest(env, widen=True).run()
     return union_all(_column_fill(env, feed) for feed in FEEDS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from gridledger.conform.crosswalk import standard_crosswalk
 from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.environment import Environment
-from gridledger.history.loads import catch_up
+from gridledger.history.loads import backfill
 from gridledger.serving.publish import STORED_FEEDER_SCHEMA
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA
 from gridledger.session import run_each
@@ -49,5 +49,5 @@ def open_dataset(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEE
 def load_dataset(spark: SparkSession, data_dir: str) -> Environment:
     """``open_dataset``, with all monthly loads merged into the histories."""
     env = open_dataset(spark, data_dir)
-    catch_up(env)
+    backfill(env, env.load_stamps())
     return env

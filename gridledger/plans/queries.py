@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.conform.entities import DER_ENTITIES, ENTITIES, INSTALLED_DER
 from gridledger.drills import DrillStop, stopping_at
 from gridledger.environment import Environment
-from gridledger.history.loads import run_loads
+from gridledger.history.loads import backfill
 from gridledger.history.reports import check_one_current_version
+from gridledger.ingest.deliveries import WaitingFiles
 from gridledger.ingest.loader import Ingest
-from gridledger.ingest.queries import land_all, waiting_lines
+from gridledger.ingest.queries import waiting_lines
 from gridledger.operators.frames import aggregate
 from gridledger.plans.bootstrap import open_dataset
 from gridledger.plans.refresh import refresh
@@ -34,7 +35,7 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     env = _with_waiting_files(spark, data_dir)
     Ingest(env).run()
-    run_loads(env, env.load_stamps()[:-1])
+    backfill(env, env.load_stamps()[:-1])
     for table in (env.history(INSTALLED_DER), env.der_by_feeder):
         with suppress(DrillStop):
             refresh(stopping_at(env, table))
@@ -51,5 +52,5 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_waiting_files(spark: SparkSession, data_dir: str) -> Environment:
     env = open_dataset(spark, data_dir)
-    land_all(env, waiting_lines(spark, data_dir))
+    WaitingFiles(waiting_lines(spark, data_dir)).land(env)
     return env

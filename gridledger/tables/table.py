@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,16 @@ class Snapshot:
     parts: tuple[Part, ...] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        parts = [asdict(part) for part in self.parts]
+        return json.dumps({"number": self.number, "schema": self.schema.jsonValue(), "parts": parts, "notes": self.notes})
+
+    @classmethod
+    def from_json(cls, text: str) -> Snapshot:
+        stored = json.loads(text)
+        parts = tuple(Part(**part) for part in stored["parts"])
+        return cls(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["notes"])
+
 
 class Table:
     """A table at ``path``.
@@ -53,6 +64,7 @@ class Table:
         self.path = path
         self._before_publish = before_publish
         self._markers = Folder(spark, f"{path}/_published")
+        self._read_marker = lru_cache(maxsize=1)(self._markers.read_text)
 
     def exists(self) -> bool:
         return self._newest_marker() is not None
@@ -61,9 +73,7 @@ class Table:
         marker = self._newest_marker()
         if marker is None:
             raise FileNotFoundError(f"there is no table at {self.path}; has setup been run?")
-        stored = json.loads(self._markers.read_text(marker))
-        parts = tuple(Part(**part) for part in stored["parts"])
-        return Snapshot(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["notes"])
+        return Snapshot.from_json(self._read_marker(marker))
 
     def note(self, name: str, default: Any = None) -> Any:
         return self.snapshot().notes.get(name, default) if self.exists() else default
@@ -136,13 +146,7 @@ class Table:
         snapshot = Snapshot(base.number + 1, base.schema, tuple(parts), {**base.notes, **notes})
         if self._before_publish:
             self._before_publish(self, snapshot)
-        marker = {
-            "number": snapshot.number,
-            "schema": snapshot.schema.jsonValue(),
-            "parts": [asdict(part) for part in snapshot.parts],
-            "notes": snapshot.notes,
-        }
-        self._markers.publish_text(f"{snapshot.number:012d}.json", json.dumps(marker))
+        self._markers.publish_text(f"{snapshot.number:012d}.json", snapshot.to_json())
 
 
 def states_of(*tables: Table) -> list[int]:
