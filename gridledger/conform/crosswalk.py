@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.operators.frames import constant_rows, derive
+from gridledger.operators.frames import constant_rows
 from gridledger.operators.latest import latest_per_key
 from gridledger.operators.lookup import lookup
 
-CODE = ("source_utility", "der_type_source")
-CROSSWALK_COLUMNS = (*CODE, "der_type_canonical")
+CODE = ["source_utility", "der_type_source"]
+CROSSWALK_COLUMNS = [*CODE, "der_type_canonical"]
 FALLBACK_TYPE = "OTHER"
 
 # The type codes each utility is known to use, with their canonical types. Codes match exactly.
@@ -62,18 +63,21 @@ def standard_crosswalk(spark: SparkSession) -> DataFrame:
 
 
 def with_crosswalk_entry(der: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
-    """Add ``der_type_canonical``, null where the crosswalk (by default the standard one) lacks the code."""
-    return lookup(der, standard_crosswalk(der.sparkSession) if crosswalk is None else crosswalk, CODE)
+    """Add ``der_type_canonical``, null where the crosswalk lacks the code.
+
+    The default is the standard crosswalk, whose few rows are broadcast. Any other is left to Spark to measure.
+    """
+    return lookup(der, F.broadcast(standard_crosswalk(der.sparkSession)) if crosswalk is None else crosswalk, CODE)
 
 
 def assign_der_type(der: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
     """Set ``der_type`` from the crosswalk; unknown and null codes get the fallback type."""
-    entries = with_crosswalk_entry(der, crosswalk)
-    return derive(entries, der_type=f"coalesce(der_type_canonical, '{FALLBACK_TYPE}')").drop("der_type_canonical")
+    der_type = F.coalesce("der_type_canonical", F.lit(FALLBACK_TYPE))
+    return with_crosswalk_entry(der, crosswalk).withColumn("der_type", der_type).drop("der_type_canonical")
 
 
 def apply_edits(crosswalk: DataFrame, edits: DataFrame) -> DataFrame:
     """The crosswalk after ``edits``. A code's greatest ``edit_id`` wins; a null type removes the code."""
     final = latest_per_key(edits, CODE, ["edit_id"]).select(*CROSSWALK_COLUMNS)
-    untouched = crosswalk.join(final, list(CODE), "left_anti")
-    return untouched.unionByName(final.where("der_type_canonical IS NOT NULL"))
+    untouched = crosswalk.join(final, CODE, "left_anti")
+    return untouched.unionByName(final.where(F.col("der_type_canonical").isNotNull()))

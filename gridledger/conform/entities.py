@@ -1,12 +1,15 @@
-"""The common model, declared once: every column's type, meaning, source in each utility and part in history.
+"""The common model, declared once: every column's type, its meaning and its part in history.
 
 Conforming, table schemas, change detection and content hashes are all derived from these declarations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -20,10 +23,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from gridledger.functions.parsing import parse_date, parse_number
-from gridledger.functions.records import content_hash, positive_amounts
+from gridledger.conform.mappings import CIRCUIT_SOURCES, INSTALLED_SOURCES, PLANNED_SOURCES, Source
+from gridledger.functions.records import content_hash
 from gridledger.operators.rollup import GREATEST, LEAST, ROUNDED_SUM, TALLY, Measure
-from gridledger.sources.feeds import CIRCUIT_FEEDS, INSTALLED_FEEDS, PLANNED_FEEDS, TECHNOLOGY_COLUMNS, Feed
+from gridledger.sources.feeds import Feed
 
 STRING, DOUBLE, DATE, TIMESTAMP, BOOLEAN = StringType(), DoubleType(), DateType(), TimestampType(), BooleanType()
 
@@ -32,35 +35,31 @@ STRING, DOUBLE, DATE, TIMESTAMP, BOOLEAN = StringType(), DoubleType(), DateType(
 class Attribute:
     """A column of the common model.
 
-    ``u1`` and ``u2`` are SQL over that utility's raw row; without one the column is null for the utility, or is
-    filled by a later step. Only a change in a ``tracked`` column opens a history version. ``rollup`` says how the
-    values of segments combine, where a feed delivers segments.
+    Only a change in a ``tracked`` column opens a history version. ``rollup`` says how the values of segments
+    combine, where a feed delivers segments.
     """
 
     name: str
     type: DataType
     comment: str
-    u1: str | None = None
-    u2: str | None = None
     tracked: bool = True
     rollup: Measure = GREATEST
 
-    def source(self, feed: Feed) -> str | None:
-        return {"U1": self.u1, "U2": self.u2}[feed.utility]
-
     @property
     def field(self) -> StructField:
         return StructField(self.name, self.type, metadata={"comment": self.comment})
 
 
 LINEAGE = (
-    Attribute("source_file", STRING, "File that delivered the row", "_source_file", "_source_file", tracked=False),
-    Attribute("load_batch_id", STRING, "Ingest batch of that file", "_batch_id", "_batch_id", tracked=False),
-    Attribute("_ingested_at", TIMESTAMP, "When that file was read", "_ingested_at", "_ingested_at", tracked=False),
+    Attribute("source_file", STRING, "File that delivered the row", tracked=False),
+    Attribute("load_batch_id", STRING, "Ingest batch of that file", tracked=False),
+    Attribute("_ingested_at", TIMESTAMP, "When that file was read", tracked=False),
 )
 
+EFFECTIVE_FROM = Attribute("effective_from", TIMESTAMP, "Stamp of the load that opened the version")
+
 VERSIONING = (
-    Attribute("effective_from", TIMESTAMP, "Stamp of the load that opened the version"),
+    EFFECTIVE_FROM,
     Attribute("effective_to", TIMESTAMP, "Stamp of the load that closed the version; null while it is current"),
     Attribute("is_current", BOOLEAN, "Whether the version is still open"),
     Attribute("row_hash", STRING, "SHA-256 digest of the tracked columns"),
@@ -69,19 +68,23 @@ VERSIONING = (
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """A kind of record that both utilities report. Its tables are laid out by the columns in ``layout``."""
+    """A kind of record that the utilities report. Its tables are laid out by the columns in ``layout``."""
 
     name: str
     key: str
     id: str
-    feeds: tuple[Feed, ...]
     capacity: str
     layout: tuple[str, ...]
     attributes: tuple[Attribute, ...]
+    sources: Mapping[Feed, Mapping[str, Source]]
 
     def __repr__(self) -> str:
         return f"Entity({self.name})"
 
+    @property
+    def feeds(self) -> tuple[Feed, ...]:
+        return tuple(self.sources)
+
     @property
     def is_der(self) -> bool:
         """DER have a type to map through the crosswalk and a circuit to link to."""
@@ -91,16 +94,12 @@ class Entity:
     def tracked(self) -> tuple[str, ...]:
         return tuple(attribute.name for attribute in self.attributes if attribute.tracked)
 
-    @property
-    def row_hash(self) -> str:
-        return content_hash({each.name: each.type.simpleString() for each in self.attributes if each.tracked})
-
     @property
     def schema(self) -> StructType:
         identity = (
             Attribute(self.key, STRING, "Business key: the utility and the id, joined by a bar"),
             Attribute("source_utility", STRING, "Utility that reports the record"),
-            Attribute(self.id, STRING, "The utility's own id, which the other utility may use too"),
+            Attribute(self.id, STRING, "The utility's own id, which another utility may use too"),
         )
         return StructType([attribute.field for attribute in identity + self.attributes])
 
@@ -108,108 +107,106 @@ class Entity:
     def history_schema(self) -> StructType:
         return StructType([*self.schema, *(attribute.field for attribute in VERSIONING)])
 
-    def with_attribute(self, attribute: Attribute) -> Entity:
-        """The same entity with one more column."""
-        others = tuple(each for each in self.attributes if each.name != attribute.name)
-        return replace(self, attributes=(*others, attribute))
+    def label(self) -> Column:
+        """The column ``entity``, which tells the entities apart in reports that cover several."""
+        return F.lit(self.name).alias("entity")
+
+    def row_hash(self) -> Column:
+        return content_hash(each.field for each in self.attributes if each.tracked).alias("row_hash")
 
-    def without(self, attributes: tuple[Attribute, ...]) -> Entity:
-        return replace(self, attributes=tuple(each for each in self.attributes if each not in attributes))
+    def sources_in(self, feed: Feed) -> dict[Attribute, Source]:
+        """The attributes that a feed delivers, each with its source."""
+        return {each: self.sources[feed][each.name] for each in self.attributes if each.name in self.sources[feed]}
 
+    def with_attribute(self, attribute: Attribute, sources: Mapping[Feed, Source]) -> Entity:
+        """The same entity with one more column, which the given feeds deliver."""
+        widened = {feed: {**self.sources[feed], attribute.name: source} for feed, source in sources.items()}
+        return replace(self, attributes=(*self.attributes, attribute), sources={**self.sources, **widened})
 
-def _number(name: str, comment: str, u1: str | None = None, u2: str | None = None, **options) -> Attribute:
-    return Attribute(name, DOUBLE, comment, u1 and parse_number(u1), u2 and parse_number(u2), **options)
+    def only(self, *names: str) -> Entity:
+        """The same entity with just the named attributes, so that work on it reads and shuffles less.
 
+        Its history has a version wherever one of these attributes changed.
+        """
+        wanted = {*names, "der_type_source"} if "der_type" in names else set(names)
+        if unknown := wanted - set(self.schema.names):
+            raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
+        return replace(self, attributes=tuple(each for each in self.attributes if each.name in wanted))
 
-def _date(name: str, comment: str, u1: str | None = None, u2: str | None = None) -> Attribute:
-    return Attribute(name, DATE, comment, u1 and parse_date(u1), u2 and parse_date(u2))
+    def only_tracked(self) -> Entity:
+        """The narrowest form of the entity that still has all its versions."""
+        return self.only(*self.tracked)
 
 
 CIRCUIT = Entity(
     name="circuit",
     key="circuit_bk",
     id="circuit_id",
-    feeds=CIRCUIT_FEEDS,
     capacity="max_hosting_capacity_mw",
     layout=("circuit_bk",),
     attributes=(
-        _number("voltage_kv", "Operating voltage", "nyhcpv_csv_fvoltage", "feeder_voltage"),
-        _number("max_hosting_capacity_mw", "Capacity at the best point", "nyhcpv_csv_fmaxhc", "feeder_max_hc"),
-        _number(
-            "min_hosting_capacity_mw", "Capacity at the worst point", "nyhcpv_csv_fminhc", "feeder_min_hc", rollup=LEAST
-        ),
-        _date("hca_refresh_date", "Day of the hosting capacity analysis", "nyhcpv_csv_fhcadate", "hca_refresh_date"),
-        Attribute("map_color", STRING, "Colour on the utility's capacity map", "nyhcpv_csv_nmapcolor", "color"),
-        _number("dg_connected_since_refresh", "MW added since the analysis", u2="feeder_dg_connected_since_refresh"),
-        _number("shape_length", "Length of the whole circuit", "shape_length", "shape_length", rollup=ROUNDED_SUM),
-        Attribute("segment_count", IntegerType(), "Rows the circuit is delivered in", "1", "1", rollup=TALLY),
-        Attribute("notes", STRING, "The utility's remarks", u1="nyhcpv_csv_fnotes"),
+        Attribute("voltage_kv", DOUBLE, "Operating voltage"),
+        Attribute("max_hosting_capacity_mw", DOUBLE, "Capacity at the best point"),
+        Attribute("min_hosting_capacity_mw", DOUBLE, "Capacity at the worst point", rollup=LEAST),
+        Attribute("hca_refresh_date", DATE, "Day of the hosting capacity analysis"),
+        Attribute("map_color", STRING, "Colour on the utility's capacity map"),
+        Attribute("dg_connected_since_refresh", DOUBLE, "MW added since the analysis"),
+        Attribute("shape_length", DOUBLE, "Length of the whole circuit", rollup=ROUNDED_SUM),
+        Attribute("segment_count", IntegerType(), "Rows the circuit is delivered in", rollup=TALLY),
+        Attribute("notes", STRING, "The utility's remarks"),
         *LINEAGE,
     ),
+    sources=CIRCUIT_SOURCES,
 )
 
 _EVERY_DER = (
-    Attribute("circuit_id", STRING, "Circuit the DER names", "projectcircuitid", "der_interconnection_location"),
+    Attribute("circuit_id", STRING, "Circuit the DER names"),
     Attribute("has_valid_circuit_link", BOOLEAN, "Whether the utility had reported that circuit", tracked=False),
     Attribute("der_type", STRING, "Canonical type, from the crosswalk"),
-    Attribute("der_type_source", STRING, "The utility's own type code", "projecttype", "der_type", tracked=False),
-    _number("nameplate_rating_mw", "Rated output", "nameplaterating", "der_nameplate_rating"),
+    Attribute("der_type_source", STRING, "The utility's own type code", tracked=False),
+    Attribute("nameplate_rating_mw", DOUBLE, "Rated output"),
 )
 
 INSTALLED_DER = Entity(
     name="installed_der",
     key="der_bk",
     id="der_id",
-    feeds=INSTALLED_FEEDS,
     capacity="nameplate_rating_mw",
     layout=("circuit_id", "der_bk"),
     attributes=(
         *_EVERY_DER,
-        Attribute(
-            "technology_mix",
-            MapType(STRING, DOUBLE),
-            "MW by technology",
-            u1=positive_amounts({label: parse_number(column) for column, label in TECHNOLOGY_COLUMNS.items()}),
-            tracked=False,
-        ),
-        Attribute("service_address", STRING, "Street address of the site", u2="service_street_address"),
-        Attribute(
-            "interconnection_cost",
-            DOUBLE,
-            "Dollars charged; U1 states study and building charges apart, and a missing one counts as zero",
-            u1=" + ".join(
-                f"coalesce({parse_number(charge)}, 0D)" for charge in ("totalchargescesir", "totalchargesconstruction")
-            ),
-            u2=parse_number("interconnection_cost"),
-        ),
+        Attribute("technology_mix", MapType(STRING, DOUBLE), "MW by technology", tracked=False),
+        Attribute("service_address", STRING, "Street address of the site"),
+        Attribute("interconnection_cost", DOUBLE, "Dollars charged; of U1's two charges a missing one counts as zero"),
         *LINEAGE,
     ),
+    sources=INSTALLED_SOURCES,
 )
 
 PLANNED_DER = Entity(
     name="planned_der",
     key="der_bk",
     id="der_id",
-    feeds=PLANNED_FEEDS,
     capacity="nameplate_rating_mw",
     layout=("circuit_id", "der_bk"),
     attributes=(
         *_EVERY_DER,
-        _number("inverter_nameplate_mw", "Rated output of the inverter", u2="inverter_nameplate_rating"),
-        _date("planned_in_service_date", "Planned start of service", "inservicedate", "planned_installation_date"),
-        _date("completion_date", "Day the project was finished", u1="completiondate"),
-        Attribute("project_status", STRING, "Stage in the utility's own words", "projectstatus", "der_status"),
-        Attribute("status_rationale", STRING, "Why the request is at that stage", u2="der_status_rationale"),
-        Attribute("queue_position", STRING, "Place in the substation's queue", u2="interconnection_queue_position"),
-        _number("total_mw_for_substation", "MW queued at the substation", u2="total_mw_for_substation"),
+        Attribute("inverter_nameplate_mw", DOUBLE, "Rated output of the inverter"),
+        Attribute("planned_in_service_date", DATE, "Planned start of service"),
+        Attribute("completion_date", DATE, "Day the project was finished"),
+        Attribute("project_status", STRING, "Stage in the utility's own words"),
+        Attribute("status_rationale", STRING, "Why the request is at that stage"),
+        Attribute("queue_position", STRING, "Place in the substation's queue"),
+        Attribute("total_mw_for_substation", DOUBLE, "MW queued at the substation"),
         *LINEAGE,
     ),
+    sources=PLANNED_SOURCES,
 )
 
 DER_ENTITIES = (INSTALLED_DER, PLANNED_DER)
 ENTITIES = (CIRCUIT, *DER_ENTITIES)
 
-CIRCUIT_KEY = ("source_utility", "circuit_id")
+CIRCUIT_KEY = ["source_utility", "circuit_id"]
 
 
 def entity_of(feed: Feed) -> Entity:

@@ -1,32 +1,43 @@
-"""Whether the circuit that a DER names is one its utility has reported."""
+"""Whether the circuit that a DER names is one its utility has reported.
+
+Circuits are handed around as one row each, with ``known_at``: every load stamped then or later knows the circuit.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT_KEY
-from gridledger.functions.periods import monthly_stamp
-from gridledger.operators.frames import aggregate, derive, union_all
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY
+from gridledger.conform.records import identified, typed
+from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
-from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
+from gridledger.sources.feeds import RawRows
+
+LINK = "has_valid_circuit_link"
 
 
 def circuits_in_feeds(raw: RawRows) -> DataFrame:
-    """One row per reported circuit, with ``known_at``: the stamp of the monthly load that first sees it."""
+    """The circuits that the raw rows report, each known from just after its first row was ingested."""
     sightings = union_all(
-        raw[feed].selectExpr(f"'{feed.utility}' AS source_utility", f"{feed.id} AS circuit_id", "_ingested_at")
-        for feed in CIRCUIT_FEEDS
+        typed(CIRCUIT.only("_ingested_at"), feed, identified(feed, raw[feed])) for feed in CIRCUIT.feeds
     )
-    first_seen = aggregate(sightings.where("circuit_id IS NOT NULL"), CIRCUIT_KEY, known_at="min(_ingested_at)")
-    return derive(first_seen, known_at=monthly_stamp("known_at"))
+    just_after_first = F.timestamp_micros(F.unix_micros(F.min("_ingested_at")) + 1)
+    return sightings.groupBy(*CIRCUIT_KEY).agg(just_after_first.alias("known_at"))
 
 
 def circuits_in_history(versions: DataFrame) -> DataFrame:
-    """One row per circuit among ``versions``, with ``known_at``: the start of its earliest one."""
-    return aggregate(versions, CIRCUIT_KEY, known_at="min(effective_from)")
+    """The circuits among ``versions``, each known from the start of its earliest one."""
+    return versions.groupBy(*CIRCUIT_KEY).agg(F.min("effective_from").alias("known_at"))
+
+
+def flag_links(der: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Set every DER's link flag by all of ``circuits``."""
+    return lookup(der, circuits, CIRCUIT_KEY).withColumn(LINK, F.col("known_at").isNotNull()).drop("known_at")
 
 
-def flag_links(der: DataFrame, circuits: DataFrame, at: str | None = None) -> DataFrame:
-    """Set ``has_valid_circuit_link``. With ``at``, a circuit counts only if known by that column's time."""
-    is_known = f"coalesce(known_at <= {at}, false)" if at else "known_at IS NOT NULL"
-    return derive(lookup(der, circuits, CIRCUIT_KEY), has_valid_circuit_link=is_known).drop("known_at")
+def flag_version_links(versions: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Set the link flag of the DER versions that have none yet, by the circuits that their opening load knew."""
+    stored = [LINK] if LINK in versions.columns else []
+    flag = F.coalesce(*stored, F.col("known_at") <= F.col("effective_from"), F.lit(False))
+    return lookup(versions, circuits, CIRCUIT_KEY).withColumn(LINK, flag).drop("known_at")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT, ENTITIES, INSTALLED_DER, PLANNED_DER, Entity
 from gridledger.conform.links import circuits_in_feeds, flag_links
@@ -10,35 +11,35 @@ from gridledger.conform.records import conform, flattened, latest_rows, records_
 from gridledger.conform.spellings import spellings
 from gridledger.functions.parsing import parse_date, parse_number
 from gridledger.functions.records import record_text
-from gridledger.operators.frames import aggregate, union_all
+from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 from gridledger.sources.dataset import read_feed, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, DATE, FEEDS, NUMBER, U1_CIRCUITS, U1_INSTALLED, Feed
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct text in a number column, with the double it is read as and the rows that hold it."""
-    return _readings(spark, data_dir, NUMBER, f"{parse_number('raw_text')} AS number_value")
+    return _readings(spark, data_dir, NUMBER, parse_number(F.col("raw_text")).alias("number_value"))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct text in a date column, with the date it is read as and the rows that hold it."""
-    return _readings(spark, data_dir, DATE, f"{parse_date('raw_text')} AS date_value")
+    return _readings(spark, data_dir, DATE, parse_date(F.col("raw_text")).alias("date_value"))
 
 
 def latest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery that counts for each of U1's line segments."""
     feed = U1_CIRCUITS
     latest = latest_rows(feed, read_feed(spark, data_dir, feed))
-    return latest.selectExpr(f"{feed.id} AS circuit_id", f"{feed.section} AS section_id", *_delivery(feed))
+    return latest.select(F.col(feed.id).alias("circuit_id"), F.col(feed.section).alias("section_id"), *_delivery(feed))
 
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery that counts for each id of the feeds that are not delivered in segments."""
     raw = read_feeds(spark, data_dir, (feed for feed in FEEDS if not feed.section))
     return union_all(
-        latest_rows(feed, rows).selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", *_delivery(feed))
+        latest_rows(feed, rows).select(feed.label(), F.col(feed.id).alias("record_id"), *_delivery(feed))
         for feed, rows in raw.items()
     )
 
@@ -66,37 +67,38 @@ def conform_planned_der(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technology_mix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per installed U1 project and technology that it has a positive MW figure for."""
-    latest = latest_rows(U1_INSTALLED, read_feed(spark, data_dir, U1_INSTALLED))
-    projects = records_of(INSTALLED_DER, U1_INSTALLED, latest)
+    projects = conform(INSTALLED_DER.only("technology_mix"), read_feeds(spark, data_dir, [U1_INSTALLED]))
     # An inner explode would add a filter on the map's size, which parses all fourteen columns over again.
-    entries = projects.selectExpr("der_id", "explode_outer(technology_mix) AS (technology, mw)")
-    return entries.where("technology IS NOT NULL")
+    entries = projects.select("der_id", F.explode_outer("technology_mix").alias("technology", "mw"))
+    return entries.where(F.col("technology").isNotNull())
 
 
 def content_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business key and content hash of every record, and how many records of its entity share the content."""
     raw = read_feeds(spark, data_dir)
-    hashes = materialize(
-        union_all(
-            conform(entity, raw).selectExpr(
-                f"'{entity.name}' AS entity", f"{entity.key} AS business_key", f"{entity.row_hash} AS row_hash"
-            )
-            for entity in ENTITIES
-        )
-    )
-    content = ["entity", "row_hash"]
+
+    def hashes_of(entity: Entity) -> DataFrame:
+        records = conform(entity.only_tracked(), raw)
+        return records.select(entity.label(), F.col(entity.key).alias("business_key"), entity.row_hash())
+
+    hashes, content = materialize(union_all(map(hashes_of, ENTITIES))), ["entity", "row_hash"]
     # Most content is unique, so only the repeated hashes are joined back.
-    repeated = aggregate(hashes, content, copies="count(*)").where("copies > 1")
-    return lookup(hashes, repeated, content).selectExpr(*hashes.columns, "coalesce(copies, 1) AS same_content_rows")
+    repeated = hashes.groupBy(*content).count().where(F.col("count") > 1)
+    same_content_rows = F.coalesce("count", F.lit(1)).alias("same_content_rows")
+    return lookup(hashes, repeated, content).select(*hashes.columns, same_content_rows)
 
 
-def _readings(spark: SparkSession, data_dir: str, kind: str, value: str) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str, kind: str, value: Column) -> DataFrame:
     raw = read_feeds(spark, data_dir, (feed for feed in FEEDS if feed.columns_of_kind(kind)))
-    return spellings(raw, kind).selectExpr("feed", "column_name", "raw_text", value, "row_count")
+    return spellings(raw, kind).select("feed", "column_name", "raw_text", value, "row_count")
 
 
-def _delivery(feed: Feed) -> list[str]:
-    return [f"{record_text(feed.columns)} AS record", "_source_file AS source_file", "_ingested_at AS ingested_at"]
+def _delivery(feed: Feed) -> list[Column]:
+    return [
+        record_text(feed.columns).alias("record"),
+        F.col("_source_file").alias("source_file"),
+        F.col("_ingested_at").alias("ingested_at"),
+    ]
 
 
 def _linked_der(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

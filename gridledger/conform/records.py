@@ -2,63 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import assign_der_type
-from gridledger.conform.entities import INSTALLED_DER, PLANNED_DER, Entity
-from gridledger.functions.periods import first_stamp_after
-from gridledger.functions.quoting import instant_literal
+from gridledger.conform.entities import DER_ENTITIES, EFFECTIVE_FROM, Entity
+from gridledger.conform.mappings import Source
+from gridledger.functions.periods import first_stamp_after, instant
 from gridledger.functions.records import business_key, listed_keys
-from gridledger.operators.frames import derive, union_all
+from gridledger.operators.frames import fit_schema, union_all
 from gridledger.operators.latest import latest_per_key
 from gridledger.operators.rollup import Measures, roll_up, roll_up_over_time
+from gridledger.runtime.session import built_once
 from gridledger.sources.feeds import Feed, RawRows
 
 
 def identified(feed: Feed, rows: DataFrame) -> DataFrame:
     """The rows that have an id. The others would collapse into one false record, and are quarantined instead."""
-    return rows.where(f"{feed.id} IS NOT NULL")
+    return rows.where(F.col(feed.id).isNotNull())
 
 
-def latest_rows(feed: Feed, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def latest_rows(feed: Feed, rows: DataFrame, wanted: Iterable[str] | None = None, per: Sequence[str] = ()) -> DataFrame:
     """The latest delivery of each key, or of each key within each value of ``per``.
 
-    Ties are settled by the rows' own text, so the choice is the same on every run and every retry.
+    It has all columns, or at least the ``wanted`` ones. Ties are settled by the rows' own text, so the choice is the
+    same on every run and every retry.
     """
-    return latest_per_key(identified(feed, rows), [*feed.key, *per], feed.recency)
+    keys, order = [*feed.key, *per], feed.precedence(wanted)
+    return latest_per_key(identified(feed, rows).select(*keys, *order), keys, order)
 
 
-def typed(entity: Entity, feed: Feed, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each raw row under the entity's column names and types, plus the SQL expressions in ``keep``.
+def raw_columns(entity: Entity, feed: Feed) -> set[str]:
+    """The raw columns from which a feed's records of the entity are made."""
+    return {column for source in entity.sources_in(feed).values() for column in source.columns}
 
-    Columns that the utility has no source for are left out. Works on streams too.
+
+def typed(entity: Entity, feed: Feed, rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Each raw row under the entity's column names and types, plus ``keep``.
+
+    Columns that the feed has no source for are left out. Works on streams too.
     """
-    values = [f"{each.source(feed)} AS {each.name}" for each in entity.attributes if each.source(feed)]
-    return rows.selectExpr(f"'{feed.utility}' AS source_utility", f"{feed.id} AS {entity.id}", *values, *keep)
+    values = (_value(attribute.name, source) for attribute, source in entity.sources_in(feed).items())
+    return rows.select(feed.source_utility(), F.col(feed.id).alias(entity.id), *values, *keep)
 
 
 def records_of(entity: Entity, feed: Feed, latest: DataFrame) -> DataFrame:
     """One typed row per id from a feed's latest rows, with segments rolled up."""
     rows = typed(entity, feed, latest)
-    return roll_up(rows, ["source_utility", entity.id], _measures(entity, feed)) if feed.section else rows
+    return roll_up(rows, ["source_utility", entity.id], measures_of(entity, feed)) if feed.section else rows
 
 
-def unify(
-    entity: Entity, parts: Sequence[DataFrame], crosswalk: DataFrame | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Put the utilities' typed rows together under the entity's schema, with business keys and canonical types."""
-    rows = derive(union_all(parts), **{entity.key: business_key("source_utility", entity.id)})
-    if entity.is_der:
-        rows = assign_der_type(rows, crosswalk)
-    present = set(rows.columns)
-    columns = [
-        field.name if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in entity.schema
-    ]
-    return rows.selectExpr(*columns, *keep)
+def measures_of(entity: Entity, feed: Feed) -> Measures:
+    """How the typed values of a feed's segments combine."""
+    return {attribute.name: attribute.rollup for attribute in entity.sources_in(feed)}
 
 
 def conform(entity: Entity, raw: RawRows, crosswalk: DataFrame | None = None) -> DataFrame:
@@ -66,49 +65,66 @@ def conform(entity: Entity, raw: RawRows, crosswalk: DataFrame | None = None) ->
 
     The circuit link of DER stays null until ``flag_links`` sets it, so work that does not need it skips the join.
     """
-    parts = [records_of(entity, feed, latest_rows(feed, raw[feed])) for feed in entity.feeds if feed in raw]
-    return unify(entity, parts, crosswalk)
+    parts = (
+        records_of(entity, feed, latest_rows(feed, raw[feed], raw_columns(entity, feed)))
+        for feed in entity.feeds
+        if feed in raw
+    )
+    return fit_schema(_unified(entity, parts, crosswalk), entity.schema)
 
 
-def conform_by_load(entity: Entity, raw: RawRows, stamp: str, crosswalk: DataFrame | None = None) -> DataFrame:
+def conform_by_load(entity: Entity, raw: RawRows, stamp: Column, crosswalk: DataFrame | None = None) -> DataFrame:
     """``conform`` as each load sees it, for the keys that the load brings rows for.
 
-    ``stamp`` is SQL that assigns a raw row to its load; it becomes ``effective_from``. All loads are worked out in
-    one pass over the rows, instead of one pass per load over everything before it.
+    ``stamp`` assigns a raw row to its load, and becomes ``effective_from``. All loads are worked out in one pass
+    over the rows, instead of one pass per load over everything before it.
     """
-    parts = []
-    for feed in (feed for feed in entity.feeds if feed in raw):
-        latest = latest_rows(feed, derive(raw[feed], effective_from=stamp), per=["effective_from"])
-        if feed.section:
-            segments = typed(entity, feed, latest, keep=["effective_from", feed.section])
-            parent = ["source_utility", entity.id]
-            parts.append(roll_up_over_time(segments, parent, [feed.section], _measures(entity, feed)))
-        else:
-            parts.append(typed(entity, feed, latest, keep=["effective_from"]))
-    return unify(entity, parts, crosswalk, keep=["effective_from"])
-
-
-def conform_at(entity: Entity, raw: RawRows, stamps: Sequence[datetime], crosswalk: DataFrame | None = None) -> DataFrame:
+
+    def observed(feed: Feed) -> DataFrame:
+        stamped = raw[feed].withColumn("effective_from", stamp)
+        latest = latest_rows(feed, stamped, raw_columns(entity, feed), per=["effective_from"])
+        if not feed.section:
+            return typed(entity, feed, latest, keep=["effective_from"])
+        segments = typed(entity, feed, latest, keep=["effective_from", feed.section])
+        return roll_up_over_time(segments, ["source_utility", entity.id], [feed.section], measures_of(entity, feed))
+
+    parts = (observed(feed) for feed in entity.feeds if feed in raw)
+    return fit_schema(_unified(entity, parts, crosswalk), entity.schema.add(EFFECTIVE_FROM.field))
+
+
+def conform_at(
+    entity: Entity, raw: RawRows, stamps: Sequence[datetime], crosswalk: DataFrame | None = None
+) -> DataFrame:
     """``conform_by_load`` for loads with the given stamps. All rows must have been ingested before the last."""
     if len(stamps) == 1:
-        return derive(conform(entity, raw, crosswalk), effective_from=instant_literal(stamps[0]))
-    return conform_by_load(entity, raw, first_stamp_after("_ingested_at", stamps), crosswalk)
+        return conform(entity, raw, crosswalk).withColumn("effective_from", instant(stamps[0]))
+    return conform_by_load(entity, raw, first_stamp_after(F.col("_ingested_at"), stamps), crosswalk)
 
 
 def all_der(installed: DataFrame, planned: DataFrame) -> DataFrame:
     """Installed and planned DER in one frame, told apart by ``der_status``."""
-    return union_all([derive(installed, der_status="'installed'"), derive(planned, der_status="'planned'")])
+    by_status = {"installed": installed, "planned": planned}
+    return union_all(der.withColumn("der_status", F.lit(status)) for status, der in by_status.items())
 
 
-def conform_all_der(raw: RawRows) -> DataFrame:
-    return all_der(conform(INSTALLED_DER, raw), conform(PLANNED_DER, raw))
+def conform_all_der(raw: RawRows, *attributes: str) -> DataFrame:
+    """Installed and planned DER together, with just the named attributes."""
+    return all_der(*(conform(entity.only(*attributes), raw) for entity in DER_ENTITIES))
 
 
 def flattened(records: DataFrame) -> DataFrame:
-    """The records with the technology map shown as a list of names, for consumers that have no map type."""
-    listed = f"{listed_keys('technology_mix')} AS technologies"
-    return records.selectExpr(*(listed if name == "technology_mix" else name for name in records.columns))
+    """The records with any technology map shown as a list of names, for consumers that have no map type."""
+    if "technology_mix" not in records.columns:
+        return records
+    listed = records.withColumn("technology_mix", listed_keys(F.col("technology_mix")))
+    return listed.withColumnRenamed("technology_mix", "technologies")
+
+
+@built_once
+def _value(name: str, source: Source) -> Column:
+    return source.read(*map(F.col, source.columns)).alias(name)
 
 
-def _measures(entity: Entity, feed: Feed) -> Measures:
-    return {attribute.name: attribute.rollup for attribute in entity.attributes if attribute.source(feed)}
+def _unified(entity: Entity, parts: Iterable[DataFrame], crosswalk: DataFrame | None) -> DataFrame:
+    rows = union_all(parts).withColumn(entity.key, business_key("source_utility", entity.id))
+    return assign_der_type(rows, crosswalk) if "der_type" in entity.schema.names else rows

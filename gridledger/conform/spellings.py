@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.operators.frames import aggregate, union_all
+from gridledger.operators.frames import union_all
 from gridledger.sources.feeds import Feed, RawRows
 
 
 def cells(feed: Feed, rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feed``, ``column_name`` and ``raw_text`` per raw row and column, beside the ``keep`` columns."""
-    unpivoted = rows.unpivot(list(keep), list(columns), "column_name", "raw_text")
-    return unpivoted.selectExpr(f"'{feed.name}' AS feed", "*")
+    return rows.unpivot(list(keep), list(columns), "column_name", "raw_text").select(feed.label(), "*")
 
 
 def spellings(raw: RawRows, kind: str) -> DataFrame:
     """Each distinct non-null text of the columns of one kind, with its ``row_count``."""
-    texts = union_all(cells(feed, rows, feed.columns_of_kind(kind)) for feed, rows in raw.items())
-    return aggregate(texts.where("raw_text IS NOT NULL"), ["feed", "column_name", "raw_text"], row_count="count(*)")
+    return (
+        union_all(cells(feed, rows, feed.columns_of_kind(kind)) for feed, rows in raw.items())
+        .where(F.col("raw_text").isNotNull())
+        .groupBy("feed", "column_name", "raw_text")
+        .agg(F.count("*").alias("row_count"))
+    )

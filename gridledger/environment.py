@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from gridledger.conform.entities import Entity
-from gridledger.session import scratch_folder
+from gridledger.conform.entities import ENTITIES, Entity
+from gridledger.runtime.scratch import scratch_folder
 from gridledger.sources.feeds import FEEDS, Feed
 from gridledger.tables.history import HistoryTable
-from gridledger.tables.keyed import KeyedTable
+from gridledger.tables.keyed import KeyedTable, WinningRows
 from gridledger.tables.raw import RawTable
-from gridledger.tables.table import Snapshot, Table
+from gridledger.tables.table import Audit, Table
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Environment:
 
     spark: SparkSession
     root: str
-    before_publish: Callable[[Table, Snapshot], None] | None = None
+    before_publish: Audit | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Environment:
@@ -37,7 +37,10 @@ class Environment:
         return Table(self.spark, f"{self.root}/{name}", self.before_publish)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys, before_publish=self.before_publish)
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys, self.before_publish)
+
+    def winning_rows(self, name: str, keys: Sequence[str]) -> WinningRows:
+        return WinningRows(self.spark, f"{self.root}/{name}", keys, self.before_publish)
 
     @property
     def landing_zone(self) -> str:
@@ -51,10 +54,6 @@ class Environment:
         """The folder from which the streaming jobs take the feed's raw rows, as Parquet files."""
         return f"{self.root}/inbox/{feed.name}"
 
-    def progress(self, stream: str) -> str:
-        """The checkpoint folder of a stream."""
-        return f"{self.root}/progress/{stream}"
-
     def raw(self, feed: Feed) -> RawTable:
         return RawTable(self.spark, f"{self.root}/raw/{feed.name}", self.before_publish)
 
@@ -91,3 +90,22 @@ class Environment:
     def load_stamps(self, feeds: Iterable[Feed] = FEEDS) -> list[datetime]:
         """One stamp for each month in which any of the feeds has raw rows, in order."""
         return sorted({stamp for feed in feeds for stamp in self.raw(feed).load_stamps()})
+
+    def named_tables(self) -> dict[str, Table]:
+        """Those tables of the recurring job that exist, by the names under which SQL knows them."""
+        tables = {
+            **{f"raw_{feed.name}": self.raw(feed) for feed in FEEDS},
+            **{f"history_{entity.name}": self.history(entity) for entity in ENTITIES},
+            **{f"current_{entity.name}": self.current(entity) for entity in ENTITIES},
+            "der_type_crosswalk": self.crosswalk,
+            "feeder": self.feeder,
+            "der_by_feeder": self.der_by_feeder,
+            "data_quality": self.data_quality,
+            "quarantine": self.quarantine,
+        }
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Make the tables, as they stand now, available to ``spark.sql``."""
+        for name, table in self.named_tables().items():
+            table.read().createOrReplaceTempView(name)

@@ -1,5 +1 @@
-"""Scalar and aggregate expressions, built from Spark's own functions.
-
-Each builder takes and returns Spark SQL text, for use in ``selectExpr``, ``where``, ``F.expr`` or ``spark.sql``.
-Text needs no session, so whole table definitions can be plain constants.
-"""
+"""Column expressions, built from Spark's own functions so that they run inside the JVM."""

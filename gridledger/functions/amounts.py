@@ -7,52 +7,61 @@ amount too large for that, infinity included, is carried beside them as a double
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DECIMALS = 3
-EXACT_TYPE = "DECIMAL(27, 15)"
-EXACT_BELOW = "1e12"
+EXACT_TYPE = "decimal(27, 15)"
+EXACT_BELOW = 1e12
 
 
-def summand(amount: str) -> str:
+def summand(amount: Column) -> Column:
     """A double in the form that ``add_up`` takes."""
-    in_range = f"abs({amount}) < {EXACT_BELOW}"
-    return (
-        f"named_struct('exact', IF({in_range}, try_cast({amount} AS {EXACT_TYPE}), NULL),"
-        f" 'beyond', IF({in_range}, NULL, {amount}))"
+    in_range = F.abs(amount) < EXACT_BELOW
+    return F.struct(
+        F.when(in_range, amount.try_cast(EXACT_TYPE)).alias("exact"), F.when(~in_range, amount).alias("beyond")
     )
 
 
-def add_up(summands: str) -> str:
-    """Aggregate summands into one, which can be added up again at a coarser grain."""
-    return f"named_struct('exact', sum({summands}.exact), 'beyond', sum({summands}.beyond))"
+def add_up(summands: Column) -> Column:
+    """Aggregate: summands added into one, which can be added up again at a coarser grain."""
+    return F.struct(F.sum(summands["exact"]).alias("exact"), F.sum(summands["beyond"]).alias("beyond"))
 
 
-def rounded_total(total: str) -> str:
+def rounded_total(total: Column) -> Column:
     """The result of ``add_up`` as a double, rounded half up; null if there was no amount."""
-    exact = f"CAST(round({total}.exact, {DECIMALS}) AS DOUBLE)"
-    return f"coalesce(round({total}.beyond + coalesce({exact}, 0D), {DECIMALS}), {exact})"
+    exact = F.round(total["exact"], DECIMALS).cast("double")
+    return F.coalesce(F.round(total["beyond"] + F.coalesce(exact, F.lit(0.0)), DECIMALS), exact)
 
 
-def rounded_sum(amount: str) -> str:
+def rounded_sum(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, rounded half up; null if there is none."""
     return rounded_total(add_up(summand(amount)))
 
 
-def rounded_difference(minuend: str, subtrahend: str) -> str:
+def rounded_difference(minuend: Column, subtrahend: Column) -> Column:
     """The difference of two amounts, rounded half up; null if either is."""
-    exact = f"try_cast({minuend} AS {EXACT_TYPE}) - try_cast({subtrahend} AS {EXACT_TYPE})"
-    return f"coalesce(CAST(round({exact}, {DECIMALS}) AS DOUBLE), round({minuend} - {subtrahend}, {DECIMALS}))"
+    exact = minuend.try_cast(EXACT_TYPE) - subtrahend.try_cast(EXACT_TYPE)
+    return F.coalesce(F.round(exact, DECIMALS).cast("double"), F.round(minuend - subtrahend, DECIMALS))
 
 
-def percentage(part: str, whole: str) -> str:
-    """One count as a percentage of another, rounded half up to one decimal in integer arithmetic."""
-    return f"(({part} * 2000 + {whole}) DIV (2 * {whole})) / 10D"
+def percentage(part: Column, whole: Column) -> Column:
+    """One count as a percentage of another, rounded half up to one decimal."""
+    return F.round(part.cast("decimal(20, 0)") * 100 / whole, 1).cast("double")
 
 
-def watts(megawatts: str) -> str:
+def watts(megawatts: Column) -> Column:
     """MW as whole watts, rounded half up; null beyond 64 bits."""
-    return f"try_cast(try_cast({megawatts} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
+    return (megawatts.try_cast("decimal(20, 6)") * 1_000_000).try_cast("bigint")
+
+
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division. The ``/`` operator goes through doubles, which cannot hold every 64-bit number."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def is_finite(amount: str) -> str:
+def is_finite(amount: Column) -> Column:
     """False for the infinities and for NaN, which Spark orders above them."""
-    return f"(abs({amount}) < double('inf'))"
+    return F.abs(amount) < math.inf

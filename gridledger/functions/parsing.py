@@ -2,39 +2,33 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The accepted spellings of a number, and of a date with an optional time after a space.
-NUMBER = r"\A\s*-?\d+(\.\d+)?([eE][-+]?\d+)?\s*\z"
-YEAR_FIRST_DATE = r"\A(?!0000)\d{4}([-/])\d{2}\1\d{2}( |\z)"
-MONTH_FIRST_DATE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}( |\z)"
+NUMBER_PATTERN = r"\A\s*-?\d+(\.\d+)?([eE][-+]?\d+)?\s*\z"
+YEAR_FIRST_PATTERN = r"\A(?!0000)\d{4}([-/])\d{2}\1\d{2}( |\z)"
+MONTH_FIRST_PATTERN = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}( |\z)"
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """The double that ``text`` spells. A bare cast would also accept ``.5``, ``1d`` and ``NaN``."""
-    return f"IF({text} RLIKE r'{NUMBER}', try_cast({text} AS DOUBLE), NULL)"
-
-
-def parse_date(text: str) -> str:
-    """The date in ``yyyy-MM-dd``, ``yyyy/MM/dd`` or ``M/d/yyyy`` form; null if no such day exists."""
-    dashed = f"replace(substring_index({text}, ' ', 1), '/', '-')"
-    year_moved_up = f"concat(substring_index({dashed}, '-', -1), '-', substring_index({dashed}, '-', 2))"
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{YEAR_FIRST_DATE}' THEN {dashed}"
-        f" WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN {year_moved_up} END AS DATE)"
-    )
-
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
-def plain_status(text: str) -> str:
-    """A project status without the differences in case and outer spaces that deliveries show."""
-    return f"lower(trim({text}))"
 
+def parse_date(text: Column) -> Column:
+    """The date in ``yyyy-MM-dd``, ``yyyy/MM/dd`` or ``M/d/yyyy`` form; null if no such day exists.
 
-def clean_header_name(text: str) -> str:
-    """A CSV header field without byte order marks and outer white space, in lower case."""
-    return rf"lower(regexp_replace(replace({text}, '{BYTE_ORDER_MARK}'), r'(?U)\A\s+|\s+\z', ''))"
+    A cast does the reading because, unlike ``to_date``, it depends on no time zone or parser setting.
+    """
+    dashed = F.replace(F.substring_index(text, " ", 1), F.lit("/"), F.lit("-"))
+    year_moved_up = F.concat_ws("-", F.substring_index(dashed, "-", -1), F.substring_index(dashed, "-", 2))
+    year_first = F.when(text.rlike(YEAR_FIRST_PATTERN), dashed).when(text.rlike(MONTH_FIRST_PATTERN), year_moved_up)
+    return year_first.try_cast("date")
 
 
-def clean_column_name(name: str) -> str:
-    """``clean_header_name`` for the column names of a DataFrame."""
-    return name.replace(BYTE_ORDER_MARK, "").strip().lower()
+def plain_word(text: Column) -> Column:
+    """A status or flag without the differences in case and outer spaces that deliveries show."""
+    return F.lower(F.trim(text))

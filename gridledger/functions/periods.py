@@ -1,46 +1,55 @@
 """UTC days, months and load stamps. Nothing here depends on the session time zone.
 
-There is one load per calendar month. It is stamped with the first instant of the next month and sees every row
-ingested before that instant.
+A load sees every row that was ingested before its stamp. The load of a calendar month is stamped with the first
+instant of the next month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from gridledger.functions.quoting import instant_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def month_start(instant: str) -> str:
-    """The first day of the UTC month that holds ``instant``, as a date."""
-    return f"trunc(date_from_unix_date(CAST(floor(unix_seconds({instant}) / {SECONDS_PER_DAY}) AS INT)), 'MM')"
+def instant(moment: datetime) -> Column:
+    """A timestamp constant. A moment without a time zone is refused, as it would mean this machine's local time."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return F.lit(moment)
 
 
-def monthly_stamp(instant: str) -> str:
-    """The stamp of the monthly load that first sees ``instant``."""
-    return f"timestamp_seconds(unix_date(add_months({month_start(instant)}, 1)) * {SECONDS_PER_DAY}L)"
+def instants(moments: Sequence[datetime]) -> Column:
+    return F.array(*map(instant, moments)).cast("array<timestamp>")
 
 
-def first_stamp_after(instant: str, stamps: Sequence[datetime]) -> str:
-    """The earliest of ``stamps`` that is later than ``instant``; null if none is."""
-    cases = (f"WHEN {instant} < {stamp} THEN {stamp}" for stamp in map(instant_literal, sorted(stamps)))
-    return f"CASE {' '.join(cases)} END"
+def month_start(time: Column) -> Column:
+    """The first day of the UTC month that holds ``time``, as a date."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")), "month")
 
 
-def stamp_array(stamps: Sequence[datetime]) -> str:
-    return f"CAST(array({', '.join(map(instant_literal, stamps))}) AS ARRAY<TIMESTAMP>)"
+def monthly_stamp(time: Column) -> Column:
+    """The stamp of the monthly load that first sees ``time``."""
+    return F.timestamp_seconds(F.unix_date(F.add_months(month_start(time), 1)).cast("bigint") * SECONDS_PER_DAY)
 
 
-def days_between(start: str, end: str) -> str:
-    return f"((unix_seconds({end}) - unix_seconds({start})) / {SECONDS_PER_DAY})"
+def first_stamp_after(time: Column, stamps: Sequence[datetime]) -> Column:
+    """The earliest of ``stamps`` that is later than ``time``; null if none is."""
+    later = (F.when(time < stamp, stamp) for stamp in map(instant, sorted(stamps)))
+    return F.coalesce(*later, F.lit(None).cast("timestamp"))
 
 
-def batch_label(instant: str) -> str:
-    """``instant`` as ``yyyyMMddHHmmss`` in UTC. Unlike ``date_format``, ``to_csv`` takes a time zone."""
-    return f"to_csv(struct({instant}), map('timestampFormat', 'yyyyMMddHHmmss', 'timeZone', 'UTC'))"
+def days_between(start: Column, end: Column) -> Column:
+    return (F.unix_seconds(end) - F.unix_seconds(start)) / SECONDS_PER_DAY
+
+
+def batch_label(time: Column) -> Column:
+    """``time`` as ``yyyyMMddHHmmss`` in UTC. Unlike ``date_format``, ``to_csv`` takes a time zone."""
+    return F.to_csv(F.struct(time), {"timestampFormat": "yyyyMMddHHmmss", "timeZone": "UTC"})
 
 
 def start_of_month(day: date) -> datetime:
@@ -48,5 +57,15 @@ def start_of_month(day: date) -> datetime:
 
 
 def start_of_next_month(day: date) -> datetime:
-    """The stamp of the load for the month of ``day``; given a stamp, the stamp of the load after it."""
+    """The stamp of the load for the month of ``day``; given a monthly stamp, the stamp of the load after it."""
     return datetime(day.year + day.month // 12, day.month % 12 + 1, 1, tzinfo=UTC)
+
+
+def start_of_load_month(load_ts: datetime) -> datetime:
+    """The first instant of the month that a load covers, which is the month of the last instant it sees."""
+    return start_of_month(load_ts.astimezone(UTC) - timedelta(microseconds=1))
+
+
+def split_last(stamps: Sequence[datetime]) -> tuple[Sequence[datetime], datetime]:
+    """All loads but the last, and the last. Where there are none, that is a load at the epoch, which sees nothing."""
+    return stamps[:-1], stamps[-1] if stamps else EPOCH

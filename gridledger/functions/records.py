@@ -4,39 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from gridledger.functions.quoting import identifier, identifiers, text_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
+from gridledger.runtime.session import built_once
 
-def business_key(utility: str, record_id: str) -> str:
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if a CSV header gave it dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def business_key(utility: Column | str, record_id: Column | str) -> Column:
     """``utility|id``, unique across utilities; null when the id is."""
-    return f"concat({utility}, '|', {record_id})"
+    return F.concat(utility, F.lit("|"), record_id)
 
 
-def record_text(columns: Iterable[str]) -> str:
+def record_text(columns: Iterable[str]) -> Column:
     """Text columns joined by ``|`` for people to read, null shown as empty."""
-    return f"array_join(array({identifiers(columns)}), '|', '')"
+    return F.array_join(F.array(*columns), "|", "")
 
 
-def content_hash(column_types: Mapping[str, str]) -> str:
+def content_hash(fields: Iterable[StructField]) -> Column:
     """A SHA-256 digest, in hex, that is equal exactly when all the given columns are.
 
     Every value is prefixed with its length, so no text can pass for a separator or for null.
     """
-    encoded = []
-    for name, data_type in column_types.items():
-        # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
-        value = f"{identifier(name)} + 0D" if data_type == "double" else identifier(name)
-        text = f"CAST({value} AS STRING)"
-        encoded.append(f"coalesce(concat(octet_length({text}), ':', {text}), '-')")
-    return f"sha2(concat({', '.join(encoded)}), 256)"
+    return F.sha2(F.concat(*(_encoded(field.name, isinstance(field.dataType, DoubleType)) for field in fields)), 256)
 
 
-def positive_amounts(amounts: Mapping[str, str]) -> str:
+def positive_amounts(amounts: Mapping[str, Column]) -> Column:
     """Fold one amount per label into a map that holds only the amounts above zero."""
-    entries = ", ".join(f"{text_literal(label)}, {amount}" for label, amount in amounts.items())
-    return f"map_filter(map({entries}), (label, amount) -> amount > 0)"
+    every_amount = F.map_from_arrays(F.lit(list(amounts)), F.array(*amounts.values()))
+    return F.map_filter(every_amount, lambda _, amount: amount > 0)
 
 
-def listed_keys(mapping: str) -> str:
+def listed_keys(mapping: Column) -> Column:
     """The keys of a map in byte order, joined by commas."""
-    return f"array_join(sort_array(map_keys({mapping})), ',')"
+    return F.array_join(F.sort_array(F.map_keys(mapping)), ",")
+
+
+@built_once
+def _encoded(name: str, is_double: bool) -> Column:
+    # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
+    text = (F.col(name) + 0.0 if is_double else F.col(name)).cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))

@@ -1,54 +1,69 @@
-"""History that takes each month's export as complete, and closes the records that have dropped out of it."""
+"""History that takes each month's export as complete, and closes the records that have dropped out of it.
+
+A version ends as 'changed' or as 'missing'. A utility that sent nothing in a month has skipped an export, not
+withdrawn everything, so its records stay. A missing record that comes back opens a new version.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.conform.entities import Entity
-from gridledger.conform.links import flag_links
+from gridledger.conform.entities import CIRCUIT, STRING, Attribute, Entity
+from gridledger.conform.links import circuits_in_history, flag_version_links
 from gridledger.conform.records import conform_at
 from gridledger.environment import Environment
-from gridledger.functions.quoting import instant_literal, text_array
-from gridledger.history.loads import stored_circuits
-from gridledger.history.merge import timeline_of, versions_of
-from gridledger.operators.frames import derive
+from gridledger.functions.periods import first_stamp_after, start_of_load_month
+from gridledger.history.merge import timeline_of
+from gridledger.operators.versions import in_time_order, to_versions
 from gridledger.tables.history import HistoryTable
 
+END_REASON = Attribute("end_reason", STRING, "Whether the record changed or went missing; null while it is current")
+
 
-def export_history(env: Environment, entity: Entity) -> HistoryTable:
-    """The table of this history. It is kept beside the ordinary one, and adds the column ``end_reason``."""
-    table = env.history(replace(entity, name=f"{entity.name}_by_export"))
-    table.declare(entity.history_schema.add("end_reason", StringType()))
-    return table
+def merge_exports(env: Environment, entity: Entity, through: datetime | None = None) -> HistoryTable:
+    """Merge the monthly loads that the history lacks, up to the stamp ``through`` if given, and return the history.
 
+    It is kept beside the entity's ordinary history.
+    """
+    history = env.history(replace(entity, name=f"{entity.name}_by_export"))
+    history.declare(entity.history_schema.add(END_REASON.field))
+    stamps = history.pending(stamp for stamp in env.load_stamps(entity.feeds) if through is None or stamp <= through)
+    if stamps:
+        raw = {feed: env.raw(feed).read_between(start_of_load_month(stamps[0]), stamps[-1]) for feed in entity.feeds}
+        exports = {feed.utility: sorted(env.raw(feed).load_stamps() & set(stamps)) for feed in entity.feeds}
+        timeline = timeline_of(history.current(), conform_at(entity, raw, stamps, env.crosswalk.read()))
+        versions = versions_by_export(entity, timeline, exports)
+        if entity.is_der:
+            versions = flag_version_links(versions, circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0])))
+        history.advance(versions, stamps, entity.layout, entity.row_hash())
+    return history
 
-def merge_export(env: Environment, entity: Entity, load_ts: datetime) -> None:
-    """Merge the month that ends at ``load_ts``. A load that the history already holds is skipped.
 
-    A version ends as 'changed' or as 'missing'. A utility that sent nothing that month has skipped an export, not
-    withdrawn everything, so its records stay. A missing record that comes back opens a new version.
+def versions_by_export(entity: Entity, timeline: DataFrame, exports: Mapping[str, Sequence[datetime]]) -> DataFrame:
+    """The versions of a timeline, given the stamps of the loads for which each utility sent an export.
+
+    Where a key's next observation is not in its utility's next export, its absence from that export is put into the
+    timeline as a state of its own. Absences end versions like any other change, and are dropped afterwards.
     """
-    history = export_history(env, entity)
-    if not history.pending([load_ts]):
-        return
-    stamp = instant_literal(load_ts)
-    raw = {feed: env.raw(feed).read_load_month(load_ts) for feed in entity.feeds}
-    exporters = [feed.utility for feed in entity.feeds if load_ts in env.raw(feed).load_stamps()]
-
-    observed = conform_at(entity, raw, [load_ts], env.crosswalk.read())
-    if entity.is_der:
-        observed = flag_links(observed, stored_circuits(env, load_ts), at="effective_from")
-    timeline = derive(
-        timeline_of(history.current(), observed), last_seen=f"max(effective_from) OVER (PARTITION BY {entity.key})"
+    start, in_order = F.col("effective_from"), in_time_order([entity.key])
+    next_export = F.coalesce(
+        *(F.when(F.col("source_utility") == name, first_stamp_after(start, stamps)) for name, stamps in exports.items())
+    )
+    states = (
+        timeline.withColumn("missed_at", F.when(~next_export.eqNullSafe(F.lead(start).over(in_order)), next_export))
+        .withColumn("effective_from", F.explode(F.array(start, "missed_at")))
+        .where(start.isNotNull())
+        .withColumn("is_missing", start.eqNullSafe(F.col("missed_at")))
     )
-    missing = f"last_seen < {stamp} AND array_contains(CAST({text_array(exporters)} AS ARRAY<STRING>), source_utility)"
-    versions = derive(
-        versions_of(entity, timeline),
-        end_reason=f"CASE WHEN NOT is_current THEN 'changed' WHEN {missing} THEN 'missing' END",
-        effective_to=f"IF({missing}, {stamp}, effective_to)",
-        is_current=f"is_current AND NOT ({missing})",
+    cause = F.when(F.col("is_missing"), "missing").otherwise("changed")
+    return (
+        to_versions(states, [entity.key], [*entity.tracked, "is_missing"])
+        .withColumn(END_REASON.name, F.lead(cause).over(in_order))
+        .where(~F.col("is_missing"))
+        .drop("missed_at", "is_missing")
     )
-    history.advance(versions, [load_ts], entity.layout)

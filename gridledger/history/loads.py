@@ -7,21 +7,21 @@ the size of one export, not of everything ever delivered.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from gridledger.conform.crosswalk import apply_edits
 from gridledger.conform.entities import CIRCUIT, ENTITIES, Entity
-from gridledger.conform.links import circuits_in_feeds, circuits_in_history, flag_links
+from gridledger.conform.links import circuits_in_feeds, circuits_in_history, flag_version_links
 from gridledger.conform.records import conform_at, latest_rows
 from gridledger.environment import Environment
-from gridledger.history.merge import timeline_of, versions_of
+from gridledger.history.merge import merge_versions
 from gridledger.history.reports import drop_effect
 from gridledger.operators.frames import union_all
-from gridledger.session import run_each
-from gridledger.sources.feeds import CIRCUIT_FEEDS, Feed, RawRows
+from gridledger.runtime.concurrency import run_each
+from gridledger.sources.feeds import Feed, RawRows
 from gridledger.tables.raw import Bookmark
 
 log = logging.getLogger(__name__)
@@ -42,64 +42,57 @@ def run_loads(env: Environment, stamps: Sequence[datetime], entities: Sequence[E
 
 
 def backfill(env: Environment, stamps: Sequence[datetime], entities: Sequence[Entity] = ENTITIES) -> None:
-    """``run_loads`` for filling new histories with past monthly loads.
+    """``run_loads`` for filling new histories with past loads.
 
     All raw rows are read anyway, so the circuits that each load saw are taken from them and no history has to wait
     for another.
     """
-    circuits = reported_circuits(env)
+    circuits = circuits_in_feeds({feed: env.raw(feed).read() for feed in CIRCUIT.feeds})
     run_each(env.spark, lambda entity: merge_loads(env, entity, stamps, circuits), entities)
 
 
-def merge_loads(env: Environment, entity: Entity, stamps: Sequence[datetime], circuits: DataFrame | None = None) -> None:
-    """Merge loads into one entity's history. Loads that it already holds are skipped.
+def merge_loads(
+    env: Environment, entity: Entity, stamps: Iterable[datetime], circuits: DataFrame | None = None
+) -> None:
+    """Merge loads into one entity's history. Loads up to the last that it holds are skipped.
 
     DER are linked to ``circuits``, by default those in the stored circuit history.
     """
     history = env.history(entity)
     stamps = history.pending(stamps)
     if not stamps:
+        log.info("%s: no load to merge", entity.name)
         return
-    bookmarks, crosswalk, notes = dict(history.note("bookmarks", {})), None, {}
-    if entity.is_der:
-        edition = env.crosswalk.snapshot()
-        crosswalk, notes = env.crosswalk.scan(edition), {"crosswalk": edition.number}
-        if history.note("crosswalk") != edition.number:
-            # A revised crosswalk can retype DER that are not delivered again, so every key is conformed anew.
-            bookmarks = {}
+
+    edition = env.crosswalk.snapshot() if entity.is_der else None
+    rules = {"tracked": list(entity.tracked), "crosswalk": edition and edition.number}
+    # Changed rules can change records that are not delivered again, so then every key is conformed anew.
+    bookmarks = history.note("bookmarks") if history.note("rules") == rules else {}
 
     raw = {}
     for feed in entity.feeds:
         if feed.section:
             raw[feed] = _segment_rows(env, feed, stamps)
         else:
-            raw[feed], bookmark = env.raw(feed).read_since(Bookmark.from_note(bookmarks.get(feed.name)), stamps[-1])
-            bookmarks[feed.name] = bookmark.to_note()
+            raw[feed], reached = env.raw(feed).read_since(Bookmark.from_note(bookmarks.get(feed.name)), stamps[-1])
+            bookmarks[feed.name] = reached.to_note()
 
-    observed = conform_at(entity, raw, stamps, crosswalk)
+    observed = conform_at(entity, raw, stamps, edition and env.crosswalk.scan(edition))
+    versions = merge_versions(entity, history.current(), observed)
     if entity.is_der:
-        observed = flag_links(observed, stored_circuits(env, stamps[0]) if circuits is None else circuits, "effective_from")
-    versions = versions_of(entity, timeline_of(history.current(), observed))
-    history.advance(versions, stamps, entity.layout, bookmarks=bookmarks, **notes)
+        if circuits is None:
+            circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
+        versions = flag_version_links(versions, circuits)
+    history.advance(versions, stamps, entity.layout, entity.row_hash(), bookmarks=bookmarks, rules=rules)
     log.info("%s: merged %d load(s) up to %s", entity.name, len(stamps), stamps[-1])
 
 
-def reported_circuits(env: Environment) -> DataFrame:
-    """The circuits to link DER to, from the raw tables."""
-    return circuits_in_feeds({feed: env.raw(feed).read() for feed in CIRCUIT_FEEDS})
-
-
-def stored_circuits(env: Environment, first_load: datetime) -> DataFrame:
-    """The circuits to link DER to in loads from ``first_load`` on, from the circuit history."""
-    return circuits_in_history(env.history(CIRCUIT).valid_after(first_load))
-
-
 def load_drop(env: Environment, drop: RawRows, load_ts: datetime) -> DataFrame:
     """Append a drop to the raw tables and run one load. Returns its effect on each entity and utility."""
     before = {entity: env.history(entity).read() for entity in ENTITIES}
     stored = run_each(env.spark, lambda feed: env.raw(feed).append(drop[feed]), drop)
     run_load(env, load_ts)
-    return union_all(drop_effect(entity, stored, before[entity], env.history(entity).read()) for entity in ENTITIES)
+    return drop_effect(stored, before, {entity: env.history(entity).read() for entity in ENTITIES})
 
 
 def revise_crosswalk(env: Environment, edits: DataFrame) -> None:

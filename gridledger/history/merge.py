@@ -3,43 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import VERSIONING, Entity
-from gridledger.conform.links import circuits_in_feeds, flag_links
 from gridledger.conform.records import conform_by_load
 from gridledger.functions.periods import monthly_stamp
-from gridledger.operators.frames import derive, union_all
+from gridledger.operators.frames import union_all
 from gridledger.operators.versions import to_versions
 from gridledger.sources.feeds import RawRows
 
 
 def timeline_of(current: DataFrame, observed: DataFrame) -> DataFrame:
     """Each key's current version, followed by the records that later loads observed."""
-    return union_all([current.drop("effective_to", "is_current"), observed])
+    return union_all([current.drop("effective_to", "is_current", "row_hash"), observed])
 
 
-def versions_of(entity: Entity, timeline: DataFrame) -> DataFrame:
-    """The versions that a timeline closes, and all that are open at its end.
+def merge_versions(entity: Entity, current: DataFrame, observed: DataFrame) -> DataFrame:
+    """The versions that the observations close, and all that are open after them.
 
-    A key that is not observed again, or is observed unchanged, keeps its version as it is. Only newly opened
-    versions are hashed.
+    A key that is not observed again, or is observed unchanged, keeps its version as it is.
     """
-    row_hash = f"coalesce(row_hash, {entity.row_hash})" if "row_hash" in timeline.columns else entity.row_hash
-    return derive(to_versions(timeline, [entity.key], entity.tracked), row_hash=row_hash)
+    return to_versions(timeline_of(current, observed), [entity.key], entity.tracked)
+
+
+def observed_monthly(entity: Entity, raw: RawRows) -> DataFrame:
+    """Each key's record in every monthly load that brings a row for it, stamped with ``effective_from``."""
+    return conform_by_load(entity, raw, monthly_stamp(F.col("_ingested_at")))
 
 
 def replay_history(entity: Entity, raw: RawRows) -> DataFrame:
     """The history that the monthly loads build from ``raw``, worked out directly and without storing anything.
 
-    DER link flags stay null; ``replay_linked_history`` sets them.
+    It has no ``row_hash``, and DER have no link flag until ``flag_version_links`` sets it.
     """
-    return versions_of(entity, conform_by_load(entity, raw, monthly_stamp("_ingested_at")))
-
-
-def replay_linked_history(entity: Entity, raw: RawRows) -> DataFrame:
-    """``replay_history``, with each DER version's link judged by the circuits that its opening load saw."""
-    versions = replay_history(entity, raw)
-    return flag_links(versions, circuits_in_feeds(raw), at="effective_from") if entity.is_der else versions
+    return to_versions(observed_monthly(entity, raw), [entity.key], entity.tracked)
 
 
 def current_state(versions: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import (
     CIRCUIT,
@@ -18,47 +18,49 @@ from gridledger.conform.entities import (
     Attribute,
     Entity,
 )
-from gridledger.conform.records import flattened
-from gridledger.functions.periods import start_of_next_month
-from gridledger.functions.quoting import EPOCH, instant_literal
+from gridledger.conform.mappings import as_is
+from gridledger.conform.records import conform, flattened
+from gridledger.functions.periods import instant, split_last, start_of_load_month, start_of_next_month
+from gridledger.history import reports
 from gridledger.history.changes import publish_history_changes
-from gridledger.history.full_exports import export_history, merge_export
-from gridledger.history.loads import backfill, merge_loads, reported_circuits, revise_crosswalk, run_load
+from gridledger.history.full_exports import merge_exports
+from gridledger.history.integrity import audit_history
+from gridledger.history.loads import backfill, revise_crosswalk, run_load
 from gridledger.history.merge import replay_history
-from gridledger.history.reports import column_churn, count_current, integrity, load_summary, merge_actions, retyped_der
-from gridledger.history.segment_rollup import SegmentRollup
+from gridledger.history.segment_rollup import segment_rollup, segment_updates
 from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.quality.quarantine import quarantine_new_rows
-from gridledger.session import materialize, run_each, run_together
+from gridledger.runtime.concurrency import run_each, run_together
 from gridledger.sources.dataset import read_feeds, read_table
-from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, FEEDS, INSTALLED_FEEDS, PLANNED_FEEDS, U1_CIRCUITS
+from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, FEEDS, U1_CIRCUITS, U1_INSTALLED
 
-HYBRID_FLAG = Attribute("hybrid_flag", STRING, "U1's own mark for hybrid projects", u1="hybrid", tracked=False)
+HYBRID_FLAG = Attribute("hybrid_flag", STRING, "U1's own mark for hybrid projects", tracked=False)
+PERIOD = ("effective_from", "effective_to", "is_current")
 
 
 def silver_circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every circuit, after merging the monthly loads one by one into a stored history."""
-    return _history_load_by_load(spark, data_dir, CIRCUIT)
+    """Every version of every circuit, after merging the monthly loads into a stored history."""
+    return _stored_history(spark, data_dir, CIRCUIT)
 
 
 def silver_installed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every installed DER, after merging the monthly loads one by one into a stored history."""
-    return _history_load_by_load(spark, data_dir, INSTALLED_DER)
+    """Every version of every installed DER, after merging the monthly loads into a stored history."""
+    return _stored_history(spark, data_dir, INSTALLED_DER)
 
 
 def silver_planned_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every queue request, after merging the monthly loads one by one into a stored history."""
-    return _history_load_by_load(spark, data_dir, PLANNED_DER)
+    """Every version of every queue request, after merging the monthly loads into a stored history."""
+    return _stored_history(spark, data_dir, PLANNED_DER)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each monthly load for all three entities, and count the versions it opened, closed and left current."""
+    """Run the monthly loads one by one, and count the versions that each opened, closed and left current."""
     env = open_dataset(spark, data_dir)
     stamps = env.load_stamps()
     for load_ts in stamps:
         run_load(env, load_ts)
-    return union_all(load_summary(entity, env.history(entity).read(), stamps) for entity in ENTITIES)
+    return reports.load_summary({entity: env.history(entity).read() for entity in ENTITIES}, stamps)
 
 
 def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,101 +69,92 @@ def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, newest = split_last(env.load_stamps())
     backfill(env, earlier)
     run_load(env, newest)
-    raw = {feed: env.raw(feed).read() for feed in FEEDS}
-    return union_all(merge_actions(entity, env.history(entity).read(), raw, newest) for entity in ENTITIES)
+    histories = {entity: env.history(entity).valid_after(max(earlier, default=None)) for entity in ENTITIES}
+    return reports.merge_actions(histories, {feed: env.raw(feed).read() for feed in FEEDS}, newest)
 
 
 def setup_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``hybrid_flag`` to the filled history of installed DER before its last load; only newer versions have it."""
-    env = open_dataset(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
-    earlier, newest = split_last(env.load_stamps())
-    backfill(env, earlier, [INSTALLED_DER])
-    widened = INSTALLED_DER.with_attribute(HYBRID_FLAG)
+    env = open_dataset(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_DER.feeds)
+    stamps = env.load_stamps()
+    backfill(env, stamps[:-1], [INSTALLED_DER])
+    widened = INSTALLED_DER.with_attribute(HYBRID_FLAG, {U1_INSTALLED: as_is("hybrid")})
     set_up(env, [widened])
-    merge_loads(env, widened, [newest], reported_circuits(env))
-    shown = ["der_bk", "effective_from", "effective_to", "is_current", "nameplate_rating_mw", HYBRID_FLAG.name]
-    return env.history(widened).read().select(*shown)
+    backfill(env, stamps, [widened])
+    return env.history(widened).read().select("der_bk", *PERIOD, "nameplate_rating_mw", HYBRID_FLAG.name)
 
 
 def crosswalk_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``der_type_edits`` to the crosswalk, run one more load, and list the DER that it retypes."""
     env = open_dataset(spark, data_dir, DER_FEEDS)
-    backfill(env, env.load_stamps(), DER_ENTITIES)
+    stamps = env.load_stamps()
+    backfill(env, stamps, DER_ENTITIES)
     revise_crosswalk(env, read_table(spark, data_dir, "der_type_edits"))
-    _, newest = split_last(env.load_stamps())
+    _, newest = split_last(stamps)
     reload_ts = start_of_next_month(newest)
     run_load(env, reload_ts, DER_ENTITIES)
-    return union_all(retyped_der(entity, env.history(entity).valid_after(newest), reload_ts) for entity in DER_ENTITIES)
+    return union_all(
+        reports.retyped_der(entity, env.history(entity).valid_after(newest), reload_ts) for entity in DER_ENTITIES
+    )
 
 
 def history_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue history in which a request that drops out of its utility's monthly export is closed."""
-    env = open_dataset(spark, data_dir, PLANNED_FEEDS)
-    for load_ts in env.load_stamps():
-        merge_export(env, PLANNED_DER, load_ts)
-    period = ["der_bk", "effective_from", "effective_to", "is_current", "end_reason"]
-    return export_history(env, PLANNED_DER).read().select(*period, "circuit_id", "nameplate_rating_mw", "project_status")
+    history = merge_exports(open_dataset(spark, data_dir, PLANNED_DER.feeds), PLANNED_DER)
+    return history.read().select("der_bk", *PERIOD, "end_reason", "circuit_id", "nameplate_rating_mw", "project_status")
 
 
 def incremental_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain U1's circuit rollup from one month's rows at a time, and show the circuits that each load redid."""
     env = open_dataset(spark, data_dir, [U1_CIRCUITS])
-    rollup, redone = SegmentRollup(env, "monthly_circuit_rollup"), []
+    rollup, redone = segment_rollup(env, "monthly_circuit_rollup"), []
     earlier, newest = split_last(env.load_stamps())
     for load_ts in [*earlier, newest]:
-        rollup.apply(env.raw(U1_CIRCUITS).read_load_month(load_ts), load_ts.isoformat())
-        redone.append(rollup.circuits.last_upserted().selectExpr(f"{instant_literal(load_ts)} AS load_ts", "*"))
+        month = env.raw(U1_CIRCUITS).read_between(start_of_load_month(load_ts), load_ts)
+        rollup.apply(segment_updates(month), load_ts.isoformat())
+        redone.append(rollup.table.last_written().select(instant(load_ts).alias("load_ts"), "*"))
     return union_all(redone)
 
 
-def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that each load made to the three histories, read from their stored change feeds."""
-    env = load_dataset(spark, data_dir)
+def history_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """The inserts and updates that each load after ``since`` made to the histories, from their stored change feeds."""
+    feeds = run_each(spark, partial(publish_history_changes, load_dataset(spark, data_dir)), ENTITIES)
     return union_all(
-        feed.since().selectExpr(
-            f"'{entity.name}' AS entity",
-            f"{entity.key} AS business_key",
+        feed.since(since).select(
+            entity.label(),
+            F.col(entity.key).alias("business_key"),
             "load_ts",
             "change_type",
-            "effective_from",
-            "effective_to",
-            "is_current",
-            f"{entity.capacity} AS capacity_mw",
+            *PERIOD,
+            F.col(entity.capacity).alias("capacity_mw"),
         )
-        for entity, feed in run_each(spark, partial(publish_history_changes, env), ENTITIES).items()
+        for entity, feed in feeds.items()
     )
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored histories: one current version per key, no gaps or overlaps, no needless versions."""
     env = load_dataset(spark, data_dir)
-    return union_all(integrity(entity, env.history(entity).read()) for entity in ENTITIES)
+    return union_all(audit_history(entity, env.history(entity).read()) for entity in ENTITIES)
 
 
 def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of current records of each entity, which is the acceptance check after a run."""
+    """The number of current records of each entity after the last load, which is the acceptance check of a run.
+
+    A history keeps one version open for every conformed record, so only the keys need to be read.
+    """
     raw = read_feeds(spark, data_dir)
-    return count_current({entity: replay_history(entity, raw) for entity in ENTITIES})
+    return reports.count_current({entity: conform(entity.only(), raw) for entity in ENTITIES})
 
 
 def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked columns make the histories grow, for each entity, utility and load."""
     raw = read_feeds(spark, data_dir)
-    return union_all(column_churn(entity, replay_history(entity, raw)) for entity in ENTITIES)
-
-
-def split_last(stamps: Sequence[datetime]) -> tuple[Sequence[datetime], datetime]:
-    """All loads but the last, and the last. Without any raw rows that is a load at the epoch, which sees nothing."""
-    return stamps[:-1], stamps[-1] if stamps else EPOCH
+    return reports.column_churn({entity: replay_history(entity.only_tracked(), raw) for entity in ENTITIES})
 
 
-def _history_load_by_load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _stored_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     env = open_dataset(spark, data_dir, {*CIRCUIT_FEEDS, *entity.feeds})
-
-    def merge_all() -> None:
-        circuits = materialize(reported_circuits(env)) if entity.is_der else None
-        for load_ts in env.load_stamps():
-            merge_loads(env, entity, [load_ts], circuits)
-
-    run_together(spark, merge_all, partial(quarantine_new_rows, env, entity.feeds))
+    merge = partial(backfill, env, env.load_stamps(), [entity])
+    run_together(spark, merge, partial(quarantine_new_rows, env, entity.feeds))
     return flattened(env.history(entity).read())

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, LINEAGE
-from gridledger.conform.records import identified, records_of
+from gridledger.conform.entities import CIRCUIT
+from gridledger.conform.records import identified, measures_of, typed
 from gridledger.environment import Environment
-from gridledger.functions.quoting import identifiers
-from gridledger.operators.frames import aggregate
+from gridledger.operators.rollup import Measure, roll_up
 from gridledger.sources.feeds import U1_CIRCUITS
+from gridledger.tables.live_view import LiveView
 
-FEED = U1_CIRCUITS
-VALUES = tuple(name for name in FEED.columns if name not in FEED.key)
 
-
-class SegmentRollup:
-    """Stores each segment's latest row and each circuit's rollup.
+def segment_rollup(env: Environment, name: str) -> LiveView:
+    """Stores each segment's latest row and each circuit's rollup. It takes rows in the form of ``segment_updates``.
 
     A maximum cannot be corrected from a difference, so a changed circuit is rolled up again from its stored
     segments. Circuits whose segments were only delivered again are left alone.
     """
+    return LiveView(
+        facts=env.winning_rows(f"state/{name}", U1_CIRCUITS.key),
+        precedence=U1_CIRCUITS.precedence(U1_CIRCUITS.columns),
+        watched=U1_CIRCUITS.values,
+        group=[U1_CIRCUITS.id],
+        compute=_circuits,
+        table=env.keyed_table(f"live/{name}", ["circuit_id"]),
+        retracts=False,
+    )
+
+
+def segment_updates(raw_rows: DataFrame) -> DataFrame:
+    return identified(U1_CIRCUITS, raw_rows).select(*U1_CIRCUITS.columns, "_ingested_at")
+
 
-    def __init__(self, env: Environment, name: str):
-        self.segments = env.keyed_table(f"state/{name}_segments", FEED.key)
-        self.circuits = env.keyed_table(f"live/{name}", ["circuit_id"])
-
-    def apply(self, rows: DataFrame, position: int | str) -> None:
-        """Take in raw rows, which may be late or repeated. A ``position`` that was applied before is skipped."""
-        if not self.segments.has_reached(position):
-            arrived = identified(FEED, rows).select(*FEED.columns, "_ingested_at")
-            self.segments.keep_greatest(arrived, ["_ingested_at", *VALUES], remember=VALUES, position=position)
-        if not self.circuits.has_reached(position):
-            changed = self.segments.last_upserted().where(f"NOT (replaced <=> struct({identifiers(VALUES)}))")
-            counts = aggregate(changed, [f"{FEED.id} AS circuit_id"], changed_segments="count(*)")
-            segments = self.segments.read(only=changed.select(FEED.id))
-            rolled_up = records_of(CIRCUIT.without(LINEAGE), FEED, segments).drop("source_utility")
-            self.circuits.upsert(counts.join(rolled_up, "circuit_id"), position=position)
+def _circuits(segments: DataFrame) -> DataFrame:
+    circuit = CIRCUIT.only_tracked()
+    rows = typed(circuit, U1_CIRCUITS, segments, keep=[F.col("is_changed").cast("int").alias("changed_segments")])
+    return roll_up(rows, ["circuit_id"], {"changed_segments": Measure(F.sum), **measures_of(circuit, U1_CIRCUITS)})

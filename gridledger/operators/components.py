@@ -8,11 +8,11 @@ many. A node's neighbours are reduced by an aggregate, never gathered, so hubs a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.operators.frames import aggregate
 from gridledger.operators.lookup import lookup
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,20 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simplified(edges)
 
     # Going back from the last pass joins small tables first, so the total work stays proportional to the graph.
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        labels = lookup(merged, onward, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(merged, labels.toDF("component", "final"), ["component"])
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    links = edges.where(F.col("a") != F.col("b"))
+    return materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS offer")
-    return aggregate(offers, ["node"], component="min(offer).node")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))

@@ -9,19 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.functions.quoting import identifiers
-from gridledger.operators.frames import aggregate, derive, union_all
+from gridledger.functions.amounts import whole_quotient
+from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup, restrict
 from gridledger.operators.running import running_total
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 
-PAGE_SIZE = 2048
-
-_CLOSING_BALANCE = "aggregate(amounts, opening, (rest, amount) -> IF(amount <= rest, rest - amount, rest))"
-_ALL_BALANCES = """aggregate(requests.amount, array(opening), (seen, amount) -> concat(seen, array(
-    IF(amount <= element_at(seen, -1), element_at(seen, -1) - amount, element_at(seen, -1)))))"""
+PAGE_SIZE = 1024
 
 
 def first_fit(requests: DataFrame, queue: Sequence[str], order: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
@@ -30,35 +27,43 @@ def first_fit(requests: DataFrame, queue: Sequence[str], order: Sequence[str], p
     ``requests`` has a bigint ``amount`` of at least zero and the bigint ``budget`` of its queue. ``order`` must be
     unique within a queue.
     """
-    own = [name for name in requests.columns if name not in (*queue, "budget")]
-    numbered = running_total(requests, queue, order, "1").withColumnRenamed("running_total", "turn_no")
+    own_columns = [name for name in requests.columns if name not in (*queue, "budget")]
+    numbered = running_total(requests, queue, order, F.lit(1)).withColumnRenamed("running_total", "turn_no")
     pages = materialize(
-        aggregate(
-            numbered,
-            [*queue, f"(turn_no - 1) DIV {page_size} AS page"],
-            budget="max(budget)",
-            requests=f"sort_array(collect_list(struct(turn_no, {identifiers(own)})))",
+        numbered.groupBy(*queue, "budget", whole_quotient(F.col("turn_no") - 1, page_size).alias("page")).agg(
+            F.sort_array(F.collect_list(F.struct("turn_no", *own_columns))).alias("requests")
         )
     )
-    turns = derive(_with_opening_balances(pages, queue), balances=_ALL_BALANCES).selectExpr(
-        *queue,
-        "budget",
-        """inline(transform(requests, (request, i) -> named_struct(
-            'request', request, 'fits', request.amount <= balances[i], 'remaining', balances[i + 1])))""",
+
+    def decided(request: Column, position: Column) -> Column:
+        before, after = F.col("balances")[position], F.col("balances")[position + 1]
+        return request.withField("fits", request["amount"] <= before).withField("remaining", after)
+
+    balances = F.aggregate(
+        "requests.amount",
+        F.array("opening"),
+        lambda so_far, amount: F.array_append(so_far, _after_turn(F.element_at(so_far, -1), amount)),
     )
-    return turns.select(*queue, "budget", "request.*", "fits", "remaining")
+    pages = _with_opening_balances(pages, queue).withColumn("balances", balances)
+    return pages.select(*queue, "budget", F.inline(F.transform("requests", decided)))
+
+
+def _after_turn(balance: Column, amount: Column) -> Column:
+    return F.when(amount <= balance, balance - amount).otherwise(balance)
 
 
 def _with_opening_balances(pages: DataFrame, queue: Sequence[str]) -> DataFrame:
-    long_queues = pages.where("page = 1").select(*queue)
+    long_queues = pages.where(F.col("page") == 1).select(*queue)
     if long_queues.isEmpty():
-        return derive(pages, opening="budget")
-    unsettled = restrict(pages, long_queues).selectExpr(*queue, "page", "requests.amount AS amounts", "budget AS balance")
+        return pages.withColumn("opening", F.col("budget"))
+    unsettled = restrict(pages, long_queues).select(
+        *queue, "page", F.col("requests.amount").alias("amounts"), F.col("budget").alias("balance")
+    )
     openings = []
     while not unsettled.isEmpty():
         settled, unsettled = _settle(unsettled, queue)
         openings.append(settled)
-    return derive(lookup(pages, union_all(openings), [*queue, "page"]), opening="coalesce(opening, budget)")
+    return lookup(pages, union_all(openings), [*queue, "page"]).withColumn("opening", F.coalesce("opening", "budget"))
 
 
 def _settle(pages: DataFrame, queue: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -69,17 +74,25 @@ def _settle(pages: DataFrame, queue: Sequence[str]) -> tuple[DataFrame, DataFram
     is right up to the first page that ends otherwise. In that page a large request fitted or a small one did not,
     and either leaves at most half of the balance for the next pass.
     """
-    small_total = "aggregate(filter(amounts, a -> a <= balance DIV 2), CAST(0 AS DECIMAL(38, 0)), (sum, a) -> sum + a)"
-    totals = running_total(derive(pages, spent=small_total), queue, ["page"], "spent")
-    guess = "CAST(greatest(balance - (running_total - spent), least(balance, -1)) AS BIGINT)"
-    guessed = derive(derive(totals, opening=guess), closing=_CLOSING_BALANCE)
-    outcomes = materialize(guessed.select(*queue, "page", "opening", "closing", "spent"))
-    surprises = aggregate(outcomes.where("closing != opening - spent"), queue, surprise="min(struct(page, closing))")
-
-    settled = lookup(outcomes, surprises, queue).where("surprise IS NULL OR page <= surprise.page")
-    later = lookup(pages, surprises, queue, "inner").where("page > surprise.page")
-    still_possible = "filter(amounts, a -> a <= surprise.closing) AS amounts"
+    balance, spent, page, surprise = F.col("balance"), F.col("spent"), F.col("page"), F.col("surprise")
+    small = F.filter("amounts", lambda amount: amount <= whole_quotient(balance, 2))
+    small_total = F.aggregate(small, F.lit(0).cast("decimal(38, 0)"), lambda total, amount: total + amount)
+    totals = running_total(pages.withColumn("spent", small_total), queue, ["page"], spent)
+
+    # Once the guess has gone wrong its value no longer matters; the floor only keeps it within 64 bits.
+    guess = F.greatest(balance - (F.col("running_total") - spent), F.least(balance, F.lit(-1))).cast("bigint")
+    closing = F.aggregate("amounts", guess, _after_turn)
+    outcomes = materialize(totals.select(*queue, page, spent, guess.alias("opening"), closing.alias("closing")))
+    surprises = (
+        outcomes.where(F.col("closing") != F.col("opening") - spent)
+        .groupBy(*queue)
+        .agg(F.min(F.struct("page", "closing")).alias("surprise"))
+    )
+
+    settled = lookup(outcomes, surprises, queue).where(surprise.isNull() | (page <= surprise["page"]))
+    later = lookup(pages, surprises, queue, "inner").where(page > surprise["page"])
+    still_possible = F.filter("amounts", lambda amount: amount <= surprise["closing"])
     return (
-        settled.select(*queue, "page", "opening"),
-        materialize(later.selectExpr(*queue, "page", still_possible, "surprise.closing AS balance")),
+        settled.select(*queue, page, "opening"),
+        materialize(later.select(*queue, page, still_possible.alias("amounts"), surprise["closing"].alias("balance"))),
     )

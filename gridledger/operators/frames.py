@@ -1,26 +1,16 @@
-"""Shaping DataFrames: aggregates from SQL text, unions, declared schemas, constant rows and file layout."""
+"""Shaping DataFrames: unions, declared schemas, constant rows and file layout."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from gridledger.functions.quoting import identifier, identifiers, text_literal
-
-
-def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by the SQL expressions in ``by`` and compute each named SQL aggregate."""
-    columns = [F.expr(f"{measure} AS {identifier(name)}") for name, measure in measures.items()]
-    return rows.groupBy(*map(F.expr, by)).agg(*columns)
-
-
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns given as SQL expressions."""
-    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+from gridledger.functions.records import column_named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,25 +20,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fit_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name, in its order and types; missing ones are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({identifier(field.name) if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {identifier(field.name)}"
-            for field in schema
-        )
-    )
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    types = dict(rows.dtypes)
+
+    def fitted(field: StructField) -> Column:
+        if types.get(field.name) == field.dataType.simpleString():
+            return column_named(field.name)
+        value = column_named(field.name) if field.name in types else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(fitted, schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
-    return fit_schema(spark.range(0), schema).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
-def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
-    """A few rows of text as an inline table, whose exact size the optimizer knows."""
-    values = ", ".join(f"({', '.join(map(text_literal, row))})" for row in rows)
-    return spark.sql(f"SELECT * FROM VALUES {values} AS constants({identifiers(columns)})")
+def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a local table, whose exact size the optimizer knows and which needs no Python workers."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(columns)))
 
 
 def clustered(rows: DataFrame, by: Sequence[str], files: int | None = None) -> DataFrame:

@@ -4,22 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.functions.quoting import identifier, identifiers
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order`` values, whole. Null is a key like any other, and the least value.
 
-def greatest_first(keys: Sequence[str], order: Sequence[str]) -> str:
-    """The SQL window over each key's rows from the greatest ``order`` values down, null counting as least."""
-    descending = ", ".join(f"{identifier(name)} DESC" for name in order)
-    return f"(PARTITION BY {identifiers(keys)} ORDER BY {descending})"
+    The other columns, from left to right, settle ties, so every run and every retry picks the same row. As an
+    aggregate this is computed on both sides of the shuffle: an input partition sends one row per key, however often
+    the key was delivered.
+    """
+    winners = rows.groupBy(*keys).agg(F.max(_ranked(rows, keys, order)).alias("winner"))
+    return winners.select(*keys, "winner.*")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order`` values, whole. Null is a key value like any other.
+def supersede(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Let ``arrived`` rows contend with ``stored`` ones of the same columns, in one shuffle.
 
-    Spark plans the filter on the row number as a group limit on both sides of the shuffle. Every input partition
-    therefore sends at most one row per key, however often the key was delivered.
+    Gives each key with two structs: ``before``, the winner among its stored rows or else null, and ``after``, the
+    winner among all its rows. The outcome is the same for any order and batching of the arrivals.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER {greatest_first(keys, order)} AS _rank")
-    return ranked.where("_rank = 1").drop("_rank")
+    row = _ranked(arrived, keys, order)
+    contenders = stored.select(*keys, row.alias("row"), F.lit(True).alias("is_stored")).union(
+        arrived.select(*keys, row, F.lit(False))
+    )
+    return contenders.groupBy(*keys).agg(
+        F.max(F.when(F.col("is_stored"), F.col("row"))).alias("before"), F.max("row").alias("after")
+    )
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

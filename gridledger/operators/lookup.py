@@ -5,22 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.functions.quoting import identifiers
+# At eight bytes each, the most key hashes that are ever broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
 
     No side is forced to broadcast: Spark does so when the measured size allows it, and otherwise splits the
-    partitions of hot keys over many tasks. It only splits a join that has shuffles of its own, which is not the
-    case next to an aggregate or window on the same keys. Joining on the keys packed into one struct
-    guarantees them.
+    partitions of hot keys over many tasks. It only splits a join that has shuffles of its own, which a plain
+    equi-join lacks next to an aggregate or window on the same keys. A null-safe join always has them.
     """
-    packed = f"struct({identifiers(keys)}) AS _key"
-    return rows.selectExpr("*", packed).join(table.selectExpr("*", packed).drop(*keys), "_key", how).drop("_key")
+    other = {name: f"_other_{name}" for name in keys}
+    matches = [F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in other.items()]
+    return rows.join(table.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted`` in all of its columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, at_most: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
+    """Like ``restrict`` but without shuffling ``rows``; None if more than ``at_most`` rows are wanted.
+
+    Only the wanted rows' hashes are broadcast, so the result may hold the odd row that nobody asked for.
+    """
+    at_most = min(at_most, MAX_BROADCAST_KEYS)
+    if wanted.count() > at_most:
+        return None
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted_hash")))
+    return rows.join(hashes, key_hash == F.col("_wanted_hash"), "left_semi")

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-WHOLE = 0
 
-
-def within_one_edit(probes: DataFrame, known: DataFrame, group: Sequence[str], text: str) -> DataFrame:
+def within_one_edit(probes: DataFrame, known: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Pair each probe with every known text of its group that is at most one edit away.
 
-    Both frames hold distinct ``text`` values per group. The result has the columns of both, with the known
+    Both frames hold distinct texts per group in ``column``. The result has the columns of both, with the known
     text as ``match``, and the ``distance`` of 0 or 1.
 
     A known text is indexed whole, and once per position with that character left out. Texts share such a key only
     if they differ in nothing but that one character, so a key meets no more of them than the alphabet has letters,
     however densely the ids are packed.
     """
+    text, length = F.col(column), F.length(column)
 
-    def key(position: str | int, rest: str) -> str:
-        return f"xxhash64({position}, {rest})"
+    def without(position: Column) -> Column:
+        return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
 
-    def for_positions(count: str, make_key: str) -> str:
-        return f"transform(slice(sequence(0, {count}), 2, {count}), i -> {make_key})"
+    def whole(complete: Column) -> Column:
+        return F.xxhash64(F.lit(0), complete)
 
-    length, left_out = f"length({text})", f"concat(left({text}, i - 1), substr({text}, i + 1))"
-    equal = f"array({key(WHOLE, text)})"
-    one_replaced = for_positions(length, key("i", left_out))
-    one_missing = for_positions(f"{length} + 1", key("i", text))
-    one_surplus = for_positions(length, key(WHOLE, left_out))
+    equal = F.array(whole(text))
+    one_replaced = _for_positions(length, lambda position: F.xxhash64(position, without(position)))
+    one_missing = _for_positions(length + 1, lambda position: F.xxhash64(position, text))
+    one_surplus = _for_positions(length, lambda position: whole(without(position)))
 
-    index = known.selectExpr("*", f"explode(concat({equal}, {one_replaced})) AS _key").withColumnRenamed(text, "match")
-    wanted = probes.selectExpr("*", f"explode(concat({equal}, {one_replaced}, {one_missing}, {one_surplus})) AS _key")
+    index = known.withColumn("_key", F.explode(F.concat(equal, one_replaced))).withColumnRenamed(column, "match")
+    wanted = probes.withColumn("_key", F.explode(F.concat(equal, one_replaced, one_missing, one_surplus)))
     pairs = wanted.join(index, [*group, "_key"]).drop("_key").distinct()
-    return pairs.selectExpr("*", f"levenshtein({text}, match, 1) AS distance").where("distance >= 0")
+    return pairs.withColumn("distance", F.levenshtein(column, "match", 1)).where(F.col("distance") >= 0)
+
+
+def _for_positions(count: Column, make_key: Callable[[Column], Column]) -> Column:
+    # ``sequence(1, 0)`` would count downwards instead of being empty.
+    return F.transform(F.slice(F.sequence(F.lit(0), count), 2, count), make_key)

@@ -1,30 +1,34 @@
-"""Rolling child rows up to their parent, now or at every moment at which a child changed."""
+"""Rolling child rows up to their parent, now or at every moment at which a child was observed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridledger.functions.amounts import add_up, rounded_total, summand
-from gridledger.functions.quoting import identifiers
-from gridledger.operators.frames import aggregate, derive
-from gridledger.operators.versions import in_time_order
+from gridledger.operators.versions import in_time_order, is_valid
+from gridledger.runtime.session import built_once
+
+
+def _unchanged(value: Column) -> Column:
+    return value
 
 
 @dataclass(frozen=True)
 class Measure:
     """An aggregate in three steps, of which ``combine`` may be applied again to its own results."""
 
-    combine: Callable[[str], str]
-    prepare: Callable[[str], str] = str
-    finish: Callable[[str], str] = str
+    combine: Callable[[Column], Column]
+    prepare: Callable[[Column], Column] = _unchanged
+    finish: Callable[[Column], Column] = _unchanged
 
 
-GREATEST = Measure("max({})".format)
-LEAST = Measure("min({})".format)
-TALLY = Measure("sum({})".format, finish="CAST({} AS INT)".format)
+GREATEST = Measure(F.max)
+LEAST = Measure(F.min)
+TALLY = Measure(F.sum, finish=lambda total: total.cast("int"))
 ROUNDED_SUM = Measure(add_up, prepare=summand, finish=rounded_total)
 
 Measures = Mapping[str, Measure]
@@ -32,7 +36,10 @@ Measures = Mapping[str, Measure]
 
 def roll_up(children: DataFrame, parent: Sequence[str], measures: Measures) -> DataFrame:
     """One row per parent, with each column in ``measures`` aggregated under its own name."""
-    return _finish(_combine(_prepare(children, measures), parent, measures), measures)
+    if not measures:
+        return children.select(*parent).distinct()
+    aggregates = (_through(name, each.prepare, each.combine, each.finish) for name, each in measures.items())
+    return children.groupBy(*parent).agg(*aggregates)
 
 
 def roll_up_over_time(
@@ -44,22 +51,24 @@ def roll_up_over_time(
     Children observed over the same period are combined first, so what is carried forward through time is a few
     rows per parent, however many children it has.
     """
-    periods = derive(observations, _until=f"lead(effective_from) OVER {in_time_order([*parent, *child])}")
-    by_period = _combine(_prepare(periods, measures), [*parent, "effective_from", "_until"], measures)
-    by_period = derive(by_period, _moments=f"collect_set(effective_from) OVER (PARTITION BY {identifiers(parent)})")
-    carried = derive(by_period, _moment="explode(_moments)").where(
-        "_moment >= effective_from AND (_until IS NULL OR _moment < _until)"
+    until = F.lead("effective_from").over(in_time_order([*parent, *child]))
+    periods = (
+        observations.withColumn("effective_to", until)
+        .groupBy(*parent, "effective_from", "effective_to")
+        .agg(*(_through(name, each.prepare, each.combine) for name, each in measures.items()))
+    )
+    return (
+        periods.withColumn("moments", F.collect_set("effective_from").over(Window.partitionBy(*parent)))
+        .withColumn("moment", F.explode("moments"))
+        .where(is_valid(F.col("moment")))
+        .groupBy(*parent, F.col("moment").alias("effective_from"))
+        .agg(*(_through(name, each.combine, each.finish) for name, each in measures.items()))
     )
-    return _finish(_combine(carried, [*parent, "_moment AS effective_from"], measures), measures)
-
-
-def _prepare(rows: DataFrame, measures: Measures) -> DataFrame:
-    return derive(rows, **{name: measure.prepare(name) for name, measure in measures.items()})
-
-
-def _combine(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
-    return aggregate(rows, by, **{name: measure.combine(name) for name, measure in measures.items()})
 
 
-def _finish(rows: DataFrame, measures: Measures) -> DataFrame:
-    return derive(rows, **{name: measure.finish(name) for name, measure in measures.items()})
+@built_once
+def _through(name: str, *steps: Callable[[Column], Column]) -> Column:
+    value = F.col(name)
+    for step in steps:
+        value = step(value)
+    return value.alias(name)

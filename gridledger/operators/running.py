@@ -8,38 +8,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gridledger.functions.quoting import identifiers
-from gridledger.operators.frames import aggregate, derive
+from gridledger.functions.amounts import whole_quotient
 from gridledger.operators.lookup import lookup
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 
 
 def running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, ranges: int | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column, ranges: int | None = None
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of the non-null SQL expression ``amount``.
+    """Add ``running_total`` and ``group_total`` of ``amount``, which must not be null.
 
     Rows are taken by ascending ``order``, nulls first. The running total includes the row itself and those that
     tie with it. Without ``ranges``, adaptive execution decides how many ranges there are.
     """
     ranged = rows.repartitionByRange(ranges, *group, *order) if ranges else rows.repartitionByRange(*group, *order)
     # The borders of the ranges come from a sample, so they are fixed by storing the rows before reading them twice.
-    ranged = materialize(derive(ranged, _range="spark_partition_id()"))
-    piece, whole = [*group, "_range"], f"PARTITION BY {identifiers(group)}"
-    offsets = aggregate(ranged, piece, _sum=f"sum({amount})").selectExpr(
-        *piece, f"sum(_sum) OVER ({whole} ORDER BY _range) - _sum AS _before", f"sum(_sum) OVER ({whole}) AS group_total"
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    piece, whole = [*group, "_range"], Window.partitionBy(*group)
+    sums = ranged.groupBy(*piece).agg(F.sum(amount).alias("_sum"))
+    offsets = sums.select(
+        *piece,
+        (F.sum("_sum").over(whole.orderBy("_range")) - F.col("_sum")).alias("_before"),
+        F.sum("_sum").over(whole).alias("group_total"),
     )
-    within = derive(ranged, _within=f"sum({amount}) OVER ({whole}, _range ORDER BY {identifiers(order)})")
-    totals = derive(lookup(within, offsets, piece, "inner"), running_total="_before + _within")
+    within = ranged.withColumn("_within", F.sum(amount).over(Window.partitionBy(*piece).orderBy(*order)))
+    totals = lookup(within, offsets, piece, "inner").withColumn("running_total", F.col("_before") + F.col("_within"))
     return totals.drop("_range", "_before", "_within")
 
 
-def median_of_counted(value: str, count: str) -> str:
-    """SQL aggregate for a group's exact median, over distinct values with a ``running_total`` of their ``count``."""
+def median_of_counted(value: Column, count: Column) -> Column:
+    """Aggregate: a group's exact median, over distinct values that have a ``running_total`` of their ``count``."""
+    reached, total = F.col("running_total"), F.col("group_total")
 
-    def at_rank(rank: str) -> str:
-        return f"max({value}) FILTER (WHERE {rank} > running_total - {count} AND {rank} <= running_total)"
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank > reached - count) & (rank <= reached), value))
 
-    return f"{at_rank('(group_total + 1) DIV 2')} / 2 + {at_rank('group_total DIV 2 + 1')} / 2"
+    return at_rank(whole_quotient(total + 1, 2)) / 2 + at_rank(whole_quotient(total, 2) + 1) / 2

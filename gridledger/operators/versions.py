@@ -1,37 +1,38 @@
 """Type 2 history: from observations of a key to versions with validity periods, and back.
 
 A version is valid from ``effective_from`` up to, not including, ``effective_to``; null means it has no end.
-The windows here hold one key's observations or versions, so at most one row per load.
+Except in ``dense_changes``, a window holds all rows of one key, which is at most one row per load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from gridledger.functions.periods import stamp_array
-from gridledger.functions.quoting import identifiers, instant_literal
+from gridledger.functions.periods import instant, instants
 
+SECONDS_PER_SLICE = 3600
 
-def in_time_order(keys: Sequence[str], time: str = "effective_from") -> str:
-    """The SQL window over each key's rows from the earliest on."""
-    return f"(PARTITION BY {identifiers(keys)} ORDER BY {time})"
+
+def in_time_order(keys: Sequence[str], time: str = "effective_from") -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(time)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str = "effective_from"
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null on its first row."""
-    return rows.selectExpr("*", f"lag(struct({identifiers(columns)})) OVER {in_time_order(keys, time)} AS previous")
+    return rows.withColumn("previous", F.lag(F.struct(*columns)).over(in_time_order(keys, time)))
 
 
 def only_changes(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str = "effective_from"
 ) -> DataFrame:
     """Each key's first row and those that differ in ``columns`` from the one before, with ``previous`` added."""
-    return with_previous(rows, keys, columns, time).where(f"NOT (previous <=> struct({identifiers(columns)}))")
+    return with_previous(rows, keys, columns, time).where(~F.col("previous").eqNullSafe(F.struct(*columns)))
 
 
 def to_versions(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -42,18 +43,56 @@ def to_versions(observations: DataFrame, keys: Sequence[str], tracked: Sequence[
     same operator merges one load, catches up on many, or replays all history.
     """
     opened = only_changes(observations, keys, tracked).drop("previous")
-    closed = opened.selectExpr("*", f"lead(effective_from) OVER {in_time_order(keys)} AS effective_to")
-    return closed.selectExpr("*", "effective_to IS NULL AS is_current")
+    end = F.lead("effective_from").over(in_time_order(keys))
+    return opened.withColumns({"effective_to": end, "is_current": end.isNull()})
+
+
+def dense_changes(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], state: Callable[[Column], Column] = lambda row: row
+) -> DataFrame:
+    """``only_changes`` for keys that may have any number of rows, with the next change's time as ``effective_to``.
+
+    ``state`` says what counts as a change, given a struct of ``columns``. Rows are first compared within each hour.
+    That settles all but the first two and the last two that remain of the hour, and only those meet in one task.
+    """
+    values = F.struct(*columns)
+    is_change = F.col("previous").isNull() | ~state(F.col("previous")).eqNullSafe(state(values))
+    within, across = in_time_order([*keys, "_slice"]), in_time_order(keys)
+
+    def has_neighbour(offset: int) -> Column:
+        return F.lead("effective_from", offset).over(within).isNotNull()
+
+    sliced = rows.withColumn("_slice", F.floor(F.unix_seconds("effective_from") / SECONDS_PER_SLICE))
+    # An hour's last row stays for now even if it is no change, because the next hour's first is compared with it.
+    remaining = sliced.withColumns({"previous": F.lag(values).over(within), "_is_last": ~has_neighbour(1)})
+    remaining = remaining.where(is_change | F.col("_is_last")).withColumns(
+        {
+            "effective_to": F.when(has_neighbour(2), F.lead("effective_from").over(within)),
+            "_is_settled": has_neighbour(2) & has_neighbour(-2),
+        }
+    )
+    at_borders = (
+        remaining.where(~F.col("_is_settled"))
+        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across)))
+        .where(is_change)
+        .withColumn("effective_to", F.coalesce("effective_to", F.lead("effective_from").over(across)))
+    )
+    return remaining.where("_is_settled").union(at_borders).drop("_slice", "_is_last", "_is_settled")
+
+
+def is_valid(moment: Column) -> Column:
+    """Whether a version's period holds ``moment``."""
+    return (F.col("effective_from") <= moment) & ends_after(moment)
 
 
-def _is_valid(moment: str) -> str:
-    return f"effective_from <= {moment} AND (effective_to IS NULL OR effective_to > {moment})"
+def ends_after(moment: Column) -> Column:
+    return F.col("effective_to").isNull() | (F.col("effective_to") > moment)
 
 
 def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    return versions.where(_is_valid(instant_literal(moment)))
+    return versions.where(is_valid(instant(moment)))
 
 
 def valid_at_each(versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
     """Every version once for each of ``stamps`` at which it is valid, with the stamp as ``load_ts``."""
-    return versions.selectExpr("*", f"explode({stamp_array(stamps)}) AS load_ts").where(_is_valid("load_ts"))
+    return versions.withColumn("load_ts", F.explode(instants(stamps))).where(is_valid(F.col("load_ts")))

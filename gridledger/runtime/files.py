@@ -11,8 +11,7 @@ class Folder:
     """A folder addressed through Hadoop's ``FileSystem``, so local, HDFS and object-store paths all work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,12 +29,20 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self._fs.exists(self._path):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a wildcard pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -6,11 +6,12 @@ from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.functions.parsing import clean_column_name
+from gridledger.functions.parsing import BYTE_ORDER_MARK
 from gridledger.functions.periods import month_start, start_of_next_month
 from gridledger.operators.frames import union_all
-from gridledger.session import run_each
+from gridledger.runtime.concurrency import run_each
 from gridledger.sources.feeds import FEEDS, Feed, RawRows
 
 
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def with_clean_names(rows: DataFrame) -> DataFrame:
     """Undo what CSV headers leave in column names: byte order marks, padding and mixed case."""
-    names = [clean_column_name(name) for name in rows.columns]
+    names = [name.replace(BYTE_ORDER_MARK, "").strip().lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
 
 
@@ -36,12 +37,13 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return run_each(spark, lambda feed: read_feed(spark, data_dir, feed), feeds)
 
 
-def months_of(rows: DataFrame, instant: str = "_ingested_at") -> list[date]:
+def months_of(rows: DataFrame, time: str = "_ingested_at") -> list[date]:
     """The first days of the UTC months in which ``rows`` fall. One row per month is fetched, whatever the volume."""
-    return sorted(row.month for row in rows.selectExpr(f"{month_start(instant)} AS month").distinct().collect())
+    months = rows.select(month_start(F.col(time)).alias("month")).distinct()
+    return sorted(row.month for row in months.collect())
 
 
 def load_stamps(raw: RawRows) -> list[datetime]:
     """The stamps of the monthly loads that the raw rows call for."""
-    instants = union_all(rows.select("_ingested_at") for rows in raw.values())
-    return [start_of_next_month(month) for month in months_of(instants)]
+    times = union_all(rows.select("_ingested_at") for rows in raw.values())
+    return [start_of_next_month(month) for month in months_of(times)]

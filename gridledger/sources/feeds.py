@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 AUDIT_FIELDS = (
@@ -19,7 +20,7 @@ AUDIT_COLUMNS = tuple(field.name for field in AUDIT_FIELDS)
 TEXT, NUMBER, DATE = "text", "number", "date"
 
 
-def raw_schema(business_columns: tuple[str, ...]) -> StructType:
+def raw_schema(business_columns: Iterable[str]) -> StructType:
     """The schema of a raw table: every business column as text, then the audit columns."""
     return StructType([*(StructField(name, StringType()) for name in business_columns), *AUDIT_FIELDS])
 
@@ -55,18 +56,35 @@ class Feed:
         return (self.id, self.section) if self.section else (self.id,)
 
     @property
-    def recency(self) -> tuple[str, ...]:
-        """The columns that decide which delivery of a key wins: the time, then every other column as a tie-break."""
-        settled = (*self.key, "_ingested_at")
-        return ("_ingested_at", *(name for name in self.columns + AUDIT_COLUMNS if name not in settled))
+    def values(self) -> tuple[str, ...]:
+        """The business columns other than the key."""
+        return tuple(name for name in self.columns if name not in self.key)
 
     @property
     def schema(self) -> StructType:
         return raw_schema(self.columns)
 
+    def label(self) -> Column:
+        """The column ``feed``, which tells the feeds apart in reports that cover several."""
+        return F.lit(self.name).alias("feed")
+
+    def source_utility(self) -> Column:
+        return F.lit(self.utility).alias("source_utility")
+
     def columns_of_kind(self, kind: str) -> tuple[str, ...]:
         return tuple(name for name, its_kind in self.kinds.items() if its_kind == kind)
 
+    def precedence(self, wanted: Iterable[str] | None = None) -> tuple[str, ...]:
+        """The columns that decide which delivery of a key wins: the time, then all others in table order.
+
+        Columns after the last ``wanted`` one only tell apart rows that agree in all that is wanted, so they are
+        left out and need be neither read nor shuffled.
+        """
+        order = ("_ingested_at", *self.values, *(name for name in AUDIT_COLUMNS if name != "_ingested_at"))
+        if wanted is None:
+            return order
+        return order[: 1 + max((order.index(name) for name in wanted if name not in self.key), default=0)]
+
 
 RawRows = Mapping[Feed, DataFrame]
 

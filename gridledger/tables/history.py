@@ -2,60 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridledger.files import Folder
-from gridledger.functions.quoting import instant_literal
-from gridledger.operators.frames import clustered, derive, fit_schema
+from gridledger.functions.periods import instant
+from gridledger.operators.frames import clustered, fit_schema
+from gridledger.operators.versions import ends_after
+from gridledger.runtime.files import Folder
 from gridledger.tables.table import Part, Table
 
-OPEN, CLOSED = "state=open", "state=closed"
+OPEN, CLOSED = "open", "closed"
 
 
 class HistoryTable(Table):
+    """Holds one folder of open versions, and one of closed versions for each write that closed any."""
+
     def loads(self) -> list[datetime]:
         """The stamps of the loads merged so far, in order."""
         return [datetime.fromisoformat(stamp) for stamp in self.snapshot().notes.get("loads", [])]
 
-    def pending(self, stamps: Sequence[datetime]) -> list[datetime]:
+    def pending(self, stamps: Iterable[datetime]) -> list[datetime]:
         """Those of ``stamps`` that lie after the last load merged, in order."""
         merged = self.loads()
         return sorted(stamp for stamp in set(stamps) if not merged or stamp > merged[-1])
 
     def current(self) -> DataFrame:
+        """The open versions. No folder of closed ones is opened."""
         snapshot = self.snapshot()
-        return self.scan(snapshot, (part for part in snapshot.parts if "closed_by" not in part.labels))
+        return self.scan(snapshot, (part for part in snapshot.parts if not _closed_by(part)))
 
     def valid_after(self, moment: datetime | None) -> DataFrame:
         """The versions that had not ended by ``moment``, all if it is None. Folders of older ones are not opened."""
         if moment is None:
             return self.read()
         snapshot = self.snapshot()
-        parts = (
-            part
-            for part in snapshot.parts
-            if "closed_by" not in part.labels or datetime.fromisoformat(part.labels["closed_by"]) > moment
-        )
-        return self.scan(snapshot, parts).where(f"effective_to IS NULL OR effective_to > {instant_literal(moment)}")
+        parts = (part for part in snapshot.parts if not _closed_by(part) or _closed_by(part) > moment)
+        return self.scan(snapshot, parts).where(ends_after(instant(moment)))
 
-    def advance(self, versions: DataFrame, loads: Sequence[datetime], layout: Sequence[str], **notes: Any) -> None:
+    def advance(
+        self, versions: DataFrame, loads: Sequence[datetime], layout: Sequence[str], row_hash: Column, **notes: Any
+    ) -> None:
         """Store the outcome of ``loads``: the versions they closed and all that are open after them.
 
         Both kinds are written by one job and published by one marker, so no reader sees a key closed but not
-        yet reopened.
+        yet reopened. ``row_hash`` is computed last, so that digests, which do not compress, are never shuffled.
         """
         base = self.snapshot()
-        rows = derive(fit_schema(versions, base.schema), state="IF(is_current, 'open', 'closed')")
-        folder = self._write(clustered(rows, ["state", *layout]), partition_by=["state"])
-        written = Folder(self.spark, f"{self.path}/{folder}").names()
-        parts = [part for part in base.parts if "closed_by" in part.labels]
-        if CLOSED in written:
-            parts.append(Part(f"{folder}/{CLOSED}", {"closed_by": loads[-1].isoformat()}))
-        if OPEN in written:
-            parts.append(Part(f"{folder}/{OPEN}"))
+        state = F.when(F.col("is_current"), OPEN).otherwise(CLOSED)
+        rows = clustered(fit_schema(versions, base.schema).withColumn("state", state), ["state", *layout])
+        folder = self._write(rows.withColumn("row_hash", row_hash), partition_by="state")
+
+        written = Folder(self.spark, self.path)
+        added = (
+            Part(f"{folder}/state={CLOSED}", {"closed_by": loads[-1].isoformat()}),
+            Part(f"{folder}/state={OPEN}"),
+        )
+        parts = [*filter(_closed_by, base.parts), *(part for part in added if written.contains(part.folder))]
         merged = [*base.notes.get("loads", []), *(stamp.isoformat() for stamp in loads)]
         self._publish(base, parts, loads=merged, **notes)
+
+
+def _closed_by(part: Part) -> datetime | None:
+    """The load by which all of a part's versions had ended; None for the open versions."""
+    return datetime.fromisoformat(part.labels["closed_by"]) if "closed_by" in part.labels else None

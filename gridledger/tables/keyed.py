@@ -1,4 +1,4 @@
-"""A table with one row per key, where an upsert writes only the rows that change."""
+"""Tables with one row per key, where a small change costs a small write."""
 
 from __future__ import annotations
 
@@ -6,85 +6,115 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.functions.quoting import identifiers
-from gridledger.operators.frames import derive, union_all
-from gridledger.operators.latest import greatest_first, latest_per_key
-from gridledger.operators.lookup import restrict
-from gridledger.tables.table import Part, Snapshot, Table
+from gridledger.operators.latest import latest_per_key, supersede
+from gridledger.operators.lookup import prefilter, restrict
+from gridledger.tables.table import Audit, Part, Snapshot, Table
 
 MAX_PARTS = 8
+# A batch counts as small up to this share of the stored rows.
+SMALL_BATCH_SHARE = 0.1
 
 
 class KeyedTable(Table):
     """Each upsert is a part of its own, and a key's row is the one in the latest part that has it.
 
-    Parts are folded into one when there are ``MAX_PARTS`` of them. The first upsert creates the table.
+    Parts are folded into one when there are ``MAX_PARTS`` of them. The first write creates the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options: Any):
-        super().__init__(spark, path, **options)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], before_publish: Audit | None = None):
+        super().__init__(spark, path, before_publish)
         self.keys = list(keys)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of ``only``. The others are dropped before any shuffle."""
+        """All rows, or those that match a row of ``only``. The others are dropped before parts are merged."""
         snapshot = self.snapshot()
         stored = self.scan(snapshot)
         if only is None:
-            rows = self._resolve(snapshot, stored)
-        elif set(only.columns) <= set(self.keys):
-            rows = self._resolve(snapshot, restrict(stored, only))
+            rows = self._merged(snapshot, stored)
+        elif len(snapshot.parts) == 1 or set(only.columns) <= set(self.keys):
+            rows = self._merged(snapshot, restrict(stored, only))
         else:
             ever_matched = restrict(stored, only).select(*self.keys)
-            rows = restrict(self._resolve(snapshot, restrict(stored, ever_matched)), only)
-        return rows.drop("_write", "_removed")
+            rows = restrict(self._merged(snapshot, restrict(stored, ever_matched)), only)
+        return rows.select(*(name for name in snapshot.schema.names if name not in ("_write", "_removed")))
 
-    def last_upserted(self) -> DataFrame:
-        """The rows that the most recent upsert wrote."""
+    def last_written(self) -> DataFrame:
+        """The rows of the most recent write."""
         snapshot = self.snapshot()
-        return self.scan(snapshot, snapshot.parts[-1:]).where("NOT _removed").drop("_write", "_removed")
+        return self.scan(snapshot, snapshot.parts[-1:]).where(~F.col("_removed")).drop("_write", "_removed")
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Insert or replace one row per key. A row whose optional ``_removed`` column is true removes its key."""
+        """Insert or replace one row per key."""
+        self._add_part(self._snapshot_or_blank(), rows.withColumn("_removed", F.lit(False)), **notes)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole content of the ``groups``. Only what differs is written, removals included."""
         base = self._snapshot_or_blank()
+        if not base.parts:
+            self.upsert(rows, **notes)
+            return
+        values = [name for name in rows.columns if name not in self.keys]
+        old, new = F.col("old"), F.col("new")
+        both = rows.select(*self.keys, F.struct(*values).alias("new")).unionByName(
+            self.read(only=groups).select(*self.keys, F.struct(*values).alias("old")), allowMissingColumns=True
+        )
+        differences = (
+            both.groupBy(*self.keys)
+            .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+            .where(~old.eqNullSafe(new))
+            .select(*self.keys, F.coalesce(new, old).alias("row"), new.isNull().alias("_removed"))
+        )
+        self._add_part(base, differences.select("*", "row.*").select(*rows.columns, "_removed"), **notes)
+
+    def _add_part(self, base: Snapshot, rows: DataFrame, **notes: Any) -> None:
         parts = base.parts
         if len(parts) >= MAX_PARTS:
-            parts = (Part(self._write(self._resolve(base, self.scan(base)))),)
-        removed = "_removed" if "_removed" in rows.columns else "false"
-        rows = derive(rows, _removed=removed, _write=f"{base.number + 1}L")
+            parts = (Part(self._write(self._merged(base, self.scan(base)))),)
+        rows = rows.withColumn("_write", F.lit(base.number + 1).cast("bigint"))
         self._publish(replace(base, schema=rows.schema), [*parts, Part(self._write(rows))], **notes)
 
-    def keep_greatest(self, rows: DataFrame, order: Sequence[str], remember: Sequence[str] = (), **notes: Any) -> None:
-        """Upsert each key's row with the greatest ``order`` values, unless the stored row is at least as great.
+    def _merged(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
+        latest = latest_per_key(stored, self.keys, ["_write"]) if len(snapshot.parts) > 1 else stored
+        return latest.where(~F.col("_removed"))
+
+
+class WinningRows(KeyedTable):
+    """Keeps each key's greatest row among all it has been offered, whatever their order and batching."""
 
-        The outcome is the same for any order and batching of the rows. The ``remember`` columns of the row that
-        was replaced are kept in the struct ``replaced``, which is null for a new key.
+    def offer(self, rows: DataFrame, order: Sequence[str], watched: Sequence[str], **notes: Any) -> None:
+        """Let ``rows`` contend by ``order``. A key has changed if it is new or now differs in a ``watched`` column.
+
+        A small batch meets only the stored rows of its own keys, and only its winners are written. A large one has
+        to shuffle the whole table anyway, so it leaves it merged into one part.
         """
-        contenders = derive(latest_per_key(rows, self.keys, order), _stored="false")
-        if self.exists():
-            stored = self.read(only=rows.select(*self.keys)).drop("replaced")
-            contenders = contenders.unionByName(derive(stored, _stored="true"))
-        duel = greatest_first(self.keys, [*order, "_stored"])
-        outcome = {"_place": f"row_number() OVER {duel}"}
-        if remember:
-            outcome["replaced"] = f"lead(struct({identifiers(remember)})) OVER {duel}"
-        winners = derive(contenders, **outcome).where("_place = 1 AND NOT _stored")
-        self.upsert(winners.drop("_place", "_stored"), **notes)
+        base = self._snapshot_or_blank()
+        stored = self.scan(base) if base.parts else rows.limit(0)
+        rivals = None
+        if base.parts:
+            rivals = prefilter(stored, rows.select(*self.keys), at_most=int(stored.count() * SMALL_BATCH_SHARE))
+
+        before, after = F.col("before"), F.col("after")
+        if rivals is None:
+            base, outcome = replace(base, parts=()), supersede(stored, rows, self.keys, order)
+        else:
+            outcome = supersede(rivals, rows, self.keys, order).where(~before.eqNullSafe(after))
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole content of the ``groups``, writing only the differences."""
-        if not self.exists():
-            self.upsert(rows, **notes)
-            return
-        both = union_all([derive(rows, _removed="false"), derive(self.read(only=groups), _removed="true")])
-        new_first = f"(PARTITION BY {identifiers(self.keys)} ORDER BY _removed)"
-        content = f"struct({identifiers(rows.columns)})"
-        compared = derive(
-            both, _place=f"row_number() OVER {new_first}", _same=f"lead({content}) OVER {new_first} <=> {content}"
-        )
-        self.upsert(compared.where("_place = 1 AND NOT _same").drop("_place", "_same"), **notes)
+        def watched_in(row: Column) -> Column:
+            return F.when(row.isNotNull(), F.struct(*(row[name].alias(name) for name in watched)))
 
-    def _resolve(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
-        latest = latest_per_key(stored, self.keys, ["_write"]) if len(snapshot.parts) > 1 else stored
-        return latest.where("NOT _removed")
+        change = F.struct(F.lit(base.number + 1).cast("bigint").alias("write"), watched_in(before).alias("before"))
+        changed = F.when(~watched_in(before).eqNullSafe(watched_in(after)), change).alias("_change")
+        self._add_part(base, outcome.select(*self.keys, "after.*", changed, F.lit(False).alias("_removed")), **notes)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The winners, with ``is_changed`` for those that the last offer changed."""
+        is_changed = F.col("_change.write").eqNullSafe(self.snapshot().number)
+        return super().read(only).withColumn("is_changed", is_changed).drop("_change")
+
+    def changes(self) -> DataFrame:
+        """The rows that the last offer changed, with ``before``: their earlier watched values, null for a new key."""
+        changed = self.last_written().where(F.col("_change").isNotNull())
+        return changed.withColumn("before", F.col("_change.before")).drop("_change")

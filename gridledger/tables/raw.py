@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.files import Folder
-from gridledger.functions.periods import start_of_month, start_of_next_month
-from gridledger.functions.quoting import instant_literal
+from gridledger.functions.periods import instant, start_of_month, start_of_next_month
 from gridledger.operators.frames import fit_schema, union_all
+from gridledger.runtime.files import Folder
 from gridledger.sources.dataset import months_of, with_clean_names
 from gridledger.tables.table import Part, Snapshot, Table
 
@@ -34,6 +34,8 @@ class Bookmark:
 
 
 class RawTable(Table):
+    """Gains one part per ingested batch. Readers of a period open only the parts that have rows in it."""
+
     def adopt(self, path: str) -> None:
         """Make existing Parquet data part of the table where it lies, without copying it. Adopts a path only once."""
         base, location = self.snapshot(), Folder(self.spark, path).qualified()
@@ -54,8 +56,12 @@ class RawTable(Table):
         """The stamps of the monthly loads that the table's rows call for. Reads no data."""
         return {start_of_next_month(month) for part in self.snapshot().parts for month in _months(part)}
 
-    def read_since(self, bookmark: Bookmark | None, before: datetime) -> tuple[DataFrame, Bookmark]:
-        """The rows ingested from a bookmark's time up to ``before``, and the bookmark to use next time.
+    def read_between(self, start: datetime | None, end: datetime) -> DataFrame:
+        """The rows ingested from ``start``, or from the beginning, up to but not including ``end``."""
+        return self._between(self.snapshot(), start, end)
+
+    def read_since(self, bookmark: Bookmark | None, end: datetime) -> tuple[DataFrame, Bookmark]:
+        """The rows ingested from a bookmark's time up to ``end``, and the bookmark to use next time.
 
         If rows with an earlier ingest time were added after the bookmark was taken, reading starts at their month
         instead. Either way a key's latest row among those returned is its latest row of all.
@@ -64,19 +70,20 @@ class RawTable(Table):
         if bookmark:
             added = snapshot.parts[bookmark.parts :]
             start = min([bookmark.before, *(start_of_month(month) for part in added for month in _months(part))])
-        return self._between(snapshot, start, before), Bookmark(before, len(snapshot.parts))
+        return self._between(snapshot, start, end), Bookmark(end, len(snapshot.parts))
 
-    def read_load_month(self, load_ts: datetime) -> DataFrame:
-        """The rows ingested in the month that ends at a monthly load's stamp."""
-        return self._between(self.snapshot(), start_of_month(load_ts - timedelta(days=1)), load_ts)
+    def read_added(self, parts_seen: int) -> tuple[DataFrame, int]:
+        """The rows added after the first ``parts_seen`` parts, and the number of parts to pass next time."""
+        snapshot = self.snapshot()
+        return self.scan(snapshot, snapshot.parts[parts_seen:]), len(snapshot.parts)
 
     def _between(self, snapshot: Snapshot, start: datetime | None, end: datetime) -> DataFrame:
         def overlaps(month: date) -> bool:
             return start_of_month(month) < end and (start is None or start_of_next_month(month) > start)
 
         rows = self.scan(snapshot, (part for part in snapshot.parts if any(map(overlaps, _months(part)))))
-        rows = rows.where(f"_ingested_at < {instant_literal(end)}")
-        return rows.where(f"_ingested_at >= {instant_literal(start)}") if start else rows
+        rows = rows.where(F.col("_ingested_at") < instant(end))
+        return rows.where(F.col("_ingested_at") >= instant(start)) if start else rows
 
     def _labels(self, rows: DataFrame) -> dict[str, Any]:
         return {"months": [month.isoformat() for month in months_of(rows)]}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from typing import Any
@@ -17,8 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridledger.files import Folder
 from gridledger.operators.frames import fit_schema, no_rows
+from gridledger.runtime.files import Folder
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Snapshot:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        parts = [asdict(part) for part in self.parts]
-        return json.dumps({"number": self.number, "schema": self.schema.jsonValue(), "parts": parts, "notes": self.notes})
+        schema, parts = self.schema.jsonValue(), [asdict(part) for part in self.parts]
+        return json.dumps({"number": self.number, "schema": schema, "parts": parts, "notes": self.notes})
 
     @classmethod
     def from_json(cls, text: str) -> Snapshot:
@@ -52,6 +52,9 @@ class Snapshot:
         return cls(stored["number"], StructType.fromJson(stored["schema"]), parts, stored["notes"])
 
 
+Audit = Callable[["Table", Snapshot], None]
+
+
 class Table:
     """A table at ``path``.
 
@@ -59,24 +62,29 @@ class Table:
     It can audit the rows, and withhold them by raising.
     """
 
-    def __init__(self, spark: SparkSession, path: str, before_publish: Callable[[Table, Snapshot], None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, before_publish: Audit | None = None):
         self.spark = spark
         self.path = path
         self._before_publish = before_publish
         self._markers = Folder(spark, f"{path}/_published")
         self._read_marker = lru_cache(maxsize=1)(self._markers.read_text)
 
+    @property
+    def checkpoint(self) -> str:
+        """Where a stream that fills the table records its progress. Kept inside it, the two are moved together."""
+        return f"{self.path}/_stream"
+
     def exists(self) -> bool:
-        return self._newest_marker() is not None
+        return self._snapshot_or_blank().number > 0
 
     def snapshot(self) -> Snapshot:
-        marker = self._newest_marker()
-        if marker is None:
-            raise FileNotFoundError(f"there is no table at {self.path}; has setup been run?")
-        return Snapshot.from_json(self._read_marker(marker))
+        snapshot = self._snapshot_or_blank()
+        if not snapshot.number:
+            raise FileNotFoundError(f"there is no table at {self.path}; has the job that makes it been run?")
+        return snapshot
 
     def note(self, name: str, default: Any = None) -> Any:
-        return self.snapshot().notes.get(name, default) if self.exists() else default
+        return self._snapshot_or_blank().notes.get(name, default)
 
     def has_reached(self, position: int | str) -> bool:
         """Whether a write noted this ``position`` or a later one, such as a stream's batch id or a load stamp."""
@@ -120,15 +128,13 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes. They can be expired once no running job reads or writes them."""
-        used = {"/".join(part.folder.split("/")[:2]) for part in self.snapshot().parts}
+        used = {"/".join(part.folder.split("/")[:2]) for part in self._snapshot_or_blank().parts}
         folders = (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names())
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
-    def _newest_marker(self) -> str | None:
-        return max((name for name in self._markers.names() if name.endswith(".json")), default=None)
-
     def _snapshot_or_blank(self) -> Snapshot:
-        return self.snapshot() if self.exists() else Snapshot(0, StructType())
+        marker = self._markers.last_name("*.json")
+        return Snapshot.from_json(self._read_marker(marker)) if marker else Snapshot(0, StructType())
 
     def _labels(self, rows: DataFrame) -> dict[str, Any]:
         """What to note about a part that holds ``rows``."""
@@ -137,9 +143,9 @@ class Table:
     def _locate(self, part: Part) -> str:
         return f"{self.path}/{part.folder}" if part.folder.startswith("data/") else part.folder
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def _publish(self, base: Snapshot, parts: Iterable[Part], /, **notes: Any) -> None:
