@@ -19,6 +19,8 @@ from gridledger.operators.rollup import Measures, roll_up, roll_up_over_time
 from gridledger.runtime.session import built_once
 from gridledger.sources.feeds import Feed, RawRows
 
+DER_STATUSES = ("installed", "planned")
+
 
 def identified(feed: Feed, rows: DataFrame) -> DataFrame:
     """The rows that have an id. The others would collapse into one false record, and are quarantined instead."""
@@ -103,8 +105,8 @@ def conform_at(
 
 def all_der(installed: DataFrame, planned: DataFrame) -> DataFrame:
     """Installed and planned DER in one frame, told apart by ``der_status``."""
-    by_status = {"installed": installed, "planned": planned}
-    return union_all(der.withColumn("der_status", F.lit(status)) for status, der in by_status.items())
+    by_status = zip(DER_STATUSES, (installed, planned))
+    return union_all(der.withColumn("der_status", F.lit(status)) for status, der in by_status)
 
 
 def conform_all_der(raw: RawRows, *attributes: str) -> DataFrame:

@@ -39,6 +39,11 @@ def replay_history(entity: Entity, raw: RawRows) -> DataFrame:
     return to_versions(observed_monthly(entity, raw), [entity.key], entity.tracked)
 
 
+def replay_current(entity: Entity, raw: RawRows) -> DataFrame:
+    """The versions of ``replay_history`` that are open after the last load."""
+    return replay_history(entity, raw).where("is_current")
+
+
 def current_state(versions: DataFrame) -> DataFrame:
     """The open versions without the columns that only history needs."""
     return versions.where("is_current").drop(*(attribute.name for attribute in VERSIONING))

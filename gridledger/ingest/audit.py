@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridledger.functions.csv_text import count_fields
 from gridledger.functions.parsing import BYTE_ORDER_MARK
-from gridledger.functions.quoting import text_array
-from gridledger.ingest.deliveries import FILE, IS_KNOWN_FEED
+from gridledger.ingest.deliveries import FILE, of_known_feeds
 from gridledger.ingest.headers import file_headers, record_lines
-from gridledger.operators.frames import derive
 from gridledger.sources.feeds import FEEDS
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """For each file, how its header differs from its feed's columns: missing, extra or reordered names."""
-    schemas = ", ".join(f"'{feed.name}', {text_array(feed.columns)}" for feed in FEEDS)
-    headers = derive(file_headers(lines.where(IS_KNOWN_FEED), FILE), expected=f"map({schemas})[feed]")
-    is_extra = "NOT array_contains(expected, name) OR array_position(names, name) <= i"
-    return headers.selectExpr(
+    names, expected = F.col("names"), F.col("expected")
+
+    def is_extra(name: Column, position: Column) -> Column:
+        return ~F.array_contains(expected, name) | (F.array_position(names, name) <= position)
+
+    feed_columns = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))) for feed in FEEDS))
+    headers = file_headers(of_known_feeds(lines), FILE).withColumn("expected", feed_columns)
+    return headers.select(
         *FILE,
-        f"startswith(header_text, '{BYTE_ORDER_MARK}') AS has_bom",
-        "size(names) AS column_count",
-        "array_join(array_except(expected, names), ',') AS missing_columns",
-        f"array_join(filter(names, (name, i) -> {is_extra}), ',') AS extra_columns",
-        "array_intersect(names, expected) != array_intersect(expected, names) AS is_reordered",
+        F.col("header_text").startswith(BYTE_ORDER_MARK).alias("has_bom"),
+        F.size(names).alias("column_count"),
+        F.array_join(F.array_except(expected, names), ",").alias("missing_columns"),
+        F.array_join(F.filter(names, is_extra), ",").alias("extra_columns"),
+        (F.array_intersect(names, expected) != F.array_intersect(expected, names)).alias("is_reordered"),
     )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have fewer or more fields than the header of their file."""
-    lines = lines.where(IS_KNOWN_FEED)
-    counted = record_lines(lines, file_headers(lines, FILE), FILE).selectExpr(
-        *FILE, "line_no", "size(names) AS expected_fields", "size(fields) AS found_fields", "line_text"
-    )
-    return counted.where("found_fields != expected_fields").selectExpr(
-        *FILE,
-        "line_no",
-        "IF(found_fields < expected_fields, 'short', 'long') AS problem",
-        "expected_fields",
-        "found_fields",
-        "line_text",
-    )
+    lines = of_known_feeds(lines)
+    expected, found = F.col("expected_fields"), F.col("found_fields")
+    headers = file_headers(lines, FILE).select(*FILE, "header_no", F.size("names").alias("expected_fields"))
+    counted = record_lines(lines, headers, FILE).withColumn("found_fields", count_fields(F.col("line_text")))
+    problem = F.when(found < expected, "short").otherwise("long").alias("problem")
+    return counted.where(found != expected).select(*FILE, "line_no", problem, expected, found, "line_text")

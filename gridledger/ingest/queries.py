@@ -4,53 +4,48 @@ from __future__ import annotations
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.drills import DrillStop, stop
 from gridledger.environment import Environment
-from gridledger.functions.quoting import identifier, text_literal
-from gridledger.functions.records import record_text
+from gridledger.functions.records import column_named, record_text
 from gridledger.ingest.audit import header_drift, malformed_lines
 from gridledger.ingest.deliveries import WaitingFiles, delivered_name
 from gridledger.ingest.headers import rescued_text
 from gridledger.ingest.loader import Ingest
-from gridledger.operators.frames import aggregate, union_all
-from gridledger.sources.dataset import read_table
+from gridledger.operators.frames import union_all
+from gridledger.plans.drills import DrillStop, stop
+from gridledger.sources.dataset import read_waiting_lines
 from gridledger.sources.feeds import AUDIT_COLUMNS, FEEDS, Feed
 
 
-def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines")
-
-
 def landing_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header of each waiting file drifts from its feed's schema."""
-    return header_drift(waiting_lines(spark, data_dir))
+    return header_drift(read_waiting_lines(spark, data_dir))
 
 
 def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting lines that do not fit their file's header, to send back to the utility."""
-    return malformed_lines(waiting_lines(spark, data_dir))
+    return malformed_lines(read_waiting_lines(spark, data_dir))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all waiting files, and show every stored raw row with its rescued fields and lineage."""
     env = Environment.temporary(spark)
-    WaitingFiles(waiting_lines(spark, data_dir)).land(env)
+    WaitingFiles(read_waiting_lines(spark, data_dir)).land(env)
     Ingest(env).run()
-    return union_all(
-        env.raw(feed)
-        .read()
-        .selectExpr(
-            f"'{feed.name}' AS feed",
-            f"{delivered_name('_source_file')} AS file_name",
-            f"{record_text(feed.columns)} AS record",
-            f"{rescued_text('_rescued_data')} AS rescued",
-            "_ingested_at AS ingested_at",
-            "_batch_id AS batch_id",
-        )
+    stored = union_all(
+        env.raw(feed).read().select(feed.label(), record_text(feed.columns).alias("record"), *AUDIT_COLUMNS)
         for feed in FEEDS
     )
+    return stored.select(
+        "feed",
+        _file_name(),
+        "record",
+        rescued_text(F.col("_rescued_data")).alias("rescued"),
+        F.col("_ingested_at").alias("ingested_at"),
+        F.col("_batch_id").alias("batch_id"),
+    )
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +54,15 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Files land month by month, with a run after each. The last run is stopped between storing its rows and recording
     its progress, and is restarted. One further run finds nothing new.
     """
-    env, files = Environment.temporary(spark), WaitingFiles(waiting_lines(spark, data_dir))
+    env, files = Environment.temporary(spark), WaitingFiles(read_waiting_lines(spark, data_dir))
     months = files.months()
     stored, parts_seen = [], dict.fromkeys(FEEDS, 0)
 
     def run(run_no: int) -> None:
         Ingest(env).run()
         for feed in FEEDS:
-            table = env.raw(feed)
-            snapshot = table.snapshot()
-            rows = table.scan(snapshot, snapshot.parts[parts_seen[feed] :])
-            parts_seen[feed] = len(snapshot.parts)
-            stored.append(
-                rows.selectExpr(f"'{feed.name}' AS feed", f"{run_no} AS run_no", "_source_file", "_rescued_data")
-            )
+            added, parts_seen[feed] = env.raw(feed).read_added(parts_seen[feed])
+            stored.append(added.select(feed.label(), F.lit(run_no).alias("run_no"), "_source_file", "_rescued_data"))
 
     for run_no, month in enumerate(months, start=1):
         files.land(env, month)
@@ -81,13 +71,18 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
                 Ingest(env, after_store=stop).run()
         run(run_no)
     run(len(months) + 1)
-    file = ["feed", f"{delivered_name('_source_file')} AS file_name", "run_no"]
-    return aggregate(union_all(stored), file, stored_rows="count(*)", rescued_rows="count(_rescued_data)")
+    return (
+        union_all(stored)
+        .groupBy("feed", "_source_file", "run_no")
+        .agg(F.count("*").alias("rows"), F.count("_rescued_data").alias("rescued"))
+        .groupBy("feed", _file_name(), "run_no")
+        .agg(F.sum("rows").alias("stored_rows"), F.sum("rescued").alias("rescued_rows"))
+    )
 
 
 def ingest_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest month by month, letting new header names become columns, and show how full every column ends up."""
-    env, files = Environment.temporary(spark), WaitingFiles(waiting_lines(spark, data_dir))
+    env, files = Environment.temporary(spark), WaitingFiles(read_waiting_lines(spark, data_dir))
     for feed in FEEDS:
         env.raw(feed).declare(feed.schema)
     for month in files.months():
@@ -96,18 +91,22 @@ def ingest_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_column_fill(env, feed) for feed in FEEDS)
 
 
+def _file_name() -> Column:
+    return delivered_name(F.col("_source_file")).alias("file_name")
+
+
 def _column_fill(env: Environment, feed: Feed) -> DataFrame:
     table = env.raw(feed)
     rows, first_seen = table.read(), table.note("first_seen", {})
-    columns = ", ".join(
-        f"""named_struct(
-            'column_name', {text_literal(name)},
-            'is_added', {name not in feed.columns},
-            'first_seen_at', timestamp_micros(CAST({first_seen.get(name, "NULL")} AS BIGINT)),
-            'filled_rows', count({identifier(name)}),
-            'null_rows', count(*) - count({identifier(name)}))"""
-        for name in rows.columns
-        if name not in AUDIT_COLUMNS
+    names = [name for name in rows.columns if name not in AUDIT_COLUMNS]
+    counts = rows.select(F.count("*").alias("rows"), F.array(*map(F.count, map(column_named, names))).alias("filled"))
+    position, filled = F.col("pos"), F.col("col")
+    columns = counts.where(F.col("rows") > 0).select("rows", F.posexplode("filled"))
+    return columns.select(
+        feed.label(),
+        F.lit(names)[position].alias("column_name"),
+        (position >= len(feed.columns)).alias("is_added"),
+        F.timestamp_micros(F.lit(list(map(first_seen.get, names)))[position].cast("bigint")).alias("first_seen_at"),
+        filled.alias("filled_rows"),
+        (F.col("rows") - filled).alias("null_rows"),
     )
-    counts = aggregate(rows, [], columns=f"array({columns})")
-    return counts.selectExpr(f"'{feed.name}' AS feed", "inline(columns)").where("filled_rows + null_rows > 0")

@@ -6,17 +6,16 @@ bad files do not teach it. A file is flagged when it is both far from normal and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridledger.functions.parsing import parse_number
-from gridledger.functions.quoting import identifiers
 from gridledger.models.features import is_usable
-from gridledger.operators.frames import aggregate, derive, union_all
+from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
-from gridledger.quality.raw_checks import keyed_rows
+from gridledger.quality.raw_checks import FILE, KEY, keyed_rows
 from gridledger.sources.feeds import Feed, RawRows
 
-FILE = ("feed", "source_file", "ingested_at")
 DATE_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?"
 
 # How many standard deviations from normal a file must be.
@@ -24,6 +23,9 @@ SIGNIFICANT = 5.0
 # How far from normal it must be as well: half its usual rows, or capacities ten times too large or too small.
 TRUNCATED_SHARE = 0.5
 SCALE_DECADES = 1.0
+# The fewest keys from which a file's rates, and the spread of its capacities, say anything about its feed.
+MIN_KNOWN_KEYS = 20
+MIN_RATED_KEYS = 5
 
 
 def profile_files(raw: RawRows) -> DataFrame:
@@ -33,80 +35,92 @@ def profile_files(raw: RawRows) -> DataFrame:
     """
 
     def deliveries(feed: Feed) -> DataFrame:
-        content = f"xxhash64(to_json(array({identifiers(feed.columns)}))) AS content"
-        lineage = ("_source_file AS source_file", "_ingested_at AS ingested_at")
-        return keyed_rows(feed, raw[feed], *lineage, content, f"{parse_number(feed.capacity)} AS mw")
+        content = F.xxhash64(F.to_json(F.array(*feed.columns))).alias("content")
+        return keyed_rows(feed, raw[feed], content, parse_number(F.col(feed.capacity)).alias("mw"))
 
-    key = ("record_id", "section_id")
+    content, before, mw = F.col("content"), F.col("before"), F.col("mw")
+    in_order = Window.partitionBy("feed", *KEY).orderBy("ingested_at", "source_file")
     # After this a key has one row per file, however often a file repeats it.
-    keys = aggregate(union_all(map(deliveries, raw)), [*FILE, *key], copies="count(*)", content="max(content)", mw="max(mw)")
-    in_order = f"(PARTITION BY feed, {identifiers(key)} ORDER BY ingested_at, source_file)"
-    compared = derive(
-        keys,
-        before=f"IF(record_id IS NULL, NULL, lag(content) OVER {in_order})",
-        before_that=f"lag(content, 2) OVER {in_order}",
-        decades=f"IF({is_usable('mw')}, log10(mw), NULL)",
+    keys = (
+        union_all(map(deliveries, raw))
+        .groupBy(*FILE, *KEY)
+        .agg(F.count("*").alias("copies"), F.max(content).alias("content"), F.max(mw).alias("mw"))
     )
-    files = aggregate(
-        compared,
-        FILE,
-        row_count="sum(copies)",
-        known_keys="count(before)",
-        changed_keys="count_if(content != before)",
-        reverted_keys="count_if(content != before AND content = before_that)",
-        rated_keys="count(decades)",
-        magnitude="avg(decades)",
-        spread="stddev(decades)",
+    compared = keys.withColumns(
+        {
+            "before": F.when(F.col("record_id").isNotNull(), F.lag(content).over(in_order)),
+            "before_that": F.lag(content, 2).over(in_order),
+            "decades": F.when(is_usable(mw), F.log10(mw)),
+        }
     )
-    return derive(files, series=f"regexp_replace(substring_index(source_file, '/', -1), r'{DATE_IN_NAME}', '#')")
+    files = compared.groupBy(*FILE).agg(
+        F.sum("copies").alias("row_count"),
+        F.count(before).alias("known_keys"),
+        F.count_if(content != before).alias("changed_keys"),
+        F.count_if((content != before) & (content == F.col("before_that"))).alias("reverted_keys"),
+        F.count("decades").alias("rated_keys"),
+        F.avg("decades").alias("magnitude"),
+        F.stddev("decades").alias("spread"),
+    )
+    return files.withColumn("series", F.regexp_replace(F.substring_index("source_file", "/", -1), DATE_IN_NAME, "#"))
 
 
 def learn_normal(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is normal for each feed, and the usual number of rows of each series."""
 
-    def median(value: str, given: str = "true") -> str:
-        return f"percentile_approx({value}, 0.5) FILTER (WHERE {given})"
+    def usual_rate(count: str) -> Column:
+        return _median(F.when(F.col("known_keys") >= MIN_KNOWN_KEYS, F.try_divide(count, "known_keys")))
 
-    feeds = aggregate(
-        profiles,
-        ["feed"],
-        change_rate=median("try_divide(changed_keys, known_keys)", "known_keys >= 20"),
-        revert_rate=median("try_divide(reverted_keys, known_keys)", "known_keys >= 20"),
-        usual_magnitude=median("magnitude"),
-        usual_spread=median("spread", "rated_keys >= 5"),
+    feeds = profiles.groupBy("feed").agg(
+        usual_rate("changed_keys").alias("change_rate"),
+        usual_rate("reverted_keys").alias("revert_rate"),
+        _median(F.col("magnitude")).alias("usual_magnitude"),
+        _median(F.when(F.col("rated_keys") >= MIN_RATED_KEYS, F.col("spread"))).alias("usual_spread"),
     )
     # Of two middle values the greater is taken, so that a short file is noticed even next to a single whole one.
-    series = aggregate(profiles, ["feed", "series"], expected_rows=f"-{median('-row_count')}")
+    series = profiles.groupBy("feed", "series").agg((-_median(-F.col("row_count"))).alias("expected_rows"))
     return feeds, series
 
 
 def flag_files(profiles: DataFrame, feeds: DataFrame, series: DataFrame) -> DataFrame:
     """Judge each file against what ``learn_normal`` found. ``anomaly_score`` is its worst deviation from normal."""
-
-    def excess(count: str, rate: str) -> str:
-        return f"({count} - known_keys * {rate}) / sqrt(known_keys * {rate} * (1 - {rate}) + 0.25)"
-
     files = lookup(lookup(profiles, feeds, ["feed"]), series, ["feed", "series"])
-    files = derive(files, scale_shift="magnitude - usual_magnitude")
-    deviations = derive(
-        files,
-        # Old values have come back, or an export that should bring changes brings next to none.
-        staleness=f"""greatest(
-            IF(2 * reverted_keys > changed_keys, {excess("reverted_keys", "revert_rate")}, 0),
-            IF(10 * changed_keys < known_keys * change_rate, -{excess("changed_keys", "change_rate")}, 0))""",
-        shortness=f"IF(row_count <= {TRUNCATED_SHARE} * expected_rows, (expected_rows - row_count) / sqrt(expected_rows), 0)",
-        offset=f"""IF(abs(scale_shift) >= {SCALE_DECADES},
-            abs(scale_shift) * sqrt(rated_keys) / greatest(usual_spread, 0.1), 0)""",
-    )
-    return deviations.selectExpr(
+    shift = F.col("magnitude") - F.col("usual_magnitude")
+    deviations = {"is_stale": _staleness(), "is_truncated": _shortness(), "is_mis_scaled": _scale_error(shift)}
+    return files.withColumns({name: F.zeroifnull(deviation) for name, deviation in deviations.items()}).select(
         *FILE,
         "row_count",
         "expected_rows",
         "changed_keys",
         "reverted_keys",
-        "round(scale_shift, 3) AS scale_shift",
-        f"coalesce(staleness >= {SIGNIFICANT}, false) AS is_stale",
-        f"shortness >= {SIGNIFICANT} AS is_truncated",
-        f"offset >= {SIGNIFICANT} AS is_mis_scaled",
-        "round(greatest(staleness, shortness, offset), 3) AS anomaly_score",
+        F.round(shift, 3).alias("scale_shift"),
+        *((F.col(name) >= SIGNIFICANT).alias(name) for name in deviations),
+        F.round(F.greatest(*deviations), 3).alias("anomaly_score"),
     )
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5)
+
+
+def _staleness() -> Column:
+    """Old values have come back, or an export that should bring changes brings next to none."""
+    known, changed, reverted = F.col("known_keys"), F.col("changed_keys"), F.col("reverted_keys")
+
+    def excess(count: Column, rate: Column) -> Column:
+        return (count - known * rate) / F.sqrt(known * rate * (1 - rate) + 0.25)
+
+    return F.greatest(
+        F.when(2 * reverted > changed, excess(reverted, F.col("revert_rate"))),
+        F.when(10 * changed < known * F.col("change_rate"), -excess(changed, F.col("change_rate"))),
+    )
+
+
+def _shortness() -> Column:
+    rows, expected = F.col("row_count"), F.col("expected_rows")
+    return F.when(rows <= TRUNCATED_SHARE * expected, (expected - rows) / F.sqrt(expected))
+
+
+def _scale_error(shift: Column) -> Column:
+    standard_error = F.greatest("usual_spread", F.lit(0.1)) / F.sqrt("rated_keys")
+    return F.when(F.abs(shift) >= SCALE_DECADES, F.abs(shift) / standard_error)

@@ -1,31 +1,40 @@
-"""Model inputs as SQL. Every one is finite on every row, whatever the utilities delivered."""
+"""Model inputs. Every one is finite on every row, whatever the utilities delivered."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gridledger.functions.amounts import is_finite
-from gridledger.functions.quoting import text_literal
 
-LOG_LIMIT = 30
+LOG_LIMIT = 30.0
+
+
+def flag(condition: Column) -> Column:
+    """One where the condition holds; zero where it does not or is null."""
+    return F.when(condition, 1.0).otherwise(0.0)
 
 
-def flag(condition: str) -> str:
-    return f"IF({condition}, 1, 0)"
+def one_hot(name: str, values: Iterable[str]) -> list[Column]:
+    column = F.col(name)
+    return [flag(column == value) for value in values]
 
 
-def one_hot(column: str, values: Iterable[str]) -> list[str]:
-    return [flag(f"{column} = {text_literal(value)}") for value in values]
+def is_usable(amount: Column) -> Column:
+    """Whether the amount has a finite logarithm."""
+    return (amount > 0) & is_finite(amount)
 
 
-def is_usable(amount: str) -> str:
-    return f"({amount} > 0 AND {is_finite(amount)})"
+def limited(logarithm: Column) -> Column:
+    return F.greatest(F.least(logarithm, F.lit(LOG_LIMIT)), F.lit(-LOG_LIMIT))
 
 
-def log_or_zero(amount: str) -> str:
-    return f"IF({is_usable(amount)}, greatest(least(ln({amount}), {LOG_LIMIT}), -{LOG_LIMIT}), 0)"
+def log_or_zero(amount: Column) -> Column:
+    return F.when(is_usable(amount), limited(F.ln(amount))).otherwise(0.0)
 
 
-def log_scale(amount: str) -> list[str]:
-    """An amount's logarithm, and a flag by which the model learns a value of its own for unusable amounts."""
-    return [log_or_zero(amount), flag(is_usable(amount))]
+def log_scale(*amounts: Column) -> list[Column]:
+    """Each amount's logarithm, and a flag by which the model learns a value of its own for unusable amounts."""
+    return [feature for amount in amounts for feature in (log_or_zero(amount), flag(is_usable(amount)))]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
@@ -15,112 +13,138 @@ from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import CANONICAL_TYPES
 from gridledger.functions.amounts import is_finite
-from gridledger.functions.parsing import parse_number, plain_status
-from gridledger.models.features import LOG_LIMIT, flag, is_usable, log_or_zero, log_scale, one_hot
-from gridledger.models.training import TEST, TRAIN, Predictor
-from gridledger.planning.queue import COMPLETE, STATUS, WITHDRAWN
+from gridledger.functions.parsing import parse_number, plain_word
+from gridledger.models.features import flag, is_usable, limited, log_or_zero, log_scale, one_hot
+from gridledger.models.training import TEST, TRAIN, Predictor, in_split
+from gridledger.planning.queue import COMPLETE, WITHDRAWN, request_status
 from gridledger.sources.feeds import TECHNOLOGY_COLUMNS, UTILITIES
 
-Measures = dict[str, float | None]
+# What the DER models know about a DER's circuit.
+CIRCUIT_INPUTS = ("max_hosting_capacity_mw", "voltage_kv", "shape_length")
 
-UTILITY = one_hot("source_utility", UTILITIES[1:])
-DER_TYPE = one_hot("der_type", CANONICAL_TYPES)
-ITS_CIRCUIT = [*log_scale("max_hosting_capacity_mw"), *log_scale("voltage_kv"), *log_scale("shape_length")]
 
+class HostingCapacity(Predictor):
+    """Capacity comes in steps by voltage class and falls with length. A tree finds the classes by itself."""
 
-def _error_against_median(actual: str, predicted: str) -> Callable[[DataFrame], Measures]:
-    """Mean absolute error on the held-out rows, beside that of always predicting the median of the training rows."""
+    name, key, actual, predicted = "hosting_capacity", "circuit_bk", "actual_mw", "predicted_mw"
+
+    def target(self) -> Column:
+        capacity = F.col("max_hosting_capacity_mw")
+        return F.when((capacity >= 0) & is_finite(capacity), capacity)
+
+    def features(self) -> list[Column]:
+        size = log_scale(F.col("voltage_kv"), F.col("shape_length"))
+        return [*_utility(), *size, log_or_zero(F.col("segment_count"))]
+
+    def label(self, actual: Column) -> Column:
+        return limited(F.log1p(actual))
+
+    def stages(self) -> list[Estimator]:
+        return [DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=15, seed=0)]
+
+    def estimate(self, model: PipelineModel) -> Column:
+        return F.greatest(F.expm1("prediction"), F.lit(0.0))
+
+    def judge(self, scored: DataFrame) -> DataFrame:
+        return _error_against_median(scored, F.col(self.actual), F.col(self.predicted))
+
+
+class InterconnectionCost(Predictor):
+    """Cost grows as a power of the rating, with a factor per type and utility: a linear model between logarithms."""
+
+    name, key, actual, predicted = "interconnection_cost", "der_bk", "actual_cost", "predicted_cost"
+
+    def target(self) -> Column:
+        cost = F.col("interconnection_cost")
+        return F.when(is_usable(cost), cost)
+
+    def features(self) -> list[Column]:
+        return _der_features(F.col("nameplate_rating_mw"))
+
+    def label(self, actual: Column) -> Column:
+        return log_or_zero(actual)
+
+    def stages(self) -> list[Estimator]:
+        return [LinearRegression(solver="normal", regParam=1e-4)]
+
+    def estimate(self, model: PipelineModel) -> Column:
+        return F.exp(limited(F.col("prediction")))
+
+    def judge(self, scored: DataFrame) -> DataFrame:
+        return _error_against_median(scored, F.ln(self.actual), F.ln(self.predicted))
+
+
+class WithdrawalRisk(Predictor):
+    """Requests are withdrawn when they are large for their feeder, a ratio that is linear in the logarithms."""
+
+    name, key, actual, predicted = "withdrawal_risk", "der_bk", "withdrawn", "risk"
+
+    def target(self) -> Column:
+        status = request_status()
+        return F.when(status.isin(COMPLETE, WITHDRAWN), status == WITHDRAWN)
 
-    def judge(scored: DataFrame) -> Measures:
-        median = scored.where(f"split = '{TRAIN}'").selectExpr(f"percentile_approx({actual}, 0.5)").first()[0]
-        errors = scored.where(f"split = '{TEST}'").selectExpr(
-            "count(*) AS test_rows",
-            f"avg(abs({predicted} - {actual})) AS mean_absolute_error",
-            f"avg(abs(double('{median}') - {actual})) AS error_of_median",
-        )
-        return errors.first().asDict()
-
-    return judge
-
-
-def _ranking_quality(scored: DataFrame) -> Measures:
-    held_out = scored.where(f"split = '{TEST}'").selectExpr("risk", "CAST(withdrawn AS DOUBLE) AS label")
-    rows, withdrawn = held_out.selectExpr("count(*)", "count_if(label = 1)").first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out) if 0 < withdrawn < rows else None
-    return {"test_rows": rows, "area_under_roc": area}
-
-
-def _accuracy(scored: DataFrame) -> Measures:
-    hits = f"avg({flag('predicted_type = known_type')}) AS accuracy"
-    return scored.where(f"split = '{TEST}'").selectExpr("count(*) AS test_rows", hits).first().asDict()
-
-
-def _type_name(model: PipelineModel) -> Column:
-    return F.lit(list(model.stages[0].labelsArray[0]))[F.col("prediction").cast("int")]
-
-
-# Capacity comes in steps by voltage class and falls with length, which a tree finds without being told the classes.
-HOSTING_CAPACITY = Predictor(
-    name="hosting_capacity",
-    key="circuit_bk",
-    target=f"IF(max_hosting_capacity_mw >= 0 AND {is_finite('max_hosting_capacity_mw')}, max_hosting_capacity_mw, NULL)",
-    actual="actual_mw",
-    predicted="predicted_mw",
-    predicted_type="double",
-    features=[*UTILITY, *log_scale("voltage_kv"), *log_scale("shape_length"), log_or_zero("segment_count")],
-    label=f"least(log1p(actual_mw), {LOG_LIMIT})",
-    learner=lambda: [DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=15, seed=0)],
-    estimate=lambda _: F.expr("greatest(expm1(prediction), 0D)"),
-    judge=_error_against_median("actual_mw", "predicted_mw"),
-)
-
-# Cost grows as a power of the rating, with a factor per type and utility: a linear model between logarithms.
-INTERCONNECTION_COST = Predictor(
-    name="interconnection_cost",
-    key="der_bk",
-    target=f"IF({is_usable('interconnection_cost')}, interconnection_cost, NULL)",
-    actual="actual_cost",
-    predicted="predicted_cost",
-    predicted_type="double",
-    features=[*UTILITY, *DER_TYPE, *log_scale("nameplate_rating_mw"), *ITS_CIRCUIT],
-    label=log_or_zero("actual_cost"),
-    learner=lambda: [LinearRegression(solver="normal", regParam=1e-4)],
-    estimate=lambda _: F.expr(f"exp(greatest(least(prediction, {LOG_LIMIT}), -{LOG_LIMIT}))"),
-    judge=_error_against_median("ln(actual_cost)", "ln(predicted_cost)"),
-)
-
-# What drives withdrawal is size relative to the feeder's capacity, which is a difference of two logarithms.
-WITHDRAWAL_RISK = Predictor(
-    name="withdrawal_risk",
-    key="der_bk",
-    target=f"CASE {STATUS} WHEN '{WITHDRAWN}' THEN true WHEN '{COMPLETE}' THEN false END",
-    actual="withdrawn",
-    predicted="risk",
-    predicted_type="double",
-    features=[*UTILITY, *DER_TYPE, *log_scale("coalesce(nameplate_rating_mw, inverter_nameplate_mw)"), *ITS_CIRCUIT],
-    label="CAST(withdrawn AS DOUBLE)",
-    learner=lambda: [LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)],
-    estimate=lambda _: vector_to_array("probability")[1],
-    judge=_ranking_quality,
-)
-
-# Which technology columns are filled all but names the type, and naive Bayes learns that in a single pass.
-DER_TYPE_FROM_TECHNOLOGY = Predictor(
-    name="der_type",
-    key="der_bk",
-    target="der_type_canonical",
-    actual="known_type",
-    predicted="predicted_type",
-    predicted_type="string",
-    features=[
-        *(flag(f"{parse_number(column)} > 0") for column in TECHNOLOGY_COLUMNS),
-        flag(f"{plain_status('hybrid')} IN ('y', '1')"),
-    ],
-    label="known_type",
-    learner=lambda: [
-        StringIndexer(inputCol="label", outputCol="type_no"),
-        NaiveBayes(labelCol="type_no", modelType="bernoulli", smoothing=0.1),
-    ],
-    estimate=_type_name,
-    judge=_accuracy,
-)
+    def features(self) -> list[Column]:
+        return _der_features(F.coalesce("nameplate_rating_mw", "inverter_nameplate_mw"))
+
+    def label(self, actual: Column) -> Column:
+        return actual.cast("double")
+
+    def stages(self) -> list[Estimator]:
+        return [LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)]
+
+    def estimate(self, model: PipelineModel) -> Column:
+        return vector_to_array("probability")[1]
+
+    def judge(self, scored: DataFrame) -> DataFrame:
+        held_out = in_split(scored, TEST).withColumn("label", self.label(F.col(self.actual)))
+        area = BinaryClassificationEvaluator(rawPredictionCol=self.predicted).evaluate(held_out)
+        has_both_outcomes = F.min("label") < F.max("label")
+        return held_out.select(F.count("*").alias("test_rows"), F.when(has_both_outcomes, area).alias("area_under_roc"))
+
+
+class DerTypeFromTechnology(Predictor):
+    """Which technology columns are filled all but names the type, and naive Bayes learns that in a single pass."""
+
+    name, key, actual, predicted = "der_type", "der_bk", "known_type", "predicted_type"
+    predicted_type = "string"
+
+    def target(self) -> Column:
+        return F.col("der_type_canonical")
+
+    def features(self) -> list[Column]:
+        in_use = (flag(parse_number(F.col(column)) > 0) for column in TECHNOLOGY_COLUMNS)
+        return [*in_use, flag(plain_word(F.col("hybrid")).isin("y", "1"))]
+
+    def label(self, actual: Column) -> Column:
+        return actual
+
+    def stages(self) -> list[Estimator]:
+        return [
+            StringIndexer(inputCol="label", outputCol="type_no"),
+            NaiveBayes(labelCol="type_no", modelType="bernoulli", smoothing=0.1),
+        ]
+
+    def estimate(self, model: PipelineModel) -> Column:
+        return F.lit(list(model.stages[0].labelsArray[0]))[F.col("prediction").cast("int")]
+
+    def judge(self, scored: DataFrame) -> DataFrame:
+        accuracy = F.avg(flag(F.col(self.predicted) == F.col(self.actual)))
+        return in_split(scored, TEST).select(F.count("*").alias("test_rows"), accuracy.alias("accuracy"))
+
+
+def _utility() -> list[Column]:
+    return one_hot("source_utility", UTILITIES[1:])
+
+
+def _der_features(rating: Column) -> list[Column]:
+    return [*_utility(), *one_hot("der_type", CANONICAL_TYPES), *log_scale(rating, *map(F.col, CIRCUIT_INPUTS))]
+
+
+def _error_against_median(scored: DataFrame, actual: Column, predicted: Column) -> DataFrame:
+    """Mean absolute error on the held-out rows, beside that of always predicting the median of the training rows."""
+    median = in_split(scored, TRAIN).select(F.percentile_approx(actual, 0.5)).scalar()
+    return in_split(scored, TEST).select(
+        F.count("*").alias("test_rows"),
+        F.avg(F.abs(predicted - actual)).alias("mean_absolute_error"),
+        F.avg(F.abs(median - actual)).alias("error_of_median"),
+    )

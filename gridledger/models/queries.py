@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import with_crosswalk_entry
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, INSTALLED_DER, PLANNED_DER, Entity
@@ -11,47 +12,44 @@ from gridledger.environment import Environment
 from gridledger.functions.records import business_key
 from gridledger.models.anomalies import flag_files, learn_normal, profile_files
 from gridledger.models.predictors import (
-    DER_TYPE_FROM_TECHNOLOGY,
-    HOSTING_CAPACITY,
-    INTERCONNECTION_COST,
-    WITHDRAWAL_RISK,
+    CIRCUIT_INPUTS,
+    DerTypeFromTechnology,
+    HostingCapacity,
+    InterconnectionCost,
+    WithdrawalRisk,
 )
 from gridledger.models.training import train_and_score
-from gridledger.operators.frames import derive
 from gridledger.operators.lookup import lookup
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 from gridledger.sources.dataset import read_feed, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, U1_INSTALLED
 
 
 def hosting_capacity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated capacity for every feeder, for the sake of those that lack one and so pass no threshold."""
-    circuits = conform(CIRCUIT, read_feeds(spark, data_dir, CIRCUIT_FEEDS))
-    return train_and_score(Environment.temporary(spark), HOSTING_CAPACITY, circuits)
+    circuits = conform(CIRCUIT.only(*CIRCUIT_INPUTS, "segment_count"), read_feeds(spark, data_dir, CIRCUIT_FEEDS))
+    return train_and_score(Environment.temporary(spark), HostingCapacity(), circuits)
 
 
 def interconnection_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated interconnection cost for every installed DER, including those for which none is reported."""
-    installed = _der_with_circuit(spark, data_dir, INSTALLED_DER)
-    return train_and_score(Environment.temporary(spark), INTERCONNECTION_COST, installed)
+    installed = _der_with_circuit(spark, data_dir, INSTALLED_DER, "interconnection_cost")
+    return train_and_score(Environment.temporary(spark), InterconnectionCost(), installed)
 
 
 def queue_withdrawal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each request is withdrawn rather than built, learnt from those that have ended."""
-    planned = _der_with_circuit(spark, data_dir, PLANNED_DER)
-    return train_and_score(Environment.temporary(spark), WITHDRAWAL_RISK, planned)
+    planned = _der_with_circuit(spark, data_dir, PLANNED_DER, "inverter_nameplate_mw", "project_status")
+    return train_and_score(Environment.temporary(spark), WithdrawalRisk(), planned)
 
 
 def der_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical type for each of U1's installed projects from its technology columns, for codes that are unmapped."""
     feed = U1_INSTALLED
-    projects = derive(
-        latest_rows(feed, read_feed(spark, data_dir, feed)),
-        der_bk=business_key(f"'{feed.utility}'", feed.id),
-        source_utility=f"'{feed.utility}'",
-        der_type_source="projecttype",
-    )
-    return train_and_score(Environment.temporary(spark), DER_TYPE_FROM_TECHNOLOGY, with_crosswalk_entry(projects))
+    latest = latest_rows(feed, read_feed(spark, data_dir, feed), wanted=["hybrid"])
+    projects = latest.select("*", feed.source_utility(), F.col("projecttype").alias("der_type_source"))
+    projects = projects.withColumn("der_bk", business_key("source_utility", feed.id))
+    return train_and_score(Environment.temporary(spark), DerTypeFromTechnology(), with_crosswalk_entry(projects))
 
 
 def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_files(profiles, *learn_normal(profiles))
 
 
-def _der_with_circuit(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _der_with_circuit(spark: SparkSession, data_dir: str, entity: Entity, *further: str) -> DataFrame:
     raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + entity.feeds)
-    circuits = conform(CIRCUIT, raw).select(*CIRCUIT_KEY, "voltage_kv", "max_hosting_capacity_mw", "shape_length")
-    return lookup(conform(entity, raw), circuits, CIRCUIT_KEY)
+    der = conform(entity.only("circuit_id", "der_type", "nameplate_rating_mw", *further), raw)
+    return lookup(der, conform(CIRCUIT.only(*CIRCUIT_INPUTS), raw), CIRCUIT_KEY)

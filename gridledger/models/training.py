@@ -4,65 +4,81 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
-from gridledger.operators.frames import derive
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 TRAIN, TEST, SCORE = "train", "test", "score"
 
 
-@dataclass(frozen=True)
-class Predictor:
+class Predictor(ABC):
     """What one model learns, from what, and how it is judged.
 
-    ``target`` is SQL for the known answer, stored as ``actual``; it is null on the rows that need an estimate.
-    ``features`` are SQL expressions that are finite on every row. The stages from ``learner`` read the columns
-    ``features`` and ``label``, where ``label`` is SQL over ``actual``. ``estimate`` turns their output into the
-    column ``predicted``. ``judge`` gives named measures from all scored rows.
+    Its results have the columns ``key``, ``split``, ``actual`` and ``predicted``, the last of ``predicted_type``.
     """
 
     name: str
     key: str
-    target: str
     actual: str
     predicted: str
-    predicted_type: str
-    features: Sequence[str]
-    label: str
-    learner: Callable[[], list]
-    estimate: Callable[[PipelineModel], Column]
-    judge: Callable[[DataFrame], Mapping[str, float | None]]
+    predicted_type = "double"
 
+    @abstractmethod
+    def target(self) -> Column:
+        """The known answer; null on the rows that need an estimate."""
 
-def split_of(key: str, actual: str) -> str:
-    """SQL that holds out three sixteenths of the known rows by a digest of their key, so no row ever changes sides."""
-    is_held_out = f"left(sha2({key}, 256), 1) IN ('0', '1', '2')"
-    return f"CASE WHEN {actual} IS NULL THEN '{SCORE}' WHEN {is_held_out} THEN '{TEST}' ELSE '{TRAIN}' END"
+    @abstractmethod
+    def features(self) -> list[Column]:
+        """The inputs, as doubles that are finite on every row."""
+
+    @abstractmethod
+    def label(self, actual: Column) -> Column:
+        """The known answer in the form that is learnt."""
+
+    @abstractmethod
+    def stages(self) -> list[Estimator]:
+        """The learners, which read the columns ``features`` and ``label``."""
+
+    @abstractmethod
+    def estimate(self, model: PipelineModel) -> Column:
+        """The answer, from the columns that the fitted stages add."""
+
+    @abstractmethod
+    def judge(self, scored: DataFrame) -> DataFrame:
+        """One row of measures of the quality on held-out rows."""
+
+
+def split_of(key: Column, actual: Column) -> Column:
+    """Holds out three sixteenths of the known rows by a digest of their key, so no row ever changes sides."""
+    is_held_out = F.substring(F.sha2(key, 256), 1, 1).isin("0", "1", "2")
+    return F.when(actual.isNull(), SCORE).when(is_held_out, TEST).otherwise(TRAIN)
+
+
+def in_split(rows: DataFrame, split: str) -> DataFrame:
+    return rows.where(F.col("split") == split)
 
 
 def examples_of(predictor: Predictor, rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in predictor.features)
-    examples = rows.selectExpr(predictor.key, f"{predictor.target} AS {predictor.actual}", f"array({values}) AS inputs")
-    return derive(examples, split=split_of(predictor.key, predictor.actual))
+    inputs = F.array(*predictor.features()).alias("inputs")
+    examples = rows.select(predictor.key, predictor.target().alias(predictor.actual), inputs)
+    return examples.withColumn("split", split_of(F.col(predictor.key), F.col(predictor.actual)))
 
 
 def train(env: Environment, predictor: Predictor, examples: DataFrame) -> str | None:
     """Fit on the training rows alone and store the model in a new folder. Returns it, or None without such rows."""
-    training = derive(examples.where(f"split = '{TRAIN}'"), label=predictor.label)
+    training = in_split(examples, TRAIN).withColumn("label", predictor.label(F.col(predictor.actual)))
     if training.isEmpty():
         return None
     folder = f"{env.root}/models/{predictor.name}/fitted/{uuid.uuid4().hex}"
-    Pipeline(stages=predictor.learner()).fit(_with_vectors(training)).save(folder)
+    Pipeline(stages=predictor.stages()).fit(_with_vectors(training)).save(folder)
     return folder
 
 
@@ -91,11 +107,11 @@ def _with_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("inputs"))
 
 
-def _report(env: Environment, predictor: Predictor, folder: str, measures: Mapping[str, float | None]) -> None:
-    log.info("%s on held-out rows: %s", predictor.name, dict(measures))
-    values = (F.struct(F.lit(name).alias("measure"), F.lit(value).cast("double").alias("value")) for name, value in measures.items())
-    report = env.spark.range(1, numPartitions=1).select(
-        F.lit(predictor.name).alias("model"), F.lit(folder).alias("folder"), F.inline(F.array(*values))
-    )
+def _report(env: Environment, predictor: Predictor, folder: str, measures: DataFrame) -> None:
+    values = F.array(*(F.col(name).cast("double") for name in measures.columns))
+    by_name = F.explode(F.map_from_arrays(F.lit(measures.columns), values)).alias("measure", "value")
+    report = measures.select(F.lit(predictor.name).alias("model"), F.lit(folder).alias("folder"), by_name)
     env.model_quality.declare(report.schema)
-    env.model_quality.append(report)
+    stored = env.model_quality.append(report)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s on held-out rows: %s", predictor.name, dict(stored.select("measure", "value").collect()))

@@ -34,5 +34,15 @@ def supersede(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], order:
     )
 
 
+def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``arrived`` rows that are not among those ``seen``, nulls being equal.
+
+    ``subtract`` would join first, which sends all copies of a row to one task. This collapses them before the shuffle.
+    """
+    both = arrived.withColumn("is_seen", F.lit(False)).unionByName(seen.withColumn("is_seen", F.lit(True)))
+    contents = both.groupBy(*arrived.columns).agg(F.max("is_seen").alias("is_seen"))
+    return contents.where(~F.col("is_seen")).drop("is_seen")
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

@@ -3,51 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT_KEY
 from gridledger.functions.amounts import add_up, rounded_difference, rounded_sum, rounded_total, summand, watts
 from gridledger.functions.parsing import parse_number
 from gridledger.operators.first_fit import first_fit
-from gridledger.operators.frames import aggregate, derive
 from gridledger.operators.lookup import lookup
 from gridledger.operators.running import median_of_counted, running_total
 from gridledger.operators.versions import with_previous
 from gridledger.planning.queue import open_requests
 
 ALL = "ALL"
+CAPACITY, RATING = "max_hosting_capacity_mw", "nameplate_rating_mw"
 
 
 def capacity_changes(circuit_versions: DataFrame) -> DataFrame:
-    """Every rise, fall, loss and return of a circuit's greatest hosting capacity, and whether a new study came with it."""
-    successive = with_previous(circuit_versions, ["circuit_bk"], ["max_hosting_capacity_mw", "hca_refresh_date"])
-    compared = derive(successive, old_mw="previous.max_hosting_capacity_mw", new_mw="max_hosting_capacity_mw")
-    return compared.where("previous IS NOT NULL AND NOT (old_mw <=> new_mw)").selectExpr(
+    """Every rise, fall, loss and return of a circuit's hosting capacity, and whether a new study came with it."""
+    previous = F.col("previous")
+    old, new = previous[CAPACITY], F.col(CAPACITY)
+    direction = F.when(new.isNull(), "lost").when(old.isNull(), "gained").when(new > old, "up").otherwise("down")
+    successive = with_previous(circuit_versions, ["circuit_bk"], [CAPACITY, "hca_refresh_date"])
+    return successive.where(previous.isNotNull() & ~old.eqNullSafe(new)).select(
         "circuit_bk",
-        "effective_from AS changed_at",
-        "old_mw",
-        "new_mw",
-        f"{rounded_difference('new_mw', 'old_mw')} AS delta_mw",
-        """CASE WHEN new_mw IS NULL THEN 'lost' WHEN old_mw IS NULL THEN 'gained'
-                WHEN new_mw > old_mw THEN 'up' ELSE 'down' END AS direction""",
-        "NOT (previous.hca_refresh_date <=> hca_refresh_date) AS was_restudied",
+        F.col("effective_from").alias("changed_at"),
+        old.alias("old_mw"),
+        new.alias("new_mw"),
+        rounded_difference(new, old).alias("delta_mw"),
+        direction.alias("direction"),
+        (~previous["hca_refresh_date"].eqNullSafe(F.col("hca_refresh_date"))).alias("was_restudied"),
     )
 
 
 def capacity_timeline(der_versions: DataFrame, circuit_versions: DataFrame) -> DataFrame:
     """Each DER version, cut into the periods in which its circuit had one version, with that version's capacity."""
     # A circuit has at most one version per load, so its periods fit in one short array.
-    periods = aggregate(
-        circuit_versions, CIRCUIT_KEY, periods="collect_list(struct(effective_from, effective_to, max_hosting_capacity_mw))"
-    )
-    overlaps = derive(lookup(der_versions, periods, CIRCUIT_KEY, "inner"), period="explode(periods)").selectExpr(
+    periods = F.collect_list(F.struct("effective_from", "effective_to", CAPACITY)).alias("periods")
+    paired = lookup(der_versions, circuit_versions.groupBy(*CIRCUIT_KEY).agg(periods), CIRCUIT_KEY, "inner")
+    overlaps = paired.withColumn("period", F.explode("periods")).select(
         "der_bk",
-        "greatest(effective_from, period.effective_from) AS valid_from",
-        "least(effective_to, period.effective_to) AS valid_to",
+        F.greatest("effective_from", "period.effective_from").alias("valid_from"),
+        F.least("effective_to", "period.effective_to").alias("valid_to"),
         "circuit_id",
-        "nameplate_rating_mw",
-        "period.max_hosting_capacity_mw",
+        RATING,
+        f"period.{CAPACITY}",
     )
-    return overlaps.where("valid_to IS NULL OR valid_from < valid_to")
+    return overlaps.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
 
 
 def capacity_by_type(der: DataFrame) -> DataFrame:
@@ -56,35 +57,39 @@ def capacity_by_type(der: DataFrame) -> DataFrame:
     Spark's exact median holds a whole group in one task. This one counts the distinct ratings and finds the
     middle with a running total.
     """
-    group, rating = ["der_status", "source_utility", "der_type"], "nameplate_rating_mw"
-    counted = aggregate(der, [*group, rating], ders="count(*)", mw=add_up(summand(rating)))
+    group, rating, rated = ["der_status", "source_utility", "der_type"], F.col(RATING), F.col("rated")
+    counted = der.groupBy(*group, rating).agg(
+        F.count("*").alias("ders"), F.count(rating).alias("rated"), add_up(summand(rating)).alias("mw")
+    )
     for level in ("source_utility", "der_type"):
-        counted = derive(counted, **{level: f"explode(array({level}, '{ALL}'))"})
-    ratings = aggregate(
-        counted, [*group, rating], ders="sum(ders)", rated=f"IF({rating} IS NULL, 0, sum(ders))", mw=add_up("mw")
+        counted = counted.withColumn(level, F.explode(F.array(level, F.lit(ALL))))
+    ratings = counted.groupBy(*group, rating).agg(
+        F.sum("ders").alias("ders"), F.sum(rated).alias("rated"), add_up(F.col("mw")).alias("mw")
     )
-    return aggregate(
-        running_total(ratings, group, [rating], "rated"),
-        group,
-        der_count="sum(ders)",
-        rated_count="sum(rated)",
-        capacity_mw=rounded_total(add_up("mw")),
-        median_mw=median_of_counted(rating, "rated"),
+    return (
+        running_total(ratings, group, [RATING], rated)
+        .groupBy(*group)
+        .agg(
+            F.sum("ders").alias("der_count"),
+            F.sum(rated).alias("rated_count"),
+            rounded_total(add_up(F.col("mw"))).alias("capacity_mw"),
+            median_of_counted(rating, rated).alias("median_mw"),
+        )
     )
 
 
 def headroom(circuits: DataFrame, planned: DataFrame) -> DataFrame:
     """Each circuit's capacity less its open requests. Installed DER are already allowed for in the capacity."""
-    queued = aggregate(
-        open_requests(planned),
-        CIRCUIT_KEY,
-        open_requests="count(*)",
-        open_mw=rounded_sum("IF(nameplate_rating_mw > 0, nameplate_rating_mw, NULL)"),
+    wanted_mw = rounded_sum(F.when(F.col(RATING) > 0, F.col(RATING)))
+    queued = open_requests(planned).groupBy(*CIRCUIT_KEY).agg(F.count("*").alias("requests"), wanted_mw.alias("mw"))
+    feeders = circuits.join(queued, CIRCUIT_KEY, "left").select(
+        *CIRCUIT_KEY,
+        CAPACITY,
+        F.zeroifnull("requests").alias("open_requests"),
+        F.zeroifnull("mw").alias("open_mw"),
+        rounded_difference(F.col(CAPACITY), F.zeroifnull("mw")).alias("headroom_mw"),
     )
-    feeders = circuits.select(*CIRCUIT_KEY, "max_hosting_capacity_mw").join(queued, list(CIRCUIT_KEY), "left")
-    feeders = derive(feeders, open_requests="coalesce(open_requests, 0)", open_mw="coalesce(open_mw, 0D)")
-    feeders = derive(feeders, headroom_mw=rounded_difference("max_hosting_capacity_mw", "open_mw"))
-    return derive(feeders, is_oversubscribed="headroom_mw < 0")
+    return feeders.withColumn("is_oversubscribed", F.col("headroom_mw") < 0)
 
 
 def allocate(circuits: DataFrame, planned: DataFrame) -> DataFrame:
@@ -93,19 +98,16 @@ def allocate(circuits: DataFrame, planned: DataFrame) -> DataFrame:
     Amounts are whole watts, so no rounding error can decide whether a request fits. Requests without a readable
     position come last.
     """
-    budgets = circuits.selectExpr(*CIRCUIT_KEY, f"{watts('max_hosting_capacity_mw')} AS budget")
-    requests = (
-        open_requests(planned)
-        .where("nameplate_rating_mw > 0")
-        .selectExpr(
-            *CIRCUIT_KEY,
-            "der_id",
-            f"{watts('nameplate_rating_mw')} AS amount",
-            f"{parse_number('queue_position')} AS position",
-        )
-    )
-    funded = lookup(requests, budgets, CIRCUIT_KEY, "inner").where("amount IS NOT NULL AND budget IS NOT NULL")
-    decided = first_fit(derive(funded, unplaced="position IS NULL"), CIRCUIT_KEY, ["unplaced", "position", "der_id"])
-    return decided.selectExpr(
-        "der_id", *CIRCUIT_KEY, "turn_no", "amount AS requested_w", "fits", "remaining AS remaining_w"
+    budgets = circuits.select(*CIRCUIT_KEY, watts(F.col(CAPACITY)).alias("budget"))
+    amount, position = watts(F.col(RATING)).alias("amount"), parse_number(F.col("queue_position")).alias("position")
+    requests = open_requests(planned).where(F.col(RATING) > 0).select(*CIRCUIT_KEY, "der_id", amount, position)
+    funded = lookup(requests, budgets, CIRCUIT_KEY, "inner").dropna(subset=["amount", "budget"])
+    queues = funded.withColumn("is_unplaced", F.col("position").isNull())
+    return first_fit(queues, CIRCUIT_KEY, ["is_unplaced", "position", "der_id"]).select(
+        "der_id",
+        *CIRCUIT_KEY,
+        "turn_no",
+        F.col("amount").alias("requested_w"),
+        "fits",
+        F.col("remaining").alias("remaining_w"),
     )

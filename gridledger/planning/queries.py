@@ -1,14 +1,15 @@
-"""Planning reports on the raw tables of a dataset folder."""
+"""Planning reports on the raw tables of a dataset folder. Each conforms only the columns that it looks at."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.conform.entities import CIRCUIT, INSTALLED_DER, PLANNED_DER
+from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, INSTALLED_DER, PLANNED_DER
 from gridledger.conform.links import circuits_in_feeds
 from gridledger.conform.records import all_der, conform, conform_all_der
-from gridledger.history.merge import replay_history
+from gridledger.history.merge import observed_monthly, replay_history
 from gridledger.planning import capacity, queue
+from gridledger.planning.capacity import CAPACITY, RATING
 from gridledger.planning.transfers import transfer_groups
 from gridledger.sources.dataset import read_feeds
 from gridledger.sources.feeds import (
@@ -25,50 +26,57 @@ from gridledger.sources.feeds import (
 
 def hosting_capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise, fall, loss and return of a feeder's published hosting capacity."""
-    return capacity.capacity_changes(replay_history(CIRCUIT, read_feeds(spark, data_dir, CIRCUIT_FEEDS)))
+    raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS)
+    return capacity.capacity_changes(replay_history(CIRCUIT.only(CAPACITY, "hca_refresh_date"), raw))
 
 
 def der_circuit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosting capacity that each installed DER's circuit had during every period of the DER's history."""
     raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
-    return capacity.capacity_timeline(replay_history(INSTALLED_DER, raw), replay_history(CIRCUIT, raw))
+    installed, circuits = (replay_history(entity.only_tracked(), raw) for entity in (INSTALLED_DER, CIRCUIT))
+    return capacity.capacity_timeline(installed, circuits)
 
 
 def der_capacity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installed and planned DER by canonical type, for each utility and across both."""
-    return capacity.capacity_by_type(conform_all_der(read_feeds(spark, data_dir, DER_FEEDS)))
+    return capacity.capacity_by_type(conform_all_der(read_feeds(spark, data_dir, DER_FEEDS), "der_type", RATING))
 
 
 def feeder_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feeder's hosting capacity against its open queue, to find room and oversubscription."""
     raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + PLANNED_FEEDS)
-    return capacity.headroom(conform(CIRCUIT, raw), conform(PLANNED_DER, raw))
+    requests = conform(PLANNED_DER.only("circuit_id", RATING, "project_status"), raw)
+    return capacity.headroom(conform(CIRCUIT.only(CAPACITY), raw), requests)
 
 
 def queue_capacity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which open requests still fit their feeder, taken in queue order. Only U2 reports queue positions."""
     raw = read_feeds(spark, data_dir, [U2_CIRCUITS, U2_PLANNED])
-    return capacity.allocate(conform(CIRCUIT, raw), conform(PLANNED_DER, raw)).drop("source_utility")
+    requests = conform(PLANNED_DER.only("circuit_id", RATING, "project_status", "queue_position"), raw)
+    return capacity.allocate(conform(CIRCUIT.only(CAPACITY), raw), requests).drop("source_utility")
 
 
 def queue_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How interconnection requests move between statuses, and how long they stay in each."""
-    return queue.status_transitions(replay_history(PLANNED_DER, read_feeds(spark, data_dir, PLANNED_FEEDS)))
+    raw = read_feeds(spark, data_dir, PLANNED_FEEDS)
+    return queue.status_transitions(replay_history(PLANNED_DER.only("project_status"), raw))
 
 
 def in_service_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far planned DER move their in-service dates."""
-    return queue.date_slippage(replay_history(PLANNED_DER, read_feeds(spark, data_dir, PLANNED_FEEDS)))
+    raw = read_feeds(spark, data_dir, PLANNED_FEEDS)
+    return queue.date_slippage(replay_history(PLANNED_DER.only("planned_in_service_date"), raw))
 
 
 def planned_to_installed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned projects matched with their installed records. Only U1 keeps a project's id when it is built."""
     raw = read_feeds(spark, data_dir, [U1_PLANNED, U1_INSTALLED])
-    return queue.as_built(replay_history(PLANNED_DER, raw), replay_history(INSTALLED_DER, raw))
+    planned = replay_history(PLANNED_DER.only("circuit_id", RATING, "project_status"), raw)
+    return queue.as_built(planned, replay_history(INSTALLED_DER.only("circuit_id", RATING), raw))
 
 
 def circuit_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of circuits between which DER have been reassigned, directly or through other circuits."""
     raw = read_feeds(spark, data_dir)
-    versions = all_der(replay_history(INSTALLED_DER, raw), replay_history(PLANNED_DER, raw))
-    return transfer_groups(versions, circuits_in_feeds(raw))
+    whereabouts = all_der(*(observed_monthly(entity.only("circuit_id"), raw) for entity in DER_ENTITIES))
+    return transfer_groups(whereabouts, circuits_in_feeds(raw))

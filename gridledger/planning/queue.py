@@ -2,76 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gridledger.functions.parsing import plain_status
+from gridledger.functions.parsing import plain_word
 from gridledger.functions.periods import days_between
-from gridledger.operators.frames import aggregate, derive
 from gridledger.operators.versions import in_time_order, only_changes
 
-STATUS = plain_status("project_status")
-COMPLETE, WITHDRAWN = "complete", "withdrawn"
+COMPLETE, WITHDRAWN, NO_STATUS = "complete", "withdrawn", "(none)"
+
+
+def request_status() -> Column:
+    """A request's status in one spelling, and never null."""
+    return F.coalesce(plain_word(F.col("project_status")), F.lit(NO_STATUS))
 
 
 def open_requests(planned: DataFrame) -> DataFrame:
     """The requests that are neither complete nor withdrawn. One without a status counts as open."""
-    return planned.where(f"project_status IS NULL OR {STATUS} NOT IN ('{COMPLETE}', '{WITHDRAWN}')")
+    return planned.where(~request_status().isin(COMPLETE, WITHDRAWN))
 
 
 def status_transitions(planned_versions: DataFrame) -> DataFrame:
     """Per utility and pair of statuses: how often requests moved from one to the other, and after how many days."""
-    statuses = derive(planned_versions, status=f"coalesce({STATUS}, '(none)')")
-    spells = derive(
-        only_changes(statuses, ["der_bk"], ["status"]), since=f"lag(effective_from) OVER {in_time_order(['der_bk'])}"
-    )
-    moves = spells.where("previous IS NOT NULL").selectExpr(
+    spells = only_changes(planned_versions.withColumn("status", request_status()), ["der_bk"], ["status"])
+    since = F.lag("effective_from").over(in_time_order(["der_bk"]))
+    moves = spells.select(
         "source_utility",
-        "previous.status AS from_status",
-        "status AS to_status",
+        F.col("previous.status").alias("from_status"),
+        F.col("status").alias("to_status"),
         "der_bk",
-        f"{days_between('since', 'effective_from')} AS days",
+        days_between(since, F.col("effective_from")).alias("days"),
     )
-    transition = ["source_utility", "from_status", "to_status"]
-    by_request = aggregate(moves, [*transition, "der_bk"], moves="count(*)", days="sum(days)")
-    return aggregate(
-        by_request, transition, transition_count="sum(moves)", der_count="count(*)", mean_days="sum(days) / sum(moves)"
+    return (
+        moves.where(F.col("days").isNotNull())
+        .groupBy("source_utility", "from_status", "to_status")
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.count_distinct("der_bk").alias("der_count"),
+            F.avg("days").alias("mean_days"),
+        )
     )
 
 
 def date_slippage(planned_versions: DataFrame) -> DataFrame:
     """For each request whose in-service date was ever revised: how often, and by how many days."""
-    dated = derive(planned_versions, due="planned_in_service_date").where("due IS NOT NULL")
-    revisions = only_changes(dated, ["der_bk"], ["due"]).where("previous IS NOT NULL")
-    return aggregate(
-        revisions,
-        ["der_bk"],
-        first_date="min_by(previous.due, effective_from)",
-        last_date="max_by(due, effective_from)",
-        revision_count="count(*)",
-        delay_count="count_if(due > previous.due)",
-        slip_days="CAST(sum(datediff(due, previous.due)) AS INT)",
-        worst_delay_days="greatest(max(datediff(due, previous.due)), 0)",
+    dated = planned_versions.withColumnRenamed("planned_in_service_date", "due").where(F.col("due").isNotNull())
+    revisions = only_changes(dated, ["der_bk"], ["due"]).where(F.col("previous").isNotNull())
+    moved_by = F.datediff("due", "previous.due")
+    return revisions.groupBy("der_bk").agg(
+        F.min_by("previous.due", "effective_from").alias("first_date"),
+        F.max_by("due", "effective_from").alias("last_date"),
+        F.count("*").alias("revision_count"),
+        F.count_if(moved_by > 0).alias("delay_count"),
+        F.sum(moved_by).cast("int").alias("slip_days"),
+        F.greatest(F.max(moved_by), F.lit(0)).alias("worst_delay_days"),
     )
 
 
 def as_built(planned_versions: DataFrame, installed_versions: DataFrame) -> DataFrame:
     """Projects that are both planned and installed under one id, with what changed between plan and installation."""
 
-    def current(versions: DataFrame, stage: str) -> DataFrame:
-        first_seen = derive(versions, first_at="min(effective_from) OVER (PARTITION BY der_bk)")
-        return first_seen.where("is_current").selectExpr("der_bk", f"struct(*) AS {stage}")
+    def current(versions: DataFrame) -> DataFrame:
+        first_at = F.min("effective_from").over(Window.partitionBy("der_bk"))
+        return versions.withColumn("first_at", first_at).where("is_current")
 
-    return (
-        current(planned_versions, "planned")
-        .join(current(installed_versions, "installed"), "der_bk")
-        .selectExpr(
-            "planned.der_id",
-            "planned.first_at AS first_planned_at",
-            "installed.first_at AS first_installed_at",
-            f"CAST({days_between('planned.first_at', 'installed.first_at')} AS INT) AS lag_days",
-            "planned.project_status",
-            "planned.nameplate_rating_mw AS planned_mw",
-            "installed.nameplate_rating_mw AS installed_mw",
-            "coalesce(planned.circuit_id = installed.circuit_id, false) AS same_circuit",
-        )
+    both = current(planned_versions).alias("planned").join(current(installed_versions).alias("installed"), "der_bk")
+    return both.select(
+        "planned.der_id",
+        F.col("planned.first_at").alias("first_planned_at"),
+        F.col("installed.first_at").alias("first_installed_at"),
+        days_between(F.col("planned.first_at"), F.col("installed.first_at")).cast("int").alias("lag_days"),
+        "planned.project_status",
+        F.col("planned.nameplate_rating_mw").alias("planned_mw"),
+        F.col("installed.nameplate_rating_mw").alias("installed_mw"),
+        F.coalesce(F.col("planned.circuit_id") == F.col("installed.circuit_id"), F.lit(False)).alias("same_circuit"),
     )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT_KEY
 from gridledger.functions.records import business_key
 from gridledger.operators.components import connected_components
-from gridledger.operators.frames import aggregate, derive
 from gridledger.operators.lookup import lookup
-from gridledger.session import materialize
-
-NODE = business_key(*CIRCUIT_KEY)
+from gridledger.runtime.scratch import materialize
 
 
 def transfer_groups(der_versions: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -20,14 +18,14 @@ def transfer_groups(der_versions: DataFrame, circuits: DataFrame) -> DataFrame:
     ``der_versions`` holds installed and planned versions with their ``der_status``. A group is named after its least
     circuit id. The circuits that one DER has named are tied to the least of them, not to each other in pairs.
     """
-    nodes = circuits.selectExpr(*CIRCUIT_KEY, f"{NODE} AS node")
-    der = ["der_status", "der_bk"]
+    der, node = ["der_status", "der_bk"], business_key(*CIRCUIT_KEY)
+    nodes = materialize(circuits.select(*CIRCUIT_KEY, node.alias("node")))
     # A DER has at most one version per load, which bounds the set.
-    moved = aggregate(der_versions, der, named=f"collect_set({NODE})").where("size(named) > 1")
-    stays = lookup(moved.selectExpr(*der, "explode(named) AS node"), nodes.select("node"), ["node"], "left_semi")
-    edges = stays.selectExpr("node AS a", f"min(node) OVER (PARTITION BY {', '.join(der)}) AS b")
+    moved = der_versions.groupBy(*der).agg(F.collect_set(node).alias("named")).where(F.size("named") > 1)
+    stays = lookup(moved.select(*der, F.explode("named").alias("node")), nodes.select("node"), ["node"], "left_semi")
+    edges = stays.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(*der)).alias("b"))
 
     members = lookup(nodes, connected_components(edges), ["node"])
-    members = materialize(derive(members, component="coalesce(component, node)"))
-    groups = aggregate(members, ["component"], group_id="min(circuit_id)", group_size="count(*)")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    groups = members.groupBy("component").agg(F.min("circuit_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["component"], "inner").select(*CIRCUIT_KEY, "group_id", "group_size")

@@ -5,19 +5,20 @@ from __future__ import annotations
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import DER_ENTITIES, ENTITIES, INSTALLED_DER
-from gridledger.drills import DrillStop, stopping_at
+from gridledger.conform.records import all_der
 from gridledger.environment import Environment
+from gridledger.history.integrity import check_one_current_version
 from gridledger.history.loads import backfill
-from gridledger.history.reports import check_one_current_version
 from gridledger.ingest.deliveries import WaitingFiles
 from gridledger.ingest.loader import Ingest
-from gridledger.ingest.queries import waiting_lines
-from gridledger.operators.frames import aggregate
 from gridledger.plans.bootstrap import open_dataset
+from gridledger.plans.drills import DrillStop, stopping_at
 from gridledger.plans.refresh import refresh
-from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY, FEEDER_SCHEMA, der_rows
+from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY, FEEDER_SCHEMA
+from gridledger.sources.dataset import read_waiting_lines
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +43,16 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         check_one_current_version({entity: env.history(entity).read() for entity in ENTITIES})
     refresh(env)
 
-    versions = der_rows(*(env.history(entity).read() for entity in DER_ENTITIES), keep=["effective_from", "is_current"])
-    counts = aggregate(
-        versions, DER_KEY, version_count="count(*)", effective_from="max(effective_from) FILTER (WHERE is_current)"
+    versions = all_der(*(env.history(entity).read() for entity in DER_ENTITIES))
+    counts = versions.groupBy(*DER_KEY).agg(
+        F.count("*").alias("version_count"),
+        F.max(F.when(F.col("is_current"), F.col("effective_from"))).alias("effective_from"),
     )
-    served = env.der_by_feeder.read().join(counts, list(DER_KEY), "left")
+    served = env.der_by_feeder.read().join(counts, DER_KEY, "left")
     return served.select(*DER_BY_FEEDER_SCHEMA.names, "version_count", "effective_from")
 
 
 def _with_waiting_files(spark: SparkSession, data_dir: str) -> Environment:
     env = open_dataset(spark, data_dir)
-    WaitingFiles(waiting_lines(spark, data_dir)).land(env)
+    WaitingFiles(read_waiting_lines(spark, data_dir)).land(env)
     return env

@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import CODE
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, Entity
-from gridledger.conform.links import circuits_in_history, flag_links
+from gridledger.conform.links import LINK, circuits_in_history, flag_links
+from gridledger.conform.records import DER_STATUSES
 from gridledger.environment import Environment
 from gridledger.functions.amounts import rounded_sum
 from gridledger.history.merge import current_state
-from gridledger.operators.frames import aggregate, derive
 from gridledger.operators.lookup import lookup
 from gridledger.operators.near_match import within_one_edit
-from gridledger.session import materialize
+from gridledger.runtime.scratch import materialize
 from gridledger.tables.table import states_of
 
-PLAIN_ID = "upper(regexp_replace(circuit_id, '[^A-Za-z0-9]', ''))"
-
 
 def unmapped_codes(der: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The type codes that the crosswalk lacks, with the DER and the capacity that carry each."""
-    codes = aggregate(
-        der,
-        CODE,
-        installed_count="count_if(der_status = 'installed')",
-        planned_count="count_if(der_status = 'planned')",
-        capacity_mw=rounded_sum("nameplate_rating_mw"),
-    )
-    return codes.join(crosswalk, list(CODE), "left_anti")
+    counts = (F.count_if(F.col("der_status") == status).alias(f"{status}_count") for status in DER_STATUSES)
+    unmapped = der.join(crosswalk, CODE, "left_anti")
+    return unmapped.groupBy(*CODE).agg(*counts, rounded_sum(F.col("nameplate_rating_mw")).alias("capacity_mw"))
 
 
 def orphan_suggestions(der: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -36,17 +30,25 @@ def orphan_suggestions(der: DataFrame, circuits: DataFrame) -> DataFrame:
 
     Ids are compared by their letters and digits alone, ignoring case, and may be one typing error apart.
     """
-    named = aggregate(der.where("circuit_id IS NOT NULL"), CIRCUIT_KEY, der_count="count(*)")
-    orphans = materialize(derive(named.join(circuits, list(CIRCUIT_KEY), "left_anti"), plain=PLAIN_ID))
-    form = ["source_utility", "plain"]
-    known = aggregate(derive(circuits, plain=PLAIN_ID), form, circuits="count(*)", least_id="min(circuit_id)")
-    matches = within_one_edit(orphans.select(*form).distinct(), known, ["source_utility"], "plain")
-    best = aggregate(matches, form, candidates="sum(circuits)", nearest="min(struct(distance, least_id))")
-    return lookup(orphans, best, form).selectExpr(
+    plain, form = F.upper(F.regexp_replace("circuit_id", "[^A-Za-z0-9]", "")), ["source_utility", "plain"]
+    circuits = materialize(circuits.select(*CIRCUIT_KEY))
+    named = der.where(F.col("circuit_id").isNotNull()).groupBy(*CIRCUIT_KEY).agg(F.count("*").alias("der_count"))
+    orphans = materialize(named.join(circuits, CIRCUIT_KEY, "left_anti").withColumn("plain", plain))
+    known = (
+        circuits.withColumn("plain", plain)
+        .groupBy(*form)
+        .agg(F.count("*").alias("circuits"), F.min("circuit_id").alias("least_id"))
+    )
+    best = (
+        within_one_edit(orphans.select(*form).distinct(), known, ["source_utility"], "plain")
+        .groupBy(*form)
+        .agg(F.sum("circuits").alias("candidates"), F.min(F.struct("distance", "least_id")).alias("nearest"))
+    )
+    return lookup(orphans, best, form).select(
         *CIRCUIT_KEY,
         "der_count",
-        "coalesce(candidates, 0) AS candidate_count",
-        "nearest.least_id AS suggested_circuit_id",
+        F.zeroifnull("candidates").alias("candidate_count"),
+        F.col("nearest.least_id").alias("suggested_circuit_id"),
         "nearest.distance",
     )
 
@@ -56,14 +58,14 @@ def stale_links(env: Environment, entity: Entity) -> DataFrame:
 
     The flag is not tracked, so history keeps it as it was when the version opened.
     """
-    unlinked = env.history(entity).current().where("NOT has_valid_circuit_link AND circuit_id IS NOT NULL")
-    return lookup(unlinked, circuits_in_history(env.history(CIRCUIT).read()), CIRCUIT_KEY, "inner").selectExpr(
-        f"'{entity.name}' AS entity",
-        "der_bk",
+    unlinked = env.history(entity).current().where(~F.col(LINK) & F.col("circuit_id").isNotNull())
+    return lookup(unlinked, circuits_in_history(env.history(CIRCUIT).read()), CIRCUIT_KEY, "inner").select(
+        entity.label(),
+        entity.key,
         "circuit_id",
-        "nameplate_rating_mw",
-        "effective_from AS flagged_at",
-        "known_at AS circuit_known_at",
+        entity.capacity,
+        F.col("effective_from").alias("flagged_at"),
+        F.col("known_at").alias("circuit_known_at"),
     )
 
 

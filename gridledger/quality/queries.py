@@ -7,16 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.conform.crosswalk import standard_crosswalk
-from gridledger.conform.entities import DER_ENTITIES, ENTITIES, entity_of
-from gridledger.conform.links import circuits_in_feeds, flag_links
+from gridledger.conform.entities import CIRCUIT_KEY, DER_ENTITIES, ENTITIES, Entity, entity_of
+from gridledger.conform.links import circuits_in_feeds, flag_links, flag_version_links
 from gridledger.conform.records import conform, conform_all_der
-from gridledger.history.merge import replay_linked_history
+from gridledger.history.merge import replay_history
 from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset
 from gridledger.quality import dangling, raw_checks, sketches
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.quality.snapshot import quality_at_each, rebuild_data_quality
-from gridledger.session import run_each
+from gridledger.runtime.concurrency import run_each
 from gridledger.sources.dataset import load_stamps, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, U1_CIRCUITS, Feed
 
@@ -31,7 +31,13 @@ def monitoring_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality snapshot as it was after every load, to show whether links and capacity coverage improve."""
     raw = read_feeds(spark, data_dir)
-    return quality_at_each({entity: replay_linked_history(entity, raw) for entity in ENTITIES}, load_stamps(raw))
+    circuits = circuits_in_feeds(raw)
+
+    def history(entity: Entity) -> DataFrame:
+        versions = replay_history(entity.only_tracked(), raw)
+        return flag_version_links(versions, circuits) if entity.is_der else versions
+
+    return quality_at_each({entity: history(entity) for entity in ENTITIES}, load_stamps(raw))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +67,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_feeds(spark, data_dir)
 
     def records(feed: Feed) -> DataFrame:
-        conformed = conform(entity_of(feed), {feed: raw[feed]})
-        return conformed.selectExpr(f"'{feed.name}' AS feed", "source_utility", "circuit_id")
+        return conform(entity_of(feed).only("circuit_id"), {feed: raw[feed]}).select(feed.label(), *CIRCUIT_KEY)
 
     der = flag_links(union_all(map(records, DER_FEEDS)), circuits_in_feeds(raw))
     return raw_checks.reconcile(raw, union_all([der, *map(records, CIRCUIT_FEEDS)]))
@@ -70,13 +75,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_der_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type codes that fall through the crosswalk, with the DER and capacity affected."""
-    return dangling.unmapped_codes(conform_all_der(read_feeds(spark, data_dir, DER_FEEDS)), standard_crosswalk(spark))
+    der = conform_all_der(read_feeds(spark, data_dir, DER_FEEDS), "der_type_source", "nameplate_rating_mw")
+    return dangling.unmapped_codes(der, standard_crosswalk(spark))
 
 
 def orphan_circuit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circuit ids that DER name but no circuit has, each with the known circuit most likely meant."""
     raw = read_feeds(spark, data_dir)
-    return dangling.orphan_suggestions(conform_all_der(raw), circuits_in_feeds(raw))
+    return dangling.orphan_suggestions(conform_all_der(raw, "circuit_id"), circuits_in_feeds(raw))
 
 
 def stale_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:

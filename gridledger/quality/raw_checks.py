@@ -2,78 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.spellings import cells
 from gridledger.functions.parsing import parse_date, parse_number
 from gridledger.functions.periods import month_start
-from gridledger.operators.frames import aggregate, constant_rows, derive, union_all
+from gridledger.operators.frames import constant_rows, union_all
 from gridledger.operators.running import running_total
-from gridledger.sources.feeds import DATE, NUMBER, TEXT, Feed, RawRows
+from gridledger.sources.feeds import DATE, NUMBER, Feed, RawRows
 
+KEY = ["record_id", "section_id"]
+FILE = ["feed", "source_file", "ingested_at"]
 
-def keyed_rows(feed: Feed, rows: DataFrame, *keep: str) -> DataFrame:
-    """A feed's rows as ``feed``, ``record_id`` and ``section_id``, the form in which all feeds can be handled at once."""
-    section = feed.section or "CAST(NULL AS STRING)"
-    return rows.selectExpr(f"'{feed.name}' AS feed", f"{feed.id} AS record_id", f"{section} AS section_id", *keep)
+
+def keyed_rows(feed: Feed, rows: DataFrame, *keep: Column | str) -> DataFrame:
+    """A feed's rows by ``FILE`` and ``KEY``, the form in which all feeds can be handled at once."""
+    return rows.select(
+        feed.label(),
+        F.col("_source_file").alias("source_file"),
+        F.col("_ingested_at").alias("ingested_at"),
+        F.col(feed.id).alias("record_id"),
+        (F.col(feed.section) if feed.section else F.lit(None).cast("string")).alias("section_id"),
+        *keep,
+    )
 
 
 def file_ledger(raw: RawRows) -> DataFrame:
     """Each ingested file's rows, distinct keys and rescued rows, and the size its raw table had grown to."""
-    lineage = ("_source_file AS source_file", "_ingested_at AS ingested_at", "_batch_id", "_rescued_data")
-    rows = union_all(keyed_rows(feed, feed_rows, *lineage) for feed, feed_rows in raw.items())
-    file = ["feed", "source_file", "ingested_at"]
-    keys = aggregate(
-        rows, [*file, "record_id", "section_id"], batch="max(_batch_id)", copies="count(*)", rescued="count(_rescued_data)"
-    )
-    files = aggregate(
-        keys, file, batch_id="max(batch)", row_count="sum(copies)", key_count="count(record_id)", rescued_rows="sum(rescued)"
+    rows = union_all(keyed_rows(feed, raw[feed], "_batch_id", "_rescued_data") for feed in raw)
+    # Text in an aggregate makes Spark sort its input, so the batch id is a grouping key until few rows are left.
+    batches = rows.groupBy(*FILE, "_batch_id").agg(F.count("*").alias("rows"), F.count("_rescued_data").alias("rescued"))
+    keys = rows.where(F.col("record_id").isNotNull()).select(*FILE, *KEY).distinct().groupBy(*FILE).count()
+    files = (
+        union_all([batches, keys])
+        .groupBy(*FILE)
+        .agg(
+            F.max("_batch_id").alias("batch_id"),
+            F.sum("rows").alias("row_count"),
+            F.zeroifnull(F.sum("count")).alias("key_count"),
+            F.sum("rescued").alias("rescued_rows"),
+        )
     )
-    sized = running_total(files, ["feed"], ["ingested_at"], "row_count")
-    return sized.selectExpr(*files.columns, "running_total AS table_rows")
+    sized = running_total(files, ["feed"], ["ingested_at"], F.col("row_count"))
+    return sized.select(*files.columns, F.col("running_total").alias("table_rows"))
 
 
 def key_conflicts(raw: RawRows) -> DataFrame:
     """Keys delivered more than once at the same moment, with the columns in which the copies disagree."""
-    moment = ["feed", "record_id", "section_id", "ingested_at"]
+    moment = ["feed", *KEY, "ingested_at"]
+
+    def if_differing(name: str) -> Column:
+        return F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
 
     def conflicts(feed: Feed) -> DataFrame:
-        values = [name for name in feed.columns if name not in feed.key]
-        rows = keyed_rows(feed, raw[feed], "_ingested_at AS ingested_at", *values).where("record_id IS NOT NULL")
-        variants = aggregate(rows, [*moment, *values], copies="count(*)")
-        differing = (
-            f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in values
-        )
-        return aggregate(
-            variants,
-            moment,
-            row_count="sum(copies)",
-            variant_count="count(*)",
-            differing_columns=f"concat_ws(',', {', '.join(differing)})",
+        variants = keyed_rows(feed, raw[feed], *feed.values).groupBy(*moment, *feed.values).count()
+        return variants.groupBy(*moment).agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("variant_count"),
+            F.concat_ws(",", *map(if_differing, feed.values)).alias("differing_columns"),
         )
 
-    return union_all(map(conflicts, raw)).where("row_count > 1")
+    return union_all(map(conflicts, raw)).where(F.col("record_id").isNotNull() & (F.col("row_count") > 1))
 
 
 def column_profile(raw: RawRows) -> DataFrame:
     """Nulls, distinct texts, the longest text and unreadable values of every raw column, month by month."""
-    all_cells = union_all(
-        cells(feed, derive(rows, month_start=month_start("_ingested_at")), feed.columns, ["month_start"])
-        for feed, rows in raw.items()
-    )
-    column = ["feed", "column_name", "month_start"]
-    kinds = ", ".join(f"'{feed.name}.{name}', '{kind}'" for feed in raw for name, kind in feed.kinds.items() if kind != TEXT)
-    unreadable = f"""CASE map({kinds})[concat(feed, '.', column_name)]
-        WHEN '{NUMBER}' THEN raw_text IS NOT NULL AND {parse_number("raw_text")} IS NULL
-        WHEN '{DATE}' THEN raw_text IS NOT NULL AND {parse_date("raw_text")} IS NULL END"""
-    return aggregate(
-        aggregate(all_cells, [*column, "raw_text"], copies="count(*)"),
-        column,
-        row_count="sum(copies)",
-        null_rows="sum(IF(raw_text IS NULL, copies, 0))",
-        distinct_values="count(raw_text)",
-        max_length="max(length(raw_text))",
-        unreadable_rows=f"sum(CAST({unreadable} AS INT) * copies)",
+    column, text, copies = ["feed", "column_name", "month_start"], F.col("raw_text"), F.col("count")
+
+    def monthly_cells(feed: Feed) -> DataFrame:
+        rows = raw[feed].withColumn("month_start", month_start(F.col("_ingested_at")))
+        return cells(feed, rows, feed.columns, keep=["month_start"])
+
+    def is_of_kind(kind: str) -> Column:
+        names = [f"{feed.name}.{name}" for feed in raw for name in feed.columns_of_kind(kind)]
+        return F.concat_ws(".", "feed", "column_name").isin(names)
+
+    gives_null = F.when(is_of_kind(NUMBER), parse_number(text).isNull()).when(is_of_kind(DATE), parse_date(text).isNull())
+    return (
+        union_all(map(monthly_cells, raw))
+        .groupBy(*column, text)
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(text.isNull().cast("int") * copies).alias("null_rows"),
+            F.count(text).alias("distinct_values"),
+            F.max(F.length(text)).alias("max_length"),
+            F.sum(gives_null.cast("int") * text.isNotNull().cast("int") * copies).alias("unreadable_rows"),
+        )
     )
 
 
@@ -83,17 +100,23 @@ def reconcile(raw: RawRows, records: DataFrame) -> DataFrame:
     ``records`` has a row per current record, with its ``feed`` and, for DER, ``has_valid_circuit_link`` as of now.
     It is counted apart from the raw rows, so the two only add up if conforming lost and invented nothing.
     """
-    rows = union_all(keyed_rows(feed, feed_rows) for feed, feed_rows in raw.items())
-    keys = aggregate(rows, ["feed", "record_id", "section_id"], copies="count(*)")
-    ids = aggregate(keys, ["feed", "record_id"], copies="sum(copies)", keys="count(*)")
-    delivered = ids.selectExpr(
-        "feed",
-        "copies AS raw_rows",
-        "IF(record_id IS NULL, copies, 0) AS rejected_rows",
-        "IF(record_id IS NULL, 0, copies - keys) AS superseded_rows",
-        "IF(record_id IS NULL, 0, keys - 1) AS rolled_up_rows",
+    has_id, copies, keys = F.col("record_id").isNotNull(), F.col("copies"), F.col("keys")
+    delivered = (
+        union_all(keyed_rows(feed, rows) for feed, rows in raw.items())
+        .groupBy("feed", *KEY)
+        .count()
+        .groupBy("feed", "record_id")
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("keys"))
+        .select(
+            "feed",
+            copies.alias("raw_rows"),
+            F.when(~has_id, copies).alias("rejected_rows"),
+            F.when(has_id, copies - keys).alias("superseded_rows"),
+            F.when(has_id, keys - 1).alias("rolled_up_rows"),
+        )
     )
-    kept = records.selectExpr("feed", "1 AS current_rows", "CAST(NOT has_valid_circuit_link AS INT) AS off_feeder_rows")
+    is_off_feeder = (~F.col("has_valid_circuit_link")).cast("int")
+    kept = records.select("feed", F.lit(1).alias("current_rows"), is_off_feeder.alias("off_feeder_rows"))
     every_feed = constant_rows(records.sparkSession, ["feed"], ([feed.name] for feed in raw))
     counts = union_all([delivered, kept, every_feed])
-    return aggregate(counts, ["feed"], **{name: f"coalesce(sum({name}), 0)" for name in counts.columns[1:]})
+    return counts.groupBy("feed").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))

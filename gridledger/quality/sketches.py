@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import assign_der_type
 from gridledger.conform.entities import entity_of
 from gridledger.conform.records import typed
 from gridledger.functions.periods import month_start
-from gridledger.operators.frames import aggregate, union_all
+from gridledger.operators.frames import union_all
 from gridledger.quality.raw_checks import keyed_rows
 from gridledger.sources.feeds import RawRows
 
-MONTH = f"{month_start('_ingested_at')} AS month_start"
-
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50_mw": 0.5, "p90_mw": 0.9, "p99_mw": 0.99}
 # With this many counters a frequent id's count is off by under 0.1% of the rows.
 TRACKED_CIRCUITS = 4096
 HEAVY_SHARE = 0.0075
@@ -25,47 +25,43 @@ HEAVY_SHARE = 0.0075
 
 def distinct_keys(raw: RawRows) -> DataFrame:
     """Estimated distinct keys per feed and month, and up to that month. The latter merges the months' sketches."""
-    rows = union_all(keyed_rows(feed, feed_rows, MONTH) for feed, feed_rows in raw.items())
-    key = "IF(record_id IS NULL, NULL, xxhash64(record_id, section_id IS NULL, section_id))"
-    months = aggregate(
-        rows, ["feed", "month_start"], row_count="count(*)", sketch=f"hll_sketch_agg({key}, {DISTINCT_PRECISION})"
-    )
-    return months.selectExpr(
-        "feed",
-        "month_start",
-        "row_count",
-        "hll_sketch_estimate(sketch) AS month_keys",
-        "hll_sketch_estimate(hll_union_agg(sketch) OVER (PARTITION BY feed ORDER BY month_start)) AS total_keys",
+    key = F.when(F.col("record_id").isNotNull(), F.xxhash64("record_id", F.col("section_id").isNull(), "section_id"))
+    months = (
+        union_all(keyed_rows(feed, rows, _month()) for feed, rows in raw.items())
+        .groupBy("feed", "month_start")
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(key, DISTINCT_PRECISION).alias("sketch"))
     )
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("feed").orderBy("month_start"))
+    estimates = {"month_keys": F.hll_sketch_estimate("sketch"), "total_keys": F.hll_sketch_estimate(so_far)}
+    return months.withColumns(estimates).drop("sketch")
 
 
 def rating_quantiles(raw: RawRows) -> DataFrame:
     """The median, 90th and 99th percentile of the delivered DER ratings, per feed, canonical type and month."""
-    rows = union_all(
-        typed(entity_of(feed), feed, feed_rows, keep=[f"'{feed.name}' AS feed", MONTH]) for feed, feed_rows in raw.items()
-    )
-    group = ["feed", "der_type", "month_start"]
-    spread = aggregate(
-        assign_der_type(rows),
-        group,
-        rated_rows="count(nameplate_rating_mw)",
-        mw=f"percentile_approx(nameplate_rating_mw, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})",
+    group, rating = ["feed", "der_type", "month_start"], "nameplate_rating_mw"
+    delivered = union_all(
+        typed(entity_of(feed).only("der_type", rating), feed, rows, keep=[feed.label(), _month()])
+        for feed, rows in raw.items()
     )
-    quantiles = ("mw[0] AS p50_mw", "mw[1] AS p90_mw", "mw[2] AS p99_mw")
-    return spread.where("rated_rows > 0").selectExpr(*group, "rated_rows", *quantiles)
+    quantiles = F.percentile_approx(rating, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    spread = assign_der_type(delivered).groupBy(*group).agg(F.count(rating).alias("rated_rows"), quantiles.alias("mw"))
+    named = (F.col("mw")[position].alias(name) for position, name in enumerate(QUANTILES))
+    return spread.where(F.col("rated_rows") > 0).select(*group, "rated_rows", *named)
 
 
 def heavy_circuits(raw: RawRows) -> DataFrame:
     """Circuit ids that dominate a feed: all with 1% of its rows or more, and none with under 0.5%."""
-    rows = union_all(
-        feed_rows.selectExpr(f"'{feed.name}' AS feed", f"{feed.circuit} AS circuit_id") for feed, feed_rows in raw.items()
+    frequent = F.call_function("approx_top_k", "circuit_id", F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_CIRCUITS))
+    return (
+        union_all(rows.select(feed.label(), F.col(feed.circuit).alias("circuit_id")) for feed, rows in raw.items())
+        .where(F.col("circuit_id").isNotNull())
+        .groupBy("feed")
+        .agg(F.count("*").alias("feed_rows"), frequent.alias("frequent"))
+        .select("feed", "feed_rows", F.inline("frequent").alias("circuit_id", "estimated_rows"))
+        .where(F.col("estimated_rows") >= HEAVY_SHARE * F.col("feed_rows"))
+        .select("feed", "circuit_id", "feed_rows", "estimated_rows")
     )
-    feeds = aggregate(
-        rows.where("circuit_id IS NOT NULL"),
-        ["feed"],
-        feed_rows="count(*)",
-        frequent=f"approx_top_k(circuit_id, {int(2 / HEAVY_SHARE)}, {TRACKED_CIRCUITS})",
-    )
-    estimates = feeds.selectExpr("feed", "feed_rows", "inline(frequent) AS (circuit_id, estimated_rows)")
-    heavy = estimates.where(f"estimated_rows >= {HEAVY_SHARE} * feed_rows")
-    return heavy.select("feed", "circuit_id", "feed_rows", "estimated_rows")
+
+
+def _month() -> Column:
+    return month_start(F.col("_ingested_at")).alias("month_start")

@@ -8,15 +8,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridledger import __version__
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, ENTITIES, STRING, Attribute, Entity
 from gridledger.environment import Environment
 from gridledger.history.merge import current_state
-from gridledger.operators.frames import clustered, derive
+from gridledger.operators.frames import clustered
+from gridledger.runtime.concurrency import run_each, run_together
 from gridledger.serving.rows import DER_KEY, FEEDER_SCHEMA, der_rows, feeder_rows
-from gridledger.session import run_each, run_together
 from gridledger.tables.table import states_of
 
 STORED_FEEDER_SCHEMA = StructType(
@@ -49,7 +50,7 @@ def rebuild_der_by_feeder(env: Environment) -> None:
 
 def write_feeder(env: Environment, feeders: DataFrame, built_from: list[int] | None = None) -> None:
     """Replace the feeder table, laid out by capacity so that the threshold lookup skips the files below it."""
-    rows = clustered(derive(feeders, pipeline_version=f"'{__version__}'"), [CIRCUIT.capacity, *CIRCUIT_KEY])
+    rows = clustered(feeders.withColumn("pipeline_version", F.lit(__version__)), [CIRCUIT.capacity, *CIRCUIT_KEY])
     env.feeder.overwrite(rows, built_from=built_from)
 
 

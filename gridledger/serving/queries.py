@@ -5,27 +5,21 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, ENTITIES, LINEAGE
-from gridledger.conform.links import circuits_in_feeds, flag_links
-from gridledger.conform.records import conform
+from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, ENTITIES, LINEAGE, Entity
+from gridledger.conform.links import LINK, circuits_in_feeds, flag_version_links
+from gridledger.conform.records import all_der, conform, conform_all_der
 from gridledger.environment import Environment
-from gridledger.history.merge import replay_history
-from gridledger.operators.frames import derive, union_all
+from gridledger.history.merge import replay_current
+from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset
 from gridledger.serving import lookups
 from gridledger.serving.lookups import THRESHOLD_MW
 from gridledger.serving.past import feeders_at, publish_der_changes, publish_feeder_changes
-from gridledger.serving.publish import (
-    STORED_FEEDER_SCHEMA,
-    rebuild_current_state,
-    rebuild_der_by_feeder,
-    rebuild_feeder,
-    write_der_by_feeder,
-    write_feeder,
-)
+from gridledger.serving.publish import STORED_FEEDER_SCHEMA, rebuild_current_state, write_der_by_feeder, write_feeder
 from gridledger.serving.replica import sync_replica
-from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, FEEDER_SCHEMA, der_rows, feeder_rows, with_freshness
+from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, FEEDER_SCHEMA, feeder_rows, with_der_totals, with_freshness
 from gridledger.sources.dataset import read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
 
@@ -38,77 +32,82 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the current-state table of each entity from its history, and list the records of all three."""
     env = load_dataset(spark, data_dir)
     rebuild_current_state(env)
-    records = union_all(
-        derive(env.current(entity).read(), entity=f"'{entity.name}'", business_key=entity.key, capacity_mw=entity.capacity)
-        for entity in ENTITIES
-    )
-    return records.select(
-        *("entity", "business_key", "source_utility", "circuit_id", "capacity_mw"),
-        *("der_type", "der_type_source", "has_valid_circuit_link"),
+
+    def records(entity: Entity) -> DataFrame:
+        common = (F.col(entity.key).alias("business_key"), F.col(entity.capacity).alias("capacity_mw"))
+        return env.current(entity).read().select(entity.label(), *common, "*")
+
+    return union_all(map(records, ENTITIES)).select(
+        *("entity", "business_key", "source_utility", "circuit_id", "capacity_mw", "der_type", "der_type_source", LINK),
         *(attribute.name for attribute in LINEAGE),
     )
 
 
 def platinum_feeder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeder table: each circuit's current state, its installed and planned DER totals, and its freshness."""
-    env = load_dataset(spark, data_dir)
-    rebuild_current_state(env)
-    rebuild_feeder(env)
+    """The stored feeder table: each circuit's current state, its DER totals, and its freshness.
+
+    A DER's circuit and rating are tracked, so its latest record has those of its current version.
+    """
+    env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
+    env.feeder.declare(STORED_FEEDER_SCHEMA)
+    write_feeder(env, feeder_rows(replay_current(CIRCUIT.only_tracked(), raw), _current_der(raw)))
     return env.feeder.read().select(*FEEDER_SCHEMA.names)
 
 
-def platinum_der_by_feeder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DER table: installed and planned DER together, laid out by feeder."""
-    env = load_dataset(spark, data_dir)
-    rebuild_current_state(env)
-    rebuild_der_by_feeder(env)
+def platinum_der_by_feeder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """The stored DER table: the current state of installed and planned DER together, laid out by feeder."""
+    env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
+    current = all_der(*(replay_current(entity.only_tracked(), raw) for entity in DER_ENTITIES))
+    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
+    write_der_by_feeder(env, flag_version_links(current, circuits_in_feeds(raw)), files)
     return env.der_by_feeder.read()
 
 
 def feeders_over_threshold(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """The feeders with more hosting capacity than the threshold, from the stored feeder table."""
-    env = Environment.temporary(spark)
-    env.feeder.declare(STORED_FEEDER_SCHEMA)
-    write_feeder(env, _feeders(read_feeds(spark, data_dir)))
-    return lookups.feeders_over(env.feeder.read(), threshold_mw)
+    return lookups.feeders_over(platinum_feeder(spark, data_dir), threshold_mw)
 
 
 def der_for_feeder(spark: SparkSession, data_dir: str, circuit_id: str = DEFAULT_CIRCUIT_ID) -> DataFrame:
     """All installed and planned DER that name one circuit id, from the stored DER table."""
-    return lookups.der_on_feeder(_stored_der(spark, data_dir), circuit_id)
+    return lookups.der_on_feeder(platinum_der_by_feeder(spark, data_dir), circuit_id)
 
 
 def top_capacity_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """The five feeders with the most hosting capacity above the threshold."""
-    return lookups.most_capacity(lookups.feeders_over(_feeders(read_feeds(spark, data_dir)), threshold_mw))
+    raw = read_feeds(spark, data_dir)
+    feeders = lookups.feeders_over(_capacities(raw), threshold_mw)
+    return lookups.most_capacity(with_der_totals(feeders, _current_der(raw)))
 
 
 def busiest_feeder_ders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every DER on the circuit id that has the most linked DER."""
-    return lookups.der_on_busiest_feeder(_stored_der(spark, data_dir))
+    return lookups.der_on_busiest_feeder(platinum_der_by_feeder(spark, data_dir))
 
 
 def freshest_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five feeders whose data changed most recently. An unchanged redelivery does not make one fresher."""
-    circuits = replay_history(CIRCUIT, read_feeds(spark, data_dir, CIRCUIT_FEEDS)).where("is_current")
+    circuits = replay_current(CIRCUIT.only_tracked(), read_feeds(spark, data_dir, CIRCUIT_FEEDS))
     return lookups.freshest(with_freshness(circuits))
 
 
 def shared_circuit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit ids that both utilities use, for which a lookup by id alone mixes two feeders' DER."""
-    return lookups.ids_of_both_utilities(_feeders(read_feeds(spark, data_dir)))
+    raw = read_feeds(spark, data_dir)
+    return lookups.ids_of_both_utilities(with_der_totals(_capacities(raw), _current_der(raw)))
 
 
 def ders_on_high_capacity_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """Both lookups in bulk: all installed and planned DER of every feeder above the threshold."""
     raw = read_feeds(spark, data_dir)
-    return lookups.der_on_feeders(_latest_der(raw), lookups.feeders_over(_feeders(raw), threshold_mw))
+    feeders = with_der_totals(lookups.feeders_over(_capacities(raw), threshold_mw), _current_der(raw))
+    return lookups.der_on_feeders(_current_der(raw, "der_type"), feeders)
 
 
 def clustered_serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the DER table clustered by circuit, and report the range of circuit ids in each file."""
     files = max(MIN_LAYOUT_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return lookups.circuit_ranges_by_file(_stored_der(spark, data_dir, files))
+    return lookups.circuit_ranges_by_file(platinum_der_by_feeder(spark, data_dir, files))
 
 
 def feeder_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
@@ -131,19 +130,9 @@ def serving_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_replica(load_dataset(spark, data_dir)).read()
 
 
-def _latest_der(raw: RawRows) -> DataFrame:
-    """DER rows without link flags. Their other columns are all tracked, so the latest row equals the open version."""
-    return der_rows(*(conform(entity, raw) for entity in DER_ENTITIES))
+def _capacities(raw: RawRows) -> DataFrame:
+    return conform(CIRCUIT.only(CIRCUIT.capacity), raw)
 
 
-def _feeders(raw: RawRows) -> DataFrame:
-    return feeder_rows(replay_history(CIRCUIT, raw).where("is_current"), _latest_der(raw))
-
-
-def _stored_der(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
-    versions = (replay_history(entity, raw).where("is_current") for entity in DER_ENTITIES)
-    der = flag_links(der_rows(*versions, keep=["effective_from"]), circuits_in_feeds(raw), at="effective_from")
-    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
-    write_der_by_feeder(env, der, files)
-    return env.der_by_feeder.read()
+def _current_der(raw: RawRows, *further: str) -> DataFrame:
+    return conform_all_der(raw, "circuit_id", "nameplate_rating_mw", *further)

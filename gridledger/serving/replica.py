@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
-from gridledger.functions.quoting import instant_literal
 from gridledger.history.changes import PREIMAGE, ChangeFeed
-from gridledger.operators.frames import derive
 from gridledger.serving.past import publish_der_changes
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY
 from gridledger.tables.keyed import KeyedTable
@@ -18,8 +17,7 @@ from gridledger.tables.keyed import KeyedTable
 def sync_replica(env: Environment) -> KeyedTable:
     """Apply, in order, every load that the copy has not seen, and return the copy."""
     feed, replica = publish_der_changes(env), env.keyed_table("replica/der_by_feeder", DER_KEY)
-    if not replica.exists():
-        replica.upsert(_as_first_write(feed.since()).limit(0))
+    replica.declare(_as_first_write(feed.since()).schema)
     for load_ts in feed.loads():
         apply_load(replica, feed, load_ts)
     return replica
@@ -29,19 +27,23 @@ def apply_load(replica: KeyedTable, feed: ChangeFeed, load_ts: datetime) -> None
     """Upsert the rows that one load inserted or changed. The load is noted with them, so a repeat does nothing."""
     if replica.has_reached(load_ts.isoformat()):
         return
-    rows = _as_first_write(feed.since().where(f"load_ts = {instant_literal(load_ts)} AND change_type != '{PREIMAGE}'"))
-    earlier = replica.read(only=rows.select(*DER_KEY)).selectExpr(
-        *DER_KEY, "upsert_count AS earlier_upserts", "first_synced_at AS earlier_sync"
+    rows = _as_first_write(feed.of_load(load_ts).where(F.col("change_type") != PREIMAGE))
+    earlier = replica.read(only=rows.select(*DER_KEY)).select(
+        *DER_KEY, F.struct("upsert_count", "first_synced_at").alias("earlier")
     )
-    updated = derive(
-        rows.join(earlier, list(DER_KEY), "left"),
-        upsert_count="upsert_count + coalesce(earlier_upserts, 0)",
-        first_synced_at="coalesce(earlier_sync, first_synced_at)",
+    updated = rows.join(earlier, DER_KEY, "left").withColumns(
+        {
+            "upsert_count": F.zeroifnull("earlier.upsert_count") + 1,
+            "first_synced_at": F.coalesce("earlier.first_synced_at", "first_synced_at"),
+        }
     )
     replica.upsert(updated.select(*rows.columns), position=load_ts.isoformat())
 
 
 def _as_first_write(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(
-        *DER_BY_FEEDER_SCHEMA.names, "1L AS upsert_count", "load_ts AS first_synced_at", "load_ts AS last_synced_at"
+    return changes.select(
+        *DER_BY_FEEDER_SCHEMA.names,
+        F.lit(1).cast("bigint").alias("upsert_count"),
+        F.col("load_ts").alias("first_synced_at"),
+        F.col("load_ts").alias("last_synced_at"),
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from gridledger.conform.entities import (
@@ -18,9 +19,9 @@ from gridledger.conform.entities import (
     TIMESTAMP,
     Attribute,
 )
-from gridledger.conform.records import all_der
+from gridledger.conform.records import DER_STATUSES, all_der
 from gridledger.functions.amounts import rounded_sum
-from gridledger.operators.frames import aggregate, derive
+from gridledger.runtime.session import built_once
 
 _circuit, _installed, _planned = CIRCUIT.schema, INSTALLED_DER.schema, PLANNED_DER.schema
 
@@ -60,38 +61,50 @@ DER_BY_FEEDER_SCHEMA = StructType(
     ]
 )
 
-DER_KEY = ("source_utility", "der_status", "der_id")
+DER_KEY = ["source_utility", "der_status", "der_id"]
 
 
-def der_rows(installed: DataFrame, planned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per installed and per planned DER, with the served columns and the SQL expressions in ``keep``."""
-    return all_der(installed, planned).selectExpr(*DER_BY_FEEDER_SCHEMA.names, *keep)
+def der_rows(installed: DataFrame, planned: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per installed and per planned DER, with the served columns and those in ``keep``."""
+    return all_der(installed, planned).select(*DER_BY_FEEDER_SCHEMA.names, *keep)
 
 
 def der_totals(der: DataFrame, by: Sequence[str] = CIRCUIT_KEY) -> DataFrame:
     """The number and capacity of the installed and of the planned DER on each circuit that any DER names."""
-    measures = {}
-    for status in ("installed", "planned"):
-        measures[f"{status}_der_count"] = f"count_if(der_status = '{status}')"
-        measures[f"{status}_capacity_mw"] = rounded_sum(f"IF(der_status = '{status}', nameplate_rating_mw, NULL)")
-    return aggregate(der.where("circuit_id IS NOT NULL"), by, **measures)
+    totals = (total(status) for status in DER_STATUSES for total in (_der_count, _der_capacity))
+    return der.where(F.col("circuit_id").isNotNull()).groupBy(*by).agg(*totals)
+
+
+def with_der_totals(circuits: DataFrame, der: DataFrame, by: Sequence[str] = CIRCUIT_KEY) -> DataFrame:
+    """Add the totals of each circuit's DER. Without DER the counts are zero and the capacities null.
+
+    The DER are added up before the join, so a feeder with a large share of them still joins as one row.
+    """
+    installed, planned = F.zeroifnull("installed_der_count"), F.zeroifnull("planned_der_count")
+    return circuits.join(der_totals(der, by), list(by), "left").withColumns(
+        {"installed_der_count": installed, "planned_der_count": planned, "total_der_count": installed + planned}
+    )
 
 
 def with_freshness(circuit_versions: DataFrame) -> DataFrame:
     """Add what the feeder table says about a circuit's data: whether it has a capacity, and when it last changed."""
-    return derive(circuit_versions, has_capacity=f"{CIRCUIT.capacity} IS NOT NULL", data_loaded_at="effective_from")
+    return circuit_versions.withColumns(
+        {"has_capacity": F.col(CIRCUIT.capacity).isNotNull(), "data_loaded_at": F.col("effective_from")}
+    )
 
 
 def feeder_rows(circuit_versions: DataFrame, der: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per circuit version, with the totals of its DER. Columns in ``keep`` are matched and carried along.
+    """One row per circuit version, with the totals of its DER. Columns in ``keep`` are matched and carried along."""
+    feeders = with_der_totals(with_freshness(circuit_versions), der, [*keep, *CIRCUIT_KEY])
+    return feeders.select(*FEEDER_SCHEMA.names, *keep)
 
-    The DER are added up before the join, so a feeder with a large share of them still joins as one row.
-    """
-    key = [*keep, *CIRCUIT_KEY]
-    feeders = derive(
-        with_freshness(circuit_versions).join(der_totals(der, key), key, "left"),
-        installed_der_count="coalesce(installed_der_count, 0)",
-        planned_der_count="coalesce(planned_der_count, 0)",
-        total_der_count="coalesce(installed_der_count + planned_der_count, 0)",
-    )
-    return feeders.selectExpr(*FEEDER_SCHEMA.names, *keep)
+
+@built_once
+def _der_count(status: str) -> Column:
+    return F.count_if(F.col("der_status") == status).alias(f"{status}_der_count")
+
+
+@built_once
+def _der_capacity(status: str) -> Column:
+    rating = F.when(F.col("der_status") == status, F.col("nameplate_rating_mw"))
+    return rounded_sum(rating).alias(f"{status}_capacity_mw")

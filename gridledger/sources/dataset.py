@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files that have been received but not ingested."""
+    return read_table(spark, data_dir, "landing_lines")
+
+
 def with_clean_names(rows: DataFrame) -> DataFrame:
     """Undo what CSV headers leave in column names: byte order marks, padding and mixed case."""
     names = [name.replace(BYTE_ORDER_MARK, "").strip().lower() for name in rows.columns]

@@ -6,20 +6,22 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
-from gridledger.files import Folder
-from gridledger.session import run_each
+from gridledger.runtime.concurrency import run_each
 from gridledger.sources.feeds import Feed, RawRows
 from gridledger.streaming.runner import file_stream
 
 Result = TypeVar("Result")
 
+# The regular exports come in the first days of a month; what follows are corrections.
+LAST_EXPORT_DAY = 7
+
 
 def arrivals(env: Environment, feed: Feed) -> DataFrame:
     """The raw rows that reach the feed's inbox, as a stream."""
-    Folder(env.spark, env.inbox(feed)).create()
-    return file_stream(env.spark).schema(feed.schema).parquet(env.inbox(feed))
+    return file_stream(env.spark, env.inbox(feed), "parquet", feed.schema)
 
 
 def deliver(env: Environment, raw: RawRows) -> None:
@@ -27,13 +29,14 @@ def deliver(env: Environment, raw: RawRows) -> None:
     run_each(env.spark, lambda feed: raw[feed].write.mode("append").parquet(env.inbox(feed)), raw)
 
 
-def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result], waves: int = 2) -> Result:
-    """Deliver stored raw tables in waves, running ``job`` after each, and return what its last run returns.
+def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result]) -> Result:
+    """Deliver all rows of stored raw tables to ``job``, and return what its last run returns.
 
-    The job stops after every wave and resumes from its recorded progress. Files are dealt to the waves without
-    regard to time, so later waves bring rows that are older than some already processed.
+    The regular exports of all months go first. The job stops, and resumes from its recorded progress with the
+    corrections, most of which are then older than rows it has already processed.
     """
-    for wave in range(waves):
-        deliver(env, {feed: rows.where(f"pmod(xxhash64(_source_file), {waves}) = {wave}") for feed, rows in raw.items()})
-        result = job(env)
-    return result
+    is_regular = F.dayofmonth("_ingested_at") <= LAST_EXPORT_DAY
+    deliver(env, {feed: rows.where(is_regular) for feed, rows in raw.items()})
+    job(env)
+    deliver(env, {feed: rows.where(~is_regular) for feed, rows in raw.items()})
+    return job(env)

@@ -2,45 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import assign_der_type
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, INSTALLED_DER, PLANNED_DER, entity_of
-from gridledger.conform.records import all_der, identified, typed
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, INSTALLED_DER, PLANNED_DER, Entity
+from gridledger.conform.links import LINK
+from gridledger.conform.records import all_der, identified, raw_columns, typed
 from gridledger.environment import Environment
+from gridledger.functions.amounts import whole_quotient
 from gridledger.functions.parsing import parse_number
-from gridledger.functions.quoting import identifiers
 from gridledger.functions.records import business_key
-from gridledger.history.segment_rollup import SegmentRollup
-from gridledger.operators.frames import aggregate, derive, union_all
+from gridledger.history.segment_rollup import segment_rollup, segment_updates
+from gridledger.operators.frames import union_all
+from gridledger.operators.latest import unseen_rows
 from gridledger.operators.lookup import lookup
-from gridledger.operators.versions import to_versions, with_previous
+from gridledger.operators.versions import dense_changes
 from gridledger.serving.lookups import THRESHOLD_MW
 from gridledger.serving.rows import DER_KEY, der_totals
-from gridledger.session import materialize
-from gridledger.sources.feeds import (
-    CIRCUIT_FEEDS,
-    FEEDS,
-    INSTALLED_FEEDS,
-    PLANNED_FEEDS,
-    U1_CIRCUITS,
-    U2_CIRCUITS,
-    Feed,
-)
+from gridledger.sources.feeds import CIRCUIT_FEEDS, FEEDS, INSTALLED_FEEDS, U1_CIRCUITS, U2_CIRCUITS, Feed
 from gridledger.streaming.inbox import arrivals
-from gridledger.streaming.live_view import LiveView
 from gridledger.streaming.runner import run_batches
 from gridledger.tables.keyed import KeyedTable
+from gridledger.tables.live_view import LiveView
 from gridledger.tables.table import Table
 
 
 def follow_circuit_rollup(env: Environment) -> KeyedTable:
     """U1's circuits, rolled up from the latest row of each segment."""
-    rollup = SegmentRollup(env, "circuit_rollup")
-    run_batches(arrivals(env, U1_CIRCUITS), env.progress("circuit_rollup"), rollup.apply)
-    return rollup.circuits
+    return _maintain(segment_rollup(env, "circuit_rollup"), segment_updates(arrivals(env, U1_CIRCUITS)))
 
 
 def follow_queue_history(env: Environment, crosswalk: DataFrame | None = None) -> KeyedTable:
@@ -48,60 +40,65 @@ def follow_queue_history(env: Environment, crosswalk: DataFrame | None = None) -
 
     Deliveries that changed nothing are kept as facts too, because a late row before them can make them a change.
     """
+    tracked = PLANNED_DER.tracked
 
     def versions(deliveries: DataFrame) -> DataFrame:
-        observed = assign_der_type(derive(deliveries, effective_from="_ingested_at").drop("raw_text"), crosswalk)
-        return to_versions(observed, ["der_bk"], PLANNED_DER.tracked)
+        observed = assign_der_type(deliveries, crosswalk).select("der_bk", "effective_from", *tracked)
+        opened = dense_changes(observed, ["der_bk"], tracked).drop("previous")
+        return opened.withColumn("is_current", F.col("effective_to").isNull())
 
+    version_key = ["der_bk", "effective_from"]
     view = LiveView(
-        "queue_history",
-        fact_key=["der_bk", "_ingested_at"],
+        facts=env.winning_rows("state/queue_history", version_key),
         precedence=["raw_text"],
+        watched=["raw_text"],
         group=["der_bk"],
-        view_key=["der_bk", "effective_from"],
         compute=versions,
+        table=env.keyed_table("live/queue_history", version_key),
     )
-    return view.follow(env, derive(_deliveries(env, PLANNED_FEEDS), der_bk=business_key("source_utility", "der_id")))
+    deliveries = _deliveries(env, PLANNED_DER.only_tracked()).withColumnRenamed("_ingested_at", "effective_from")
+    return _maintain(view, deliveries.withColumn("der_bk", business_key("source_utility", "der_id")).drop("der_id"))
 
 
 def follow_der_totals(env: Environment) -> KeyedTable:
     """Each circuit's installed and planned DER totals. A DER that moves is taken off its old circuit."""
+    counted = ["circuit_id", "nameplate_rating_mw"]
     view = LiveView(
-        "der_totals",
-        fact_key=DER_KEY,
+        facts=env.winning_rows("state/der_totals", DER_KEY),
         precedence=["_ingested_at", "raw_text"],
+        watched=counted,
         group=CIRCUIT_KEY,
-        view_key=CIRCUIT_KEY,
         compute=der_totals,
+        table=env.keyed_table("live/der_totals", CIRCUIT_KEY),
     )
-    der = all_der(_deliveries(env, INSTALLED_FEEDS), _deliveries(env, PLANNED_FEEDS))
-    return view.follow(env, der.select(*DER_KEY, "circuit_id", "nameplate_rating_mw", "_ingested_at", "raw_text"))
+    return _maintain(view, all_der(*(_deliveries(env, entity.only(*counted)) for entity in DER_ENTITIES)))
 
 
 def follow_threshold_crossings(env: Environment, threshold_mw: float = THRESHOLD_MW) -> KeyedTable:
     """An alert for each reading that takes one of U2's circuits above the threshold or back under it."""
+    mw = CIRCUIT.capacity
 
     def crossings(updates: DataFrame) -> DataFrame:
-        readings = with_previous(updates.where("mw IS NOT NULL"), ["circuit_id"], ["mw"], "_ingested_at")
-        is_above = f"> double('{threshold_mw}')"
-        return readings.where(f"(mw {is_above}) != (previous.mw {is_above})").selectExpr(
+        readings = updates.where(F.col(mw).isNotNull()).withColumnRenamed("_ingested_at", "effective_from")
+        turns = dense_changes(readings, ["circuit_id"], [mw], state=lambda reading: reading[mw] > threshold_mw)
+        return turns.where(F.col("previous").isNotNull()).select(
             "circuit_id",
-            "_ingested_at AS crossed_at",
-            f"IF(mw {is_above}, 'up', 'down') AS direction",
-            "previous.mw AS old_mw",
-            "mw AS new_mw",
+            F.col("effective_from").alias("crossed_at"),
+            F.when(F.col(mw) > threshold_mw, "up").otherwise("down").alias("direction"),
+            F.col("previous")[mw].alias("old_mw"),
+            F.col(mw).alias("new_mw"),
         )
 
+    name = f"crossings_of_{float(threshold_mw)}_mw"
     view = LiveView(
-        f"crossings_of_{threshold_mw:g}_mw",
-        fact_key=["circuit_id", "_ingested_at"],
+        facts=env.winning_rows(f"state/{name}", ["circuit_id", "_ingested_at"]),
         precedence=["raw_text"],
+        watched=[mw],
         group=["circuit_id"],
-        view_key=["circuit_id", "crossed_at"],
         compute=crossings,
+        table=env.keyed_table(f"live/{name}", ["circuit_id", "crossed_at"]),
     )
-    updates = _deliveries(env, [U2_CIRCUITS])
-    return view.follow(env, updates.selectExpr("circuit_id", "_ingested_at", f"{CIRCUIT.capacity} AS mw", "raw_text"))
+    return _maintain(view, _deliveries(env, CIRCUIT.only(mw), [U2_CIRCUITS]).drop("source_utility"))
 
 
 def follow_circuit_links(env: Environment) -> KeyedTable:
@@ -109,28 +106,36 @@ def follow_circuit_links(env: Environment) -> KeyedTable:
 
     The facts are first sightings. That of a circuit itself has no ``der_id``.
     """
+    link = ["source_utility", "der_id", "circuit_id"]
 
     def sightings(feed: Feed) -> DataFrame:
-        return identified(feed, arrivals(env, feed)).selectExpr(
-            f"'{feed.utility}' AS source_utility",
-            f"{feed.circuit} AS circuit_id",
-            f"{'CAST(NULL AS STRING)' if feed in CIRCUIT_FEEDS else feed.id} AS der_id",
-            "_ingested_at",
-            "-unix_micros(_ingested_at) AS earliness",
-        )
+        rows = identified(feed, arrivals(env, feed)).where(F.col(feed.circuit).isNotNull())
+        der_id = F.lit(None).cast("string") if feed in CIRCUIT_FEEDS else F.col(feed.id)
+        earliness = -F.unix_micros("_ingested_at")
+        return rows.select(feed.source_utility(), der_id, feed.circuit, earliness).toDF(*link, "earliness")
 
     def links(first_seen: DataFrame) -> DataFrame:
-        circuits = first_seen.where("der_id IS NULL").selectExpr(*CIRCUIT_KEY, "_ingested_at AS circuit_seen_at")
-        return lookup(first_seen.where("der_id IS NOT NULL"), circuits, CIRCUIT_KEY, "inner").selectExpr(
+        is_circuit, circuit = F.col("der_id").isNull(), F.struct("earliness", "is_changed").alias("circuit")
+        circuits = first_seen.where(is_circuit).select(*CIRCUIT_KEY, circuit)
+        pairs = lookup(first_seen.where(~is_circuit), circuits, CIRCUIT_KEY, "inner")
+        named, seen = -F.col("earliness"), -F.col("circuit.earliness")
+        return pairs.where(F.col("is_changed") | F.col("circuit.is_changed")).select(
             *link,
-            "_ingested_at AS named_at",
-            "circuit_seen_at",
-            "greatest(unix_micros(circuit_seen_at) - unix_micros(_ingested_at), 0) DIV 1000000 AS wait_seconds",
+            F.timestamp_micros(named).alias("named_at"),
+            F.timestamp_micros(seen).alias("circuit_seen_at"),
+            whole_quotient(F.greatest(seen - named, F.lit(0)), 1_000_000).alias("wait_seconds"),
         )
 
-    link = ["source_utility", "der_id", "circuit_id"]
-    view = LiveView("circuit_links", link, precedence=["earliness"], group=CIRCUIT_KEY, view_key=link, compute=links)
-    return view.follow(env, union_all(map(sightings, CIRCUIT_FEEDS + INSTALLED_FEEDS)).where("circuit_id IS NOT NULL"))
+    view = LiveView(
+        facts=env.winning_rows("state/circuit_links", link),
+        precedence=["earliness"],
+        watched=["earliness"],
+        group=CIRCUIT_KEY,
+        compute=links,
+        table=env.keyed_table("live/circuit_links", link),
+        retracts=False,
+    )
+    return _maintain(view, union_all(map(sightings, CIRCUIT_FEEDS + INSTALLED_FEEDS)))
 
 
 def follow_feed_metrics(env: Environment) -> KeyedTable:
@@ -138,50 +143,50 @@ def follow_feed_metrics(env: Environment) -> KeyedTable:
 
     There is no watermark, so a late row still counts in its own day. The state is one row per feed and day.
     """
-    rows = union_all(
-        arrivals(env, feed).selectExpr(
-            f"'{feed.name}' AS feed", f"{feed.id} AS id", f"{feed.capacity} AS capacity", "_rescued_data", "_ingested_at"
+
+    def defects(feed: Feed) -> DataFrame:
+        return arrivals(env, feed).select(
+            feed.label(),
+            "_ingested_at",
+            F.isnull(feed.id).alias("lacks_id"),
+            F.isnotnull("_rescued_data").alias("has_rescued"),
+            parse_number(F.col(feed.capacity)).isNull().alias("lacks_capacity"),
+        )
+
+    days = (
+        union_all(map(defects, FEEDS))
+        .groupBy("feed", F.window("_ingested_at", "1 day")["start"].alias("window_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("lacks_id").alias("null_id_rows"),
+            F.count_if("has_rescued").alias("rescued_rows"),
+            F.count_if("lacks_capacity").alias("missing_capacity_rows"),
+            F.max("_ingested_at").alias("last_ingested_at"),
         )
-        for feed in FEEDS
-    )
-    days = aggregate(
-        rows,
-        ["feed", "window(_ingested_at, '1 day').start AS window_start"],
-        row_count="count(*)",
-        null_id_rows="count_if(id IS NULL)",
-        rescued_rows="count(_rescued_data)",
-        missing_capacity_rows=f"count_if({parse_number('capacity')} IS NULL)",
-        last_ingested_at="max(_ingested_at)",
     )
     table = env.keyed_table("live/feed_metrics", ["feed", "window_start"])
     # A repeated batch carries the same totals again, so upserting it twice is harmless.
-    run_batches(days, env.progress("feed_metrics"), lambda changed, _: table.upsert(changed), "update")
+    run_batches(days, table.checkpoint, lambda changed, _: table.upsert(changed), "update")
     return table
 
 
 def follow_enriched_der(env: Environment, circuits: DataFrame, crosswalk: DataFrame | None = None) -> Table:
-    """Every arriving installed DER row, typed, with its canonical type and the capacity of its feeder in ``circuits``."""
-    feeders = circuits.selectExpr(*CIRCUIT_KEY, CIRCUIT.capacity, "true AS is_known")
-    enriched = lookup(assign_der_type(_deliveries(env, INSTALLED_FEEDS), crosswalk), feeders, CIRCUIT_KEY).selectExpr(
-        "source_utility",
-        "der_id",
-        "_ingested_at AS ingested_at",
-        "circuit_id",
-        "der_type",
-        INSTALLED_DER.capacity,
-        "interconnection_cost",
-        "is_known IS NOT NULL AS has_valid_circuit_link",
-        CIRCUIT.capacity,
-    )
-    table = env.table("live/enriched_der")
-    table.declare(enriched.schema)
+    """Every arriving installed DER row, typed, with its canonical type and its feeder's capacity in ``circuits``."""
+    shown = ["circuit_id", "der_type", "nameplate_rating_mw", "interconnection_cost"]
+    feeders = circuits.select(*CIRCUIT_KEY, CIRCUIT.capacity, F.lit(True).alias("is_known"))
+
+    def enriched(batch: DataFrame) -> DataFrame:
+        return lookup(assign_der_type(batch, crosswalk), feeders, CIRCUIT_KEY).select(
+            "source_utility",
+            "der_id",
+            F.col("_ingested_at").alias("ingested_at"),
+            *shown,
+            F.col("is_known").isNotNull().alias(LINK),
+            CIRCUIT.capacity,
+        )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch_id):
-            table.append(batch, position=batch_id)
-
-    run_batches(enriched, env.progress("enriched_der"), store)
-    return table
+    stream = _deliveries(env, INSTALLED_DER.only(*shown)).drop("raw_text")
+    return _append(env.table("live/enriched_der"), stream, enriched)
 
 
 def follow_new_content(env: Environment, feed: Feed = U1_CIRCUITS) -> Table:
@@ -193,23 +198,33 @@ def follow_new_content(env: Environment, feed: Feed = U1_CIRCUITS) -> Table:
     contents = identified(feed, arrivals(env, feed)).select(*feed.columns)
     table = env.table(f"live/{feed.name}_new_content")
     table.declare(contents.schema)
+    return _append(table, contents, lambda batch: unseen_rows(batch, table.read()))
+
+
+def _maintain(view: LiveView, stream: DataFrame) -> KeyedTable:
+    run_batches(stream, view.table.checkpoint, view.apply)
+    return view.table
+
+
+def _append(table: Table, stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> Table:
+    """Append what ``rows_of`` makes of each batch. The batch id is stored with the rows, so a repeat adds nothing."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if not table.has_reached(batch_id):
-            table.append(lookup(materialize(batch.distinct()), table.read(), feed.columns, "left_anti"), position=batch_id)
+            rows = rows_of(batch)
+            table.declare(rows.schema)
+            table.append(rows, position=batch_id)
 
-    run_batches(contents, env.progress(f"{feed.name}_new_content"), store)
+    run_batches(stream, table.checkpoint, store)
     return table
 
 
-def _deliveries(env: Environment, feeds: Sequence[Feed]) -> DataFrame:
-    """The feeds' arriving rows, typed. ``raw_text`` settles ties between rows of the same key and time."""
-    return union_all(
-        typed(
-            entity_of(feed),
-            feed,
-            identified(feed, arrivals(env, feed)),
-            keep=[f"array({identifiers(feed.recency[1:])}) AS raw_text"],
-        )
-        for feed in feeds
-    )
+def _deliveries(env: Environment, entity: Entity, feeds: Iterable[Feed] | None = None) -> DataFrame:
+    """The arriving rows of an entity, typed. ``raw_text`` settles ties between rows of the same key and time."""
+
+    def of(feed: Feed) -> DataFrame:
+        time, *tie_breakers = feed.precedence(raw_columns(entity, feed))
+        raw_text = F.array(*tie_breakers).alias("raw_text")
+        return typed(entity, feed, identified(feed, arrivals(env, feed)), keep=[time, raw_text])
+
+    return union_all(map(of, feeds or entity.feeds))

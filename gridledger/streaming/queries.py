@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.conform.entities import CIRCUIT
 from gridledger.conform.records import conform
 from gridledger.environment import Environment
+from gridledger.runtime.scratch import materialize
 from gridledger.serving.lookups import THRESHOLD_MW
-from gridledger.session import materialize
 from gridledger.sources.dataset import read_feeds
 from gridledger.sources.feeds import (
     CIRCUIT_FEEDS,
@@ -36,8 +36,8 @@ def stream_circuit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_planned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of queue requests at the grain of single deliveries, with late rows put in their place."""
     return _replayed(spark, data_dir, PLANNED_FEEDS, jobs.follow_queue_history).select(
-        *("der_bk", "effective_from", "effective_to", "is_current"),
-        *("circuit_id", "der_type", "nameplate_rating_mw", "planned_in_service_date", "project_status", "queue_position"),
+        *("der_bk", "effective_from", "effective_to", "is_current", "circuit_id", "der_type"),
+        *("nameplate_rating_mw", "planned_in_service_date", "project_status", "queue_position"),
     )
 
 
@@ -48,9 +48,8 @@ def stream_feeder_der_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_der_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every installed DER row as it arrived, typed, with its canonical type and its feeder's capacity."""
-    circuits = conform(CIRCUIT, read_feeds(spark, data_dir, CIRCUIT_FEEDS))
-    capacities = materialize(circuits.select("source_utility", "circuit_id", CIRCUIT.capacity))
-    return _replayed(spark, data_dir, INSTALLED_FEEDS, partial(jobs.follow_enriched_der, circuits=capacities))
+    circuits = materialize(conform(CIRCUIT.only(CIRCUIT.capacity), read_feeds(spark, data_dir, CIRCUIT_FEEDS)))
+    return _replayed(spark, data_dir, INSTALLED_FEEDS, partial(jobs.follow_enriched_der, circuits=circuits))
 
 
 def stream_late_circuit_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_threshold_crossings(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """Alerts for streamed updates that take a feeder above, or back under, the capacity threshold."""
-    return _replayed(spark, data_dir, [U2_CIRCUITS], partial(jobs.follow_threshold_crossings, threshold_mw=threshold_mw))
+    job = partial(jobs.follow_threshold_crossings, threshold_mw=threshold_mw)
+    return _replayed(spark, data_dir, [U2_CIRCUITS], job)
 
 
 def _replayed(

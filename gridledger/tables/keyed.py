@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridledger.operators.latest import latest_per_key, supersede
 from gridledger.operators.lookup import prefilter, restrict
@@ -28,6 +29,9 @@ class KeyedTable(Table):
         super().__init__(spark, path, before_publish)
         self.keys = list(keys)
 
+    def declare(self, schema: StructType) -> None:
+        super().declare(StructType([*schema]).add("_removed", "boolean").add("_write", "long"))
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``only``. The others are dropped before parts are merged."""
         snapshot = self.snapshot()
