@@ -85,6 +85,11 @@ class Entity:
     def feeds(self) -> tuple[Feed, ...]:
         return tuple(self.sources)
 
+    @property
+    def identity(self) -> tuple[str, str]:
+        """The columns that the business key is made of. Conformed rows come partitioned by the first."""
+        return self.id, "source_utility"
+
     @property
     def is_der(self) -> bool:
         """DER have a type to map through the crosswalk and a circuit to link to."""

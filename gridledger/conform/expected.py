@@ -82,7 +82,8 @@ def _at_last_load(step: str) -> str:
 
 CONFORM_STEPS = {
     **{
-        f"raw_{feed.name}": f"SELECT * REPLACE (make_timestamp(epoch_us(_ingested_at)) AS _ingested_at) FROM {feed.name}"
+        f"raw_{feed.name}": f"""
+            SELECT * REPLACE (make_timestamp(epoch_us(_ingested_at)) AS _ingested_at) FROM {feed.name}"""
         for feed in FEEDS
     },
     "every_raw_row": for_each(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from gridledger.conform.crosswalk import assign_der_type
 from gridledger.conform.entities import DER_ENTITIES, EFFECTIVE_FROM, Entity
 from gridledger.conform.mappings import Source
-from gridledger.functions.periods import first_stamp_after, instant
+from gridledger.functions.periods import first_stamp_after, instant, load_number
 from gridledger.functions.records import business_key, listed_keys
 from gridledger.operators.frames import fit_schema, union_all
-from gridledger.operators.latest import latest_per_key
-from gridledger.operators.rollup import Measures, roll_up, roll_up_over_time
+from gridledger.operators.latest import latest_per_key, latest_per_period
+from gridledger.operators.rollup import Measures, roll_up, roll_up_at_each
 from gridledger.runtime.session import built_once
 from gridledger.sources.feeds import Feed, RawRows
 
@@ -27,14 +27,13 @@ def identified(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.where(F.col(feed.id).isNotNull())
 
 
-def latest_rows(feed: Feed, rows: DataFrame, wanted: Iterable[str] | None = None, per: Sequence[str] = ()) -> DataFrame:
-    """The latest delivery of each key, or of each key within each value of ``per``.
+def latest_rows(feed: Feed, rows: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
+    """The latest delivery of each key, with all columns or at least the ``wanted`` ones.
 
-    It has all columns, or at least the ``wanted`` ones. Ties are settled by the rows' own text, so the choice is the
-    same on every run and every retry.
+    Ties are settled by the rows' own text, so the choice is the same on every run and every retry.
     """
-    keys, order = [*feed.key, *per], feed.precedence(wanted)
-    return latest_per_key(identified(feed, rows).select(*keys, *order), keys, order)
+    order = feed.precedence(wanted)
+    return latest_per_key(identified(feed, rows).select(*feed.key, *order), feed.key, order)
 
 
 def raw_columns(entity: Entity, feed: Feed) -> set[str]:
@@ -54,7 +53,7 @@ def typed(entity: Entity, feed: Feed, rows: DataFrame, keep: Sequence[Column | s
 def records_of(entity: Entity, feed: Feed, latest: DataFrame) -> DataFrame:
     """One typed row per id from a feed's latest rows, with segments rolled up."""
     rows = typed(entity, feed, latest)
-    return roll_up(rows, ["source_utility", entity.id], measures_of(entity, feed)) if feed.section else rows
+    return roll_up(rows, entity.identity, measures_of(entity, feed)) if feed.section else rows
 
 
 def measures_of(entity: Entity, feed: Feed) -> Measures:
@@ -75,34 +74,39 @@ def conform(entity: Entity, raw: RawRows, crosswalk: DataFrame | None = None) ->
     return fit_schema(_unified(entity, parts, crosswalk), entity.schema)
 
 
-def conform_by_load(entity: Entity, raw: RawRows, stamp: Column, crosswalk: DataFrame | None = None) -> DataFrame:
-    """``conform`` as each load sees it, for the keys that the load brings rows for.
+def conform_at(
+    entity: Entity,
+    raw: RawRows,
+    stamps: Sequence[datetime],
+    crosswalk: DataFrame | None = None,
+    keep_repeats: bool = False,
+) -> DataFrame:
+    """``conform`` as each load sees it, with its stamp as ``effective_from``. The last load must see all rows.
 
-    ``stamp`` assigns a raw row to its load, and becomes ``effective_from``. All loads are worked out in one pass
-    over the rows, instead of one pass per load over everything before it.
+    All loads are worked out in one pass over the rows, instead of one pass per load over everything before it. A
+    record may be left out where the load brings no row for it or, without ``keep_repeats``, the same text again.
     """
+    if len(stamps) == 1:
+        return conform(entity, raw, crosswalk).withColumn("effective_from", instant(stamps[0]))
+    load_no = load_number(F.col("_ingested_at"), stamps)
+    stamp = first_stamp_after(F.col("_ingested_at"), stamps).alias("effective_from")
 
     def observed(feed: Feed) -> DataFrame:
-        stamped = raw[feed].withColumn("effective_from", stamp)
-        latest = latest_rows(feed, stamped, raw_columns(entity, feed), per=["effective_from"])
+        wanted = raw_columns(entity, feed)
+        order = feed.precedence(wanted)
+        # A segment that is only sent again still lends its lineage to a version that another segment opens.
+        compared = [name for name in (order if feed.section else feed.values) if name in wanted and not keep_repeats]
+        rows = identified(feed, raw[feed]).select(*feed.key, *order)
+        latest = latest_per_period(rows, feed.key, order, load_no, len(stamps), compared)
         if not feed.section:
-            return typed(entity, feed, latest, keep=["effective_from"])
-        segments = typed(entity, feed, latest, keep=["effective_from", feed.section])
-        return roll_up_over_time(segments, ["source_utility", entity.id], [feed.section], measures_of(entity, feed))
+            return typed(entity, feed, latest, keep=[stamp])
+        segments = typed(entity, feed, latest, keep=[stamp, feed.section])
+        return roll_up_at_each(segments, entity.identity, [feed.section], measures_of(entity, feed), stamps)
 
     parts = (observed(feed) for feed in entity.feeds if feed in raw)
     return fit_schema(_unified(entity, parts, crosswalk), entity.schema.add(EFFECTIVE_FROM.field))
 
 
-def conform_at(
-    entity: Entity, raw: RawRows, stamps: Sequence[datetime], crosswalk: DataFrame | None = None
-) -> DataFrame:
-    """``conform_by_load`` for loads with the given stamps. All rows must have been ingested before the last."""
-    if len(stamps) == 1:
-        return conform(entity, raw, crosswalk).withColumn("effective_from", instant(stamps[0]))
-    return conform_by_load(entity, raw, first_stamp_after(F.col("_ingested_at"), stamps), crosswalk)
-
-
 def all_der(installed: DataFrame, planned: DataFrame) -> DataFrame:
     """Installed and planned DER in one frame, told apart by ``der_status``."""
     by_status = zip(DER_STATUSES, (installed, planned))

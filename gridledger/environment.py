@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from gridledger.conform.entities import ENTITIES, Entity
+from gridledger.runtime.files import Folder
 from gridledger.runtime.scratch import scratch_folder
 from gridledger.sources.feeds import FEEDS, Feed
 from gridledger.tables.history import HistoryTable
@@ -105,6 +106,12 @@ class Environment:
         }
         return {name: table for name, table in tables.items() if table.exists()}
 
+    def stored_tables(self) -> list[Table]:
+        """Every table in a layer's folder, the jobs' working state included."""
+        layers = Folder(self.spark, self.root).names()
+        names = (f"{layer}/{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names())
+        return [table for table in map(self.table, names) if table.exists()]
+
     def register_views(self) -> None:
         """Make the tables, as they stand now, available to ``spark.sql``."""
         for name, table in self.named_tables().items():

@@ -32,17 +32,18 @@ def month_start(time: Column) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")), "month")
 
 
-def monthly_stamp(time: Column) -> Column:
-    """The stamp of the monthly load that first sees ``time``."""
-    return F.timestamp_seconds(F.unix_date(F.add_months(month_start(time), 1)).cast("bigint") * SECONDS_PER_DAY)
-
-
 def first_stamp_after(time: Column, stamps: Sequence[datetime]) -> Column:
     """The earliest of ``stamps`` that is later than ``time``; null if none is."""
     later = (F.when(time < stamp, stamp) for stamp in map(instant, sorted(stamps)))
     return F.coalesce(*later, F.lit(None).cast("timestamp"))
 
 
+def load_number(time: Column, stamps: Sequence[datetime]) -> Column:
+    """The position, from zero, of the earliest of ``stamps`` that is later than ``time``; null if none is."""
+    later = (F.when(time < instant(stamp), number) for number, stamp in enumerate(sorted(stamps)))
+    return F.coalesce(*later, F.lit(None).cast("int"))
+
+
 def days_between(start: Column, end: Column) -> Column:
     return (F.unix_seconds(end) - F.unix_seconds(start)) / SECONDS_PER_DAY
 

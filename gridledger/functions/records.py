@@ -16,6 +16,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def fields_of(row: Column, names: Iterable[str]) -> Column:
+    """A struct of just the named fields of another."""
+    return F.struct(*(row[name].alias(name) for name in names))
+
+
 def business_key(utility: Column | str, record_id: Column | str) -> Column:
     """``utility|id``, unique across utilities; null when the id is."""
     return F.concat(utility, F.lit("|"), record_id)

@@ -125,7 +125,8 @@ RETYPED_DER_SQL = statement(
 HISTORY_BY_EXPORT_SQL = statement(
     {
         **HISTORY_STEPS,
-        "queue_exports": "SELECT DISTINCT source_utility, business_key, load_ts FROM deliveries WHERE entity = 'planned_der'",
+        "queue_exports": """
+            SELECT DISTINCT source_utility, business_key, load_ts FROM deliveries WHERE entity = 'planned_der'""",
         "request_states": f"""
             SELECT request.*, export.business_key IS NOT NULL AS delivered,
                    CASE WHEN delivered THEN ({TRACKED["planned_der"]}) END AS state
@@ -137,7 +138,8 @@ HISTORY_BY_EXPORT_SQL = statement(
            lead(load_ts) OVER request IS NULL AS is_current,
            CASE lead(delivered) OVER request WHEN true THEN 'changed' WHEN false THEN 'missing' END AS end_reason,
            circuit_id, nameplate_rating_mw, project_status
-    FROM (SELECT * FROM request_states QUALIFY lag(state) OVER (PARTITION BY der_bk ORDER BY load_ts) IS DISTINCT FROM state)
+    FROM (SELECT * FROM request_states
+          QUALIFY lag(state) OVER (PARTITION BY der_bk ORDER BY load_ts) IS DISTINCT FROM state)
     WINDOW request AS (PARTITION BY der_bk ORDER BY load_ts)
     QUALIFY delivered""",
 )

@@ -28,18 +28,19 @@ END_REASON = Attribute("end_reason", STRING, "Whether the record changed or went
 def merge_exports(env: Environment, entity: Entity, through: datetime | None = None) -> HistoryTable:
     """Merge the monthly loads that the history lacks, up to the stamp ``through`` if given, and return the history.
 
-    It is kept beside the entity's ordinary history.
+    It is kept beside the ordinary history of a DER entity.
     """
+    if not entity.is_der:
+        raise ValueError("only DER can be closed by export; a circuit's segments count even if they are not sent again")
     history = env.history(replace(entity, name=f"{entity.name}_by_export"))
     history.declare(entity.history_schema.add(END_REASON.field))
     stamps = history.pending(stamp for stamp in env.load_stamps(entity.feeds) if through is None or stamp <= through)
     if stamps:
         raw = {feed: env.raw(feed).read_between(start_of_load_month(stamps[0]), stamps[-1]) for feed in entity.feeds}
         exports = {feed.utility: sorted(env.raw(feed).load_stamps() & set(stamps)) for feed in entity.feeds}
-        timeline = timeline_of(history.current(), conform_at(entity, raw, stamps, env.crosswalk.read()))
-        versions = versions_by_export(entity, timeline, exports)
-        if entity.is_der:
-            versions = flag_version_links(versions, circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0])))
+        observed = conform_at(entity, raw, stamps, env.crosswalk.read(), keep_repeats=True)
+        versions = versions_by_export(entity, timeline_of(history.current(), observed), exports)
+        versions = flag_version_links(versions, circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0])))
         history.advance(versions, stamps, entity.layout, entity.row_hash())
     return history
 
@@ -50,7 +51,7 @@ def versions_by_export(entity: Entity, timeline: DataFrame, exports: Mapping[str
     Where a key's next observation is not in its utility's next export, its absence from that export is put into the
     timeline as a state of its own. Absences end versions like any other change, and are dropped afterwards.
     """
-    start, in_order = F.col("effective_from"), in_time_order([entity.key])
+    start, in_order = F.col("effective_from"), in_time_order(entity.identity)
     next_export = F.coalesce(
         *(F.when(F.col("source_utility") == name, first_stamp_after(start, stamps)) for name, stamps in exports.items())
     )
@@ -62,7 +63,7 @@ def versions_by_export(entity: Entity, timeline: DataFrame, exports: Mapping[str
     )
     cause = F.when(F.col("is_missing"), "missing").otherwise("changed")
     return (
-        to_versions(states, [entity.key], [*entity.tracked, "is_missing"])
+        to_versions(states, entity.identity, [*entity.tracked, "is_missing"])
         .withColumn(END_REASON.name, F.lead(cause).over(in_order))
         .where(~F.col("is_missing"))
         .drop("missed_at", "is_missing")

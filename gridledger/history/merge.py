@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridledger.conform.entities import VERSIONING, Entity
-from gridledger.conform.records import conform_by_load
-from gridledger.functions.periods import monthly_stamp
+from gridledger.conform.records import conform_at
 from gridledger.operators.frames import union_all
 from gridledger.operators.versions import to_versions
+from gridledger.sources.dataset import load_stamps
 from gridledger.sources.feeds import RawRows
 
 
@@ -23,25 +25,22 @@ def merge_versions(entity: Entity, current: DataFrame, observed: DataFrame) -> D
 
     A key that is not observed again, or is observed unchanged, keeps its version as it is.
     """
-    return to_versions(timeline_of(current, observed), [entity.key], entity.tracked)
-
-
-def observed_monthly(entity: Entity, raw: RawRows) -> DataFrame:
-    """Each key's record in every monthly load that brings a row for it, stamped with ``effective_from``."""
-    return conform_by_load(entity, raw, monthly_stamp(F.col("_ingested_at")))
+    return to_versions(timeline_of(current, observed), entity.identity, entity.tracked)
 
 
-def replay_history(entity: Entity, raw: RawRows) -> DataFrame:
-    """The history that the monthly loads build from ``raw``, worked out directly and without storing anything.
+def replay_history(entity: Entity, raw: RawRows, stamps: Sequence[datetime] | None = None) -> DataFrame:
+    """The history that loads build from ``raw``, worked out directly and without storing anything.
 
-    It has no ``row_hash``, and DER have no link flag until ``flag_version_links`` sets it.
+    By default there is a load for each month. The history has no ``row_hash``, and DER have no link flag until
+    ``flag_version_links`` sets it.
     """
-    return to_versions(observed_monthly(entity, raw), [entity.key], entity.tracked)
+    observed = conform_at(entity, raw, load_stamps(raw) if stamps is None else stamps)
+    return to_versions(observed, entity.identity, entity.tracked)
 
 
-def replay_current(entity: Entity, raw: RawRows) -> DataFrame:
+def replay_current(entity: Entity, raw: RawRows, stamps: Sequence[datetime] | None = None) -> DataFrame:
     """The versions of ``replay_history`` that are open after the last load."""
-    return replay_history(entity, raw).where("is_current")
+    return replay_history(entity, raw, stamps).where("is_current")
 
 
 def current_state(versions: DataFrame) -> DataFrame:

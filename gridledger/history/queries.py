@@ -20,6 +20,7 @@ from gridledger.conform.entities import (
 )
 from gridledger.conform.mappings import as_is
 from gridledger.conform.records import conform, flattened
+from gridledger.environment import Environment
 from gridledger.functions.periods import instant, split_last, start_of_load_month, start_of_next_month
 from gridledger.history import reports
 from gridledger.history.changes import publish_history_changes
@@ -32,7 +33,7 @@ from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.runtime.concurrency import run_each, run_together
-from gridledger.sources.dataset import read_feeds, read_table
+from gridledger.sources.dataset import load_stamps, read_feeds, read_table
 from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, FEEDS, U1_CIRCUITS, U1_INSTALLED
 
 HYBRID_FLAG = Attribute("hybrid_flag", STRING, "U1's own mark for hybrid projects", tracked=False)
@@ -55,20 +56,15 @@ def silver_planned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly loads one by one, and count the versions that each opened, closed and left current."""
-    env = open_dataset(spark, data_dir)
-    stamps = env.load_stamps()
-    for load_ts in stamps:
-        run_load(env, load_ts)
-    return reports.load_summary({entity: env.history(entity).read() for entity in ENTITIES}, stamps)
+    """Run all monthly loads, and count the versions that each opened, closed and left current."""
+    env = _newest_load_merged(spark, data_dir)
+    return reports.load_summary({entity: env.history(entity).read() for entity in ENTITIES}, env.load_stamps())
 
 
 def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest load into histories that hold all earlier ones, and show what happened to every key."""
-    env = open_dataset(spark, data_dir)
+    env = _newest_load_merged(spark, data_dir)
     earlier, newest = split_last(env.load_stamps())
-    backfill(env, earlier)
-    run_load(env, newest)
     histories = {entity: env.history(entity).valid_after(max(earlier, default=None)) for entity in ENTITIES}
     return reports.merge_actions(histories, {feed: env.raw(feed).read() for feed in FEEDS}, newest)
 
@@ -150,7 +146,17 @@ def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked columns make the histories grow, for each entity, utility and load."""
     raw = read_feeds(spark, data_dir)
-    return reports.column_churn({entity: replay_history(entity.only_tracked(), raw) for entity in ENTITIES})
+    stamps = load_stamps(raw)
+    return reports.column_churn({entity: replay_history(entity.only_tracked(), raw, stamps) for entity in ENTITIES})
+
+
+def _newest_load_merged(spark: SparkSession, data_dir: str) -> Environment:
+    """Fill the histories with the past loads, then run the newest one by itself, as the recurring job would."""
+    env = open_dataset(spark, data_dir)
+    earlier, newest = split_last(env.load_stamps())
+    backfill(env, earlier)
+    run_load(env, newest)
+    return env
 
 
 def _stored_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -9,7 +9,7 @@ from gridledger.functions.csv_text import count_fields
 from gridledger.functions.parsing import BYTE_ORDER_MARK
 from gridledger.ingest.deliveries import FILE, of_known_feeds
 from gridledger.ingest.headers import file_headers, record_lines
-from gridledger.sources.feeds import FEEDS
+from gridledger.sources.feeds import FEEDS, by_feed
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
     def is_extra(name: Column, position: Column) -> Column:
         return ~F.array_contains(expected, name) | (F.array_position(names, name) <= position)
 
-    feed_columns = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))) for feed in FEEDS))
+    feed_columns = by_feed({feed: feed.columns for feed in FEEDS})
     headers = file_headers(of_known_feeds(lines), FILE).withColumn("expected", feed_columns)
     return headers.select(
         *FILE,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridledger.functions.amounts import is_finite
 
 LOG_LIMIT = 30.0
+# No rating, voltage or length lies outside this range. A single value that did could tilt a whole linear fit.
+PLAUSIBLE = (1e-6, 1e9)
 
 
 def flag(condition: Column) -> Column:
@@ -36,5 +38,9 @@ def log_or_zero(amount: Column) -> Column:
 
 
 def log_scale(*amounts: Column) -> list[Column]:
-    """Each amount's logarithm, and a flag by which the model learns a value of its own for unusable amounts."""
-    return [feature for amount in amounts for feature in (log_or_zero(amount), flag(is_usable(amount)))]
+    """Each amount's logarithm, and a flag by which the model learns a value of its own for implausible amounts."""
+    features = []
+    for amount in amounts:
+        is_plausible = amount.between(*PLAUSIBLE)
+        features += [F.when(is_plausible, F.ln(amount)).otherwise(0.0), flag(is_plausible)]
+    return features

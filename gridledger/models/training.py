@@ -77,7 +77,7 @@ def train(env: Environment, predictor: Predictor, examples: DataFrame) -> str |
     training = in_split(examples, TRAIN).withColumn("label", predictor.label(F.col(predictor.actual)))
     if training.isEmpty():
         return None
-    folder = f"{env.root}/models/{predictor.name}/fitted/{uuid.uuid4().hex}"
+    folder = f"{env.root}/models/{predictor.name}/{uuid.uuid4().hex}"
     Pipeline(stages=predictor.stages()).fit(_with_vectors(training)).save(folder)
     return folder
 
@@ -96,7 +96,7 @@ def train_and_score(env: Environment, predictor: Predictor, rows: DataFrame) ->
     """Train a model, store its estimates for all rows, and add its held-out quality to the monitoring tables."""
     examples = materialize(examples_of(predictor, rows))
     folder = train(env, predictor, examples)
-    estimates = env.table(f"models/{predictor.name}/estimates")
+    estimates = env.table(f"estimates/{predictor.name}")
     estimates.rebuild(score(predictor, folder, examples), model=folder)
     if folder:
         _report(env, predictor, folder, predictor.judge(estimates.read()))

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.amounts import whole_quotient
+from gridledger.functions.records import fields_of
+
+PERIODS_PER_ROW = 12
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` values, whole. Null is a key like any other, and the least value.
@@ -19,6 +24,37 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select(*keys, "winner.*")
 
 
+def latest_per_period(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    period_no: Column,
+    periods: int,
+    changes_in: Sequence[str] = (),
+) -> DataFrame:
+    """``latest_per_key`` within each of a number of ``periods``, which ``period_no`` counts from zero.
+
+    A key's winners are kept side by side in one row of the aggregate. With up to ``PERIODS_PER_ROW`` periods the
+    result is therefore partitioned by the key alone, and windows over it need no second shuffle. A winner that
+    equals the one beside it in all columns of ``changes_in`` is left out.
+    """
+    slots, blocks = range(max(1, min(periods, PERIODS_PER_ROW))), []
+    if periods > PERIODS_PER_ROW:
+        blocks = [whole_quotient(F.col("period_no"), PERIODS_PER_ROW)]
+    row, slot_no, winners = F.col("row"), F.col("period_no") % PERIODS_PER_ROW, F.col("winners")
+
+    def is_change(winner: Column, position: Column) -> Column:
+        before = F.get(winners, position - 1)
+        return (position == 0) | (fields_of(winner, changes_in) != fields_of(before, changes_in))
+
+    return (
+        rows.select(*keys, period_no.alias("period_no"), _ranked(rows, keys, order).alias("row"))
+        .groupBy(*keys, *blocks)
+        .agg(F.array_compact(F.array(*(F.max(F.when(slot_no == slot, row)) for slot in slots))).alias("winners"))
+        .select(*keys, F.inline_outer(F.filter(winners, is_change) if changes_in else winners))
+    )
+
+
 def supersede(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Let ``arrived`` rows contend with ``stored`` ones of the same columns, in one shuffle.
 

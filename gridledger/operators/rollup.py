@@ -1,15 +1,16 @@
-"""Rolling child rows up to their parent, now or at every moment at which a child was observed."""
+"""Rolling child rows up to their parent, now or as of several moments."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.amounts import add_up, rounded_total, summand
-from gridledger.operators.versions import in_time_order, is_valid
+from gridledger.operators.versions import in_time_order, valid_at_each
 from gridledger.runtime.session import built_once
 
 
@@ -42,28 +43,16 @@ def roll_up(children: DataFrame, parent: Sequence[str], measures: Measures) -> D
     return children.groupBy(*parent).agg(*aggregates)
 
 
-def roll_up_over_time(
-    observations: DataFrame, parent: Sequence[str], child: Sequence[str], measures: Measures
+def roll_up_at_each(
+    observations: DataFrame, parent: Sequence[str], child: Sequence[str], measures: Measures, stamps: Sequence[datetime]
 ) -> DataFrame:
-    """``roll_up`` at every ``effective_from`` at which any of a parent's children was observed.
+    """``roll_up`` as of each of the ``stamps``, which becomes ``effective_from``.
 
     ``observations`` has one row per child and ``effective_from``; it counts until the child is observed again.
-    Children observed over the same period are combined first, so what is carried forward through time is a few
-    rows per parent, however many children it has.
     """
     until = F.lead("effective_from").over(in_time_order([*parent, *child]))
-    periods = (
-        observations.withColumn("effective_to", until)
-        .groupBy(*parent, "effective_from", "effective_to")
-        .agg(*(_through(name, each.prepare, each.combine) for name, each in measures.items()))
-    )
-    return (
-        periods.withColumn("moments", F.collect_set("effective_from").over(Window.partitionBy(*parent)))
-        .withColumn("moment", F.explode("moments"))
-        .where(is_valid(F.col("moment")))
-        .groupBy(*parent, F.col("moment").alias("effective_from"))
-        .agg(*(_through(name, each.combine, each.finish) for name, each in measures.items()))
-    )
+    counting = valid_at_each(observations.withColumn("effective_to", until), stamps)
+    return roll_up(counting, [*parent, "load_ts"], measures).withColumnRenamed("load_ts", "effective_from")
 
 
 @built_once

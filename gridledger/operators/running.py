@@ -35,8 +35,8 @@ def running_total(
         F.sum("_sum").over(whole).alias("group_total"),
     )
     within = ranged.withColumn("_within", F.sum(amount).over(Window.partitionBy(*piece).orderBy(*order)))
-    totals = lookup(within, offsets, piece, "inner").withColumn("running_total", F.col("_before") + F.col("_within"))
-    return totals.drop("_range", "_before", "_within")
+    running = (F.col("_before") + F.col("_within")).alias("running_total")
+    return lookup(within, offsets, piece, "inner").select(*rows.columns, running, "group_total")
 
 
 def median_of_counted(value: Column, count: Column) -> Column:

@@ -57,7 +57,7 @@ def dense_changes(
     """
     values = F.struct(*columns)
     is_change = F.col("previous").isNull() | ~state(F.col("previous")).eqNullSafe(state(values))
-    within, across = in_time_order([*keys, "_slice"]), in_time_order(keys)
+    within = in_time_order([*keys, "_slice"])
 
     def has_neighbour(offset: int) -> Column:
         return F.lead("effective_from", offset).over(within).isNotNull()
@@ -71,13 +71,13 @@ def dense_changes(
             "_is_settled": has_neighbour(2) & has_neighbour(-2),
         }
     )
-    at_borders = (
-        remaining.where(~F.col("_is_settled"))
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across)))
+    return (
+        remaining.withColumn("_slice", F.when(F.col("_is_settled"), F.col("_slice")))
+        .withColumn("previous", F.coalesce("previous", F.lag(values).over(within)))
         .where(is_change)
-        .withColumn("effective_to", F.coalesce("effective_to", F.lead("effective_from").over(across)))
+        .withColumn("effective_to", F.coalesce("effective_to", F.lead("effective_from").over(within)))
+        .drop("_slice", "_is_last", "_is_settled")
     )
-    return remaining.where("_is_settled").union(at_borders).drop("_slice", "_is_last", "_is_settled")
 
 
 def is_valid(moment: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT_KEY
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY
 from gridledger.functions.amounts import add_up, rounded_difference, rounded_sum, rounded_total, summand, watts
 from gridledger.functions.parsing import parse_number
 from gridledger.operators.first_fit import first_fit
@@ -23,7 +23,7 @@ def capacity_changes(circuit_versions: DataFrame) -> DataFrame:
     previous = F.col("previous")
     old, new = previous[CAPACITY], F.col(CAPACITY)
     direction = F.when(new.isNull(), "lost").when(old.isNull(), "gained").when(new > old, "up").otherwise("down")
-    successive = with_previous(circuit_versions, ["circuit_bk"], [CAPACITY, "hca_refresh_date"])
+    successive = with_previous(circuit_versions, CIRCUIT.identity, [CAPACITY, "hca_refresh_date"])
     return successive.where(previous.isNotNull() & ~old.eqNullSafe(new)).select(
         "circuit_bk",
         F.col("effective_from").alias("changed_at"),

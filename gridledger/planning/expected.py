@@ -8,7 +8,8 @@ from gridledger.history.expected import HISTORY_STEPS
 PLANNING_STEPS = {
     **HISTORY_STEPS,
     "still_open": """
-        SELECT * FROM planned_der_now WHERE coalesce(lower(trim(project_status, ' ')), '') NOT IN ('complete', 'withdrawn')""",
+        SELECT * FROM planned_der_now
+        WHERE coalesce(lower(trim(project_status, ' ')), '') NOT IN ('complete', 'withdrawn')""",
 }
 
 CAPACITY_CHANGES_SQL = statement(
@@ -81,7 +82,8 @@ STATUS_TRANSITIONS_SQL = statement(
     {
         **PLANNING_STEPS,
         "spells": """
-            SELECT source_utility, der_bk, effective_from, coalesce(lower(trim(project_status, ' ')), '(none)') AS status
+            SELECT source_utility, der_bk, effective_from,
+                   coalesce(lower(trim(project_status, ' ')), '(none)') AS status
             FROM planned_der_history
             QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY der_bk ORDER BY effective_from)""",
     },
@@ -136,7 +138,8 @@ TRANSFER_GROUPS_SQL = statement(
         "reachable": """
             SELECT source_utility, circuit_id, circuit_id AS other_id FROM circuit_now
             UNION
-            SELECT source_utility, circuit_id, next_id FROM reachable JOIN neighbours USING (source_utility, other_id)""",
+            SELECT source_utility, circuit_id, next_id
+            FROM reachable JOIN neighbours USING (source_utility, other_id)""",
     },
     "SELECT source_utility, circuit_id, min(other_id) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL",
 )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, INSTALLED_DER, PLANNED_DER
 from gridledger.conform.links import circuits_in_feeds
-from gridledger.conform.records import all_der, conform, conform_all_der
-from gridledger.history.merge import observed_monthly, replay_history
+from gridledger.conform.records import all_der, conform, conform_all_der, conform_at
+from gridledger.history.merge import replay_history
 from gridledger.planning import capacity, queue
 from gridledger.planning.capacity import CAPACITY, RATING
 from gridledger.planning.transfers import transfer_groups
-from gridledger.sources.dataset import read_feeds
+from gridledger.sources.dataset import load_stamps, read_feeds
 from gridledger.sources.feeds import (
     CIRCUIT_FEEDS,
     DER_FEEDS,
@@ -33,7 +33,8 @@ def hosting_capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def der_circuit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosting capacity that each installed DER's circuit had during every period of the DER's history."""
     raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
-    installed, circuits = (replay_history(entity.only_tracked(), raw) for entity in (INSTALLED_DER, CIRCUIT))
+    stamps = load_stamps(raw)
+    installed, circuits = (replay_history(entity.only_tracked(), raw, stamps) for entity in (INSTALLED_DER, CIRCUIT))
     return capacity.capacity_timeline(installed, circuits)
 
 
@@ -71,12 +72,14 @@ def in_service_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 def planned_to_installed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned projects matched with their installed records. Only U1 keeps a project's id when it is built."""
     raw = read_feeds(spark, data_dir, [U1_PLANNED, U1_INSTALLED])
-    planned = replay_history(PLANNED_DER.only("circuit_id", RATING, "project_status"), raw)
-    return queue.as_built(planned, replay_history(INSTALLED_DER.only("circuit_id", RATING), raw))
+    stamps = load_stamps(raw)
+    planned = replay_history(PLANNED_DER.only("circuit_id", RATING, "project_status"), raw, stamps)
+    return queue.as_built(planned, replay_history(INSTALLED_DER.only("circuit_id", RATING), raw, stamps))
 
 
 def circuit_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of circuits between which DER have been reassigned, directly or through other circuits."""
     raw = read_feeds(spark, data_dir)
-    whereabouts = all_der(*(observed_monthly(entity.only("circuit_id"), raw) for entity in DER_ENTITIES))
+    stamps = load_stamps(raw)
+    whereabouts = all_der(*(conform_at(entity.only("circuit_id"), raw, stamps) for entity in DER_ENTITIES))
     return transfer_groups(whereabouts, circuits_in_feeds(raw))

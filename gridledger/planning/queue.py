@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.conform.entities import PLANNED_DER
 from gridledger.functions.parsing import plain_word
 from gridledger.functions.periods import days_between
 from gridledger.operators.versions import in_time_order, only_changes
 
 COMPLETE, WITHDRAWN, NO_STATUS = "complete", "withdrawn", "(none)"
+REQUEST = list(PLANNED_DER.identity)
 
 
 def request_status() -> Column:
@@ -24,8 +26,8 @@ def open_requests(planned: DataFrame) -> DataFrame:
 
 def status_transitions(planned_versions: DataFrame) -> DataFrame:
     """Per utility and pair of statuses: how often requests moved from one to the other, and after how many days."""
-    spells = only_changes(planned_versions.withColumn("status", request_status()), ["der_bk"], ["status"])
-    since = F.lag("effective_from").over(in_time_order(["der_bk"]))
+    spells = only_changes(planned_versions.withColumn("status", request_status()), REQUEST, ["status"])
+    since = F.lag("effective_from").over(in_time_order(REQUEST))
     moves = spells.select(
         "source_utility",
         F.col("previous.status").alias("from_status"),
@@ -47,9 +49,9 @@ def status_transitions(planned_versions: DataFrame) -> DataFrame:
 def date_slippage(planned_versions: DataFrame) -> DataFrame:
     """For each request whose in-service date was ever revised: how often, and by how many days."""
     dated = planned_versions.withColumnRenamed("planned_in_service_date", "due").where(F.col("due").isNotNull())
-    revisions = only_changes(dated, ["der_bk"], ["due"]).where(F.col("previous").isNotNull())
+    revisions = only_changes(dated, REQUEST, ["due"]).where(F.col("previous").isNotNull())
     moved_by = F.datediff("due", "previous.due")
-    return revisions.groupBy("der_bk").agg(
+    slippage = revisions.groupBy(*REQUEST, "der_bk").agg(
         F.min_by("previous.due", "effective_from").alias("first_date"),
         F.max_by("due", "effective_from").alias("last_date"),
         F.count("*").alias("revision_count"),
@@ -57,16 +59,17 @@ def date_slippage(planned_versions: DataFrame) -> DataFrame:
         F.sum(moved_by).cast("int").alias("slip_days"),
         F.greatest(F.max(moved_by), F.lit(0)).alias("worst_delay_days"),
     )
+    return slippage.drop(*REQUEST)
 
 
 def as_built(planned_versions: DataFrame, installed_versions: DataFrame) -> DataFrame:
     """Projects that are both planned and installed under one id, with what changed between plan and installation."""
 
     def current(versions: DataFrame) -> DataFrame:
-        first_at = F.min("effective_from").over(Window.partitionBy("der_bk"))
+        first_at = F.min("effective_from").over(Window.partitionBy(*REQUEST))
         return versions.withColumn("first_at", first_at).where("is_current")
 
-    both = current(planned_versions).alias("planned").join(current(installed_versions).alias("installed"), "der_bk")
+    both = current(planned_versions).alias("planned").join(current(installed_versions).alias("installed"), REQUEST)
     return both.select(
         "planned.der_id",
         F.col("planned.first_at").alias("first_planned_at"),

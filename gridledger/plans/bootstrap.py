@@ -11,6 +11,7 @@ from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.environment import Environment
 from gridledger.history.loads import backfill
 from gridledger.runtime.concurrency import run_each
+from gridledger.runtime.files import Folder
 from gridledger.serving.publish import STORED_FEEDER_SCHEMA
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA
 from gridledger.sources.dataset import table_path
@@ -18,12 +19,13 @@ from gridledger.sources.feeds import FEEDS, Feed
 
 
 def set_up(env: Environment, entities: Iterable[Entity] = ENTITIES, reset_crosswalk: bool = False) -> None:
-    """Declare the raw, history and serving tables, and seed the crosswalk.
+    """Make the landing folders, declare the raw, history and serving tables, and seed the crosswalk.
 
     A table that exists keeps its rows and gains the columns that its declaration has gained. A crosswalk that has
     been revised stays as it is unless ``reset_crosswalk`` is set.
     """
     for feed in FEEDS:
+        Folder(env.spark, env.landing(feed)).create()
         env.raw(feed).declare(feed.schema)
     for entity in entities:
         env.history(entity).declare(entity.history_schema)

@@ -1,20 +1,24 @@
-"""DER that point at nothing: unknown type codes, unknown circuits, and link flags that have gone stale."""
+"""Loose ends: unknown type codes and circuits, link flags that have gone stale, and segments no longer delivered."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import CODE
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, Entity
 from gridledger.conform.links import LINK, circuits_in_history, flag_links
-from gridledger.conform.records import DER_STATUSES
+from gridledger.conform.records import DER_STATUSES, latest_rows, raw_columns, typed
 from gridledger.environment import Environment
 from gridledger.functions.amounts import rounded_sum
+from gridledger.functions.periods import instant
 from gridledger.history.merge import current_state
 from gridledger.operators.lookup import lookup
 from gridledger.operators.near_match import within_one_edit
 from gridledger.runtime.scratch import materialize
+from gridledger.sources.feeds import U1_CIRCUITS
 from gridledger.tables.table import states_of
 
 
@@ -74,3 +78,20 @@ def repair_links(env: Environment, entity: Entity) -> None:
     history = env.history(entity)
     circuits = circuits_in_history(env.history(CIRCUIT).current())
     env.current(entity).rebuild(flag_links(current_state(history.current()), circuits), built_from=states_of(history))
+
+
+def lapsed_segments(segment_rows: DataFrame, since: datetime) -> DataFrame:
+    """U1's circuits with segments last delivered before ``since``, and their capacity with and without those.
+
+    A segment counts for ever once delivered, so one that was taken down can keep its feeder above the threshold.
+    """
+    circuit = CIRCUIT.only(CIRCUIT.capacity, "_ingested_at")
+    segments = typed(circuit, U1_CIRCUITS, latest_rows(U1_CIRCUITS, segment_rows, raw_columns(circuit, U1_CIRCUITS)))
+    has_lapsed, capacity = F.col("_ingested_at") < instant(since), F.col(CIRCUIT.capacity)
+    circuits = segments.groupBy("circuit_id").agg(
+        F.count("*").alias("segments"),
+        F.count_if(has_lapsed).alias("lapsed_segments"),
+        F.max(capacity).alias("published_mw"),
+        F.max(F.when(~has_lapsed, capacity)).alias("confirmed_mw"),
+    )
+    return circuits.where(F.col("lapsed_segments") > 0)

@@ -17,7 +17,9 @@ QUALITY_STEPS = {
         FROM loads JOIN every_version ON {IS_VALID} GROUP BY load_ts, entity, source_utility""",
 }
 
-DATA_QUALITY_SQL = statement(QUALITY_STEPS, f"SELECT * EXCLUDE (load_ts) FROM quality_by_load WHERE load_ts = {LAST_LOAD}")
+DATA_QUALITY_SQL = statement(
+    QUALITY_STEPS, f"SELECT * EXCLUDE (load_ts) FROM quality_by_load WHERE load_ts = {LAST_LOAD}"
+)
 
 DATA_QUALITY_TREND_SQL = statement(QUALITY_STEPS, "SELECT * FROM quality_by_load")
 
@@ -62,6 +64,28 @@ COLUMN_PROFILE_SQL = statement(
     FROM every_cell GROUP BY feed, column_name, month_start, kind""",
 )
 
+RESCUED_FIELDS_SQL = statement(
+    QUALITY_STEPS,
+    """
+    SELECT feed, field_name, count(*) AS row_count, count(DISTINCT (_source_file, _ingested_at)) AS file_count,
+           min(_ingested_at) AS first_seen_at, max(_ingested_at) AS last_seen_at
+    FROM (SELECT *, unnest(coalesce(nullif(list_distinct(json_keys(TRY_CAST(_rescued_data AS JSON))), []), [NULL]))
+                        AS field_name
+          FROM every_raw_row WHERE _rescued_data IS NOT NULL)
+    GROUP BY ALL""",
+)
+
+LAPSED_SEGMENTS_SQL = statement(
+    QUALITY_STEPS,
+    f"""
+    SELECT circuits_phase3_circuit AS circuit_id, count(*) AS segments, count(*) FILTER (lapsed) AS lapsed_segments,
+           max(mw) AS published_mw, max(mw) FILTER (NOT lapsed) AS confirmed_mw
+    FROM (SELECT *, {number("nyhcpv_csv_fmaxhc")} AS mw,
+                 _ingested_at < date_trunc('month', (SELECT max(_ingested_at) FROM raw_u1_circuits)) AS lapsed
+          FROM latest_u1_circuits)
+    GROUP BY ALL HAVING lapsed_segments > 0""",
+)
+
 RECONCILIATION_SQL = statement(
     QUALITY_STEPS,
     f"""

@@ -10,6 +10,7 @@ from gridledger.conform.crosswalk import standard_crosswalk
 from gridledger.conform.entities import CIRCUIT_KEY, DER_ENTITIES, ENTITIES, Entity, entity_of
 from gridledger.conform.links import circuits_in_feeds, flag_links, flag_version_links
 from gridledger.conform.records import conform, conform_all_der
+from gridledger.functions.periods import split_last, start_of_load_month
 from gridledger.history.merge import replay_history
 from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset
@@ -17,7 +18,7 @@ from gridledger.quality import dangling, raw_checks, sketches
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.quality.snapshot import quality_at_each, rebuild_data_quality
 from gridledger.runtime.concurrency import run_each
-from gridledger.sources.dataset import load_stamps, read_feeds
+from gridledger.sources.dataset import load_stamps, read_feed, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, U1_CIRCUITS, Feed
 
 
@@ -31,13 +32,13 @@ def monitoring_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality snapshot as it was after every load, to show whether links and capacity coverage improve."""
     raw = read_feeds(spark, data_dir)
-    circuits = circuits_in_feeds(raw)
+    stamps, circuits = load_stamps(raw), circuits_in_feeds(raw)
 
     def history(entity: Entity) -> DataFrame:
-        versions = replay_history(entity.only_tracked(), raw)
+        versions = replay_history(entity.only_tracked(), raw, stamps)
         return flag_version_links(versions, circuits) if entity.is_der else versions
 
-    return quality_at_each({entity: history(entity) for entity in ENTITIES}, load_stamps(raw))
+    return quality_at_each({entity: history(entity) for entity in ENTITIES}, stamps)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,18 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.column_profile(read_feeds(spark, data_dir))
 
 
+def rescued_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The off-schema fields that the raw tables have rescued, to decide which deserve a column of their own."""
+    return raw_checks.rescued_fields(read_feeds(spark, data_dir))
+
+
+def lapsed_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """U1's circuits that still count segments missing from the newest month, and what they would show without them."""
+    rows = read_feed(spark, data_dir, U1_CIRCUITS)
+    _, newest = split_last(load_stamps({U1_CIRCUITS: rows}))
+    return dangling.lapsed_segments(rows, start_of_load_month(newest))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each feed's raw rows went on their way to the serving tables."""
     raw = read_feeds(spark, data_dir)

@@ -9,8 +9,10 @@ from gridledger.conform.spellings import cells
 from gridledger.functions.parsing import parse_date, parse_number
 from gridledger.functions.periods import month_start
 from gridledger.operators.frames import constant_rows, union_all
+from gridledger.operators.lookup import lookup
 from gridledger.operators.running import running_total
-from gridledger.sources.feeds import DATE, NUMBER, Feed, RawRows
+from gridledger.runtime.scratch import materialize
+from gridledger.sources.feeds import DATE, NUMBER, Feed, RawRows, by_feed
 
 KEY = ["record_id", "section_id"]
 FILE = ["feed", "source_file", "ingested_at"]
@@ -32,7 +34,8 @@ def file_ledger(raw: RawRows) -> DataFrame:
     """Each ingested file's rows, distinct keys and rescued rows, and the size its raw table had grown to."""
     rows = union_all(keyed_rows(feed, raw[feed], "_batch_id", "_rescued_data") for feed in raw)
     # Text in an aggregate makes Spark sort its input, so the batch id is a grouping key until few rows are left.
-    batches = rows.groupBy(*FILE, "_batch_id").agg(F.count("*").alias("rows"), F.count("_rescued_data").alias("rescued"))
+    counts = (F.count("*").alias("rows"), F.count("_rescued_data").alias("rescued"))
+    batches = rows.groupBy(*FILE, "_batch_id").agg(*counts)
     keys = rows.where(F.col("record_id").isNotNull()).select(*FILE, *KEY).distinct().groupBy(*FILE).count()
     files = (
         union_all([batches, keys])
@@ -49,21 +52,44 @@ def file_ledger(raw: RawRows) -> DataFrame:
 
 
 def key_conflicts(raw: RawRows) -> DataFrame:
-    """Keys delivered more than once at the same moment, with the columns in which the copies disagree."""
-    moment = ["feed", *KEY, "ingested_at"]
-
-    def if_differing(name: str) -> Column:
-        return F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
-
-    def conflicts(feed: Feed) -> DataFrame:
-        variants = keyed_rows(feed, raw[feed], *feed.values).groupBy(*moment, *feed.values).count()
-        return variants.groupBy(*moment).agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("variant_count"),
-            F.concat_ws(",", *map(if_differing, feed.values)).alias("differing_columns"),
-        )
+    """Keys delivered more than once at the same moment, with the columns in which the copies disagree.
+
+    Few keys are, so they are found from the keys alone and only their rows are compared.
+    """
+    moment, texts = ["feed", *KEY, "ingested_at"], F.col("texts")
+    rows = union_all(keyed_rows(feed, raw[feed], F.array(*feed.values).alias("texts")) for feed in raw)
+    counts = rows.where(F.col("record_id").isNotNull()).groupBy(*moment).agg(F.count("*").alias("row_count"))
+    repeated = materialize(counts.where(F.col("row_count") > 1))
+    variants = lookup(rows, repeated, moment, "inner").select(*repeated.columns, texts).distinct()
+
+    text, is_mixed = F.col("col"), F.count("col").between(1, F.count("*") - 1)
+    columns = (
+        variants.select(*repeated.columns, F.posexplode(texts))
+        .groupBy(*repeated.columns, "pos")
+        .agg(F.count("*").alias("variants"), (is_mixed | (F.min(text) != F.max(text))).alias("differs"))
+    )
+    positions = F.sort_array(F.collect_list(F.when(F.col("differs"), F.col("pos"))))
+    names = by_feed({feed: feed.values for feed in raw})
+    differing = F.array_join(F.transform(positions, lambda position: names[position]), ",")
+    return columns.groupBy(*repeated.columns).agg(
+        F.max("variants").alias("variant_count"), differing.alias("differing_columns")
+    )
 
-    return union_all(map(conflicts, raw)).where(F.col("record_id").isNotNull() & (F.col("row_count") > 1))
+
+def rescued_fields(raw: RawRows) -> DataFrame:
+    """Each field name in the feeds' rescued data: in how many rows and files it came, and from when until when.
+
+    Rescued data that is not a JSON object is counted under a null name.
+    """
+    rescued = union_all(keyed_rows(feed, raw[feed], "_rescued_data") for feed in raw).dropna(subset="_rescued_data")
+    names = F.explode_outer(F.array_distinct(F.json_object_keys("_rescued_data")))
+    files = rescued.withColumn("field_name", names).groupBy(*FILE, "field_name").count()
+    return files.groupBy("feed", "field_name").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.min("ingested_at").alias("first_seen_at"),
+        F.max("ingested_at").alias("last_seen_at"),
+    )
 
 
 def column_profile(raw: RawRows) -> DataFrame:
@@ -74,11 +100,11 @@ def column_profile(raw: RawRows) -> DataFrame:
         rows = raw[feed].withColumn("month_start", month_start(F.col("_ingested_at")))
         return cells(feed, rows, feed.columns, keep=["month_start"])
 
-    def is_of_kind(kind: str) -> Column:
-        names = [f"{feed.name}.{name}" for feed in raw for name in feed.columns_of_kind(kind)]
-        return F.concat_ws(".", "feed", "column_name").isin(names)
+    def fails(kind: str, parsed: Column) -> Column:
+        is_of_kind = F.array_contains(by_feed({feed: feed.columns_of_kind(kind) for feed in raw}), F.col("column_name"))
+        return F.when(is_of_kind, text.isNotNull() & parsed.isNull())
 
-    gives_null = F.when(is_of_kind(NUMBER), parse_number(text).isNull()).when(is_of_kind(DATE), parse_date(text).isNull())
+    is_unreadable = F.coalesce(fails(NUMBER, parse_number(text)), fails(DATE, parse_date(text)))
     return (
         union_all(map(monthly_cells, raw))
         .groupBy(*column, text)
@@ -89,7 +115,7 @@ def column_profile(raw: RawRows) -> DataFrame:
             F.sum(text.isNull().cast("int") * copies).alias("null_rows"),
             F.count(text).alias("distinct_values"),
             F.max(F.length(text)).alias("max_length"),
-            F.sum(gives_null.cast("int") * text.isNotNull().cast("int") * copies).alias("unreadable_rows"),
+            F.sum(is_unreadable.cast("int") * copies).alias("unreadable_rows"),
         )
     )
 

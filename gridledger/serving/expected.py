@@ -45,7 +45,8 @@ def _net_changes(states: str, key: str) -> str:
         steps,
         f"""
         SELECT load_ts, 'update_preimage' AS change_type, * EXCLUDE (load_ts) FROM gone
-        UNION ALL SELECT load_ts, 'update_postimage', * EXCLUDE (load_ts) FROM come SEMI JOIN gone USING (load_ts, {key})
+        UNION ALL SELECT load_ts, 'update_postimage', * EXCLUDE (load_ts)
+        FROM come SEMI JOIN gone USING (load_ts, {key})
         UNION ALL SELECT load_ts, 'insert', * EXCLUDE (load_ts) FROM come ANTI JOIN gone USING (load_ts, {key})""",
     )
 

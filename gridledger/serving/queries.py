@@ -20,7 +20,7 @@ from gridledger.serving.past import feeders_at, publish_der_changes, publish_fee
 from gridledger.serving.publish import STORED_FEEDER_SCHEMA, rebuild_current_state, write_der_by_feeder, write_feeder
 from gridledger.serving.replica import sync_replica
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, FEEDER_SCHEMA, feeder_rows, with_der_totals, with_freshness
-from gridledger.sources.dataset import read_feeds
+from gridledger.sources.dataset import load_stamps, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
 
 DEFAULT_CIRCUIT_ID = "0015838"
@@ -57,7 +57,8 @@ def platinum_feeder(spark: SparkSession, data_dir: str) -> DataFrame:
 def platinum_der_by_feeder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The stored DER table: the current state of installed and planned DER together, laid out by feeder."""
     env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
-    current = all_der(*(replay_current(entity.only_tracked(), raw) for entity in DER_ENTITIES))
+    stamps = load_stamps(raw)
+    current = all_der(*(replay_current(entity.only_tracked(), raw, stamps) for entity in DER_ENTITIES))
     env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
     write_der_by_feeder(env, flag_version_links(current, circuits_in_feeds(raw)), files)
     return env.der_by_feeder.read()

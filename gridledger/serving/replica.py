@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
 from gridledger.history.changes import PREIMAGE, ChangeFeed
+from gridledger.operators.lookup import restrict
 from gridledger.serving.past import publish_der_changes
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY
 from gridledger.tables.keyed import KeyedTable
@@ -28,7 +29,7 @@ def apply_load(replica: KeyedTable, feed: ChangeFeed, load_ts: datetime) -> None
     if replica.has_reached(load_ts.isoformat()):
         return
     rows = _as_first_write(feed.of_load(load_ts).where(F.col("change_type") != PREIMAGE))
-    earlier = replica.read(only=rows.select(*DER_KEY)).select(
+    earlier = restrict(replica.read(), rows.select(*DER_KEY)).select(
         *DER_KEY, F.struct("upsert_count", "first_synced_at").alias("earlier")
     )
     updated = rows.join(earlier, DER_KEY, "left").withColumns(

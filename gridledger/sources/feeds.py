@@ -88,6 +88,12 @@ class Feed:
 
 RawRows = Mapping[Feed, DataFrame]
 
+
+def by_feed(names: Mapping[Feed, Iterable[str]]) -> Column:
+    """The array of names that goes with each row's ``feed``."""
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(list(its))) for feed, its in names.items()))
+
+
 # U1's one MW column per technology, with the canonical name of the technology.
 TECHNOLOGY_COLUMNS = {
     "solarpv": "SOLAR",

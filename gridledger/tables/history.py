@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.periods import instant
-from gridledger.operators.frames import clustered, fit_schema
+from gridledger.operators.frames import fit_schema
 from gridledger.operators.versions import ends_after
 from gridledger.runtime.files import Folder
 from gridledger.tables.table import Part, Table
@@ -50,11 +50,16 @@ class HistoryTable(Table):
 
         Both kinds are written by one job and published by one marker, so no reader sees a key closed but not
         yet reopened. ``row_hash`` is computed last, so that digests, which do not compress, are never shuffled.
+
+        Rows with one value of the first ``layout`` column go to one file, unless they are too many for it, and each
+        file is sorted so that a lookup skips all other pages. Range partitioning would run the merge twice, once
+        for its sample.
         """
         base = self.snapshot()
         state = F.when(F.col("is_current"), OPEN).otherwise(CLOSED)
-        rows = clustered(fit_schema(versions, base.schema).withColumn("state", state), ["state", *layout])
-        folder = self._write(rows.withColumn("row_hash", row_hash), partition_by="state")
+        rows = fit_schema(versions, base.schema).hint("rebalance", layout[0]).withColumn("state", state)
+        rows = rows.sortWithinPartitions("state", *layout).withColumn("row_hash", row_hash)
+        folder = self._write(rows, partition_by="state")
 
         written = Folder(self.spark, self.path)
         added = (

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridledger.functions.records import fields_of
+from gridledger.operators.frames import union_all
 from gridledger.operators.latest import latest_per_key, supersede
-from gridledger.operators.lookup import prefilter, restrict
+from gridledger.operators.lookup import lookup, prefilter, restrict
 from gridledger.tables.table import Audit, Part, Snapshot, Table
 
 MAX_PARTS = 8
@@ -32,18 +34,8 @@ class KeyedTable(Table):
     def declare(self, schema: StructType) -> None:
         super().declare(StructType([*schema]).add("_removed", "boolean").add("_write", "long"))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a row of ``only``. The others are dropped before parts are merged."""
-        snapshot = self.snapshot()
-        stored = self.scan(snapshot)
-        if only is None:
-            rows = self._merged(snapshot, stored)
-        elif len(snapshot.parts) == 1 or set(only.columns) <= set(self.keys):
-            rows = self._merged(snapshot, restrict(stored, only))
-        else:
-            ever_matched = restrict(stored, only).select(*self.keys)
-            rows = restrict(self._merged(snapshot, restrict(stored, ever_matched)), only)
-        return rows.select(*(name for name in snapshot.schema.names if name not in ("_write", "_removed")))
+    def read(self) -> DataFrame:
+        return self._merged(self.snapshot()).drop("_write", "_removed")
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -62,11 +54,10 @@ class KeyedTable(Table):
             return
         values = [name for name in rows.columns if name not in self.keys]
         old, new = F.col("old"), F.col("new")
-        both = rows.select(*self.keys, F.struct(*values).alias("new")).unionByName(
-            self.read(only=groups).select(*self.keys, F.struct(*values).alias("old")), allowMissingColumns=True
-        )
+        sides = {"old": restrict(self.read(), groups), "new": rows}
         differences = (
-            both.groupBy(*self.keys)
+            union_all(side.select(*self.keys, F.struct(*values).alias(name)) for name, side in sides.items())
+            .groupBy(*self.keys)
             .agg(F.max(old).alias("old"), F.max(new).alias("new"))
             .where(~old.eqNullSafe(new))
             .select(*self.keys, F.coalesce(new, old).alias("row"), new.isNull().alias("_removed"))
@@ -76,13 +67,18 @@ class KeyedTable(Table):
     def _add_part(self, base: Snapshot, rows: DataFrame, **notes: Any) -> None:
         parts = base.parts
         if len(parts) >= MAX_PARTS:
-            parts = (Part(self._write(self._merged(base, self.scan(base)))),)
+            parts = (Part(self._write(self._merged(base))),)
         rows = rows.withColumn("_write", F.lit(base.number + 1).cast("bigint"))
         self._publish(replace(base, schema=rows.schema), [*parts, Part(self._write(rows))], **notes)
 
-    def _merged(self, snapshot: Snapshot, stored: DataFrame) -> DataFrame:
-        latest = latest_per_key(stored, self.keys, ["_write"]) if len(snapshot.parts) > 1 else stored
-        return latest.where(~F.col("_removed"))
+    def _merged(self, snapshot: Snapshot) -> DataFrame:
+        """The first part holds most rows. It is only filtered by the later ones, with no shuffle if they are small."""
+        rows = self.scan(snapshot, snapshot.parts[:1])
+        if later := snapshot.parts[1:]:
+            updates = self.scan(snapshot, later)
+            untouched = lookup(rows, updates.select(*self.keys), self.keys, "left_anti")
+            rows = untouched.unionByName(latest_per_key(updates, self.keys, ["_write"]) if len(later) > 1 else updates)
+        return rows.where(~F.col("_removed"))
 
 
 class WinningRows(KeyedTable):
@@ -107,16 +103,16 @@ class WinningRows(KeyedTable):
             outcome = supersede(rivals, rows, self.keys, order).where(~before.eqNullSafe(after))
 
         def watched_in(row: Column) -> Column:
-            return F.when(row.isNotNull(), F.struct(*(row[name].alias(name) for name in watched)))
+            return F.when(row.isNotNull(), fields_of(row, watched))
 
         change = F.struct(F.lit(base.number + 1).cast("bigint").alias("write"), watched_in(before).alias("before"))
         changed = F.when(~watched_in(before).eqNullSafe(watched_in(after)), change).alias("_change")
         self._add_part(base, outcome.select(*self.keys, "after.*", changed, F.lit(False).alias("_removed")), **notes)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The winners, with ``is_changed`` for those that the last offer changed."""
         is_changed = F.col("_change.write").eqNullSafe(self.snapshot().number)
-        return super().read(only).withColumn("is_changed", is_changed).drop("_change")
+        return super().read().withColumn("is_changed", is_changed).drop("_change")
 
     def changes(self) -> DataFrame:
         """The rows that the last offer changed, with ``before``: their earlier watched values, null for a new key."""

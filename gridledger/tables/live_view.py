@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.operators.lookup import restrict
 from gridledger.tables.keyed import KeyedTable, WinningRows
 
 
@@ -20,8 +21,8 @@ from gridledger.tables.keyed import KeyedTable, WinningRows
 class LiveView:
     """Of the arriving rows with one key of ``facts``, that with the greatest ``precedence`` is the fact.
 
-    ``compute`` turns all facts of some values of ``group`` into those groups' rows of ``table``. It reads no columns
-    other than the key and the ``watched`` ones. With ``retracts``, a row that it no longer returns is removed.
+    ``compute`` turns all facts of some values of ``group`` into those groups' rows of ``table``. It is run again
+    only where a ``watched`` column changes. With ``retracts``, a row that it no longer returns is removed.
     """
 
     facts: WinningRows
@@ -40,8 +41,8 @@ class LiveView:
         if not self.facts.has_reached(position):
             self.facts.offer(rows, self.precedence, self.watched, position=position)
         if not self.table.has_reached(position):
-            groups = self._changed_groups()
-            derived = self.compute(self.facts.read(only=groups))
+            facts, groups = self.facts.read(), self._changed_groups()
+            derived = self.compute(restrict(facts, groups) if self.table.exists() else facts)
             if self.retracts:
                 self.table.replace_groups(groups, derived, position=position)
             else:
