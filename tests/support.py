@@ -4,13 +4,80 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gridledger.environment import Environment
+from gridledger.sources.feeds import Feed
+
+
+def at(text: str) -> datetime:
+    """The UTC instant that an ISO date or time spells."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def raw_row(feed: Feed, ingested: str, *leading: str | None, **named: str | None) -> tuple:
+    """A raw row with its first columns given in order and others by name. The rest are null."""
+    audit = {"_source_file": f"{feed.name}_{ingested}.csv", "_batch_id": f"{at(ingested):%Y%m%d%H%M%S}"}
+    values = {**audit, "_ingested_at": at(ingested), **dict(zip(feed.columns, leading)), **named}
+    assert set(values) <= set(feed.schema.names)
+    return tuple(values.get(name) for name in feed.schema.names)
+
+
+def raw_frame(spark: SparkSession, feed: Feed, *rows: tuple) -> DataFrame:
+    """Raw rows, each given as its ingest time followed by its first columns."""
+    return frame(spark, feed.schema, (raw_row(feed, *row) for row in rows))
+
+
+def add_raw(env: Environment, feed: Feed, *rows: tuple) -> None:
+    env.raw(feed).append(raw_frame(env.spark, feed, *rows).coalesce(1))
+
+
+def drop_file(env: Environment, feed: Feed, name: str, text: str) -> Path:
+    """Put a file into the feed's landing folder, as a utility would."""
+    path = Path(env.landing(feed), name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return path
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended with."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
