@@ -51,7 +51,7 @@ EDITS = (
 )
 
 ODD_FILES = {
-    ("u2_circuits", "blank first + 100% Ω.csv", "2025-05-09"): ["", "  ", "\ufeff Master_CDF ,COLOR", "N1,red", ",", "N2"],
+    ("u2_circuits", "blank + 100% Ω.csv", "2025-05-09"): ["", "  ", "\ufeff Master_CDF ,COLOR", "N1,red", ",", "N2"],
     ("u2_circuits", "repeats.csv", "2025-06-09"): ["color,master_cdf,Color,x.y,X.Y,,_own", "a,N3,b,c,d,e,f,g,,h"],
     ("u2_circuits", "_header only.csv", "2025-05-10"): ["master_cdf,Never Filled"],
     ("u1_circuits", "nothing.csv", "2025-05-10"): [""],

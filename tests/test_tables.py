@@ -110,7 +110,8 @@ def test_reading_a_month_opens_only_the_parts_that_hold_it(env):
 
 def test_adopted_data_is_read_in_place_once_and_under_clean_names(spark, env, tmp_path):
     rows, path = raw_frame(spark, U2_CIRCUITS, ("2025-01-05", "C1", "13.2")), str(tmp_path / "existing")
-    rows.withColumnsRenamed({"master_cdf": "\ufeff Master_CDF", "feeder_voltage": "feeder_voltage "}).write.parquet(path)
+    as_delivered = {"master_cdf": "\ufeff Master_CDF", "feeder_voltage": "feeder_voltage "}
+    rows.withColumnsRenamed(as_delivered).write.parquet(path)
     raw = env.raw(U2_CIRCUITS)
     raw.adopt(path)
     raw.adopt(path)
