@@ -8,16 +8,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from gridledger.conform.entities import ENTITIES
+from gridledger.conform.crosswalk import EDIT_SCHEMA
+from gridledger.conform.entities import DER_ENTITIES, ENTITIES
 from gridledger.environment import Environment
 from gridledger.history.changes import publish_history_changes
-from gridledger.history.loads import run_loads
+from gridledger.history.loads import revise_crosswalk, run_loads
 from gridledger.ingest.loader import Ingest
 from gridledger.plans.bootstrap import adopt_dataset, set_up
 from gridledger.plans.refresh import by_clock, by_month, monitor, refresh, serve
+from gridledger.quality.dangling import repair_links
 from gridledger.runtime.session import build_session
 from gridledger.serving.lookups import THRESHOLD_MW, der_on_feeder, feeders_over
 from gridledger.serving.past import publish_der_changes, publish_feeder_changes
+from gridledger.serving.replica import sync_replica
+from gridledger.streaming.inbox import forward_raw_rows
+from gridledger.streaming.jobs import follow_all
 
 Command = Callable[[Environment, Namespace], object]
 
@@ -61,6 +66,11 @@ def build_parser() -> ArgumentParser:
     add("serve", lambda env, _: serve(env), "rebuild and check the current-state and serving tables")
     add("monitor", lambda env, _: monitor(env), "rebuild the quality snapshot and quarantine rows without an id")
     add("publish-changes", _publish_changes, "bring the change feeds of history and serving tables up to date")
+    add("sync-replica", lambda env, _: sync_replica(env), "upsert changed DER into the application's copy")
+    add("stream", _stream, "pass the new raw rows through the streaming jobs")
+    add("repair-links", _repair_links, "serve DER with link flags judged by today's circuits, until the next load")
+    revise = add("revise-crosswalk", _revise_crosswalk, "edit the crosswalk; the next load retypes the DER")
+    revise.add_argument("edits", help="CSV file of edit_id, source_utility, der_type_source, der_type_canonical")
     add("unused-folders", _list_unused_folders, "list the folders of superseded and failed writes")
 
     over = add("feeders-over", _show_feeders, "show the feeders above a hosting capacity", shown)
@@ -85,8 +95,24 @@ def _publish_changes(env: Environment, _: Namespace) -> None:
     publish_der_changes(env)
 
 
+def _stream(env: Environment, _: Namespace) -> None:
+    forward_raw_rows(env)
+    follow_all(env)
+
+
+def _repair_links(env: Environment, _: Namespace) -> None:
+    for entity in DER_ENTITIES:
+        repair_links(env, entity)
+    serve(env)
+
+
+def _revise_crosswalk(env: Environment, options: Namespace) -> None:
+    edits = env.spark.read.csv(options.edits, EDIT_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+    revise_crosswalk(env, edits)
+
+
 def _list_unused_folders(env: Environment, _: Namespace) -> None:
-    for table in env.stored_tables():
+    for table in env.tables().values():
         for folder in table.unused_folders():
             print(folder)
 

@@ -11,6 +11,7 @@ from gridledger.operators.lookup import lookup
 
 CODE = ["source_utility", "der_type_source"]
 CROSSWALK_COLUMNS = [*CODE, "der_type_canonical"]
+EDIT_SCHEMA = "edit_id bigint, source_utility string, der_type_source string, der_type_canonical string"
 FALLBACK_TYPE = "OTHER"
 
 # The type codes each utility is known to use, with their canonical types. Codes match exactly.

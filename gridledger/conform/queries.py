@@ -90,7 +90,8 @@ def content_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, data_dir: str, kind: str, value: Column) -> DataFrame:
     raw = read_feeds(spark, data_dir, (feed for feed in FEEDS if feed.columns_of_kind(kind)))
-    return spellings(raw, kind).select("feed", "column_name", "raw_text", value, "row_count")
+    texts = spellings(raw, [kind]).dropna(subset="raw_text")
+    return texts.select("feed", "column_name", "raw_text", value, "row_count")
 
 
 def _delivery(feed: Feed) -> list[Column]:

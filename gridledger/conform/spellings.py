@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.frames import union_all
-from gridledger.sources.feeds import Feed, RawRows
-
-
-def cells(feed: Feed, rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``feed``, ``column_name`` and ``raw_text`` per raw row and column, beside the ``keep`` columns."""
-    return rows.unpivot(list(keep), list(columns), "column_name", "raw_text").select(feed.label(), "*")
-
-
-def spellings(raw: RawRows, kind: str) -> DataFrame:
-    """Each distinct non-null text of the columns of one kind, with its ``row_count``."""
-    return (
-        union_all(cells(feed, rows, feed.columns_of_kind(kind)) for feed, rows in raw.items())
-        .where(F.col("raw_text").isNotNull())
-        .groupBy("feed", "column_name", "raw_text")
-        .agg(F.count("*").alias("row_count"))
-    )
+from gridledger.sources.feeds import RawRows
+
+
+def spellings(raw: RawRows, kinds: Collection[str], *per: Column) -> DataFrame:
+    """The ``row_count`` of each ``raw_text``, null included, by ``feed``, ``column_name``, ``kind`` and ``per``.
+
+    Columns go by number while the cells are counted, as their names are longer than most of their values.
+    """
+    columns, cells = [], []
+    for feed, rows in raw.items():
+        if names := [name for name, kind in feed.kinds.items() if kind in kinds]:
+            unpacked = rows.select(*per, F.posexplode(F.array(*names)).alias("column_no", "raw_text"))
+            cells.append(unpacked.withColumn("column_no", F.col("column_no") + len(columns)))
+            columns += [(feed.name, name, feed.kinds[name]) for name in names]
+    counted = union_all(cells).groupBy(*cells[0].columns).agg(F.count("*").alias("row_count"))
+    labels = (F.lit(list(values))[F.col("column_no")] for values in zip(*columns))
+    return counted.withColumns(dict(zip(("feed", "column_name", "kind"), labels))).drop("column_no")

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from gridledger.conform.entities import ENTITIES, Entity
+from gridledger.conform.entities import Entity
 from gridledger.runtime.files import Folder
 from gridledger.runtime.scratch import scratch_folder
 from gridledger.sources.feeds import FEEDS, Feed
@@ -92,27 +92,19 @@ class Environment:
         """One stamp for each month in which any of the feeds has raw rows, in order."""
         return sorted({stamp for feed in feeds for stamp in self.raw(feed).load_stamps()})
 
-    def named_tables(self) -> dict[str, Table]:
-        """Those tables of the recurring job that exist, by the names under which SQL knows them."""
-        tables = {
-            **{f"raw_{feed.name}": self.raw(feed) for feed in FEEDS},
-            **{f"history_{entity.name}": self.history(entity) for entity in ENTITIES},
-            **{f"current_{entity.name}": self.current(entity) for entity in ENTITIES},
-            "der_type_crosswalk": self.crosswalk,
-            "feeder": self.feeder,
-            "der_by_feeder": self.der_by_feeder,
-            "data_quality": self.data_quality,
-            "quarantine": self.quarantine,
-        }
-        return {name: table for name, table in tables.items() if table.exists()}
-
-    def stored_tables(self) -> list[Table]:
-        """Every table in a layer's folder, the jobs' working state included."""
-        layers = Folder(self.spark, self.root).names()
-        names = (f"{layer}/{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names())
-        return [table for table in map(self.table, names) if table.exists()]
+    def tables(self) -> dict[str, Table]:
+        """Every table that exists, by its layer and name joined by an underscore."""
+        found = {}
+        for layer in Folder(self.spark, self.root).names():
+            for name in Folder(self.spark, f"{self.root}/{layer}").names():
+                table = self.table(f"{layer}/{name}")
+                if keys := table.note("keys"):
+                    table = self.keyed_table(f"{layer}/{name}", keys)
+                found[f"{layer}_{name}"] = table
+        found.update({f"raw_{feed.name}": self.raw(feed) for feed in FEEDS})
+        return {name: table for name, table in found.items() if table.exists()}
 
     def register_views(self) -> None:
         """Make the tables, as they stand now, available to ``spark.sql``."""
-        for name, table in self.named_tables().items():
-            table.read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(f"`{name}`")

@@ -26,7 +26,7 @@ from gridledger.history import reports
 from gridledger.history.changes import publish_history_changes
 from gridledger.history.full_exports import merge_exports
 from gridledger.history.integrity import audit_history
-from gridledger.history.loads import backfill, revise_crosswalk, run_load
+from gridledger.history.loads import backfill, revise_crosswalk, run_load, run_loads
 from gridledger.history.merge import replay_history
 from gridledger.history.segment_rollup import segment_rollup, segment_updates
 from gridledger.operators.frames import union_all
@@ -154,7 +154,7 @@ def _newest_load_merged(spark: SparkSession, data_dir: str) -> Environment:
     """Fill the histories with the past loads, then run the newest one by itself, as the recurring job would."""
     env = open_dataset(spark, data_dir)
     earlier, newest = split_last(env.load_stamps())
-    backfill(env, earlier)
+    run_loads(env, earlier)
     run_load(env, newest)
     return env
 

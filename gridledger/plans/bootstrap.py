@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from gridledger.conform.crosswalk import standard_crosswalk
 from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.environment import Environment
 from gridledger.history.loads import backfill
-from gridledger.runtime.concurrency import run_each
+from gridledger.runtime.concurrency import run_each, run_together
 from gridledger.runtime.files import Folder
 from gridledger.serving.publish import STORED_FEEDER_SCHEMA
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA
@@ -26,7 +27,7 @@ def set_up(env: Environment, entities: Iterable[Entity] = ENTITIES, reset_crossw
     """
     for feed in FEEDS:
         Folder(env.spark, env.landing(feed)).create()
-        env.raw(feed).declare(feed.schema)
+    _declare_raw_tables(env)
     for entity in entities:
         env.history(entity).declare(entity.history_schema)
     env.feeder.declare(STORED_FEEDER_SCHEMA)
@@ -40,16 +41,23 @@ def adopt_dataset(env: Environment, data_dir: str, feeds: Iterable[Feed] = FEEDS
     run_each(env.spark, lambda feed: env.raw(feed).adopt(table_path(data_dir, feed.name)), feeds)
 
 
-def open_dataset(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Environment:
+def open_dataset(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS, entities: Sequence[Entity] = ENTITIES
+) -> Environment:
     """A temporary environment that is set up and has a dataset folder's feed tables as its raw layer."""
     env = Environment.temporary(spark)
-    set_up(env)
-    adopt_dataset(env, data_dir, feeds)
+    _declare_raw_tables(env)
+    run_together(spark, partial(adopt_dataset, env, data_dir, feeds), partial(set_up, env, entities))
     return env
 
 
-def load_dataset(spark: SparkSession, data_dir: str) -> Environment:
-    """``open_dataset``, with all monthly loads merged into the histories."""
-    env = open_dataset(spark, data_dir)
-    backfill(env, env.load_stamps())
+def load_dataset(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Environment:
+    """``open_dataset``, with all monthly loads merged into the histories of ``entities``."""
+    env = open_dataset(spark, data_dir, entities=entities)
+    backfill(env, env.load_stamps(), entities)
     return env
+
+
+def _declare_raw_tables(env: Environment) -> None:
+    for feed in FEEDS:
+        env.raw(feed).declare(feed.schema)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.conform.spellings import cells
+from gridledger.conform.spellings import spellings
 from gridledger.functions.parsing import parse_date, parse_number
 from gridledger.functions.periods import month_start
 from gridledger.operators.frames import constant_rows, union_all
 from gridledger.operators.lookup import lookup
 from gridledger.operators.running import running_total
 from gridledger.runtime.scratch import materialize
-from gridledger.sources.feeds import DATE, NUMBER, Feed, RawRows, by_feed
+from gridledger.sources.feeds import DATE, NUMBER, TEXT, Feed, RawRows, by_feed
 
 KEY = ["record_id", "section_id"]
 FILE = ["feed", "source_file", "ingested_at"]
@@ -94,28 +94,17 @@ def rescued_fields(raw: RawRows) -> DataFrame:
 
 def column_profile(raw: RawRows) -> DataFrame:
     """Nulls, distinct texts, the longest text and unreadable values of every raw column, month by month."""
-    column, text, copies = ["feed", "column_name", "month_start"], F.col("raw_text"), F.col("count")
-
-    def monthly_cells(feed: Feed) -> DataFrame:
-        rows = raw[feed].withColumn("month_start", month_start(F.col("_ingested_at")))
-        return cells(feed, rows, feed.columns, keep=["month_start"])
-
-    def fails(kind: str, parsed: Column) -> Column:
-        is_of_kind = F.array_contains(by_feed({feed: feed.columns_of_kind(kind) for feed in raw}), F.col("column_name"))
-        return F.when(is_of_kind, text.isNotNull() & parsed.isNull())
-
-    is_unreadable = F.coalesce(fails(NUMBER, parse_number(text)), fails(DATE, parse_date(text)))
+    text, kind, rows = F.col("raw_text"), F.col("kind"), F.col("row_count")
+    gives_null = F.when(kind == NUMBER, parse_number(text).isNull()).when(kind == DATE, parse_date(text).isNull())
     return (
-        union_all(map(monthly_cells, raw))
-        .groupBy(*column, text)
-        .count()
-        .groupBy(*column)
+        spellings(raw, [TEXT, NUMBER, DATE], month_start(F.col("_ingested_at")).alias("month_start"))
+        .groupBy("feed", "column_name", "month_start")
         .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(text.isNull().cast("int") * copies).alias("null_rows"),
+            F.sum(rows).alias("row_count"),
+            F.sum(text.isNull().cast("int") * rows).alias("null_rows"),
             F.count(text).alias("distinct_values"),
             F.max(F.length(text)).alias("max_length"),
-            F.sum(is_unreadable.cast("int") * copies).alias("unreadable_rows"),
+            F.sum(gives_null.cast("int") * text.isNotNull().cast("int") * rows).alias("unreadable_rows"),
         )
     )
 

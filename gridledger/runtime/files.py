@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,22 +46,22 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden path, then give it its name, so that readers see it whole or not at all."""
         target, draft = self._child(name), self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        write(draft.toString())
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job in the meantime")
 
+    def publish_text(self, name: str, text: str) -> None:
+        def write(path: str) -> None:
+            with closing(self._fs.create(self._path_class(path), False)) as stream:
+                stream.write(bytearray(text.encode()))
+
+        self.publish(name, write)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -30,6 +30,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gridledger").config(map=chosen).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application that differs in ``settings``, which leaves other jobs unaffected."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Decorator that keeps a large expression for the life of the application.
 

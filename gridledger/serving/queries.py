@@ -26,6 +26,8 @@ from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
 DEFAULT_CIRCUIT_ID = "0015838"
 DEFAULT_MOMENT = datetime(2025, 3, 15, tzinfo=UTC)
 MIN_LAYOUT_FILES = 8
+# The DER entities with all their versions, but without the columns that no serving table shows.
+SERVED_DER = [entity.only(*entity.tracked, LINK) for entity in DER_ENTITIES]
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +120,18 @@ def feeder_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_
 
 def feeder_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """The net changes that each load after ``since`` made to the feeder table."""
-    return publish_feeder_changes(load_dataset(spark, data_dir)).since(since)
+    env = load_dataset(spark, data_dir, [CIRCUIT.only_tracked(), *SERVED_DER])
+    return publish_feeder_changes(env).since(since)
 
 
 def der_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """The net changes that each load after ``since`` made to the DER table."""
-    return publish_der_changes(load_dataset(spark, data_dir)).since(since)
+    return publish_der_changes(load_dataset(spark, data_dir, SERVED_DER)).since(since)
 
 
 def serving_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's copy of the DER table after upserting each load's changes, with how often a row was written."""
-    return sync_replica(load_dataset(spark, data_dir)).read()
+    return sync_replica(load_dataset(spark, data_dir, SERVED_DER)).read()
 
 
 def _capacities(raw: RawRows) -> DataFrame:

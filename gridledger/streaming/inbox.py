@@ -1,8 +1,8 @@
-"""Raw rows as streams, and replaying stored raw tables through a streaming job."""
+"""Raw rows as streams. They reach a feed's inbox from its raw table, or from any other stored rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
 from gridledger.runtime.concurrency import run_each
-from gridledger.sources.feeds import Feed, RawRows
+from gridledger.runtime.files import Folder
+from gridledger.sources.feeds import FEEDS, Feed, RawRows
 from gridledger.streaming.runner import file_stream
 
 Result = TypeVar("Result")
@@ -24,9 +25,24 @@ def arrivals(env: Environment, feed: Feed) -> DataFrame:
     return file_stream(env.spark, env.inbox(feed), "parquet", feed.schema)
 
 
-def deliver(env: Environment, raw: RawRows) -> None:
-    """Put raw rows into their feeds' inboxes."""
-    run_each(env.spark, lambda feed: raw[feed].write.mode("append").parquet(env.inbox(feed)), raw)
+def deliver(env: Environment, name: str, raw: RawRows) -> None:
+    """Put raw rows into their feeds' inboxes, except where a delivery of that name has been made before."""
+
+    def deliver_to(feed: Feed) -> None:
+        inbox = Folder(env.spark, env.inbox(feed))
+        if not inbox.contains(name):
+            inbox.publish(name, raw[feed].write.parquet)
+
+    run_each(env.spark, deliver_to, raw)
+
+
+def forward_raw_rows(env: Environment, feeds: Iterable[Feed] = FEEDS) -> None:
+    """Deliver whatever the ingest has stored since this was last done."""
+    for feed in feeds:
+        table = env.raw(feed)
+        snapshot = table.snapshot()
+        for number, part in enumerate(snapshot.parts):
+            deliver(env, f"raw-{number}", {feed: table.scan(snapshot, [part])})
 
 
 def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result]) -> Result:
@@ -36,7 +52,7 @@ def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result])
     corrections, most of which are then older than rows it has already processed.
     """
     is_regular = F.dayofmonth("_ingested_at") <= LAST_EXPORT_DAY
-    deliver(env, {feed: rows.where(is_regular) for feed, rows in raw.items()})
+    deliver(env, "exports", {feed: rows.where(is_regular) for feed, rows in raw.items()})
     job(env)
-    deliver(env, {feed: rows.where(~is_regular) for feed, rows in raw.items()})
+    deliver(env, "corrections", {feed: rows.where(~is_regular) for feed, rows in raw.items()})
     return job(env)

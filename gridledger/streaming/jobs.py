@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from gridledger.operators.frames import union_all
 from gridledger.operators.latest import unseen_rows
 from gridledger.operators.lookup import lookup
 from gridledger.operators.versions import dense_changes
+from gridledger.runtime.concurrency import run_together
+from gridledger.runtime.session import sibling_session
 from gridledger.serving.lookups import THRESHOLD_MW
 from gridledger.serving.rows import DER_KEY, der_totals
 from gridledger.sources.feeds import CIRCUIT_FEEDS, FEEDS, INSTALLED_FEEDS, U1_CIRCUITS, U2_CIRCUITS, Feed
@@ -29,6 +33,25 @@ from gridledger.tables.keyed import KeyedTable
 from gridledger.tables.live_view import LiveView
 from gridledger.tables.table import Table
 
+# A stream opens one state store per shuffle partition, of which a large cluster has thousands.
+METRICS_STATE_STORES = 1
+
+
+def follow_all(env: Environment) -> None:
+    """Run every job side by side, with the environment's crosswalk and its current circuits."""
+    crosswalk, circuits = env.crosswalk.read(), env.history(CIRCUIT).current()
+    jobs = (
+        follow_circuit_rollup,
+        partial(follow_queue_history, crosswalk=crosswalk),
+        follow_der_totals,
+        follow_threshold_crossings,
+        follow_circuit_links,
+        follow_feed_metrics,
+        partial(follow_enriched_der, circuits=circuits, crosswalk=crosswalk),
+        follow_new_content,
+    )
+    run_together(env.spark, *(partial(job, env) for job in jobs))
+
 
 def follow_circuit_rollup(env: Environment) -> KeyedTable:
     """U1's circuits, rolled up from the latest row of each segment."""
@@ -143,6 +166,7 @@ def follow_feed_metrics(env: Environment) -> KeyedTable:
 
     There is no watermark, so a late row still counts in its own day. The state is one row per feed and day.
     """
+    env = replace(env, spark=sibling_session(env.spark, {"spark.sql.shuffle.partitions": str(METRICS_STATE_STORES)}))
 
     def defects(feed: Feed) -> DataFrame:
         return arrivals(env, feed).select(

@@ -69,7 +69,7 @@ class KeyedTable(Table):
         if len(parts) >= MAX_PARTS:
             parts = (Part(self._write(self._merged(base))),)
         rows = rows.withColumn("_write", F.lit(base.number + 1).cast("bigint"))
-        self._publish(replace(base, schema=rows.schema), [*parts, Part(self._write(rows))], **notes)
+        self._publish(replace(base, schema=rows.schema), [*parts, Part(self._write(rows))], keys=self.keys, **notes)
 
     def _merged(self, snapshot: Snapshot) -> DataFrame:
         """The first part holds most rows. It is only filtered by the later ones, with no shuffle if they are small."""

@@ -12,20 +12,26 @@ from gridledger.plans.bootstrap import open_dataset
 from gridledger.plans.drills import DrillStop, stopping_at
 from gridledger.plans.refresh import by_clock, refresh, self_check
 from gridledger.sources.feeds import U2_CIRCUITS, U2_INSTALLED
-from tests.support import assert_rows, at, drop_file
+from tests.support import add_raw, assert_rows, at, drop_file
 
 
 def states(env: Environment) -> dict[str, int]:
-    return {name: table.snapshot().number for name, table in env.named_tables().items()}
+    return {name: table.snapshot().number for name, table in env.tables().items()}
 
 
-def test_two_drops_from_the_command_line(spark, tmp_path, capsys):
-    env = Environment(spark, str(tmp_path))
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command on the environment in the test's folder, and returns what it printed."""
 
-    def run(*arguments: str) -> str:
-        main(["--root", env.root, *arguments], spark)
+    def command(*arguments: str) -> str:
+        main(["--root", str(tmp_path / "env"), *arguments], spark)
         return capsys.readouterr().out
 
+    return command
+
+
+def test_two_drops_from_the_command_line(spark, tmp_path, run):
+    env = Environment(spark, str(tmp_path / "env"))
     run("setup")
     drop_file(env, U2_CIRCUITS, "first.csv", "Master_CDF,feeder_max_hc\nNORTH,9\nSOUTH,3\n,4\n")
     drop_file(env, U2_INSTALLED, "first.csv", "DER_ID,DER_INTERCONNECTION_LOCATION,DER_TYPE\nD1,SOUTH,Solar\n")
@@ -43,11 +49,34 @@ def test_two_drops_from_the_command_line(spark, tmp_path, capsys):
     assert_rows(env.quarantine.read().select("reason"), [("missing_id",)])
 
     unused = run("unused-folders").split()
-    in_use = [file for table in env.stored_tables() for file in table.read().inputFiles()]
+    in_use = [file for table in env.tables().values() for file in table.read().inputFiles()]
     assert unused and all(Path(folder).is_dir() for folder in unused)
     assert not any(folder in file for folder in unused for file in in_use)
 
 
+def test_corrections_from_the_command_line_reach_the_served_der(env, tmp_path, run):
+    add_raw(env, U2_INSTALLED, ("2025-01-05", "waiting", "late", "Solar"), ("2025-01-05", "retyped", None, "Tidal"))
+    run("load", "--by-month")
+    edits = tmp_path / "edits.csv"
+    edits.write_text("edit_id,source_utility,der_type_source,der_type_canonical\n1,U2,Tidal,HYDRO\n")
+    run("revise-crosswalk", str(edits))
+    add_raw(env, U2_CIRCUITS, ("2025-02-05", "late"))
+    run("load", "--by-month")
+    run("repair-links")
+    served = env.der_by_feeder.read().select("der_id", "der_type", "has_valid_circuit_link")
+    assert_rows(served, [("waiting", "SOLAR", True), ("retyped", "HYDRO", False)])
+
+
+def test_raw_rows_reach_the_streaming_jobs_once(env, run):
+    add_raw(env, U2_INSTALLED, ("2025-01-05", "d", "old"))
+    run("stream")
+    add_raw(env, U2_INSTALLED, ("2025-01-05 12:00", "d", "new"))
+    run("stream")
+    env.register_views()
+    assert_rows(env.spark.sql("SELECT circuit_id FROM live_der_totals"), [("new",)])
+    assert_rows(env.spark.sql("SELECT row_count FROM live_feed_metrics"), [(2,)])
+
+
 def test_after_two_failures_every_table_ends_as_after_an_undisturbed_run(spark, awkward_dir):
     calm, env = open_dataset(spark, awkward_dir), open_dataset(spark, awkward_dir)
     outcome = refresh(calm)
@@ -65,9 +94,10 @@ def test_after_two_failures_every_table_ends_as_after_an_undisturbed_run(spark,
 
     before = states(env)
     assert refresh(env) == outcome
-    assert states(env) == {**before, "der_by_feeder": before["der_by_feeder"] + 1}
-    for name, table in calm.named_tables().items():
-        assert_rows(env.named_tables()[name].read(), table.read())
+    assert states(env) == {**before, "serving_der_by_feeder": before["serving_der_by_feeder"] + 1}
+    recovered = env.tables()
+    for name, table in calm.tables().items():
+        assert_rows(recovered[name].read(), table.read())
 
 
 def test_a_load_stamped_by_the_clock_is_finished_under_its_own_stamp(env):
