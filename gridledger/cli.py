@@ -14,6 +14,7 @@ from gridledger.environment import Environment
 from gridledger.history.changes import publish_history_changes
 from gridledger.history.loads import revise_crosswalk, run_loads
 from gridledger.ingest.loader import Ingest
+from gridledger.models.anomalies import suspect_new_files
 from gridledger.plans.bootstrap import adopt_dataset, set_up
 from gridledger.plans.refresh import by_clock, by_month, monitor, refresh, serve
 from gridledger.quality.dangling import repair_links
@@ -62,6 +63,7 @@ def build_parser() -> ArgumentParser:
 
     ingest = add("ingest", lambda env, options: Ingest(env, options.widen).run(), "store the waiting files as raw rows")
     ingest.add_argument("--widen", action="store_true", help="make new header names columns instead of rescuing them")
+    add("screen", _screen, "fail if a file that awaits loading looks stale, truncated or mis-scaled", shown)
     add("load", lambda env, options: run_loads(env, options.stamping(env)), "merge new raw rows into history", stamped)
     add("serve", lambda env, _: serve(env), "rebuild and check the current-state and serving tables")
     add("monitor", lambda env, _: monitor(env), "rebuild the quality snapshot and quarantine rows without an id")
@@ -71,6 +73,7 @@ def build_parser() -> ArgumentParser:
     add("repair-links", _repair_links, "serve DER with link flags judged by today's circuits, until the next load")
     revise = add("revise-crosswalk", _revise_crosswalk, "edit the crosswalk; the next load retypes the DER")
     revise.add_argument("edits", help="CSV file of edit_id, source_utility, der_type_source, der_type_canonical")
+    add("tables", _list_tables, "list the tables with their row counts")
     add("unused-folders", _list_unused_folders, "list the folders of superseded and failed writes")
 
     over = add("feeders-over", _show_feeders, "show the feeders above a hosting capacity", shown)
@@ -88,6 +91,13 @@ def _set_up(env: Environment, options: Namespace) -> None:
         adopt_dataset(env, options.adopt)
 
 
+def _screen(env: Environment, options: Namespace) -> None:
+    suspects = suspect_new_files(env)
+    if not suspects.isEmpty():
+        suspects.show(options.rows, truncate=False)
+        raise SystemExit("some files that await loading do not look like their feed's others")
+
+
 def _publish_changes(env: Environment, _: Namespace) -> None:
     for entity in ENTITIES:
         publish_history_changes(env, entity)
@@ -111,6 +121,11 @@ def _revise_crosswalk(env: Environment, options: Namespace) -> None:
     revise_crosswalk(env, edits)
 
 
+def _list_tables(env: Environment, _: Namespace) -> None:
+    for name, table in env.tables().items():
+        print(f"{name:<36}{table.read().count():>16,} rows  {table.note('comment', '')}")
+
+
 def _list_unused_folders(env: Environment, _: Namespace) -> None:
     for table in env.tables().values():
         for folder in table.unused_folders():

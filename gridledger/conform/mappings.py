@@ -46,7 +46,9 @@ def day(column: str) -> Source:
 
 
 def _technology_mix(*amounts: Column) -> Column:
-    return positive_amounts(dict(zip(TECHNOLOGY_COLUMNS.values(), map(parse_number, amounts))))
+    # Nearly all of these are a plain zero, which need not be parsed to be left out.
+    parsed = (F.when(amount != "0", parse_number(amount)) for amount in amounts)
+    return positive_amounts(dict(zip(TECHNOLOGY_COLUMNS.values(), parsed)))
 
 
 def _total_charges(study: Column, construction: Column) -> Column:

@@ -53,8 +53,8 @@ def batch_label(time: Column) -> Column:
     return F.to_csv(F.struct(time), {"timestampFormat": "yyyyMMddHHmmss", "timeZone": "UTC"})
 
 
-def start_of_month(day: date) -> datetime:
-    return datetime(day.year, day.month, 1, tzinfo=UTC)
+def from_micros(since_epoch: int) -> datetime:
+    return EPOCH + timedelta(microseconds=since_epoch)
 
 
 def start_of_next_month(day: date) -> datetime:
@@ -64,7 +64,8 @@ def start_of_next_month(day: date) -> datetime:
 
 def start_of_load_month(load_ts: datetime) -> datetime:
     """The first instant of the month that a load covers, which is the month of the last instant it sees."""
-    return start_of_month(load_ts.astimezone(UTC) - timedelta(microseconds=1))
+    last_seen = load_ts.astimezone(UTC) - timedelta(microseconds=1)
+    return datetime(last_seen.year, last_seen.month, 1, tzinfo=UTC)
 
 
 def split_last(stamps: Sequence[datetime]) -> tuple[Sequence[datetime], datetime]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,9 @@ from gridledger.history.reports import drop_effect
 from gridledger.operators.frames import union_all
 from gridledger.runtime.concurrency import run_each
 from gridledger.sources.feeds import Feed, RawRows
+from gridledger.tables.history import HistoryTable
 from gridledger.tables.raw import Bookmark
+from gridledger.tables.table import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -64,18 +67,12 @@ def merge_loads(
         log.info("%s: no load to merge", entity.name)
         return
 
-    edition = env.crosswalk.snapshot() if entity.is_der else None
-    rules = {"tracked": list(entity.tracked), "crosswalk": edition and edition.number}
-    # Changed rules can change records that are not delivered again, so then every key is conformed anew.
-    bookmarks = history.note("bookmarks") if history.note("rules") == rules else {}
-
-    raw = {}
-    for feed in entity.feeds:
-        if feed.section:
-            raw[feed] = _segment_rows(env, feed, stamps)
-        else:
-            raw[feed], reached = env.raw(feed).read_since(Bookmark.from_note(bookmarks.get(feed.name)), stamps[-1])
-            bookmarks[feed.name] = reached.to_note()
+    edition = _crosswalk_edition(env, entity)
+    raw, bookmarks = {}, {}
+    for feed, bookmark in _bookmarks(history, entity, edition).items():
+        rows, reached = env.raw(feed).read_since(bookmark, stamps[-1])
+        raw[feed] = _segment_rows(env, feed, stamps) if feed.section else rows
+        bookmarks[feed.name] = reached.to_note()
 
     observed = conform_at(entity, raw, stamps, edition and env.crosswalk.scan(edition))
     versions = merge_versions(entity, history.current(), observed)
@@ -83,10 +80,17 @@ def merge_loads(
         if circuits is None:
             circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
         versions = flag_version_links(versions, circuits)
-    history.advance(versions, stamps, entity.layout, entity.row_hash(), bookmarks=bookmarks, rules=rules)
+    notes = {"bookmarks": bookmarks, "rules": _rules(entity, edition)}
+    history.advance(versions, stamps, entity.layout, entity.row_hash(), **notes)
     log.info("%s: merged %d load(s) up to %s", entity.name, len(stamps), stamps[-1])
 
 
+def is_behind(env: Environment, entity: Entity) -> bool:
+    """Whether another load could change the entity's history. Reads no data."""
+    bookmarks = _bookmarks(env.history(entity), entity, _crosswalk_edition(env, entity))
+    return any(env.raw(feed).has_rows_since(bookmark) for feed, bookmark in bookmarks.items())
+
+
 def load_drop(env: Environment, drop: RawRows, load_ts: datetime) -> DataFrame:
     """Append a drop to the raw tables and run one load. Returns its effect on each entity and utility."""
     before = {entity: env.history(entity).read() for entity in ENTITIES}
@@ -100,6 +104,23 @@ def revise_crosswalk(env: Environment, edits: DataFrame) -> None:
     env.crosswalk.rebuild(apply_edits(env.crosswalk.read(), edits))
 
 
+def _crosswalk_edition(env: Environment, entity: Entity) -> Snapshot | None:
+    return env.crosswalk.snapshot() if entity.is_der else None
+
+
+def _rules(entity: Entity, edition: Snapshot | None) -> dict[str, Any]:
+    return {"tracked": list(entity.tracked), "crosswalk": edition and edition.number}
+
+
+def _bookmarks(history: HistoryTable, entity: Entity, edition: Snapshot | None) -> dict[Feed, Bookmark | None]:
+    """How far the history has read each feed.
+
+    Changed rules can change records that are not delivered again, so then the feeds are read from the start.
+    """
+    notes = history.note("bookmarks") if history.note("rules") == _rules(entity, edition) else {}
+    return {feed: Bookmark.from_note(notes.get(feed.name)) for feed in entity.feeds}
+
+
 def _segment_rows(env: Environment, feed: Feed, stamps: Sequence[datetime]) -> DataFrame:
     """Raw rows that include each segment's latest one at each load, since a segment that is not resent still counts.
 

@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.conform.entities import CIRCUIT
+from gridledger.environment import Environment
 from gridledger.functions.parsing import parse_number
+from gridledger.functions.periods import instant, split_last
 from gridledger.models.features import is_usable
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
 from gridledger.quality.raw_checks import FILE, KEY, keyed_rows
-from gridledger.sources.feeds import Feed, RawRows
+from gridledger.runtime.scratch import materialize
+from gridledger.sources.feeds import FEEDS, Feed, RawRows
 
 DATE_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?"
 
@@ -23,11 +27,26 @@ SIGNIFICANT = 5.0
 # How far from normal it must be as well: half its usual rows, or capacities ten times too large or too small.
 TRUNCATED_SHARE = 0.5
 SCALE_DECADES = 1.0
+# A series in which this share of the keys changes holds corrections, whose number varies by nature.
+CORRECTIONS_SHARE = 0.9
 # The fewest keys from which a file's rates, and the spread of its capacities, say anything about its feed.
 MIN_KNOWN_KEYS = 20
 MIN_RATED_KEYS = 5
 
 
+def screen_files(raw: RawRows) -> DataFrame:
+    """Every file with its flags, judged by what the files of its feed normally look like."""
+    profiles = materialize(profile_files(raw))
+    return flag_files(profiles, *learn_normal(profiles))
+
+
+def suspect_new_files(env: Environment) -> DataFrame:
+    """The flagged files among those ingested since the last load."""
+    files = screen_files({feed: env.raw(feed).read() for feed in FEEDS})
+    _, last_load = split_last(env.history(CIRCUIT).loads())
+    return files.where((F.col("ingested_at") >= instant(last_load)) & (F.col("anomaly_score") >= SIGNIFICANT))
+
+
 def profile_files(raw: RawRows) -> DataFrame:
     """Per file: its rows, how many known keys it changed or took back to their older values, and its magnitude.
 
@@ -66,19 +85,20 @@ def profile_files(raw: RawRows) -> DataFrame:
 
 
 def learn_normal(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What is normal for each feed, and the usual number of rows of each series."""
+    """What is normal for each feed, and the usual number of rows and share of changes of each series."""
 
     def usual_rate(count: str) -> Column:
         return _median(F.when(F.col("known_keys") >= MIN_KNOWN_KEYS, F.try_divide(count, "known_keys")))
 
     feeds = profiles.groupBy("feed").agg(
-        usual_rate("changed_keys").alias("change_rate"),
         usual_rate("reverted_keys").alias("revert_rate"),
         _median(F.col("magnitude")).alias("usual_magnitude"),
         _median(F.when(F.col("rated_keys") >= MIN_RATED_KEYS, F.col("spread"))).alias("usual_spread"),
     )
     # Of two middle values the greater is taken, so that a short file is noticed even next to a single whole one.
-    series = profiles.groupBy("feed", "series").agg((-_median(-F.col("row_count"))).alias("expected_rows"))
+    series = profiles.groupBy("feed", "series").agg(
+        (-_median(-F.col("row_count"))).alias("expected_rows"), usual_rate("changed_keys").alias("change_rate")
+    )
     return feeds, series
 
 
@@ -118,7 +138,8 @@ def _staleness() -> Column:
 
 def _shortness() -> Column:
     rows, expected = F.col("row_count"), F.col("expected_rows")
-    return F.when(rows <= TRUNCATED_SHARE * expected, (expected - rows) / F.sqrt(expected))
+    is_export = F.zeroifnull("change_rate") < CORRECTIONS_SHARE
+    return F.when(is_export & (rows <= TRUNCATED_SHARE * expected), (expected - rows) / F.sqrt(expected))
 
 
 def _scale_error(shift: Column) -> Column:

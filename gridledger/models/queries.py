@@ -10,7 +10,7 @@ from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, INSTALLED_DER, PLA
 from gridledger.conform.records import conform, latest_rows
 from gridledger.environment import Environment
 from gridledger.functions.records import business_key
-from gridledger.models.anomalies import flag_files, learn_normal, profile_files
+from gridledger.models.anomalies import screen_files
 from gridledger.models.predictors import (
     CIRCUIT_INPUTS,
     DerTypeFromTechnology,
@@ -20,7 +20,6 @@ from gridledger.models.predictors import (
 )
 from gridledger.models.training import train_and_score
 from gridledger.operators.lookup import lookup
-from gridledger.runtime.scratch import materialize
 from gridledger.sources.dataset import read_feed, read_feeds
 from gridledger.sources.feeds import CIRCUIT_FEEDS, U1_INSTALLED
 
@@ -54,8 +53,7 @@ def der_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ingested file with flags for being stale, truncated or mis-scaled, judged by its feed's other files."""
-    profiles = materialize(profile_files(read_feeds(spark, data_dir)))
-    return flag_files(profiles, *learn_normal(profiles))
+    return screen_files(read_feeds(spark, data_dir))
 
 
 def _der_with_circuit(spark: SparkSession, data_dir: str, entity: Entity, *further: str) -> DataFrame:

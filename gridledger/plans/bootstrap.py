@@ -29,9 +29,9 @@ def set_up(env: Environment, entities: Iterable[Entity] = ENTITIES, reset_crossw
         Folder(env.spark, env.landing(feed)).create()
     _declare_raw_tables(env)
     for entity in entities:
-        env.history(entity).declare(entity.history_schema)
-    env.feeder.declare(STORED_FEEDER_SCHEMA)
-    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
+        env.history(entity).declare(entity.history_schema, comment=f"Every version of every {entity.name} record")
+    env.feeder.declare(STORED_FEEDER_SCHEMA, comment="One row per feeder, for lookups by hosting capacity")
+    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA, comment="One row per DER, for lookups by circuit id")
     if reset_crosswalk or not env.crosswalk.exists():
         env.crosswalk.rebuild(standard_crosswalk(env.spark).coalesce(1))
 
@@ -60,4 +60,4 @@ def load_dataset(spark: SparkSession, data_dir: str, entities: Sequence[Entity]
 
 def _declare_raw_tables(env: Environment) -> None:
     for feed in FEEDS:
-        env.raw(feed).declare(feed.schema)
+        env.raw(feed).declare(feed.schema, comment=f"Every row as {feed.utility} delivered it")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,15 @@ QUANTILES = {"p50_mw": 0.5, "p90_mw": 0.9, "p99_mw": 0.99}
 # With this many counters a frequent id's count is off by under 0.1% of the rows.
 TRACKED_CIRCUITS = 4096
 HEAVY_SHARE = 0.0075
+# One task merges a group's sketches, one from each scanning task, so a huge input is scanned by no more than these.
+MAX_SCAN_TASKS = 10_000
 
 
 def distinct_keys(raw: RawRows) -> DataFrame:
     """Estimated distinct keys per feed and month, and up to that month. The latter merges the months' sketches."""
     key = F.when(F.col("record_id").isNotNull(), F.xxhash64("record_id", F.col("section_id").isNull(), "section_id"))
     months = (
-        union_all(keyed_rows(feed, rows, _month()) for feed, rows in raw.items())
+        _scanned(keyed_rows(feed, rows, _month()) for feed, rows in raw.items())
         .groupBy("feed", "month_start")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(key, DISTINCT_PRECISION).alias("sketch"))
     )
@@ -39,7 +43,7 @@ def distinct_keys(raw: RawRows) -> DataFrame:
 def rating_quantiles(raw: RawRows) -> DataFrame:
     """The median, 90th and 99th percentile of the delivered DER ratings, per feed, canonical type and month."""
     group, rating = ["feed", "der_type", "month_start"], "nameplate_rating_mw"
-    delivered = union_all(
+    delivered = _scanned(
         typed(entity_of(feed).only("der_type", rating), feed, rows, keep=[feed.label(), _month()])
         for feed, rows in raw.items()
     )
@@ -53,7 +57,7 @@ def heavy_circuits(raw: RawRows) -> DataFrame:
     """Circuit ids that dominate a feed: all with 1% of its rows or more, and none with under 0.5%."""
     frequent = F.call_function("approx_top_k", "circuit_id", F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_CIRCUITS))
     return (
-        union_all(rows.select(feed.label(), F.col(feed.circuit).alias("circuit_id")) for feed, rows in raw.items())
+        _scanned(rows.select(feed.label(), F.col(feed.circuit).alias("circuit_id")) for feed, rows in raw.items())
         .where(F.col("circuit_id").isNotNull())
         .groupBy("feed")
         .agg(F.count("*").alias("feed_rows"), frequent.alias("frequent"))
@@ -63,5 +67,9 @@ def heavy_circuits(raw: RawRows) -> DataFrame:
     )
 
 
+def _scanned(feeds: Iterable[DataFrame]) -> DataFrame:
+    return union_all(rows.coalesce(MAX_SCAN_TASKS) for rows in feeds)
+
+
 def _month() -> Column:
     return month_start(F.col("_ingested_at")).alias("month_start")

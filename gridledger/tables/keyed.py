@@ -31,8 +31,9 @@ class KeyedTable(Table):
         super().__init__(spark, path, before_publish)
         self.keys = list(keys)
 
-    def declare(self, schema: StructType) -> None:
-        super().declare(StructType([*schema]).add("_removed", "boolean").add("_write", "long"))
+    def declare(self, schema: StructType, **notes: Any) -> None:
+        stored = StructType([*schema]).add("_removed", "boolean").add("_write", "long")
+        super().declare(stored, keys=self.keys, **notes)
 
     def read(self) -> DataFrame:
         return self._merged(self.snapshot()).drop("_write", "_removed")

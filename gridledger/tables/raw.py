@@ -1,20 +1,20 @@
-"""The append-only, all-text table of one feed, which knows the months that each of its parts holds."""
+"""The append-only, all-text table of one feed, which knows when the rows of each of its parts were ingested."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.functions.periods import instant, start_of_month, start_of_next_month
+from gridledger.functions.periods import from_micros, instant, month_start, start_of_next_month
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.runtime.files import Folder
-from gridledger.sources.dataset import months_of, with_clean_names
+from gridledger.sources.dataset import with_clean_names
 from gridledger.tables.table import Part, Snapshot, Table
 
 
@@ -54,7 +54,7 @@ class RawTable(Table):
 
     def load_stamps(self) -> set[datetime]:
         """The stamps of the monthly loads that the table's rows call for. Reads no data."""
-        return {start_of_next_month(month) for part in self.snapshot().parts for month in _months(part)}
+        return {start_of_next_month(first) for part in self.snapshot().parts for first, _ in _spans(part)}
 
     def read_between(self, start: datetime | None, end: datetime) -> DataFrame:
         """The rows ingested from ``start``, or from the beginning, up to but not including ``end``."""
@@ -63,35 +63,43 @@ class RawTable(Table):
     def read_since(self, bookmark: Bookmark | None, end: datetime) -> tuple[DataFrame, Bookmark]:
         """The rows ingested from a bookmark's time up to ``end``, and the bookmark to use next time.
 
-        If rows with an earlier ingest time were added after the bookmark was taken, reading starts at their month
-        instead. Either way a key's latest row among those returned is its latest row of all.
+        If rows with an earlier ingest time were added after the bookmark was taken, reading starts at the first
+        of them. Either way a key's latest row among those returned is its latest row of all.
         """
         snapshot, start = self.snapshot(), None
         if bookmark:
             added = snapshot.parts[bookmark.parts :]
-            start = min([bookmark.before, *(start_of_month(month) for part in added for month in _months(part))])
+            start = min([bookmark.before, *(first for part in added for first, _ in _spans(part))])
         return self._between(snapshot, start, end), Bookmark(end, len(snapshot.parts))
 
+    def has_rows_since(self, bookmark: Bookmark | None) -> bool:
+        """Whether there is any row that a reader with this bookmark has not seen. Reads no data."""
+        ends = ((number, last) for number, part in enumerate(self.snapshot().parts) for _, last in _spans(part))
+        return any(not bookmark or number >= bookmark.parts or last >= bookmark.before for number, last in ends)
+
     def read_added(self, parts_seen: int) -> tuple[DataFrame, int]:
         """The rows added after the first ``parts_seen`` parts, and the number of parts to pass next time."""
         snapshot = self.snapshot()
         return self.scan(snapshot, snapshot.parts[parts_seen:]), len(snapshot.parts)
 
     def _between(self, snapshot: Snapshot, start: datetime | None, end: datetime) -> DataFrame:
-        def overlaps(month: date) -> bool:
-            return start_of_month(month) < end and (start is None or start_of_next_month(month) > start)
+        def overlaps(part: Part) -> bool:
+            return any(first < end and (start is None or last >= start) for first, last in _spans(part))
 
-        rows = self.scan(snapshot, (part for part in snapshot.parts if any(map(overlaps, _months(part)))))
+        rows = self.scan(snapshot, filter(overlaps, snapshot.parts))
         rows = rows.where(F.col("_ingested_at") < instant(end))
         return rows.where(F.col("_ingested_at") >= instant(start)) if start else rows
 
     def _labels(self, rows: DataFrame) -> dict[str, Any]:
-        return {"months": [month.isoformat() for month in months_of(rows)]}
+        micros = F.unix_micros("_ingested_at")
+        months = rows.groupBy(month_start(F.col("_ingested_at"))).agg(F.min(micros), F.max(micros))
+        return {"spans": sorted([first, last] for _, first, last in months.collect())}
 
     def _scan_adopted(self, snapshot: Snapshot, part: Part) -> DataFrame:
         rows = self.spark.read.schema(StructType.fromJson(part.labels["schema"])).parquet(part.folder)
         return fit_schema(with_clean_names(rows), snapshot.schema)
 
 
-def _months(part: Part) -> list[date]:
-    return [date.fromisoformat(month) for month in part.labels["months"]]
+def _spans(part: Part) -> list[tuple[datetime, datetime]]:
+    """For each month in which the part has rows, their first and last ingest time."""
+    return [(from_micros(first), from_micros(last)) for first, last in part.labels["spans"]]

@@ -2,12 +2,17 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from gridledger.cli import main
+from gridledger.conform.entities import CIRCUIT
+from gridledger.history.loads import run_load
 from gridledger.models.queries import delivery_anomaly_detection
+from gridledger.plans.bootstrap import open_dataset
 from gridledger.sources.feeds import U2_INSTALLED
 from tests.datasets import write_dataset
-from tests.support import assert_rows, raw_row
+from tests.support import assert_rows, at, raw_row
 
 FLAGS = ("is_stale", "is_truncated", "is_mis_scaled")
 MONTHS = [f"2025-0{month}" for month in range(1, 7)]
@@ -21,7 +26,8 @@ def monthly_exports(random: Random, district: str) -> list[dict[str, float]]:
     return exports
 
 
-def test_planted_faults_are_flagged_and_sound_files_are_not(spark, tmp_path):
+@pytest.fixture
+def data_dir(tmp_path) -> str:
     random = Random(0)
     districts = {name: monthly_exports(random, name) for name in ("north", "south", "east", "west", "centre")}
     districts["north"][5] = districts["north"][4]
@@ -35,7 +41,11 @@ def test_planted_faults_are_flagged_and_sound_files_are_not(spark, tmp_path):
         for key, mw in export.items()
     ]
     odd = [raw_row(U2_INSTALLED, "2025-01-20"), *[raw_row(U2_INSTALLED, "2025-02-20", "x", None, None, "1e999")] * 2]
-    files = delivery_anomaly_detection(spark, write_dataset(tmp_path, {U2_INSTALLED: rows + odd}))
+    return write_dataset(tmp_path, {U2_INSTALLED: rows + odd})
+
+
+def test_planted_faults_are_flagged_and_sound_files_are_not(spark, data_dir):
+    files = delivery_anomaly_detection(spark, data_dir)
     assert files.dropna(subset=[*FLAGS, "anomaly_score"]).count() == 32
     assert_rows(
         files.where(F.greatest(*FLAGS)).select("source_file", *FLAGS),
@@ -46,3 +56,12 @@ def test_planted_faults_are_flagged_and_sound_files_are_not(spark, tmp_path):
             ("west_2025-06.csv", False, False, True),
         ],
     )
+
+
+def test_screening_fails_for_suspect_files_that_are_not_loaded_yet(spark, data_dir, capsys):
+    env = open_dataset(spark, data_dir, [U2_INSTALLED])
+    run_load(env, at("2025-06-01"), [CIRCUIT])
+    with pytest.raises(SystemExit, match="await loading"):
+        main(["--root", env.root, "screen"], spark)
+    shown = capsys.readouterr().out
+    assert "west_2025-06.csv" in shown and "east_2025-03.csv" not in shown

@@ -93,17 +93,22 @@ def test_a_version_lasts_until_a_tracked_value_changes(spark):
     assert_rows(valid_at(versions, days[2]).select("file"), [("c",)])
 
 
-def test_changes_among_dense_rows_equal_those_found_in_one_sweep(spark):
-    random, rows = Random(0), []
+@pytest.mark.parametrize(
+    ("values", "state"),
+    [([1, 1, 2, None], lambda row: row["mw"]), (range(12), lambda row: row["mw"] > 8)],
+    ids=["any change", "crossings"],
+)
+def test_changes_among_dense_rows_equal_those_found_in_one_sweep(spark, values, state):
+    random, rows, expected = Random(0), [], []
     for key, count in {"sparse": 8, "some": 40, "dense": 400}.items():
-        for minute in sorted(random.sample(range(900), count)):
-            rows.append((key, at("2025-01-01") + timedelta(minutes=minute), random.choice([1, 1, 2, None])))
-    expected = []
-    for timeline in grouped(rows):
-        starts = [next(run) for _, run in groupby(timeline, lambda row: row[2])]
-        for before, row, after in zip([None, *starts], starts, [*starts[1:], None]):
-            expected.append((*row, before and before[2], after and after[1]))
-    changes = dense_changes(frame(spark, "key string, effective_from timestamp, mw int", rows), ["key"], ["mw"])
+        times = [at("2025-01-01") + timedelta(minutes=minute) for minute in sorted(random.sample(range(900), count))]
+        readings = random.choices(values, k=count)
+        rows += [(key, time, mw) for time, mw in zip(times, readings)]
+        starts = [next(run) for _, run in groupby(range(count), lambda i: state({"mw": readings[i]}))]
+        for i, following in zip(starts, [*starts[1:], None]):
+            before, end = readings[i - 1] if i else None, times[following] if following else None
+            expected.append((key, times[i], readings[i], before, end))
+    changes = dense_changes(frame(spark, "key string, effective_from timestamp, mw int", rows), ["key"], ["mw"], state)
     assert_rows(changes.select("key", "effective_from", "mw", "previous.mw", "effective_to"), expected)
 
 

@@ -1,5 +1,6 @@
 """The recurring job as a whole, from the command line and after failures."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -41,13 +42,14 @@ def test_two_drops_from_the_command_line(spark, tmp_path, run):
     assert "SOLAR" in run("der-for-feeder", "SOUTH", "--utility", "U2")
 
     drop_file(env, U2_CIRCUITS, "second.csv", "Master_CDF,feeder_max_hc\nSOUTH,12\n")
-    for task in ("ingest", "load", "serve", "monitor", "publish-changes"):
+    for task in ("ingest", "screen", "load", "serve", "monitor", "publish-changes"):
         run(task)
     shown = run("feeders-over", "10")
     assert "SOUTH" in shown and "NORTH" not in shown
     assert "3 versions" in run("sql", "SELECT count(*) || ' versions' AS n FROM history_circuit")
     assert_rows(env.quarantine.read().select("reason"), [("missing_id",)])
 
+    assert re.search(r"serving_feeder +2 rows +One row per feeder", run("tables"))
     unused = run("unused-folders").split()
     in_use = [file for table in env.tables().values() for file in table.read().inputFiles()]
     assert unused and all(Path(folder).is_dir() for folder in unused)
@@ -100,7 +102,7 @@ def test_after_two_failures_every_table_ends_as_after_an_undisturbed_run(spark,
         assert_rows(recovered[name].read(), table.read())
 
 
-def test_a_load_stamped_by_the_clock_is_finished_under_its_own_stamp(env):
+def test_a_load_stamped_by_the_clock_is_finished_under_its_own_stamp_and_an_idle_run_writes_nothing(env):
     drop_file(env, U2_CIRCUITS, "a.csv", "master_cdf\nc\n")
     drop_file(env, U2_INSTALLED, "a.csv", "der_id\nd\n")
     with pytest.raises(DrillStop):
@@ -110,8 +112,13 @@ def test_a_load_stamped_by_the_clock_is_finished_under_its_own_stamp(env):
     assert_rows(env.history(INSTALLED_DER).read().select("effective_from"), [(begun,)])
     assert len({tuple(env.history(entity).loads()) for entity in ENTITIES}) == 1
 
+    finished = states(env)
+    refresh(env, by_clock)
+    assert states(env) == finished
+
 
 def test_the_clock_cannot_follow_a_load_stamped_in_the_future(env):
     run_load(env, at("2999-01-01"), [CIRCUIT])
+    add_raw(env, U2_CIRCUITS, ("2025-01-05", "c"))
     with pytest.raises(ValueError, match="by month"):
         by_clock(env)

@@ -108,6 +108,18 @@ def test_reading_a_month_opens_only_the_parts_that_hold_it(env):
     assert env.load_stamps() == [at("2025-02-01"), at("2025-03-01"), at("2025-04-01")]
 
 
+def test_a_bookmark_skips_parts_already_read_and_notices_backdated_ones(env):
+    raw = env.raw(U2_CIRCUITS)
+    add_raw(env, U2_CIRCUITS, ("2025-01-05", "read"))
+    _, bookmark = raw.read_since(None, at("2025-01-10"))
+    assert not raw.has_rows_since(bookmark)
+    add_raw(env, U2_CIRCUITS, ("2025-01-07", "backdated"))
+    assert raw.has_rows_since(bookmark)
+    rows, _ = raw.read_since(bookmark, at("2025-01-11"))
+    assert_rows(rows.select("master_cdf"), [("backdated",)])
+    assert len(rows.inputFiles()) == 1
+
+
 def test_adopted_data_is_read_in_place_once_and_under_clean_names(spark, env, tmp_path):
     rows, path = raw_frame(spark, U2_CIRCUITS, ("2025-01-05", "C1", "13.2")), str(tmp_path / "existing")
     as_delivered = {"master_cdf": "\ufeff Master_CDF", "feeder_voltage": "feeder_voltage "}
