@@ -30,6 +30,8 @@ from gridledger.sources.feeds import Feed
 
 STRING, DOUBLE, DATE, TIMESTAMP, BOOLEAN = StringType(), DoubleType(), DateType(), TimestampType(), BooleanType()
 
+LINK = "has_valid_circuit_link"
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -139,8 +141,8 @@ class Entity:
         return replace(self, attributes=tuple(each for each in self.attributes if each.name in wanted))
 
     def only_tracked(self) -> Entity:
-        """The narrowest form of the entity that still has all its versions."""
-        return self.only(*self.tracked)
+        """The narrowest form of the entity that still has all its versions and, for DER, their link flags."""
+        return self.only(*self.tracked, *([LINK] if self.is_der else []))
 
 
 CIRCUIT = Entity(
@@ -166,7 +168,7 @@ CIRCUIT = Entity(
 
 _EVERY_DER = (
     Attribute("circuit_id", STRING, "Circuit the DER names"),
-    Attribute("has_valid_circuit_link", BOOLEAN, "Whether the utility had reported that circuit", tracked=False),
+    Attribute(LINK, BOOLEAN, "Whether the utility had reported that circuit", tracked=False),
     Attribute("der_type", STRING, "Canonical type, from the crosswalk"),
     Attribute("der_type_source", STRING, "The utility's own type code", tracked=False),
     Attribute("nameplate_rating_mw", DOUBLE, "Rated output"),
@@ -211,6 +213,10 @@ PLANNED_DER = Entity(
 DER_ENTITIES = (INSTALLED_DER, PLANNED_DER)
 ENTITIES = (CIRCUIT, *DER_ENTITIES)
 
+# For work that needs every version but no lineage, which is the widest part of a row.
+LEAN_DER_ENTITIES = tuple(entity.only_tracked() for entity in DER_ENTITIES)
+LEAN_ENTITIES = (CIRCUIT.only_tracked(), *LEAN_DER_ENTITIES)
+
 CIRCUIT_KEY = ["source_utility", "circuit_id"]
 
 

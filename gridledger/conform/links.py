@@ -8,14 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, LINK
 from gridledger.conform.records import identified, typed
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
 from gridledger.sources.feeds import RawRows
 
-LINK = "has_valid_circuit_link"
-
 
 def circuits_in_feeds(raw: RawRows) -> DataFrame:
     """The circuits that the raw rows report, each known from just after its first row was ingested."""

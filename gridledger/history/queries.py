@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gridledger.conform.entities import (
     CIRCUIT,
-    DER_ENTITIES,
     ENTITIES,
     INSTALLED_DER,
+    LEAN_DER_ENTITIES,
+    LEAN_ENTITIES,
     PLANNED_DER,
     STRING,
     Attribute,
@@ -82,21 +83,21 @@ def setup_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``der_type_edits`` to the crosswalk, run one more load, and list the DER that it retypes."""
-    env = open_dataset(spark, data_dir, DER_FEEDS)
+    env = open_dataset(spark, data_dir, DER_FEEDS, LEAN_ENTITIES)
     stamps = env.load_stamps()
-    backfill(env, stamps, DER_ENTITIES)
+    backfill(env, stamps, LEAN_DER_ENTITIES)
     revise_crosswalk(env, read_table(spark, data_dir, "der_type_edits"))
     _, newest = split_last(stamps)
     reload_ts = start_of_next_month(newest)
-    run_load(env, reload_ts, DER_ENTITIES)
+    run_load(env, reload_ts, LEAN_DER_ENTITIES)
     return union_all(
-        reports.retyped_der(entity, env.history(entity).valid_after(newest), reload_ts) for entity in DER_ENTITIES
+        reports.retyped_der(entity, env.history(entity).valid_after(newest), reload_ts) for entity in LEAN_DER_ENTITIES
     )
 
 
 def history_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue history in which a request that drops out of its utility's monthly export is closed."""
-    history = merge_exports(open_dataset(spark, data_dir, PLANNED_DER.feeds), PLANNED_DER)
+    history = merge_exports(open_dataset(spark, data_dir, PLANNED_DER.feeds), PLANNED_DER.only_tracked())
     return history.read().select("der_bk", *PERIOD, "end_reason", "circuit_id", "nameplate_rating_mw", "project_status")
 
 
@@ -147,7 +148,7 @@ def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked columns make the histories grow, for each entity, utility and load."""
     raw = read_feeds(spark, data_dir)
     stamps = load_stamps(raw)
-    return reports.column_churn({entity: replay_history(entity.only_tracked(), raw, stamps) for entity in ENTITIES})
+    return reports.column_churn({entity: replay_history(entity, raw, stamps) for entity in LEAN_ENTITIES})
 
 
 def _newest_load_merged(spark: SparkSession, data_dir: str) -> Environment:

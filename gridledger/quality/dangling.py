@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import CODE
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, Entity
-from gridledger.conform.links import LINK, circuits_in_history, flag_links
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, LINK, Entity
+from gridledger.conform.links import circuits_in_history, flag_links
 from gridledger.conform.records import DER_STATUSES, latest_rows, raw_columns, typed
 from gridledger.environment import Environment
 from gridledger.functions.amounts import rounded_sum

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.conform.crosswalk import standard_crosswalk
-from gridledger.conform.entities import CIRCUIT_KEY, DER_ENTITIES, ENTITIES, Entity, entity_of
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, LEAN_ENTITIES, Entity, entity_of
 from gridledger.conform.links import circuits_in_feeds, flag_links, flag_version_links
 from gridledger.conform.records import conform, conform_all_der
 from gridledger.functions.periods import split_last, start_of_load_month
@@ -24,7 +24,7 @@ from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, U1_CIRCUITS, Feed
 
 def monitoring_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot of row counts, link rate, missing capacity and freshness per entity and utility."""
-    env = load_dataset(spark, data_dir)
+    env = load_dataset(spark, data_dir, LEAN_ENTITIES)
     rebuild_data_quality(env)
     return env.data_quality.read()
 
@@ -35,10 +35,10 @@ def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     stamps, circuits = load_stamps(raw), circuits_in_feeds(raw)
 
     def history(entity: Entity) -> DataFrame:
-        versions = replay_history(entity.only_tracked(), raw, stamps)
+        versions = replay_history(entity, raw, stamps)
         return flag_version_links(versions, circuits) if entity.is_der else versions
 
-    return quality_at_each({entity: history(entity) for entity in ENTITIES}, stamps)
+    return quality_at_each({entity: history(entity) for entity in LEAN_ENTITIES}, stamps)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def orphan_circuit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the current-state DER whose circuit arrived after they were flagged as unlinked, and list them."""
-    env = load_dataset(spark, data_dir)
+    env = load_dataset(spark, data_dir, [CIRCUIT.only(), *DER_ENTITIES])
     run_each(spark, partial(dangling.repair_links, env), DER_ENTITIES)
     return union_all(dangling.stale_links(env, entity) for entity in DER_ENTITIES)
 

@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, ENTITIES, LINEAGE, Entity
-from gridledger.conform.links import LINK, circuits_in_feeds, flag_version_links
+from gridledger.conform.entities import CIRCUIT, ENTITIES, LEAN_DER_ENTITIES, LEAN_ENTITIES, LINEAGE, LINK, Entity
+from gridledger.conform.links import circuits_in_feeds, flag_version_links
 from gridledger.conform.records import all_der, conform, conform_all_der
 from gridledger.environment import Environment
 from gridledger.history.merge import replay_current
@@ -26,8 +26,6 @@ from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
 DEFAULT_CIRCUIT_ID = "0015838"
 DEFAULT_MOMENT = datetime(2025, 3, 15, tzinfo=UTC)
 MIN_LAYOUT_FILES = 8
-# The DER entities with all their versions, but without the columns that no serving table shows.
-SERVED_DER = [entity.only(*entity.tracked, LINK) for entity in DER_ENTITIES]
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def platinum_der_by_feeder(spark: SparkSession, data_dir: str, files: int | None
     """The stored DER table: the current state of installed and planned DER together, laid out by feeder."""
     env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
     stamps = load_stamps(raw)
-    current = all_der(*(replay_current(entity.only_tracked(), raw, stamps) for entity in DER_ENTITIES))
+    current = all_der(*(replay_current(entity, raw, stamps) for entity in LEAN_DER_ENTITIES))
     env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
     write_der_by_feeder(env, flag_version_links(current, circuits_in_feeds(raw)), files)
     return env.der_by_feeder.read()
@@ -115,23 +113,22 @@ def clustered_serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeder_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """What the feeder table showed at a past moment, from the stored histories."""
-    return feeders_at(load_dataset(spark, data_dir), moment)
+    return feeders_at(load_dataset(spark, data_dir, LEAN_ENTITIES), moment)
 
 
 def feeder_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """The net changes that each load after ``since`` made to the feeder table."""
-    env = load_dataset(spark, data_dir, [CIRCUIT.only_tracked(), *SERVED_DER])
-    return publish_feeder_changes(env).since(since)
+    return publish_feeder_changes(load_dataset(spark, data_dir, LEAN_ENTITIES)).since(since)
 
 
 def der_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     """The net changes that each load after ``since`` made to the DER table."""
-    return publish_der_changes(load_dataset(spark, data_dir, SERVED_DER)).since(since)
+    return publish_der_changes(load_dataset(spark, data_dir, LEAN_DER_ENTITIES)).since(since)
 
 
 def serving_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's copy of the DER table after upserting each load's changes, with how often a row was written."""
-    return sync_replica(load_dataset(spark, data_dir, SERVED_DER)).read()
+    return sync_replica(load_dataset(spark, data_dir, LEAN_DER_ENTITIES)).read()
 
 
 def _capacities(raw: RawRows) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import assign_der_type
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, INSTALLED_DER, PLANNED_DER, Entity
-from gridledger.conform.links import LINK
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, INSTALLED_DER, LINK, PLANNED_DER, Entity
 from gridledger.conform.records import all_der, identified, raw_columns, typed
 from gridledger.environment import Environment
 from gridledger.functions.amounts import whole_quotient

@@ -16,8 +16,7 @@ from tests.datasets import write_awkward_dataset
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    # Tests run many plans once each, on a few rows, so code that compiles quickly beats code that runs quickly.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.shuffle.partitions": "8",
