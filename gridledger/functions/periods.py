@@ -12,10 +12,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridledger.runtime.session import built_once
+
 SECONDS_PER_DAY = 86_400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+@built_once
 def instant(moment: datetime) -> Column:
     """A timestamp constant. A moment without a time zone is refused, as it would mean this machine's local time."""
     if moment.tzinfo is None:

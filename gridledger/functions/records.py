@@ -11,11 +11,18 @@ from pyspark.sql.types import DoubleType, StructField
 from gridledger.runtime.session import built_once
 
 
+@built_once
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if a CSV header gave it dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@built_once
+def row_of(*names: str) -> Column:
+    """A struct of the named columns."""
+    return F.struct(*map(column_named, names))
+
+
 def fields_of(row: Column, names: Iterable[str]) -> Column:
     """A struct of just the named fields of another."""
     return F.struct(*(row[name].alias(name) for name in names))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.amounts import whole_quotient
-from gridledger.functions.records import fields_of
+from gridledger.functions.records import fields_of, row_of
+from gridledger.runtime.session import built_once
 
 PERIODS_PER_ROW = 12
 
@@ -41,17 +42,12 @@ def latest_per_period(
     slots, blocks = range(max(1, min(periods, PERIODS_PER_ROW))), []
     if periods > PERIODS_PER_ROW:
         blocks = [whole_quotient(F.col("period_no"), PERIODS_PER_ROW)]
-    row, slot_no, winners = F.col("row"), F.col("period_no") % PERIODS_PER_ROW, F.col("winners")
-
-    def is_change(winner: Column, position: Column) -> Column:
-        before = F.get(winners, position - 1)
-        return (position == 0) | (fields_of(winner, changes_in) != fields_of(before, changes_in))
-
+    row, slot_no = F.col("row"), F.col("period_no") % PERIODS_PER_ROW
     return (
         rows.select(*keys, period_no.alias("period_no"), _ranked(rows, keys, order).alias("row"))
         .groupBy(*keys, *blocks)
         .agg(F.array_compact(F.array(*(F.max(F.when(slot_no == slot, row)) for slot in slots))).alias("winners"))
-        .select(*keys, F.inline_outer(F.filter(winners, is_change) if changes_in else winners))
+        .select(*keys, F.inline_outer(_differing_winners(*changes_in) if changes_in else "winners"))
     )
 
 
@@ -80,5 +76,13 @@ def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     return contents.where(~F.col("is_seen")).drop("is_seen")
 
 
+@built_once
+def _differing_winners(*names: str) -> Column:
+    def is_change(winner: Column, position: Column) -> Column:
+        return (position == 0) | (fields_of(winner, names) != fields_of(F.get("winners", position - 1), names))
+
+    return F.filter("winners", is_change)
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    return row_of(*order, *(name for name in rows.columns if name not in (*keys, *order)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridledger.functions.periods import instant, instants
+from gridledger.functions.records import row_of
 
 SECONDS_PER_SLICE = 3600
 
@@ -25,14 +26,14 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str = "effective_from"
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null on its first row."""
-    return rows.withColumn("previous", F.lag(F.struct(*columns)).over(in_time_order(keys, time)))
+    return rows.withColumn("previous", F.lag(row_of(*columns)).over(in_time_order(keys, time)))
 
 
 def only_changes(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str = "effective_from"
 ) -> DataFrame:
     """Each key's first row and those that differ in ``columns`` from the one before, with ``previous`` added."""
-    return with_previous(rows, keys, columns, time).where(~F.col("previous").eqNullSafe(F.struct(*columns)))
+    return with_previous(rows, keys, columns, time).where(~F.col("previous").eqNullSafe(row_of(*columns)))
 
 
 def to_versions(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -55,7 +56,7 @@ def dense_changes(
     ``state`` says what counts as a change, given a struct of ``columns``. Rows are first compared within each hour.
     That settles all but the first two and the last two that remain of the hour, and only those meet in one task.
     """
-    values = F.struct(*columns)
+    values = row_of(*columns)
     is_change = F.col("previous").isNull() | ~state(F.col("previous")).eqNullSafe(state(values))
     within = in_time_order([*keys, "_slice"])
 

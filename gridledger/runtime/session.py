@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
 from functools import lru_cache, wraps
+from threading import RLock
 
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
@@ -40,10 +41,11 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Decorator that keeps a large expression for the life of the application.
+    """Decorator that keeps an expression for the life of the application.
 
     Every operation on a ``Column`` is a call into the JVM, and each load needs the same few hundred of them.
     """
+    one_builder = RLock()
 
     @lru_cache(maxsize=512)
     def remembered(_: SparkContext, *arguments: Hashable) -> Column:
@@ -51,6 +53,7 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
 
     @wraps(build)
     def for_this_application(*arguments: Hashable) -> Column:
-        return remembered(SparkContext.getOrCreate(), *arguments)
+        with one_builder:
+            return remembered(SparkContext.getOrCreate(), *arguments)
 
     return for_this_application

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +67,7 @@ class HistoryTable(Table):
             Part(f"{folder}/state={OPEN}"),
         )
         parts = [*filter(_closed_by, base.parts), *(part for part in added if written.contains(part.folder))]
-        merged = [*base.notes.get("loads", []), *(stamp.isoformat() for stamp in loads)]
+        merged = [*base.notes.get("loads", []), *(stamp.astimezone(UTC).isoformat() for stamp in loads)]
         self._publish(base, parts, loads=merged, **notes)
 
 
