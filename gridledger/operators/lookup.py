@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.records import row_of
+
 # At eight bytes each, the most key hashes that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -24,8 +26,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``wanted`` in all of its columns."""
-    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    """The rows that equal some row of ``wanted`` in all of its columns, nulls being equal.
+
+    Comparing them as one struct gives the join shuffles of its own, even next to a ``lookup`` on the same columns.
+    """
+    key = row_of(*wanted.columns)
+    return rows.join(wanted.distinct().select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, at_most: int = MAX_BROADCAST_KEYS) -> DataFrame | None:

@@ -12,7 +12,7 @@ from gridledger.operators.components import connected_components
 from gridledger.operators.first_fit import first_fit
 from gridledger.operators.frames import fit_schema
 from gridledger.operators.latest import PERIODS_PER_ROW, latest_per_key, latest_per_period, unseen_rows
-from gridledger.operators.lookup import lookup, prefilter
+from gridledger.operators.lookup import lookup, prefilter, restrict
 from gridledger.operators.near_match import within_one_edit
 from gridledger.operators.running import running_total
 from gridledger.operators.versions import dense_changes, to_versions, valid_at
@@ -68,6 +68,12 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
     assert_rows(lookup(rows, table, ["key"]), [("a", 1), ("b", None), (None, 2)])
 
 
+def test_restrict_keeps_each_matching_row_once_and_nulls_are_equal(spark):
+    rows = frame(spark, "a string, b string, value int", [("x", None, 1), ("x", None, 2), (None, "x", 3), ("x", "", 4)])
+    wanted = frame(spark, "b string, a string", [(None, "x"), (None, "x")])
+    assert_rows(restrict(rows, wanted), [("x", None, 1), ("x", None, 2)])
+
+
 def test_prefilter_refuses_to_broadcast_more_keys_than_allowed(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert_rows(prefilter(rows, wanted, at_most=3), wanted)

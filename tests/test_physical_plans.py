@@ -9,7 +9,7 @@ from gridledger.conform.entities import CIRCUIT, PLANNED_DER
 from gridledger.conform.queries import conform_installed_der, latest_segments
 from gridledger.history.merge import replay_history
 from gridledger.history.queries import current_counts
-from gridledger.operators.lookup import lookup
+from gridledger.operators.lookup import lookup, restrict
 from gridledger.serving.queries import der_for_feeder, feeders_over_threshold, top_capacity_feeders
 from gridledger.sources.dataset import read_feeds
 from gridledger.sources.feeds import FEEDS
@@ -59,7 +59,7 @@ def test_the_top_feeders_are_found_without_sorting_all(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_hot_key_is_split_even_when_it_is_looked_up_in_an_aggregate(spark):
+def test_a_hot_key_is_split_even_next_to_an_aggregate_or_another_join_on_it(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.sha2(F.col("id").cast("string"), 256))
     small_tasks = {
@@ -68,4 +68,5 @@ def test_a_hot_key_is_split_even_when_it_is_looked_up_in_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, small_tasks):
-        assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
+        plan = executed_plan(lookup(restrict(rows, rows.select("key")), rows.groupBy("key").count(), ["key"]))
+    assert plan.count("skew=true") == 2
