@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,10 @@ from gridledger.history.changes import publish_history_changes
 from gridledger.history.loads import revise_crosswalk, run_loads
 from gridledger.ingest.loader import Ingest
 from gridledger.models.anomalies import suspect_new_files
+from gridledger.models.predictors import PREDICTORS
+from gridledger.models.training import train_and_score
 from gridledger.plans.bootstrap import adopt_dataset, set_up
-from gridledger.plans.refresh import by_clock, by_month, monitor, refresh, serve
+from gridledger.plans.refresh import Stamping, by_clock, by_month, monitor, refresh, serve
 from gridledger.quality.dangling import repair_links
 from gridledger.runtime.session import build_session
 from gridledger.serving.lookups import THRESHOLD_MW, der_on_feeder, feeders_over
@@ -41,14 +44,15 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     stamped, shown = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    stamped.set_defaults(stamping=by_clock)
     stamped.add_argument(
         "--by-month",
         dest="stamping",
         action="store_const",
         const=by_month,
-        default=by_clock,
         help="one load per calendar month of the raw rows, instead of one stamped with the time of the run",
     )
+    stamped.add_argument("--at", dest="stamping", type=_one_load_at, metavar="TIME", help="one load with this stamp")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     def add(name: str, run: Command, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
@@ -73,6 +77,8 @@ def build_parser() -> ArgumentParser:
     add("repair-links", _repair_links, "serve DER with link flags judged by today's circuits, until the next load")
     revise = add("revise-crosswalk", _revise_crosswalk, "edit the crosswalk; the next load retypes the DER")
     revise.add_argument("edits", help="CSV file of edit_id, source_utility, der_type_source, der_type_canonical")
+    estimate = add("estimate", _estimate, "train a model, and store its estimates and its held-out quality")
+    estimate.add_argument("model", choices=PREDICTORS)
     add("tables", _list_tables, "list the tables with their row counts")
     add("unused-folders", _list_unused_folders, "list the folders of superseded and failed writes")
 
@@ -85,6 +91,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _one_load_at(text: str) -> Stamping:
+    """A single load at an ISO time, which is UTC unless it names an offset."""
+    stamp = datetime.fromisoformat(text)
+    return lambda _: [stamp if stamp.tzinfo else stamp.replace(tzinfo=UTC)]
+
+
 def _set_up(env: Environment, options: Namespace) -> None:
     set_up(env, reset_crosswalk=options.reset_crosswalk)
     if options.adopt:
@@ -121,6 +133,10 @@ def _revise_crosswalk(env: Environment, options: Namespace) -> None:
     revise_crosswalk(env, edits)
 
 
+def _estimate(env: Environment, options: Namespace) -> None:
+    train_and_score(env, PREDICTORS[options.model], env.read_raw())
+
+
 def _list_tables(env: Environment, _: Namespace) -> None:
     for name, table in env.tables().items():
         print(f"{name:<36}{table.read().count():>16,} rows  {table.note('comment', '')}")

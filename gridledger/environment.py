@@ -6,12 +6,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.conform.entities import Entity
+from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.runtime.files import Folder
 from gridledger.runtime.scratch import scratch_folder
-from gridledger.sources.feeds import FEEDS, Feed
+from gridledger.sources.feeds import FEEDS, Feed, RawRows
 from gridledger.tables.history import HistoryTable
 from gridledger.tables.keyed import KeyedTable, WinningRows
 from gridledger.tables.raw import RawTable
@@ -88,6 +88,12 @@ class Environment:
     def quarantine(self) -> Table:
         return self.table("monitoring/quarantine")
 
+    def read_raw(self, feeds: Iterable[Feed] = FEEDS) -> RawRows:
+        return {feed: self.raw(feed).read() for feed in feeds}
+
+    def read_histories(self) -> dict[Entity, DataFrame]:
+        return {entity: self.history(entity).read() for entity in ENTITIES}
+
     def load_stamps(self, feeds: Iterable[Feed] = FEEDS) -> list[datetime]:
         """One stamp for each month in which any of the feeds has raw rows, in order."""
         return sorted({stamp for feed in feeds for stamp in self.raw(feed).load_stamps()})

@@ -50,7 +50,7 @@ def backfill(env: Environment, stamps: Sequence[datetime], entities: Sequence[En
     All raw rows are read anyway, so the circuits that each load saw are taken from them and no history has to wait
     for another.
     """
-    circuits = circuits_in_feeds({feed: env.raw(feed).read() for feed in CIRCUIT.feeds})
+    circuits = circuits_in_feeds(env.read_raw(CIRCUIT.feeds))
     run_each(env.spark, lambda entity: merge_loads(env, entity, stamps, circuits), entities)
 
 
@@ -93,10 +93,10 @@ def is_behind(env: Environment, entity: Entity) -> bool:
 
 def load_drop(env: Environment, drop: RawRows, load_ts: datetime) -> DataFrame:
     """Append a drop to the raw tables and run one load. Returns its effect on each entity and utility."""
-    before = {entity: env.history(entity).read() for entity in ENTITIES}
+    before = env.read_histories()
     stored = run_each(env.spark, lambda feed: env.raw(feed).append(drop[feed]), drop)
     run_load(env, load_ts)
-    return drop_effect(stored, before, {entity: env.history(entity).read() for entity in ENTITIES})
+    return drop_effect(stored, before, env.read_histories())
 
 
 def revise_crosswalk(env: Environment, edits: DataFrame) -> None:

@@ -22,20 +22,20 @@ from gridledger.conform.entities import (
 from gridledger.conform.mappings import as_is
 from gridledger.conform.records import conform, flattened
 from gridledger.environment import Environment
-from gridledger.functions.periods import instant, split_last, start_of_load_month, start_of_next_month
+from gridledger.functions.periods import instant, split_last, start_of_next_month
 from gridledger.history import reports
 from gridledger.history.changes import publish_history_changes
 from gridledger.history.full_exports import merge_exports
 from gridledger.history.integrity import audit_history
 from gridledger.history.loads import backfill, revise_crosswalk, run_load, run_loads
 from gridledger.history.merge import replay_history
-from gridledger.history.segment_rollup import segment_rollup, segment_updates
+from gridledger.history.segment_rollup import roll_up_month
 from gridledger.operators.frames import union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.runtime.concurrency import run_each, run_together
 from gridledger.sources.dataset import load_stamps, read_feeds, read_table
-from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, FEEDS, U1_CIRCUITS, U1_INSTALLED
+from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, U1_CIRCUITS, U1_INSTALLED
 
 HYBRID_FLAG = Attribute("hybrid_flag", STRING, "U1's own mark for hybrid projects", tracked=False)
 PERIOD = ("effective_from", "effective_to", "is_current")
@@ -59,7 +59,7 @@ def silver_planned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all monthly loads, and count the versions that each opened, closed and left current."""
     env = _newest_load_merged(spark, data_dir)
-    return reports.load_summary({entity: env.history(entity).read() for entity in ENTITIES}, env.load_stamps())
+    return reports.load_summary(env.read_histories(), env.load_stamps())
 
 
 def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def history_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     env = _newest_load_merged(spark, data_dir)
     earlier, newest = split_last(env.load_stamps())
     histories = {entity: env.history(entity).valid_after(max(earlier, default=None)) for entity in ENTITIES}
-    return reports.merge_actions(histories, {feed: env.raw(feed).read() for feed in FEEDS}, newest)
+    return reports.merge_actions(histories, env.read_raw(), newest)
 
 
 def setup_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,11 @@ def history_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain U1's circuit rollup from one month's rows at a time, and show the circuits that each load redid."""
     env = open_dataset(spark, data_dir, [U1_CIRCUITS])
-    rollup, redone = segment_rollup(env, "monthly_circuit_rollup"), []
     earlier, newest = split_last(env.load_stamps())
-    for load_ts in [*earlier, newest]:
-        month = env.raw(U1_CIRCUITS).read_between(start_of_load_month(load_ts), load_ts)
-        rollup.apply(segment_updates(month), load_ts.isoformat())
-        redone.append(rollup.table.last_written().select(instant(load_ts).alias("load_ts"), "*"))
-    return union_all(redone)
+    return union_all(
+        roll_up_month(env, load_ts).last_written().select(instant(load_ts).alias("load_ts"), "*")
+        for load_ts in [*earlier, newest]
+    )
 
 
 def history_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT
 from gridledger.conform.records import identified, measures_of, typed
 from gridledger.environment import Environment
+from gridledger.functions.periods import start_of_load_month
 from gridledger.operators.rollup import Measure, roll_up
 from gridledger.sources.feeds import U1_CIRCUITS
+from gridledger.tables.keyed import KeyedTable
 from gridledger.tables.live_view import LiveView
 
 
@@ -34,6 +38,14 @@ def segment_updates(raw_rows: DataFrame) -> DataFrame:
     return identified(U1_CIRCUITS, raw_rows).select(*U1_CIRCUITS.columns, "_ingested_at")
 
 
+def roll_up_month(env: Environment, load_ts: datetime) -> KeyedTable:
+    """Apply the raw rows of one load's month to the stored rollup, and return it. Loads must come in order."""
+    rollup = segment_rollup(env, "monthly_circuit_rollup")
+    month = env.raw(U1_CIRCUITS).read_between(start_of_load_month(load_ts), load_ts)
+    rollup.apply(segment_updates(month), load_ts.isoformat())
+    return rollup.table
+
+
 def _circuits(segments: DataFrame) -> DataFrame:
     circuit = CIRCUIT.only_tracked()
     rows = typed(circuit, U1_CIRCUITS, segments, keep=[F.col("is_changed").cast("int").alias("changed_segments")])

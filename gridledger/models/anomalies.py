@@ -18,7 +18,7 @@ from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
 from gridledger.quality.raw_checks import FILE, KEY, keyed_rows
 from gridledger.runtime.scratch import materialize
-from gridledger.sources.feeds import FEEDS, Feed, RawRows
+from gridledger.sources.feeds import Feed, RawRows
 
 DATE_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?"
 
@@ -42,7 +42,7 @@ def screen_files(raw: RawRows) -> DataFrame:
 
 def suspect_new_files(env: Environment) -> DataFrame:
     """The flagged files among those ingested since the last load."""
-    files = screen_files({feed: env.raw(feed).read() for feed in FEEDS})
+    files = screen_files(env.read_raw())
     _, last_load = split_last(env.history(CIRCUIT).loads())
     return files.where((F.col("ingested_at") >= instant(last_load)) & (F.col("anomaly_score") >= SIGNIFICANT))
 

@@ -11,13 +11,17 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.conform.crosswalk import CANONICAL_TYPES
+from gridledger.conform.crosswalk import CANONICAL_TYPES, with_crosswalk_entry
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, INSTALLED_DER, PLANNED_DER, Entity
+from gridledger.conform.records import conform, latest_rows, typed
 from gridledger.functions.amounts import is_finite
 from gridledger.functions.parsing import parse_number, plain_word
+from gridledger.functions.records import business_key
 from gridledger.models.features import flag, is_usable, limited, log_or_zero, log_scale, one_hot
 from gridledger.models.training import TEST, TRAIN, Predictor, in_split
+from gridledger.operators.lookup import lookup
 from gridledger.planning.queue import COMPLETE, WITHDRAWN, request_status
-from gridledger.sources.feeds import TECHNOLOGY_COLUMNS, UTILITIES
+from gridledger.sources.feeds import TECHNOLOGY_COLUMNS, U1_INSTALLED, UTILITIES, RawRows
 
 # What the DER models know about a DER's circuit.
 CIRCUIT_INPUTS = ("max_hosting_capacity_mw", "voltage_kv", "shape_length")
@@ -27,6 +31,10 @@ class HostingCapacity(Predictor):
     """Capacity comes in steps by voltage class and falls with length. A tree finds the classes by itself."""
 
     name, key, actual, predicted = "hosting_capacity", "circuit_bk", "actual_mw", "predicted_mw"
+    feeds = CIRCUIT.feeds
+
+    def records(self, raw: RawRows) -> DataFrame:
+        return conform(CIRCUIT.only(*CIRCUIT_INPUTS, "segment_count"), raw)
 
     def target(self) -> Column:
         capacity = F.col("max_hosting_capacity_mw")
@@ -53,6 +61,10 @@ class InterconnectionCost(Predictor):
     """Cost grows as a power of the rating, with a factor per type and utility: a linear model between logarithms."""
 
     name, key, actual, predicted = "interconnection_cost", "der_bk", "actual_cost", "predicted_cost"
+    feeds = CIRCUIT.feeds + INSTALLED_DER.feeds
+
+    def records(self, raw: RawRows) -> DataFrame:
+        return _der_with_circuit(raw, INSTALLED_DER, "interconnection_cost")
 
     def target(self) -> Column:
         cost = F.col("interconnection_cost")
@@ -78,6 +90,10 @@ class WithdrawalRisk(Predictor):
     """Requests are withdrawn when they are large for their feeder, a ratio that is linear in the logarithms."""
 
     name, key, actual, predicted = "withdrawal_risk", "der_bk", "withdrawn", "risk"
+    feeds = CIRCUIT.feeds + PLANNED_DER.feeds
+
+    def records(self, raw: RawRows) -> DataFrame:
+        return _der_with_circuit(raw, PLANNED_DER, "inverter_nameplate_mw", "project_status")
 
     def target(self) -> Column:
         status = request_status()
@@ -107,6 +123,12 @@ class DerTypeFromTechnology(Predictor):
 
     name, key, actual, predicted = "der_type", "der_bk", "known_type", "predicted_type"
     predicted_type = "string"
+    feeds = (U1_INSTALLED,)
+
+    def records(self, raw: RawRows) -> DataFrame:
+        latest = latest_rows(U1_INSTALLED, raw[U1_INSTALLED], wanted=[*TECHNOLOGY_COLUMNS, "hybrid"])
+        projects = typed(INSTALLED_DER.only("der_type_source"), U1_INSTALLED, latest, keep=latest.columns)
+        return with_crosswalk_entry(projects.withColumn(self.key, business_key("source_utility", "der_id")))
 
     def target(self) -> Column:
         return F.col("der_type_canonical")
@@ -132,6 +154,17 @@ class DerTypeFromTechnology(Predictor):
         return in_split(scored, TEST).select(F.count("*").alias("test_rows"), accuracy.alias("accuracy"))
 
 
+PREDICTORS = {
+    predictor.name: predictor
+    for predictor in (HostingCapacity(), InterconnectionCost(), WithdrawalRisk(), DerTypeFromTechnology())
+}
+
+
+def _der_with_circuit(raw: RawRows, entity: Entity, *further: str) -> DataFrame:
+    der = conform(entity.only("circuit_id", "der_type", "nameplate_rating_mw", *further), raw)
+    return lookup(der, conform(CIRCUIT.only(*CIRCUIT_INPUTS), raw), CIRCUIT_KEY)
+
+
 def _utility() -> list[Column]:
     return one_hot("source_utility", UTILITIES[1:])
 

@@ -3,52 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridledger.conform.crosswalk import with_crosswalk_entry
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, INSTALLED_DER, PLANNED_DER, Entity
-from gridledger.conform.records import conform, latest_rows
 from gridledger.environment import Environment
-from gridledger.functions.records import business_key
 from gridledger.models.anomalies import screen_files
-from gridledger.models.predictors import (
-    CIRCUIT_INPUTS,
-    DerTypeFromTechnology,
-    HostingCapacity,
-    InterconnectionCost,
-    WithdrawalRisk,
-)
-from gridledger.models.training import train_and_score
-from gridledger.operators.lookup import lookup
-from gridledger.sources.dataset import read_feed, read_feeds
-from gridledger.sources.feeds import CIRCUIT_FEEDS, U1_INSTALLED
+from gridledger.models.predictors import DerTypeFromTechnology, HostingCapacity, InterconnectionCost, WithdrawalRisk
+from gridledger.models.training import Predictor, train_and_score
+from gridledger.sources.dataset import read_feeds
 
 
 def hosting_capacity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated capacity for every feeder, for the sake of those that lack one and so pass no threshold."""
-    circuits = conform(CIRCUIT.only(*CIRCUIT_INPUTS, "segment_count"), read_feeds(spark, data_dir, CIRCUIT_FEEDS))
-    return train_and_score(Environment.temporary(spark), HostingCapacity(), circuits)
+    return _scored(spark, data_dir, HostingCapacity())
 
 
 def interconnection_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated interconnection cost for every installed DER, including those for which none is reported."""
-    installed = _der_with_circuit(spark, data_dir, INSTALLED_DER, "interconnection_cost")
-    return train_and_score(Environment.temporary(spark), InterconnectionCost(), installed)
+    return _scored(spark, data_dir, InterconnectionCost())
 
 
 def queue_withdrawal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each request is withdrawn rather than built, learnt from those that have ended."""
-    planned = _der_with_circuit(spark, data_dir, PLANNED_DER, "inverter_nameplate_mw", "project_status")
-    return train_and_score(Environment.temporary(spark), WithdrawalRisk(), planned)
+    return _scored(spark, data_dir, WithdrawalRisk())
 
 
 def der_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical type for each of U1's installed projects from its technology columns, for codes that are unmapped."""
-    feed = U1_INSTALLED
-    latest = latest_rows(feed, read_feed(spark, data_dir, feed), wanted=["hybrid"])
-    projects = latest.select("*", feed.source_utility(), F.col("projecttype").alias("der_type_source"))
-    projects = projects.withColumn("der_bk", business_key("source_utility", feed.id))
-    return train_and_score(Environment.temporary(spark), DerTypeFromTechnology(), with_crosswalk_entry(projects))
+    return _scored(spark, data_dir, DerTypeFromTechnology())
 
 
 def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +36,5 @@ def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_files(read_feeds(spark, data_dir))
 
 
-def _der_with_circuit(spark: SparkSession, data_dir: str, entity: Entity, *further: str) -> DataFrame:
-    raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + entity.feeds)
-    der = conform(entity.only("circuit_id", "der_type", "nameplate_rating_mw", *further), raw)
-    return lookup(der, conform(CIRCUIT.only(*CIRCUIT_INPUTS), raw), CIRCUIT_KEY)
+def _scored(spark: SparkSession, data_dir: str, predictor: Predictor) -> DataFrame:
+    return train_and_score(Environment.temporary(spark), predictor, read_feeds(spark, data_dir, predictor.feeds))

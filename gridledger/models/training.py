@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
 from gridledger.runtime.scratch import materialize
+from gridledger.sources.feeds import Feed, RawRows
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,11 @@ class Predictor(ABC):
     actual: str
     predicted: str
     predicted_type = "double"
+    feeds: tuple[Feed, ...]
+
+    @abstractmethod
+    def records(self, raw: RawRows) -> DataFrame:
+        """One row per key, from the raw rows of ``feeds``."""
 
     @abstractmethod
     def target(self) -> Column:
@@ -66,9 +72,9 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def examples_of(predictor: Predictor, rows: DataFrame) -> DataFrame:
+def examples_of(predictor: Predictor, raw: RawRows) -> DataFrame:
     inputs = F.array(*predictor.features()).alias("inputs")
-    examples = rows.select(predictor.key, predictor.target().alias(predictor.actual), inputs)
+    examples = predictor.records(raw).select(predictor.key, predictor.target().alias(predictor.actual), inputs)
     return examples.withColumn("split", split_of(F.col(predictor.key), F.col(predictor.actual)))
 
 
@@ -92,9 +98,9 @@ def score(predictor: Predictor, folder: str | None, examples: DataFrame) -> Data
     return examples.select(predictor.key, "split", predictor.actual, predicted)
 
 
-def train_and_score(env: Environment, predictor: Predictor, rows: DataFrame) -> DataFrame:
+def train_and_score(env: Environment, predictor: Predictor, raw: RawRows) -> DataFrame:
     """Train a model, store its estimates for all rows, and add its held-out quality to the monitoring tables."""
-    examples = materialize(examples_of(predictor, rows))
+    examples = materialize(examples_of(predictor, raw))
     folder = train(env, predictor, examples)
     estimates = env.table(f"estimates/{predictor.name}")
     estimates.rebuild(score(predictor, folder, examples), model=folder)

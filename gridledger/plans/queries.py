@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import DER_ENTITIES, ENTITIES, INSTALLED_DER
+from gridledger.conform.entities import DER_ENTITIES, INSTALLED_DER
 from gridledger.conform.records import all_der
 from gridledger.environment import Environment
 from gridledger.history.integrity import check_one_current_version
@@ -40,7 +40,7 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in (env.history(INSTALLED_DER), env.der_by_feeder):
         with suppress(DrillStop):
             refresh(stopping_at(env, table))
-        check_one_current_version({entity: env.history(entity).read() for entity in ENTITIES})
+        check_one_current_version(env.read_histories())
     refresh(env)
 
     versions = all_der(*(env.history(entity).read() for entity in DER_ENTITIES))

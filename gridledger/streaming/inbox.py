@@ -39,10 +39,11 @@ def deliver(env: Environment, name: str, raw: RawRows) -> None:
 def forward_raw_rows(env: Environment, feeds: Iterable[Feed] = FEEDS) -> None:
     """Deliver whatever the ingest has stored since this was last done."""
     for feed in feeds:
-        table = env.raw(feed)
+        table, delivered = env.raw(feed), set(Folder(env.spark, env.inbox(feed)).names())
         snapshot = table.snapshot()
         for number, part in enumerate(snapshot.parts):
-            deliver(env, f"raw-{number}", {feed: table.scan(snapshot, [part])})
+            if (name := f"raw-{number}") not in delivered:
+                deliver(env, name, {feed: table.scan(snapshot, [part])})
 
 
 def replay(env: Environment, raw: RawRows, job: Callable[[Environment], Result]) -> Result:

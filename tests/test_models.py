@@ -8,10 +8,11 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import Row
 
-from gridledger.conform.queries import conform_circuit
+from gridledger.cli import main
 from gridledger.models import queries
 from gridledger.models.predictors import HostingCapacity
-from gridledger.models.training import examples_of, score, train_and_score
+from gridledger.models.training import examples_of, score
+from gridledger.plans.bootstrap import adopt_dataset
 from gridledger.sources.feeds import U1_INSTALLED, U2_CIRCUITS, U2_INSTALLED, U2_PLANNED
 from tests.datasets import write_dataset
 from tests.support import assert_rows, raw_row
@@ -119,12 +120,13 @@ def test_estimates_are_null_only_without_training_rows(spark, tmp_path, query, k
 def test_held_out_answers_are_not_learnt_and_the_stored_model_and_report_agree(spark, env, tmp_path):
     keys = [f"k{number}" for number in range(200)]
     rows = (raw_row(U2_CIRCUITS, DAY, key, "4", "1000" if is_held_out(f"U2|{key}") else "5") for key in keys)
-    circuits, predictor = conform_circuit(spark, write_dataset(tmp_path, {U2_CIRCUITS: rows})), HostingCapacity()
-    scored = train_and_score(env, predictor, circuits)
+    adopt_dataset(env, write_dataset(tmp_path, {U2_CIRCUITS: rows}), [U2_CIRCUITS])
+    main(["--root", env.root, "estimate", "hosting_capacity"], spark)
+    predictor, scored = HostingCapacity(), env.table("estimates/hosting_capacity").read()
     assert [row.predicted_mw for row in scored.collect()] == pytest.approx([5.0] * len(keys))
 
     report = env.model_quality.read().collect()
     held_out = sum(is_held_out(f"U2|{key}") for key in keys)
     measures = {"test_rows": held_out, "mean_absolute_error": 995.0, "error_of_median": 995.0}
     assert {row.measure: row.value for row in report} == pytest.approx(measures)
-    assert_rows(score(predictor, report[0].folder, examples_of(predictor, circuits)), scored)
+    assert_rows(score(predictor, report[0].folder, examples_of(predictor, env.read_raw())), scored)

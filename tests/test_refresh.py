@@ -63,7 +63,8 @@ def test_corrections_from_the_command_line_reach_the_served_der(env, tmp_path, r
     edits.write_text("edit_id,source_utility,der_type_source,der_type_canonical\n1,U2,Tidal,HYDRO\n")
     run("revise-crosswalk", str(edits))
     add_raw(env, U2_CIRCUITS, ("2025-02-05", "late"))
-    run("load", "--by-month")
+    run("load", "--at", "2025-02-10")
+    assert env.history(INSTALLED_DER).loads() == [at("2025-02-01"), at("2025-02-10")]
     run("repair-links")
     served = env.der_by_feeder.read().select("der_id", "der_type", "has_valid_circuit_link")
     assert_rows(served, [("waiting", "SOLAR", True), ("retyped", "HYDRO", False)])
