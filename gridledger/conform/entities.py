@@ -97,6 +97,10 @@ class Entity:
         """DER have a type to map through the crosswalk and a circuit to link to."""
         return self.id == "der_id"
 
+    @property
+    def has_lineage(self) -> bool:
+        return any(attribute in LINEAGE for attribute in self.attributes)
+
     @property
     def tracked(self) -> tuple[str, ...]:
         return tuple(attribute.name for attribute in self.attributes if attribute.tracked)

@@ -12,12 +12,12 @@ from gridledger.conform.crosswalk import assign_der_type
 from gridledger.conform.entities import DER_ENTITIES, EFFECTIVE_FROM, Entity
 from gridledger.conform.mappings import Source
 from gridledger.functions.periods import first_stamp_after, instant, load_number
-from gridledger.functions.records import business_key, listed_keys
+from gridledger.functions.records import business_key, listed_keys, row_of
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.operators.latest import latest_per_key, latest_per_period
 from gridledger.operators.rollup import Measures, roll_up, roll_up_at_each
 from gridledger.runtime.session import built_once
-from gridledger.sources.feeds import Feed, RawRows
+from gridledger.sources.feeds import AUDIT_COLUMNS, Feed, RawRows
 
 DER_STATUSES = ("installed", "planned")
 
@@ -92,12 +92,13 @@ def conform_at(
     stamp = first_stamp_after(F.col("_ingested_at"), stamps).alias("effective_from")
 
     def observed(feed: Feed) -> DataFrame:
-        wanted = raw_columns(entity, feed)
-        order = feed.precedence(wanted)
+        order = feed.precedence(raw_columns(entity, feed))
+        text = row_of(*(name for name in order if name in feed.values)).alias("text")
+        rows = identified(feed, raw[feed]).select(*feed.key, text, *(name for name in order if name in AUDIT_COLUMNS))
         # A segment that is only sent again still lends its lineage to a version that another segment opens.
-        compared = [name for name in (order if feed.section else feed.values) if name in wanted and not keep_repeats]
-        rows = identified(feed, raw[feed]).select(*feed.key, *order)
-        latest = latest_per_period(rows, feed.key, order, load_no, len(stamps), compared)
+        changes_in = None if keep_repeats or (feed.section and entity.has_lineage) else "text"
+        latest = latest_per_period(rows, feed.key, ["_ingested_at", "text"], load_no, len(stamps), changes_in)
+        latest = latest.select("*", "text.*")
         if not feed.section:
             return typed(entity, feed, latest, keep=[stamp])
         segments = typed(entity, feed, latest, keep=[stamp, feed.section])

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.amounts import whole_quotient
-from gridledger.functions.records import fields_of, row_of
-from gridledger.runtime.session import built_once
+from gridledger.functions.records import row_of
 
 PERIODS_PER_ROW = 12
 
@@ -31,23 +31,28 @@ def latest_per_period(
     order: Sequence[str],
     period_no: Column,
     periods: int,
-    changes_in: Sequence[str] = (),
+    changes_in: str | None = None,
 ) -> DataFrame:
     """``latest_per_key`` within each of a number of ``periods``, which ``period_no`` counts from zero.
 
     A key's winners are kept side by side in one row of the aggregate. With up to ``PERIODS_PER_ROW`` periods the
     result is therefore partitioned by the key alone, and windows over it need no second shuffle. A winner that
-    equals the one beside it in all columns of ``changes_in`` is left out.
+    equals the one just before it in the column ``changes_in``, which must not be null, is left out.
     """
     slots, blocks = range(max(1, min(periods, PERIODS_PER_ROW))), []
     if periods > PERIODS_PER_ROW:
         blocks = [whole_quotient(F.col("period_no"), PERIODS_PER_ROW)]
     row, slot_no = F.col("row"), F.col("period_no") % PERIODS_PER_ROW
+    winners = [F.max(F.when(slot_no == slot, row)) for slot in slots]
+    if changes_in:
+        winners[1:] = [F.when(~new[changes_in].eqNullSafe(old[changes_in]), new) for old, new in pairwise(winners)]
     return (
         rows.select(*keys, period_no.alias("period_no"), _ranked(rows, keys, order).alias("row"))
         .groupBy(*keys, *blocks)
-        .agg(F.array_compact(F.array(*(F.max(F.when(slot_no == slot, row)) for slot in slots))).alias("winners"))
-        .select(*keys, F.inline_outer(_differing_winners(*changes_in) if changes_in else "winners"))
+        .agg(F.array(*winners).alias("winners"))
+        .select(*keys, F.explode_outer("winners").alias("row"))
+        .where(row.isNotNull())
+        .select(*keys, "row.*")
     )
 
 
@@ -76,13 +81,5 @@ def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     return contents.where(~F.col("is_seen")).drop("is_seen")
 
 
-@built_once
-def _differing_winners(*names: str) -> Column:
-    def is_change(winner: Column, position: Column) -> Column:
-        return (position == 0) | (fields_of(winner, names) != fields_of(F.get("winners", position - 1), names))
-
-    return F.filter("winners", is_change)
-
-
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return row_of(*order, *(name for name in rows.columns if name not in (*keys, *order)))

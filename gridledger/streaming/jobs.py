@@ -165,10 +165,10 @@ def follow_feed_metrics(env: Environment) -> KeyedTable:
 
     There is no watermark, so a late row still counts in its own day. The state is one row per feed and day.
     """
-    env = replace(env, spark=sibling_session(env.spark, {"spark.sql.shuffle.partitions": str(METRICS_STATE_STORES)}))
+    session = sibling_session(env.spark, {"spark.sql.shuffle.partitions": str(METRICS_STATE_STORES)})
 
     def defects(feed: Feed) -> DataFrame:
-        return arrivals(env, feed).select(
+        return arrivals(replace(env, spark=session), feed).select(
             feed.label(),
             "_ingested_at",
             F.isnull(feed.id).alias("lacks_id"),

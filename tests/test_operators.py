@@ -49,11 +49,14 @@ def test_each_period_has_its_own_winner(spark, periods):
 
 
 def test_winners_that_repeat_the_one_before_can_be_left_out(spark):
-    rows = random_deliveries(PERIODS_PER_ROW)
+    rows = [row for row in random_deliveries(PERIODS_PER_ROW) if row[3]]
     deliveries = frame(spark, "key string, period int, time int, text string", rows)
-    changes = latest_per_period(deliveries, ["key"], ["period", "time"], F.col("period"), PERIODS_PER_ROW, ["text"])
-    winners = (group[-1] for group in grouped(rows, 2))
-    assert_rows(changes, (next(run) for _, run in groupby(winners, lambda row: (row[0], row[3]))))
+    changes = latest_per_period(deliveries, ["key"], ["period", "time"], F.col("period"), PERIODS_PER_ROW, "text")
+    winners = [group[-1] for group in grouped(rows, 2)]
+    texts = {(key, period): text for key, period, _, text in winners}
+    expected = [row for row in winners if row[3] != texts.get((row[0], row[1] - 1))]
+    assert len(expected) < len(winners)
+    assert_rows(changes, expected)
 
 
 def test_unseen_rows_come_once_and_nulls_are_equal(spark):
