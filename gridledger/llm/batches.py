@@ -26,6 +26,8 @@ from gridledger.runtime.scratch import scratch_folder
 # Arrays with an entry per word of this much text stay within a few tens of megabytes together.
 BATCH_BYTES = 2 << 20
 _ROW_BYTES = 16
+# Spark's own limit is 64 MB, of which each task holds several copies outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 
 
 def byte_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -49,8 +51,14 @@ def map_partitions(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` with a function that needs this library."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(convert, schema)
+    _prepare(rows.sparkSession)
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = _share_memory_with_numpy()
+        yield from convert(batches)
+        pool.release_unused()
+
+    return rows.mapInArrow(in_task, schema)
 
 
 def map_texts(
@@ -62,15 +70,21 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: list[str], convert: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``convert`` to the rows of each key. The caller sees to it that no key has too many."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.groupBy(*keys).applyInArrow(lambda group: convert(group), schema)
+    _prepare(rows.sparkSession)
+
+    def in_task(group: pa.Table) -> pa.Table:
+        _share_memory_with_numpy()
+        return convert(group)
+
+    return rows.groupBy(*keys).applyInArrow(in_task, schema)
 
 
 def text_expression(compute: Callable[..., pa.Array], result_type: str, *texts: Column) -> Column:
     """An expression that ``compute`` works out from byte-balanced arrays of texts, in which null reads as empty."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        _share_memory_with_numpy()
         slices = byte_slices(sum(map(byte_lengths, columns)), BATCH_BYTES)
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices])
 
@@ -107,6 +121,19 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and limit the session's Arrow batches unless its user has."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def _share_memory_with_numpy() -> pa.MemoryPool:
+    """Arrow's default allocator keeps what it frees to itself, so a worker would hold the peaks of both."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    return pa.default_memory_pool()
+
+
 @lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Make the library importable on executors. If it was imported from an archive, that has been sent already."""
