@@ -17,6 +17,9 @@ from gridledger.runtime.scratch import materialize
 # From the payloads of a block to a function that tells, as a matrix, which of some rows match which of some others.
 Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# The most 64-bit words in the bitmap of wanted ids, however many ids there are.
+SCREEN_WORDS = 1 << 20
+
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
     """Links (``group``, ``doc_id``, ``root``) that connect just what all matching pairs of each group would connect.
@@ -26,6 +29,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     Whatever reaches the pivot within its block is connected already, so a crowd of near copies costs one comparison
     each. Only the strays, which do not, then meet all other members, one pair of blocks at a time.
     """
+    payloads = materialize(_only_those_of(members, payloads))
     pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
     groups = members.groupBy("group").agg(pivot, _blocks_for(F.col("cost"), block_cost).alias("blocks"))
     dealt = lookup(members.drop("centrality"), groups, ["group"], "inner").withColumn("block", _block_among("blocks"))
@@ -60,6 +64,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links = steps.select(moved.alias("node"), F.coalesce("above", "parent").alias("parent"))
 
 
+def _only_those_of(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The members' payloads. A broadcast bitmap of hashed ids, of fixed size, keeps most others out of the shuffle."""
+    digest = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(digest, 6), F.lit(SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    screen = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return payloads.join(F.broadcast(screen), is_set, "left_semi").join(members, "doc_id", "left_semi")
+
+
 def _blocks_for(cost: Column, block_cost: int) -> Column:
     return F.floor(F.sum(cost) / block_cost) + 1
 
