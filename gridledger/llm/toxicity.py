@@ -10,7 +10,9 @@ evidence, and a logistic curve fitted to the labels turns that into a probabilit
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,19 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import row_numbers, run_offsets
+from gridledger.llm.arrays import dense_ranks, row_numbers, run_offsets
 from gridledger.llm.batches import map_texts, text_expression
 from gridledger.llm.documents import texts_of, unwrapped, wrapped
 from gridledger.llm.segments import maximal_segments
 from gridledger.llm.shingle_sets import sketches
 from gridledger.llm.words import split_terms
+from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import lookup
+from gridledger.runtime.concurrency import run_together
 from gridledger.runtime.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 50_000
 MAX_TERMS = 50_000
-# A word outside the lexicon is scored by its first letters, which covers inflections that training did not see.
-STEM_LENGTH = 4
+# A word outside the lexicon is scored by its longest stem there, which covers rare and unseen inflections.
+STEM_LENGTHS = (7, 6, 5, 4, 3)
+# Each word with a stem is a witness for it, but one document gives no more than this many.
+WITNESSES_PER_DOCUMENT = 3
 # The Dirichlet prior: this many occurrences of every term, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 1.0
 LEAST_LOG_ODDS = 2.0
@@ -44,7 +50,7 @@ _ASSESSMENT = (
     "struct<score: double, evidence: double,"
     " passages: array<struct<start: long, end: long, score: double, expected: double>>>"
 )
-_COUNTS = ["toxic_documents", "clean_documents", "toxic_tokens", "clean_tokens"]
+_COUNTS = ["toxic_witnesses", "clean_witnesses", "toxic_tokens", "clean_tokens"]
 _COUNTING_BATCH_BYTES = 4 << 20
 
 
@@ -71,8 +77,9 @@ class ToxicityModel:
     def _assess_batch(self, texts: pa.Array) -> pa.Array:
         words = split_terms(texts)
         numbers, vocabulary = words.numbered()
-        scores = pc.coalesce(_values_in(self.words, vocabulary), _values_in(self.stems, _stems(vocabulary)), 0.0)
-        scores = scores.to_numpy()[numbers]
+        lengths = sorted(set(map(len, self.stems)), reverse=True)
+        by_stem = (_values_in(self.stems, _stems(vocabulary, length)) for length in lengths)
+        scores = pc.coalesce(_values_in(self.words, vocabulary), *by_stem, 0.0).to_numpy()[numbers]
         hits = np.flatnonzero(scores)
         rows = np.searchsorted(words.offsets, hits, side="right") - 1
         # Lower-casing keeps every code point in its place, though not every byte.
@@ -105,7 +112,7 @@ def train_toxicity(
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of their ids, and the lexicon holds the
     ``max_terms`` most significant terms. Null ids and labels teach nothing. A document labelled both ways is toxic.
-    Copies and near copies share one vote. Without words of both classes nothing can be learned, and all scores are 0.
+    Copies and near copies share one vote. If no term tells the classes apart, or one is missing, all scores are 0.
     """
     texts = texts_of(documents)
     verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
@@ -113,15 +120,19 @@ def train_toxicity(
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = materialize(texts.join(F.broadcast(chosen), "doc_id"))
     sample = sample.join(F.broadcast(materialize(_vote_shares(sample))), "doc_id")
+    sample = sample.withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2)))
 
-    schema = "term string, is_stem boolean, " + ", ".join(f"{name} double" for name in _COUNTS)
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    counts = map_texts(sample, _count_terms, schema, _COUNTING_BATCH_BYTES).groupBy("term", "is_stem").agg(*sums)
-    counts = materialize(counts)
-    totals = counts.where(~F.col("is_stem")).agg(*sums).first()
-    if not totals.toxic_tokens or not totals.clean_tokens:
-        return ToxicityModel()
-    return _calibrated(_scoring_model(_telling_terms(counts, totals).limit(max_terms).collect()), sample)
+    schema = "half long, term string, is_stem boolean, " + ", ".join(f"{name} double" for name in _COUNTS)
+    counts = map_texts(sample, _count_terms, schema, _COUNTING_BATCH_BYTES)
+    counts = materialize(_added_up(counts, "half", "term", "is_stem"))
+    parts = (counts, counts.where("half = 0"), counts.where("half = 1"))
+    model, *by_half = run_together(sample.sparkSession, *(partial(_lexicon_of, part, max_terms) for part in parts))
+    # Evidence from a lexicon that has seen the document would make the curve too confident.
+    unseen = union_all(
+        sample.where(F.col("half") != half).withColumn("evidence", lexicon.assess(F.col("text"))["evidence"])
+        for half, lexicon in enumerate(by_half)
+    )
+    return _calibrated(model, unseen) if model.words or model.stems else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,59 +158,84 @@ def _vote_shares(sample: DataFrame) -> DataFrame:
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_terms(batch["text"])
     numbers, vocabulary = words.numbered()
-    stems = _stems(vocabulary).dictionary_encode()
-    toxic, weight = batch["toxic"].to_numpy(zero_copy_only=False), batch["weight"].to_numpy()
+    toxic, weight, half = (batch[name].to_numpy(zero_copy_only=False) for name in ("toxic", "weight", "half"))
+    pairs, times = np.unique(numbers * len(batch) + row_numbers(words.counts), return_counts=True)
+    word, word_row = np.divmod(pairs, len(batch))
+
+    def counted(terms: pa.DictionaryArray, is_stem: bool) -> pa.RecordBatch:
+        term = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[word]
+        in_documents, places = dense_ranks((term * len(batch) + word_row)[term >= 0])
+        amounts = np.minimum(np.bincount(places), WITNESSES_PER_DOCUMENT), np.bincount(places, times[term >= 0])
+        term, row = np.divmod(in_documents, len(batch))
+        keys, places = dense_ranks(2 * term + half[row])
+        votes = ((weight * (toxic == label))[row] * amount for amount in amounts for label in (True, False))
+        sums = {name: np.bincount(places, vote).astype(float) for name, vote in zip(_COUNTS, votes)}
+        spelled = terms.dictionary.take(keys // 2).cast(pa.string())
+        return pa.record_batch({"half": keys % 2, "term": spelled, "is_stem": np.full(len(keys), is_stem), **sums})
 
-    def counted(numbers: np.ndarray, terms: pa.Array, is_stem: bool) -> pa.RecordBatch:
-        pairs, times = np.unique(numbers * len(batch) + row_numbers(words.counts), return_counts=True)
-        term, row = np.divmod(pairs, len(batch))
-        votes = [(weight * (toxic == label))[row] * each for each in (1, times) for label in (True, False)]
-        sums = {name: np.bincount(term, vote).astype(float) for name, vote in zip(_COUNTS, votes)}
-        return pa.record_batch({"term": terms.cast(pa.string()), "is_stem": np.full(len(terms), is_stem), **sums})
+    stems = (counted(_stems(vocabulary, length).dictionary_encode(), True) for length in STEM_LENGTHS)
+    return pa.concat_batches([counted(vocabulary.dictionary_encode(), False), *stems])
 
-    stem_numbers = stems.indices.to_numpy().astype(np.int64)[numbers]
-    return pa.concat_batches([counted(numbers, vocabulary, False), counted(stem_numbers, stems.dictionary, True)])
+
+def _added_up(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _lexicon_of(counts: DataFrame, max_terms: int) -> ToxicityModel:
+    """A model that finds passages and weighs their evidence, but is not yet calibrated."""
+    totals = _added_up(counts.where(~F.col("is_stem"))).first()
+    if not totals.toxic_tokens or not totals.clean_tokens:
+        return ToxicityModel()
+    return _scoring_model(_telling_terms(_added_up(counts, "term", "is_stem"), totals).take(max_terms), totals)
 
 
 def _telling_terms(counts: DataFrame, totals: Row) -> DataFrame:
     """The terms that favour toxic documents beyond chance, most significant first, with their rate in each class.
 
-    The test is a likelihood ratio on documents. It allows for the number of terms that are at least as frequent,
+    The test is a likelihood ratio on witnesses. It allows for the number of terms that are at least as frequent,
     which Zipf's law gives.
     """
-    all_documents = totals.toxic_documents + totals.clean_documents
-    frequency = F.col("toxic_documents") + F.col("clean_documents")
+    all_witnesses = totals.toxic_witnesses + totals.clean_witnesses
+    frequency = F.col("toxic_witnesses") + F.col("clean_witnesses")
 
     def surprise(name: str) -> Column:
-        return F.coalesce(F.col(name) * F.log(F.col(name) / frequency * all_documents / totals[name]), F.lit(0.0))
-
-    def rate(name: str) -> Column:
-        return F.col(name) / totals[name] + PRIOR_COUNT / (totals.toxic_tokens + totals.clean_tokens)
+        return F.coalesce(F.col(name) * F.log(F.col(name) / frequency * all_witnesses / totals[name]), F.lit(0.0))
 
-    rivals = F.greatest(all_documents / math.log1p(all_documents) / frequency, F.lit(1.0))
-    significance = surprise("toxic_documents") + surprise("clean_documents") - F.log(rivals)
-    toxic, clean = rate("toxic_tokens"), rate("clean_tokens")
-    telling = counts.where((significance > 0) & (F.log(toxic / clean) >= LEAST_LOG_ODDS))
-    ranked = telling.orderBy(significance.desc(), "term", "is_stem")
+    rivals = F.greatest(all_witnesses / math.log1p(all_witnesses) / frequency, F.lit(1.0))
+    significance = surprise("toxic_witnesses") + surprise("clean_witnesses") - F.log(rivals)
+    toxic, clean = (F.col(name) / totals[name] for name in ("toxic_tokens", "clean_tokens"))
+    log_odds = F.log((toxic + _prior_rate(totals)) / (clean + _prior_rate(totals)))
+    ranked = counts.where((significance > 0) & (log_odds >= LEAST_LOG_ODDS)).orderBy(-significance, "term", "is_stem")
     return ranked.select("term", "is_stem", toxic.alias("toxic"), clean.alias("clean"))
 
 
-def _scoring_model(terms: list[Row]) -> ToxicityModel:
-    words, stems = ({t.term: math.log(t.toxic / t.clean) for t in terms if t.is_stem == kind} for kind in (False, True))
-    disjoint = [term for term in terms if term.is_stem or term.term[:STEM_LENGTH] not in stems]
-    if not disjoint:
+def _prior_rate(totals: Row) -> float:
+    return PRIOR_COUNT / (totals.toxic_tokens + totals.clean_tokens)
+
+
+def _scoring_model(terms: list[Row], totals: Row) -> ToxicityModel:
+    """A stem is judged only on the occurrences that it will score: those that no word or longer stem has taken."""
+    words, stems, rates, taken = {}, {}, [], defaultdict(float)
+    for term, is_stem, *observed in sorted(terms, key=lambda term: (term.is_stem, -len(term.term), term.term)):
+        own = np.array(observed) - taken[term] * is_stem
+        toxic, clean = own + _prior_rate(totals)
+        if math.log(toxic / clean) >= LEAST_LOG_ODDS:
+            (stems if is_stem else words)[term] = math.log(toxic / clean)
+            rates.append((toxic, clean))
+            for length in range(len(term))[: max(STEM_LENGTHS) + 1]:
+                taken[term[:length]] += own
+    if not rates:
         return ToxicityModel()
-    toxic, clean = (np.array([term[label] for term in disjoint]) for label in ("toxic", "clean"))
-    toxic, clean = (np.append(rates, max(1 - rates.sum(), 1e-3)) for rates in (toxic, clean))
+    toxic, clean = (np.append(shares, max(1 - shares.sum(), 1e-3)) for shares in np.transpose(rates))
     scores = np.log(toxic / clean)
     # For log-odds, the law's scale is 1, and its rate follows from the mean score of a word in either class.
     return ToxicityModel(words, stems, float(scores[-1]), float((clean @ scores) ** 2 / (toxic @ scores)))
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, assessed: DataFrame) -> ToxicityModel:
     """Fit the logistic curve by Newton's method, to a histogram of the evidence with Platt's softened labels."""
-    level = F.round(F.log1p(model.assess(F.col("text"))["evidence"]), 2).alias("level")
-    histogram = sample.select(level, "toxic", "weight").groupBy("level", "toxic").agg(F.sum("weight"))
+    level = F.round(F.log1p("evidence"), 2).alias("level")
+    histogram = assessed.select(level, "toxic", "weight").groupBy("level", "toxic").agg(F.sum("weight"))
     levels, toxic, weights = map(np.array, zip(*sorted(histogram.collect())))
     positives, negatives = weights[toxic].sum(), weights[~toxic].sum()
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
@@ -212,8 +248,9 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     return replace(model, intercept=float(fitted[0]), slope=max(float(fitted[1]), 0.0))
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, STEM_LENGTH)
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The first ``length`` letters of the words that have more; null for the others."""
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), pc.utf8_slice_codeunits(words, 0, length), None)
 
 
 def _values_in(lexicon: dict[str, float], terms: pa.Array) -> pa.Array:
