@@ -147,7 +147,7 @@ class _Partition:
     """Items of similar size, listed under each hash function's minimum."""
 
     def __init__(self, items: np.ndarray, shingles: np.ndarray, starts: np.ndarray, functions: int):
-        minima = np.stack([np.minimum.reduceat(shingles * multiplier, starts) for multiplier in _multipliers(functions)])
+        minima = np.stack([np.minimum.reduceat(shingles * factor, starts) for factor in _multipliers(functions)])
         keys = (np.arange(functions)[:, None] << 32 | minima).ravel()
         order = np.argsort(keys)
         self.functions, self.keys, self.items = functions, keys[order], np.tile(items, functions)[order]

@@ -10,11 +10,13 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
                                                     'abcdefghijklmnopqrstuvwxyz'), {_WORDS}) AS w
         FROM documents),
     shingles AS (
-        SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
         FROM words WHERE len(w) > 0),
     sizes AS (SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     shared AS (
-        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+        FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
     links AS (
         SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)),
@@ -31,7 +33,8 @@ REPEATED_PASSAGES_SQL = f"""
                unnest([array_to_string(w[i:i + 49], ' ') FOR i IN range(1, len(w) - 48)]) AS passage
         FROM words),
     repeats AS (FROM windows QUALIFY min(doc_id) OVER (PARTITION BY passage) < doc_id),
-    removed AS (SELECT DISTINCT doc_id, unnest(range(first_place, first_place + 50)) AS place, true AS goes FROM repeats),
+    removed AS (
+        SELECT DISTINCT doc_id, unnest(range(first_place, first_place + 50)) AS place, true AS goes FROM repeats),
     placed AS (SELECT doc_id, unnest(range(1, len(w) + 1)) AS place, unnest(w) AS word FROM words)
     SELECT doc_id, count(word) AS n_words, count(goes) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (goes IS NULL), '')) AS kept_sha256

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import offsets_of, ranges, row_numbers, run_offsets, sliding_minimum, span_hashes
+from gridledger.llm.arrays import offsets_of, ranges, run_offsets, sliding_minimum, span_hashes
 from gridledger.llm.batches import text_bytes, text_expression
 from gridledger.llm.documents import texts_of
 

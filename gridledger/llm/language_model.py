@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import offsets_of, row_sums, run_offsets
-from gridledger.llm.batches import map_groups, map_partitions, map_texts, rebatched, release_shuffles, shuffle_partitions
+from gridledger.llm.batches import (
+    map_groups,
+    map_partitions,
+    map_texts,
+    rebatched,
+    release_shuffles,
+    shuffle_partitions,
+)
 from gridledger.llm.documents import texts_of
 from gridledger.llm.ngram_blocks import Block, open_parcels, pack, token_stream, unpack
 from gridledger.llm.shared_files import empty_folder, map_arrays, write_arrays
@@ -94,7 +101,10 @@ def train_ngram_model(
     discount: float = DISCOUNT,
     tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> NgramModel:
-    """Count every n-gram of up to ``order`` tokens in every row, pruning none, and store the model in a new ``folder``."""
+    """Count all n-grams of up to ``order`` tokens, pruning none, and store the model in a new ``folder``.
+
+    Every row counts, repeated or not. A model of no rows gives every text the probability 1.
+    """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
     spark, texts = documents.sparkSession, texts_of(documents).select("text")
@@ -162,7 +172,7 @@ def _counted_parcels(batch: pa.RecordBatch, model: NgramModel) -> pa.RecordBatch
 
 
 def _build_shard(parcels: pa.Table, model: NgramModel) -> pa.Table:
-    """Write the shard's trie. Report it in a row without a ``word``, and the successors that spread words have in it."""
+    """Write the shard's trie. Report it in a row without a ``word``, and the successors of spread words in it."""
     shard, totals = parcels["shard"][0].as_py(), dict(zip(model.spread_hashes.tolist(), model.spread_counts.tolist()))
     arrays, successors = build_trie(open_parcels(parcels)[0], totals, model.discount, model.quantiser)
     write_arrays(model.trie_path(shard), arrays)
@@ -228,7 +238,8 @@ def _scores(rows: pa.Table, model: NgramModel) -> pa.Table:
     unigram_scores = row_sums(np.log10(probabilities), offsets)
     for depth, level in enumerate(levels[1:]):
         own, predicted = quantiser.decode(found[2 * depth + 2], absent=0), level.at + depth
-        probabilities[predicted] = own[level.node] + leftovers[depth][level.parent[level.node]] * probabilities[predicted]
+        inherited = leftovers[depth][level.parent[level.node]] * probabilities[predicted]
+        probabilities[predicted] = own[level.node] + inherited
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=np.isin(np.arange(len(doc_ids)), unnamed)),

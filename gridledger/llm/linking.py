@@ -53,8 +53,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     while True:
         one, other = map(F.col, links.columns)
-        edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        edges = materialize(edges.distinct())
+        edges = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
+        edges = materialize(edges.toDF("node", "parent").distinct())
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
         steps = materialize(lookup(lookup(edges, least, ["node"]), least.toDF("parent", "above"), ["parent"]))
         is_least = F.col("parent") == F.col("least")

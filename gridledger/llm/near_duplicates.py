@@ -37,7 +37,7 @@ def find_near_duplicates(
     sketch_size: int = SKETCH_SIZE,
     documents_per_block: int = DOCUMENTS_PER_BLOCK,
 ) -> DataFrame:
-    """For each ``doc_id``: ``n_shingles``, the smallest id that it reaches as ``component_id``, and ``kept`` if its own.
+    """For each ``doc_id``: ``n_shingles``, the smallest id it reaches as ``component_id``, and ``kept`` if its own.
 
     Documents are linked if the Jaccard similarity of their sets of shingles is ``threshold`` or more. Words lie
     between ASCII white space, with A to Z lower-cased. A text with too few words is one shingle; one without words

@@ -25,7 +25,7 @@ END = "END"
 
 
 class Level(NamedTuple):
-    """The distinct n-grams of one length, as a ``word`` after a ``parent``, and which ``node`` begins ``at`` a place."""
+    """The distinct n-grams of one length, each a ``word`` after a ``parent``, and the ``node`` ``at`` each place."""
 
     parent: np.ndarray
     word: np.ndarray
@@ -59,7 +59,7 @@ class Block:
         self._borders = np.stack(borders, axis=1).tolist()
 
     def parcels(self, vocabulary: pa.Array, counted: bool) -> dict[str, pa.Array]:
-        """For each of ``shards``: the ``words`` of its n-grams and the ``numbers`` of their children and occurrences."""
+        """For each of ``shards``: its n-grams' ``words``, and the ``numbers`` of their children and occurrences."""
         space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
         spaced = pc.binary_join_element_wise(vocabulary, nothing, space)
         spellings = [text_bytes(spaced.take(level.word)) for level in self.levels]

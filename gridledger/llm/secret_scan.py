@@ -82,8 +82,8 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """Every row, with ``marker`` for each stretch of text that the spans of ``find_secrets`` cover. Null stays null."""
     spans = _reported_spans(texts_of(documents), reach)
-    earlier = Window.partitionBy("identity").orderBy("first_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("covered_to", F.max("end_byte").over(earlier))
+    in_order = Window.partitionBy("identity").orderBy("first_byte", "end_byte")
+    spans = spans.withColumn("covered_to", F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     opens_stretch = F.col("covered_to").isNull() | (F.col("first_byte") > F.col("covered_to"))
     kept_before = F.struct(F.coalesce("covered_to", F.lit(0)).alias("begin"), F.col("first_byte").alias("end"))
     cuts = spans.groupBy("identity").agg(
@@ -152,9 +152,9 @@ def _parts(texts: DataFrame) -> DataFrame:
 
 def _matches(kind: Kind) -> Column:
     """An array of the kind's matches. Each has its length, and the step from the previous match's end to its own."""
-    text = F.col("text")
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("match")
-    pairs = F.filter(F.arrays_zip(F.split(text, kind.pattern).alias("gap"), found), lambda pair: pair["match"].isNotNull())
+    gaps = F.split("text", kind.pattern).alias("gap")
+    found = F.regexp_extract_all("text", F.lit(kind.pattern), 0).alias("match")
+    pairs = F.filter(F.arrays_zip(gaps, found), lambda pair: pair["match"].isNotNull())
 
     def described(pair: Column, number: Column) -> Column:
         gap, match = pair["gap"], pair["match"]

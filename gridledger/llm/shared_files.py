@@ -36,7 +36,8 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Store named arrays as the one row of an uncompressed Arrow file, from which they can be memory-mapped."""
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+    row = pa.record_batch(columns, list(arrays))
     with new_file(path) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_batch(row)
 

@@ -130,7 +130,8 @@ def _stretches(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     heads, skipped = np.repeat(joined[:-1], parts), ranges(0, parts) * WINDOWS_PER_STRETCH
     counts = np.minimum(np.repeat(lengths, parts) - skipped, WINDOWS_PER_STRETCH) + window_words - 1
     rows, start = rows[heads], start[heads] + skipped
-    found = {"owner": owner[heads], "copies": copies[heads], "text": words.passages(words.offsets[rows] + start, counts)}
+    text = words.passages(words.offsets[rows] + start, counts)
+    found = {"owner": owner[heads], "copies": copies[heads], "text": text}
     return pa.record_batch(_passage_keys(batch, rows, start) | found)
 
 
@@ -139,7 +140,8 @@ def _search_shards(batches: Iterable[pa.RecordBatch], window_words: int) -> Iter
     carried = []
     for batch in rebatched(batches, "text", SHARD_BYTES):
         shard = pa.concat_batches([*carried, batch])
-        carried = [shard.filter(pc.field("doc_id") == pc.field("owner")).filter(pc.field("owner") == shard["owner"][-1])]
+        last_owner = shard["owner"][-1]
+        carried = [shard.filter(pc.and_(pc.equal(shard["owner"], last_owner), pc.equal(shard["doc_id"], last_owner)))]
         yield _search_shard(shard, window_words)
 
 

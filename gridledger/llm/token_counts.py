@@ -21,7 +21,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, repeated rows and those without an id included."""
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, even if it is repeated or lacks an id."""
     return texts_of(documents).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),

@@ -99,7 +99,8 @@ class ToxicityModel:
             evidence[row] = max(sum(one.score - by_chance for one in counted), 0)
             for start, stop, score in significant:
                 first, last = words.starts[places[0] + start], words.ends[places[0] + stop - 1]
-                passages[row].append((code_point(first, row), code_point(last, row), score, math.exp(by_chance - score)))
+                expected = math.exp(by_chance - score)
+                passages[row].append((code_point(first, row), code_point(last, row), score, expected))
         score = _logistic(self.intercept + self.slope * np.log1p(evidence))
         fields = {"score": score, "evidence": evidence, "passages": pa.array(passages, pa.list_(_PASSAGE))}
         return pa.record_batch(fields).to_struct_array()

@@ -25,8 +25,8 @@ ODD_TEXTS = (
     " \t\n\x0b\x0c\r ",
     "one",
     "Two Words",
-    " leading  and trailing   space \n\n ",
-    "ÉTÉ İstanbul ΟΔΟΣ é \U0001f600 日本語 の 文 \x00 \x1c nul",
+    " leading  and\u00a0trailing \u2003 space \n\n ",
+    "ÉTÉ İstanbul ΟΔΟΣ e\u0301 \U0001f600 日本語 の 文 \x00 \x1c nul",
     "it's <|endoftext|> and <s> </s> ▁marked▁ END 12345",
     "x" * 30_000,
 )
@@ -53,7 +53,7 @@ def prose(random: Random, count: int, vocabulary: int = 3000) -> list[str]:
 
 
 def odd_documents(seed: int = 0) -> list[Document]:
-    """Every odd text, a very long one and ordinary ones, with a repeated row, a shared id, a null id and extreme ids."""
+    """Odd, very long and ordinary texts, with a repeated row, a shared id, a null id and extreme ids."""
     random = Random(seed)
     texts = [*ODD_TEXTS, *(" ".join(prose(random, count)) for count in (40_000, 300, 120, 60, 7))]
     documents = list(enumerate(texts))
@@ -74,5 +74,5 @@ def library_ids(name: str, text: str | None) -> list[int]:
 
 @cache
 def _tokenizer(name: str):
-    path = tokenizer_file(name)
-    return tokenizers.Tokenizer.from_file(path) if name.endswith(".json") else sentencepiece.SentencePieceProcessor(path)
+    load = tokenizers.Tokenizer.from_file if name.endswith(".json") else sentencepiece.SentencePieceProcessor
+    return load(tokenizer_file(name))

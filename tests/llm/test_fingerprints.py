@@ -26,7 +26,7 @@ def text_of(seed: int, words: int) -> str:
 def plain_digest(text: str) -> bytes:
     data = np.frombuffer(text.encode(), np.uint8)
     entropies = fingerprints.window_entropies(data).tolist() if len(data) >= 64 else [0] * bool(text)
-    ranks = [(math.inf if entropy < 0.6 * UNIT else -abs(entropy - 4 * UNIT), at) for at, entropy in enumerate(entropies)]
+    ranks = [(math.inf if bits < 0.6 * UNIT else -abs(bits - 4 * UNIT), at) for at, bits in enumerate(entropies)]
     wins = Counter(min(ranks[max(end - 64, 0) : end])[1] for end in range(1, len(ranks) + 64) if ranks)
     starts = np.array(sorted(at for at, count in wins.items() if count >= 16), np.int64)
     bits = np.zeros((-(-len(starts) // 160), 2048), bool)
@@ -60,7 +60,8 @@ def test_likeness_follows_the_share_of_text_in_common(words):
 
 def test_comparing_texts_is_comparing_their_fingerprints(spark):
     text = text_of(1, 300)
-    pairs = frame(spark, "a string, b string", [(text, f"{text_of(2, 50)} {text}"), (None, ""), (text, None), ("x", "y")])
+    rows = [(text, f"{text_of(2, 50)} {text}"), (None, ""), (text, None), ("x", "y")]
+    pairs = frame(spark, "a string, b string", rows)
     one, other = fingerprint(F.col("a")), fingerprint(F.col("b"))
     together = pairs.select(compare_texts(F.col("a"), b=F.col("b")).alias("found")).select("found.*")
     assert_rows(together, pairs.select(one, other, likeness(one, other)))

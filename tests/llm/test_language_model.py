@@ -63,7 +63,8 @@ def test_scores_are_those_of_plain_dictionaries(spark, tmp_path, order, tokens_p
     assert (len(model.spread_hashes) > 0) == (order == 2)
 
     plain = PlainModel(training, order, model.quantiser)
-    found = sorted((str(doc_id), *scores) for doc_id, *scores in score_documents(corpus(spark, scored), model).collect())
+    rows = score_documents(corpus(spark, scored), model).collect()
+    found = sorted((str(doc_id), *scores) for doc_id, *scores in rows)
     expected = sorted((str(doc_id), *plain.scores(text)) for doc_id, text in scored)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-9) for row in expected]

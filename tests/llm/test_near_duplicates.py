@@ -54,7 +54,8 @@ def awkward_corpus() -> list[Document]:
 @pytest.mark.parametrize(("width", "percent", "documents_per_block"), [(3, 85, 8), (5, 80, 512)])
 def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, documents_per_block):
     documents = awkward_corpus()
-    found = find_near_duplicates(corpus(spark, documents), width, percent / 100, documents_per_block=documents_per_block)
+    rows = corpus(spark, documents)
+    found = find_near_duplicates(rows, width, percent / 100, documents_per_block=documents_per_block)
     assert_rows(found, all_pairs(documents, width, percent))
 
 

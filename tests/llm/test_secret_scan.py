@@ -30,7 +30,8 @@ def strong_summary(text: str) -> tuple:
 
 def test_strong_spans_are_those_of_plain_patterns(spark, tmp_path):
     random = Random(1)
-    fragments = [*" \n:='\"é\U0001f600", "token", "ToKen=", "api_key: ", "toKen=", "abcde", "AKIA", ACCESS, HEX[:12], HEX]
+    fragments = [*" \n:='\"é\U0001f600", "token", "ToKen=", "api_key: ", "toKen=", "abcde"]
+    fragments += ["AKIA", ACCESS, HEX[:12], HEX]
     texts = ["".join(random.choices(fragments, k=random.randint(1, 40))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=token: abcdefg", f"password={HEX} é\n" * 3000]
     frame(spark, "doc_id long, text string", enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
@@ -59,7 +60,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     }
     listed = list(texts)
     found = find_secrets(corpus(spark, [*enumerate(listed)] * 2)).collect()
-    shown = sorted((span.doc_id, span.kind, listed[span.doc_id][span.start : span.end], span.is_linked) for span in found)
+    shown = sorted((row.doc_id, row.kind, listed[row.doc_id][row.start : row.end], row.is_linked) for row in found)
     assert shown == sorted((doc_id, *span) for doc_id, spans in enumerate(texts.values()) for span in spans)
 
 

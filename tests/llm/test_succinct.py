@@ -53,7 +53,7 @@ def test_matching_statistics_equal_those_of_a_plain_search(passages, patterns):
 
 
 @thorough
-@given(some.lists(some.text(" \n\x0b\x1c aé\x00", max_size=40), min_size=2))
+@given(some.lists(some.text(" \n\x0b\x1c\u00a0aé\x00", max_size=40), min_size=2))
 def test_words_are_those_of_the_pattern_and_equal_words_alone_hash_alike(texts):
     words = split_words(pa.array(texts)[1:])
     expected = [word for text in texts[1:] for word in words_of(text)]

@@ -18,7 +18,7 @@ from tests import support
 from tests.llm.support import BYTE_BPE, PIECE_BPE, WORD_BPE, corpus, library_ids, odd_documents
 from tests.support import assert_rows, executed_plan
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　▁aZ1.'éΣ́日の", "  ", "'s", "<|endoftext|>", "<s>", "word ", "x" * 1100]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000▁aZ1.'éΣ\u0301日の", "  ", "'s", "<|endoftext|>", "<s>", "word ", "x" * 1100]
 
 
 def assert_encodes_like(encoder, texts: list[str], expected: list[list[int]]) -> None:
@@ -50,7 +50,7 @@ def test_every_row_is_counted_without_a_shuffle(spark, documents):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     corrupted = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a \xff").cast("string").alias("text"))
-    assert_rows(count_tokens(corrupted, tokenizer_file(BYTE_BPE)), [(0, 5, len(library_ids(BYTE_BPE, "a �")))])
+    assert_rows(count_tokens(corrupted, tokenizer_file(BYTE_BPE)), [(0, 5, len(library_ids(BYTE_BPE, "a \ufffd")))])
 
 
 @pytest.mark.parametrize("documents", [odd_documents()[::-1], []], ids=["odd", "none"])
