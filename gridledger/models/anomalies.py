@@ -6,6 +6,8 @@ bad files do not teach it. A file is flagged when it is both far from normal and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +22,18 @@ from gridledger.quality.raw_checks import FILE, KEY, keyed_rows
 from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed, RawRows
 
-DATE_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?"
+# What differs between the names of one series of files: the date, and any mark that an export is a full one.
+VARYING_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?|_full"
 
 # How many standard deviations from normal a file must be.
 SIGNIFICANT = 5.0
 # How far from normal it must be as well: half its usual rows, or capacities ten times too large or too small.
 TRUNCATED_SHARE = 0.5
 SCALE_DECADES = 1.0
+# A stale file has at most this share of the usual number of records never seen before. That must explain its records
+# this many times better than being sound does.
+STALE_NOVELTY = 0.1
+STALE_ODDS = 100
 # A series in which this share of the keys changes holds corrections, whose number varies by nature.
 CORRECTIONS_SHARE = 0.9
 # The fewest keys from which a file's rates, and the spread of its capacities, say anything about its feed.
@@ -40,6 +47,18 @@ def screen_files(raw: RawRows) -> DataFrame:
     return flag_files(profiles, *learn_normal(profiles))
 
 
+def screen_staged_files(raw: RawRows, staged: DataFrame) -> DataFrame:
+    """The flags of files that are held back as rows of ``feed``, ``source_file``, ``ingested_at`` and ``fields``."""
+
+    def as_raw(feed: Feed) -> DataFrame:
+        values = (F.get("fields", place).alias(name) for place, name in enumerate(feed.columns))
+        lineage = (F.col("source_file").alias("_source_file"), F.col("ingested_at").alias("_ingested_at"))
+        return staged.where(F.col("feed") == feed.name).select(*values, *lineage)
+
+    files = screen_files({feed: union_all([rows, as_raw(feed)]) for feed, rows in raw.items()})
+    return files.join(staged.select(*FILE).distinct(), FILE, "left_semi")
+
+
 def suspect_new_files(env: Environment) -> DataFrame:
     """The flagged files among those ingested since the last load."""
     files = screen_files(env.read_raw())
@@ -48,7 +67,7 @@ def suspect_new_files(env: Environment) -> DataFrame:
 
 
 def profile_files(raw: RawRows) -> DataFrame:
-    """Per file: its rows, how many known keys it changed or took back to their older values, and its magnitude.
+    """Per file: its rows, how many known keys it changed, how many to values they have had before, and its magnitude.
 
     A file's ``series`` is its name without the date, such as one district's monthly export.
     """
@@ -58,17 +77,18 @@ def profile_files(raw: RawRows) -> DataFrame:
         return keyed_rows(feed, raw[feed], content, parse_number(F.col(feed.capacity)).alias("mw"))
 
     content, before, mw = F.col("content"), F.col("before"), F.col("mw")
-    in_order = Window.partitionBy("feed", *KEY).orderBy("ingested_at", "source_file")
+    # Rows without an id are compared with nothing, so each file's stay apart instead of meeting as one key.
+    key, order = ["feed", *KEY, "unnamed_in"], ["ingested_at", "source_file"]
     # After this a key has one row per file, however often a file repeats it.
     keys = (
         union_all(map(deliveries, raw))
         .groupBy(*FILE, *KEY)
         .agg(F.count("*").alias("copies"), F.max(content).alias("content"), F.max(mw).alias("mw"))
     )
-    compared = keys.withColumns(
+    compared = keys.withColumn("unnamed_in", F.when(F.col("record_id").isNull(), F.col("source_file"))).withColumns(
         {
-            "before": F.when(F.col("record_id").isNotNull(), F.lag(content).over(in_order)),
-            "before_that": F.lag(content, 2).over(in_order),
+            "before": F.lag(content).over(Window.partitionBy(*key).orderBy(*order)),
+            "is_old": F.row_number().over(Window.partitionBy(*key, content).orderBy(*order)) > 1,
             "decades": F.when(is_usable(mw), F.log10(mw)),
         }
     )
@@ -76,28 +96,32 @@ def profile_files(raw: RawRows) -> DataFrame:
         F.sum("copies").alias("row_count"),
         F.count(before).alias("known_keys"),
         F.count_if(content != before).alias("changed_keys"),
-        F.count_if((content != before) & (content == F.col("before_that"))).alias("reverted_keys"),
+        F.count_if((content != before) & F.col("is_old")).alias("reverted_keys"),
         F.count("decades").alias("rated_keys"),
         F.avg("decades").alias("magnitude"),
         F.stddev("decades").alias("spread"),
     )
-    return files.withColumn("series", F.regexp_replace(F.substring_index("source_file", "/", -1), DATE_IN_NAME, "#"))
+    return files.withColumn("series", F.regexp_replace(F.substring_index("source_file", "/", -1), VARYING_IN_NAME, ""))
 
 
 def learn_normal(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is normal for each feed, and the usual number of rows and share of changes of each series."""
+    known, changed, reverted = F.col("known_keys"), F.col("changed_keys"), F.col("reverted_keys")
+    # Corrections change nearly all their keys, and what stale files change they mostly take back.
+    is_ordinary = (changed < CORRECTIONS_SHARE * known) & (2 * reverted < changed)
 
-    def usual_rate(count: str) -> Column:
-        return _median(F.when(F.col("known_keys") >= MIN_KNOWN_KEYS, F.try_divide(count, "known_keys")))
+    def usual_rate(count: Column) -> Column:
+        return _median(F.when(known >= MIN_KNOWN_KEYS, F.try_divide(count, known)))
 
     feeds = profiles.groupBy("feed").agg(
-        usual_rate("reverted_keys").alias("revert_rate"),
+        usual_rate(F.when(is_ordinary, reverted + 0.5)).alias("revert_rate"),
+        usual_rate(F.when(is_ordinary, changed - reverted)).alias("novel_rate"),
         _median(F.col("magnitude")).alias("usual_magnitude"),
         _median(F.when(F.col("rated_keys") >= MIN_RATED_KEYS, F.col("spread"))).alias("usual_spread"),
     )
     # Of two middle values the greater is taken, so that a short file is noticed even next to a single whole one.
     series = profiles.groupBy("feed", "series").agg(
-        (-_median(-F.col("row_count"))).alias("expected_rows"), usual_rate("changed_keys").alias("change_rate")
+        (-_median(-F.col("row_count"))).alias("expected_rows"), usual_rate(changed).alias("change_rate")
     )
     return feeds, series
 
@@ -124,16 +148,18 @@ def _median(value: Column) -> Column:
 
 
 def _staleness() -> Column:
-    """Old values have come back, or an export that should bring changes brings next to none."""
-    known, changed, reverted = F.col("known_keys"), F.col("changed_keys"), F.col("reverted_keys")
-
-    def excess(count: Column, rate: Column) -> Column:
-        return (count - known * rate) / F.sqrt(known * rate * (1 - rate) + 0.25)
+    """The log-odds that a file repeats earlier ones, scaled so that ``STALE_ODDS`` is just significant.
 
-    return F.greatest(
-        F.when(2 * reverted > changed, excess(reverted, F.col("revert_rate"))),
-        F.when(10 * changed < known * F.col("change_rate"), -excess(changed, F.col("change_rate"))),
-    )
+    Each known key is unchanged, back at an old value, or novel. A stale file has hardly any novel ones: the latest
+    export sent again leaves those keys unchanged instead, and an older one takes as many back.
+    """
+    known, changed, reverted = F.col("known_keys"), F.col("changed_keys"), F.col("reverted_keys")
+    novel, novel_rate, revert_rate = changed - reverted, F.col("novel_rate"), F.col("revert_rate")
+    lacking = (1 - STALE_NOVELTY) * novel_rate
+    as_latest = (known - changed) * F.log1p(lacking / (1 - novel_rate - revert_rate))
+    as_older = reverted * F.log1p(lacking / revert_rate)
+    log_odds = novel * math.log(STALE_NOVELTY) + F.greatest(as_latest, as_older)
+    return F.when((2 * novel < known * novel_rate) & (log_odds > 0), SIGNIFICANT * log_odds / math.log(STALE_ODDS))
 
 
 def _shortness() -> Column:

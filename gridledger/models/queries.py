@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.environment import Environment
-from gridledger.models.anomalies import screen_files
+from gridledger.models.anomalies import screen_files, screen_staged_files
 from gridledger.models.predictors import DerTypeFromTechnology, HostingCapacity, InterconnectionCost, WithdrawalRisk
 from gridledger.models.training import Predictor, train_and_score
-from gridledger.sources.dataset import read_feeds
+from gridledger.sources.dataset import read_feeds, read_table
 
 
 def hosting_capacity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +36,10 @@ def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_files(read_feeds(spark, data_dir))
 
 
+def staged_delivery_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same flags for the exports held back in ``staged_rows``, judged before they reach the raw tables."""
+    return screen_staged_files(read_feeds(spark, data_dir), read_table(spark, data_dir, "staged_rows"))
+
+
 def _scored(spark: SparkSession, data_dir: str, predictor: Predictor) -> DataFrame:
     return train_and_score(Environment.temporary(spark), predictor, read_feeds(spark, data_dir, predictor.feeds))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from gridledger.cli import main
 from gridledger.conform.entities import CIRCUIT
 from gridledger.history.loads import run_load
+from gridledger.models.anomalies import screen_staged_files
 from gridledger.models.queries import delivery_anomaly_detection
 from gridledger.plans.bootstrap import open_dataset
+from gridledger.sources.dataset import read_feeds
 from gridledger.sources.feeds import U2_INSTALLED
 from tests.datasets import write_dataset
 from tests.support import assert_rows, at, raw_row
@@ -65,3 +67,23 @@ def test_screening_fails_for_suspect_files_that_are_not_loaded_yet(spark, data_d
         main(["--root", env.root, "screen"], spark)
     shown = capsys.readouterr().out
     assert "west_2025-06.csv" in shown and "east_2025-03.csv" not in shown
+
+
+def test_most_files_that_were_sent_again_are_flagged_and_hardly_any_other(spark, data_root):
+    """The name says which files were sent again. It is the label here, and plays no part in ``is_stale``."""
+    files = delivery_anomaly_detection(spark, f"{data_root}/sf0.1")
+    labelled = files.groupBy(F.col("source_file").endswith("_resent.csv"))
+    flagged = dict(labelled.agg(F.avg(F.col("is_stale").cast("int"))).collect())
+    assert flagged[True] >= 0.75 and flagged[False] <= 0.01
+
+
+def test_staged_exports_are_judged_by_the_raw_tables(spark, data_dir):
+    raw = read_feeds(spark, data_dir, [U2_INSTALLED])
+    january = raw[U2_INSTALLED].where(F.col("_source_file") == "centre_2025-01.csv")
+    staged = january.select(
+        U2_INSTALLED.label(),
+        F.lit("staging/centre_2025-07_full.csv").alias("source_file"),
+        F.lit(at("2025-07-02")).alias("ingested_at"),
+        F.array(*U2_INSTALLED.columns[:4]).alias("fields"),
+    )
+    assert_rows(screen_staged_files(raw, staged).select("expected_rows", *FLAGS), [(400, True, False, False)])
