@@ -10,22 +10,24 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from gridledger.conform.crosswalk import EDIT_SCHEMA
-from gridledger.conform.entities import DER_ENTITIES, ENTITIES
+from gridledger.conform.entities import ENTITIES
 from gridledger.environment import Environment
-from gridledger.history.changes import publish_history_changes
-from gridledger.history.loads import revise_crosswalk, run_loads
+from gridledger.history.layout import versions_on_circuit
+from gridledger.history.loads import revise_crosswalk, run_counted_loads
 from gridledger.ingest.loader import Ingest
 from gridledger.models.anomalies import suspect_new_files
 from gridledger.models.predictors import PREDICTORS
 from gridledger.models.training import train_and_score
+from gridledger.operators.frames import constant_rows
 from gridledger.plans.bootstrap import adopt_dataset, set_up
-from gridledger.plans.refresh import Stamping, by_clock, by_month, monitor, refresh, serve
-from gridledger.quality.dangling import repair_links
+from gridledger.plans.refresh import Stamping, by_clock, by_month, monitor, one_load_at, publish_changes, refresh, serve
+from gridledger.plans.retraction import withdraw_files
+from gridledger.runtime.concurrency import run_each
 from gridledger.runtime.session import build_session
 from gridledger.serving.lookups import THRESHOLD_MW, der_on_feeder, feeders_over
-from gridledger.serving.past import publish_der_changes, publish_feeder_changes
+from gridledger.serving.publish import rebuild_current_state
 from gridledger.serving.replica import sync_replica
-from gridledger.streaming.inbox import forward_raw_rows
+from gridledger.sources.feeds import UTILITIES
 from gridledger.streaming.jobs import follow_all
 
 Command = Callable[[Environment, Namespace], object]
@@ -62,19 +64,24 @@ def build_parser() -> ArgumentParser:
 
     setup = add("setup", _set_up, "create or widen the tables, and seed the crosswalk")
     setup.add_argument("--adopt", metavar="FOLDER", help="take this dataset folder's feed tables as raw rows so far")
-    setup.add_argument("--reset-crosswalk", action="store_true", help="replace a revised crosswalk by the standard one")
-    add("refresh", lambda env, options: refresh(env, options.stamping), "run ingest, load, serve and monitor", stamped)
+    setup.add_argument("--keep-crosswalk", action="store_true", help="leave a revised crosswalk as it is")
+    add("refresh", lambda env, options: refresh(env, options.stamping), "run the whole recurring job", stamped)
 
     ingest = add("ingest", lambda env, options: Ingest(env, options.widen).run(), "store the waiting files as raw rows")
     ingest.add_argument("--widen", action="store_true", help="make new header names columns instead of rescuing them")
     add("screen", _screen, "fail if a file that awaits loading looks stale, truncated or mis-scaled", shown)
-    add("load", lambda env, options: run_loads(env, options.stamping(env)), "merge new raw rows into history", stamped)
+    add("load", _load, "merge new raw rows into history", stamped)
     add("serve", lambda env, _: serve(env), "rebuild and check the current-state and serving tables")
     add("monitor", lambda env, _: monitor(env), "rebuild the quality snapshot and quarantine rows without an id")
-    add("publish-changes", _publish_changes, "bring the change feeds of history and serving tables up to date")
+    add("publish-changes", lambda env, _: publish_changes(env), "bring the tables' change feeds up to date")
     add("sync-replica", lambda env, _: sync_replica(env), "upsert changed DER into the application's copy")
-    add("stream", _stream, "pass the new raw rows through the streaming jobs")
-    add("repair-links", _repair_links, "serve DER with link flags judged by today's circuits, until the next load")
+    add("stream", lambda env, _: follow_all(env), "pass the new raw rows through the streaming jobs")
+    repair = add("repair-links", _repair_links, "from now on, serve DER with link flags judged by current circuits")
+    repair.add_argument("--undo", action="store_true", help="serve the flags that history keeps again")
+    withdraw = add("withdraw", _withdraw, "restate history and the served tables as if these files had never come")
+    withdraw.add_argument("source_files", nargs="+", metavar="SOURCE_FILE", help="as the raw rows name it")
+    recluster = add("recluster", _recluster, "rewrite the histories so that a lookup of one circuit opens few files")
+    recluster.add_argument("--files", type=int, help="how many files each gets; by default that follows its size")
     revise = add("revise-crosswalk", _revise_crosswalk, "edit the crosswalk; the next load retypes the DER")
     revise.add_argument("edits", help="CSV file of edit_id, source_utility, der_type_source, der_type_canonical")
     estimate = add("estimate", _estimate, "train a model, and store its estimates and its held-out quality")
@@ -87,6 +94,9 @@ def build_parser() -> ArgumentParser:
     on_feeder = add("der-for-feeder", _show_der, "show the installed and planned DER of a feeder", shown)
     on_feeder.add_argument("circuit_id")
     on_feeder.add_argument("--utility", help="whose feeder is meant, where both utilities use the id")
+    past = add("circuit-history", _show_versions, "show every version of a circuit and of the DER on it", shown)
+    past.add_argument("utility", choices=UTILITIES)
+    past.add_argument("circuit_id")
     add("sql", _show_sql, "run a statement with the tables as views", shown).add_argument("statement")
     return parser
 
@@ -94,11 +104,11 @@ def build_parser() -> ArgumentParser:
 def _one_load_at(text: str) -> Stamping:
     """A single load at an ISO time, which is UTC unless it names an offset."""
     stamp = datetime.fromisoformat(text)
-    return lambda _: [stamp if stamp.tzinfo else stamp.replace(tzinfo=UTC)]
+    return one_load_at(stamp if stamp.tzinfo else stamp.replace(tzinfo=UTC))
 
 
 def _set_up(env: Environment, options: Namespace) -> None:
-    set_up(env, reset_crosswalk=options.reset_crosswalk)
+    set_up(env, keep_crosswalk=options.keep_crosswalk)
     if options.adopt:
         adopt_dataset(env, options.adopt)
 
@@ -110,22 +120,21 @@ def _screen(env: Environment, options: Namespace) -> None:
         raise SystemExit("some files that await loading do not look like their feed's others")
 
 
-def _publish_changes(env: Environment, _: Namespace) -> None:
-    for entity in ENTITIES:
-        publish_history_changes(env, entity)
-    publish_feeder_changes(env)
-    publish_der_changes(env)
+def _load(env: Environment, options: Namespace) -> None:
+    run_counted_loads(env, options.stamping(env))
 
 
-def _stream(env: Environment, _: Namespace) -> None:
-    forward_raw_rows(env)
-    follow_all(env)
+def _repair_links(env: Environment, options: Namespace) -> None:
+    rebuild_current_state(env, relink=not options.undo)
+    serve(env)
 
 
-def _repair_links(env: Environment, _: Namespace) -> None:
-    for entity in DER_ENTITIES:
-        repair_links(env, entity)
-    serve(env)
+def _withdraw(env: Environment, options: Namespace) -> None:
+    withdraw_files(env, constant_rows(env.spark, ["path"], ([path] for path in options.source_files)))
+
+
+def _recluster(env: Environment, options: Namespace) -> None:
+    run_each(env.spark, lambda entity: env.history(entity).recluster(options.files), ENTITIES)
 
 
 def _revise_crosswalk(env: Environment, options: Namespace) -> None:
@@ -156,6 +165,12 @@ def _show_der(env: Environment, options: Namespace) -> None:
     der_on_feeder(env.der_by_feeder.read(), options.circuit_id, options.utility).show(options.rows, truncate=False)
 
 
+def _show_versions(env: Environment, options: Namespace) -> None:
+    for entity, versions in env.read_histories().items():
+        found = versions_on_circuit(entity, versions, options.utility, options.circuit_id)
+        found.orderBy(entity.key, "effective_from").show(options.rows, truncate=False)
+
+
 def _show_sql(env: Environment, options: Namespace) -> None:
     env.register_views()
     env.spark.sql(options.statement).show(options.rows, truncate=False)

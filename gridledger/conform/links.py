@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, LINK
 from gridledger.conform.records import identified, typed
 from gridledger.operators.frames import union_all
-from gridledger.operators.lookup import lookup
 from gridledger.sources.feeds import RawRows
 
 
@@ -31,11 +30,25 @@ def circuits_in_history(versions: DataFrame) -> DataFrame:
 
 def flag_links(der: DataFrame, circuits: DataFrame) -> DataFrame:
     """Set every DER's link flag by all of ``circuits``."""
-    return lookup(der, circuits, CIRCUIT_KEY).withColumn(LINK, F.col("known_at").isNotNull()).drop("known_at")
+    return _with_known_at(der, circuits).withColumn(LINK, F.col("known_at").isNotNull()).drop("known_at")
 
 
 def flag_version_links(versions: DataFrame, circuits: DataFrame) -> DataFrame:
     """Set the link flag of the DER versions that have none yet, by the circuits that their opening load knew."""
     stored = [LINK] if LINK in versions.columns else []
     flag = F.coalesce(*stored, F.col("known_at") <= F.col("effective_from"), F.lit(False))
-    return lookup(versions, circuits, CIRCUIT_KEY).withColumn(LINK, flag).drop("known_at")
+    return _with_known_at(versions, circuits).withColumn(LINK, flag).drop("known_at")
+
+
+def _with_known_at(der: DataFrame, circuits: DataFrame) -> DataFrame:
+    """DER without a circuit cannot match, so they are shuffled by their own id instead of all under null.
+
+    As in ``lookup``, null-safe keys give the join shuffles of its own, which Spark can split for a hot circuit.
+    """
+    known = circuits.select(*CIRCUIT_KEY, "known_at").toDF("known_utility", "known_id", "known_at")
+    matches = [
+        F.col("source_utility").eqNullSafe(F.col("known_utility")),
+        F.coalesce("circuit_id", "der_id").eqNullSafe(F.col("known_id")),
+        F.col("circuit_id").isNotNull(),
+    ]
+    return der.join(known, matches, "left").drop("known_utility", "known_id")

@@ -15,7 +15,7 @@ from gridledger.functions.periods import first_stamp_after, instant, load_number
 from gridledger.functions.records import business_key, listed_keys, row_of
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.operators.latest import latest_per_key, latest_per_period
-from gridledger.operators.rollup import Measures, roll_up, roll_up_at_each
+from gridledger.operators.rollup import Measures, roll_up, roll_up_changes
 from gridledger.runtime.session import built_once
 from gridledger.sources.feeds import AUDIT_COLUMNS, Feed, RawRows
 
@@ -102,7 +102,9 @@ def conform_at(
         if not feed.section:
             return typed(entity, feed, latest, keep=[stamp])
         segments = typed(entity, feed, latest, keep=[stamp, feed.section])
-        return roll_up_at_each(segments, entity.identity, [feed.section], measures_of(entity, feed), stamps)
+        measures = measures_of(entity, feed)
+        watched = [name for name in entity.tracked if name in measures]
+        return roll_up_changes(segments, entity.identity, [feed.section], measures, watched)
 
     parts = (observed(feed) for feed in entity.feeds if feed in raw)
     return fit_schema(_unified(entity, parts, crosswalk), entity.schema.add(EFFECTIVE_FROM.field))

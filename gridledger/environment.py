@@ -12,8 +12,8 @@ from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.runtime.files import Folder
 from gridledger.runtime.scratch import scratch_folder
 from gridledger.sources.feeds import FEEDS, Feed, RawRows
+from gridledger.tables.bucketed import BucketedTable
 from gridledger.tables.history import HistoryTable
-from gridledger.tables.keyed import KeyedTable, WinningRows
 from gridledger.tables.raw import RawTable
 from gridledger.tables.table import Audit, Table
 
@@ -37,11 +37,8 @@ class Environment:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", self.before_publish)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys, self.before_publish)
-
-    def winning_rows(self, name: str, keys: Sequence[str]) -> WinningRows:
-        return WinningRows(self.spark, f"{self.root}/{name}", keys, self.before_publish)
+    def bucketed_table(self, name: str, by: Sequence[str]) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root}/{name}", by, self.before_publish)
 
     @property
     def landing_zone(self) -> str:
@@ -51,9 +48,9 @@ class Environment:
         """The folder into which the feed's CSV files are dropped."""
         return f"{self.landing_zone}/feed={feed.name}"
 
-    def inbox(self, feed: Feed) -> str:
-        """The folder from which the streaming jobs take the feed's raw rows, as Parquet files."""
-        return f"{self.root}/inbox/{feed.name}"
+    @property
+    def deliveries(self) -> Table:
+        return self.table("state/deliveries")
 
     def raw(self, feed: Feed) -> RawTable:
         return RawTable(self.spark, f"{self.root}/raw/{feed.name}", self.before_publish)
@@ -88,8 +85,26 @@ class Environment:
     def quarantine(self) -> Table:
         return self.table("monitoring/quarantine")
 
+    @property
+    def run_log(self) -> Table:
+        return self.table("monitoring/run_log")
+
+    @property
+    def withdrawn_files(self) -> Table:
+        return self.table("lookup/withdrawn_files")
+
+    def withdrawals(self) -> int:
+        """How often files have been withdrawn. Tables that depend on it note the number that they have allowed for."""
+        return self.withdrawn_files.note("withdrawals", 0)
+
+    def not_withdrawn(self, raw_rows: DataFrame) -> DataFrame:
+        if not self.withdrawals():
+            return raw_rows
+        return raw_rows.join(self.withdrawn_files.read(), "_source_file", "left_anti")
+
     def read_raw(self, feeds: Iterable[Feed] = FEEDS) -> RawRows:
-        return {feed: self.raw(feed).read() for feed in feeds}
+        """The raw rows that count, which are all but those of withdrawn files."""
+        return {feed: self.not_withdrawn(self.raw(feed).read()) for feed in feeds}
 
     def read_histories(self) -> dict[Entity, DataFrame]:
         return {entity: self.history(entity).read() for entity in ENTITIES}
@@ -103,10 +118,7 @@ class Environment:
         found = {}
         for layer in Folder(self.spark, self.root).names():
             for name in Folder(self.spark, f"{self.root}/{layer}").names():
-                table = self.table(f"{layer}/{name}")
-                if keys := table.note("keys"):
-                    table = self.keyed_table(f"{layer}/{name}", keys)
-                found[f"{layer}_{name}"] = table
+                found[f"{layer}_{name}"] = self.table(f"{layer}/{name}")
         found.update({f"raw_{feed.name}": self.raw(feed) for feed in FEEDS})
         return {name: table for name, table in found.items() if table.exists()}
 

@@ -25,6 +25,10 @@ def summand(amount: Column) -> Column:
     )
 
 
+def negated(summands: Column) -> Column:
+    return F.struct((-summands["exact"]).alias("exact"), (-summands["beyond"]).alias("beyond"))
+
+
 def add_up(summands: Column) -> Column:
     """Aggregate: summands added into one, which can be added up again at a coarser grain."""
     return F.struct(F.sum(summands["exact"]).alias("exact"), F.sum(summands["beyond"]).alias("beyond"))

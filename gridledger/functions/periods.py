@@ -30,6 +30,12 @@ def instants(moments: Sequence[datetime]) -> Column:
     return F.array(*map(instant, moments)).cast("array<timestamp>")
 
 
+def is_between(time: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether ``time`` lies from ``start`` up to but not including ``end``. Either may be left open."""
+    has_begun = time >= instant(start) if start else F.lit(True)
+    return has_begun & (time < instant(end)) if end else has_begun
+
+
 def month_start(time: Column) -> Column:
     """The first day of the UTC month that holds ``time``, as a date."""
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")), "month")

@@ -20,6 +20,7 @@ from gridledger.environment import Environment
 from gridledger.functions.periods import first_stamp_after, start_of_load_month
 from gridledger.history.merge import timeline_of
 from gridledger.operators.versions import in_time_order, to_versions
+from gridledger.runtime.scratch import materialize
 from gridledger.tables.history import HistoryTable
 
 END_REASON = Attribute("end_reason", STRING, "Whether the record changed or went missing; null while it is current")
@@ -33,7 +34,7 @@ def merge_exports(env: Environment, entity: Entity, through: datetime | None = N
     if not entity.is_der:
         raise ValueError("only DER can be closed by export; a circuit's segments count even if they are not sent again")
     history = env.history(replace(entity, name=f"{entity.name}_by_export"))
-    history.declare(entity.history_schema.add(END_REASON.field))
+    history.declare(entity.history_schema.add(END_REASON.field), clustered_by=entity.layout)
     stamps = history.pending(stamp for stamp in env.load_stamps(entity.feeds) if through is None or stamp <= through)
     if stamps:
         raw = {feed: env.raw(feed).read_between(start_of_load_month(stamps[0]), stamps[-1]) for feed in entity.feeds}
@@ -41,7 +42,7 @@ def merge_exports(env: Environment, entity: Entity, through: datetime | None = N
         observed = conform_at(entity, raw, stamps, env.crosswalk.read(), keep_repeats=True)
         versions = versions_by_export(entity, timeline_of(history.current(), observed), exports)
         versions = flag_version_links(versions, circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0])))
-        history.advance(versions, stamps, entity.layout, entity.row_hash())
+        history.replace_current(materialize(versions), stamps, entity.row_hash())
     return history
 
 

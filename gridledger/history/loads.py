@@ -1,7 +1,7 @@
 """The conforming job: merge loads from the raw tables into the stored histories.
 
-A load reads the raw rows that arrived since the one before, plus the current versions. Its cost therefore follows
-the size of one export, not of everything ever delivered.
+A load reads the raw rows that arrived since the one before, and compares their records with the current versions.
+Only those that differ are linked, versioned and written. Without new rows, it reads and writes no data at all.
 """
 
 from __future__ import annotations
@@ -9,30 +9,56 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import apply_edits
 from gridledger.conform.entities import CIRCUIT, ENTITIES, Entity
 from gridledger.conform.links import circuits_in_feeds, circuits_in_history, flag_version_links
-from gridledger.conform.records import conform_at, latest_rows
+from gridledger.conform.records import conform_at
 from gridledger.environment import Environment
-from gridledger.history.merge import merge_versions
-from gridledger.history.reports import drop_effect
+from gridledger.history.merge import opened_versions
+from gridledger.history.reports import drop_effect, version_counts
+from gridledger.history.segments import LatestSegments
 from gridledger.operators.frames import union_all
-from gridledger.runtime.concurrency import run_each
+from gridledger.runtime.concurrency import run_each, run_together
+from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed, RawRows
-from gridledger.tables.history import HistoryTable
 from gridledger.tables.raw import Bookmark
-from gridledger.tables.table import Snapshot
 
 log = logging.getLogger(__name__)
 
 
-def run_load(env: Environment, load_ts: datetime, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Merge everything ingested before ``load_ts`` into the histories, all under that one stamp."""
-    run_loads(env, [load_ts], entities)
+class LoadCounts(NamedTuple):
+    """The versions that a load opened and closed in one history, and those current after it."""
+
+    merged_rows: int
+    closed_rows: int
+    current_rows: int
+
+
+def run_load(env: Environment, load_ts: datetime, entities: Sequence[Entity] = ENTITIES) -> dict[str, LoadCounts]:
+    """Merge everything ingested before ``load_ts`` into the histories under that stamp, and say what it did to each."""
+    return run_counted_loads(env, [load_ts], entities)
+
+
+def run_counted_loads(
+    env: Environment, stamps: Sequence[datetime], entities: Sequence[Entity] = ENTITIES
+) -> dict[str, LoadCounts]:
+    """``run_loads``, with what they did to each entity, counted in its stored history and logged."""
+    before = {entity: max(env.history(entity).loads(), default=None) for entity in entities}
+    run_loads(env, stamps, entities)
+    counts = union_all(
+        version_counts(env.history(entity).valid_after(last), last).select(entity.label(), F.struct("*"))
+        for entity, last in before.items()
+    )
+    outcome = {name: LoadCounts(*numbers) for name, numbers in counts.collect()}
+    for name, numbers in outcome.items():
+        log.info("%s: %d merged, %d closed, %d current", name, *numbers)
+    return outcome
 
 
 def run_loads(env: Environment, stamps: Sequence[datetime], entities: Sequence[Entity] = ENTITIES) -> None:
@@ -59,83 +85,82 @@ def merge_loads(
 ) -> None:
     """Merge loads into one entity's history. Loads up to the last that it holds are skipped.
 
-    DER are linked to ``circuits``, by default those in the stored circuit history.
+    DER are linked to ``circuits``, by default those in the stored circuit history. If files have been withdrawn
+    since the last load, the loads that the history holds are first done again without them.
     """
     history = env.history(entity)
-    stamps = history.pending(stamps)
-    if not stamps:
-        log.info("%s: no load to merge", entity.name)
-        return
-
-    edition = _crosswalk_edition(env, entity)
-    raw, bookmarks = {}, {}
-    for feed, bookmark in _bookmarks(history, entity, edition).items():
-        rows, reached = env.raw(feed).read_since(bookmark, stamps[-1])
-        raw[feed] = _segment_rows(env, feed, stamps) if feed.section else rows
-        bookmarks[feed.name] = reached.to_note()
-
-    observed = conform_at(entity, raw, stamps, edition and env.crosswalk.scan(edition))
-    versions = merge_versions(entity, history.current(), observed)
-    if entity.is_der:
-        if circuits is None:
-            circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
-        versions = flag_version_links(versions, circuits)
-    notes = {"bookmarks": bookmarks, "rules": _rules(entity, edition)}
-    history.advance(versions, stamps, entity.layout, entity.row_hash(), **notes)
-    log.info("%s: merged %d load(s) up to %s", entity.name, len(stamps), stamps[-1])
+    if history.loads() and history.note("withdrawals") != env.withdrawals():
+        _merge(env, entity, history.loads(), circuits, anew=True)
+    if stamps := history.pending(stamps):
+        _merge(env, entity, stamps, circuits, anew=not history.loads())
 
 
 def is_behind(env: Environment, entity: Entity) -> bool:
     """Whether another load could change the entity's history. Reads no data."""
-    bookmarks = _bookmarks(env.history(entity), entity, _crosswalk_edition(env, entity))
-    return any(env.raw(feed).has_rows_since(bookmark) for feed, bookmark in bookmarks.items())
+    return any(env.raw(feed).has_rows_since(bookmark) for feed, bookmark in _bookmarks(env, entity).items())
 
 
 def load_drop(env: Environment, drop: RawRows, load_ts: datetime) -> DataFrame:
     """Append a drop to the raw tables and run one load. Returns its effect on each entity and utility."""
     before = env.read_histories()
     stored = run_each(env.spark, lambda feed: env.raw(feed).append(drop[feed]), drop)
-    run_load(env, load_ts)
+    run_loads(env, [load_ts])
     return drop_effect(stored, before, env.read_histories())
 
 
 def revise_crosswalk(env: Environment, edits: DataFrame) -> None:
     """Replace the stored crosswalk by its edited form. The next load gives retyped DER new versions."""
-    env.crosswalk.rebuild(apply_edits(env.crosswalk.read(), edits))
+    env.crosswalk.rebuild(apply_edits(env.crosswalk.read(), edits), seed=None)
+
+
+def _merge(env: Environment, entity: Entity, stamps: list[datetime], circuits: DataFrame | None, anew: bool) -> None:
+    history, raw, segments = env.history(entity), {}, []
+    bookmarks = dict.fromkeys(entity.feeds) if anew else _bookmarks(env, entity)
+    notes = {"bookmarks": {}, "rules": _rules(env, entity), "withdrawals": env.withdrawals()}
+    for feed, bookmark in bookmarks.items():
+        arrived, reached = env.raw(feed).read_since(bookmark, stamps[-1])
+        notes["bookmarks"][feed.name] = reached.to_note()
+        if env.raw(feed).has_rows_since(bookmark, before=stamps[-1]):
+            raw[feed] = env.not_withdrawn(arrived)
+            if feed.section:
+                segments.append(LatestSegments(env, feed, stamps))
+                raw[feed] = segments[-1].rows(of_circuits_in=raw[feed] if bookmark else None)
+
+    if not raw:
+        history.pass_over(history.pending(stamps), **notes)
+        return
+    observed = conform_at(entity, raw, stamps, env.crosswalk.read() if entity.is_der else None)
+    opened = opened_versions(entity, observed, None if anew else history.current(), len(stamps))
+    if entity.is_der:
+        if circuits is None:
+            circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
+        opened = flag_version_links(opened, circuits)
+    store_versions = partial(_store, env, entity, opened, stamps, anew, notes)
+    run_together(env.spark, store_versions, *(each.store for each in segments))
 
 
-def _crosswalk_edition(env: Environment, entity: Entity) -> Snapshot | None:
-    return env.crosswalk.snapshot() if entity.is_der else None
+def _store(
+    env: Environment, entity: Entity, opened: DataFrame, stamps: list[datetime], anew: bool, notes: dict[str, Any]
+) -> None:
+    # Stored once, because finding the files to rewrite and sampling their ranges would each repeat the merge.
+    history, opened = env.history(entity), materialize(opened)
+    if anew:
+        history.restate(opened, stamps, entity.row_hash(), **notes)
+    elif opened.isEmpty():
+        history.pass_over(stamps, **notes)
+    else:
+        history.advance(opened, entity.key, stamps, entity.row_hash(), **notes)
 
 
-def _rules(entity: Entity, edition: Snapshot | None) -> dict[str, Any]:
-    return {"tracked": list(entity.tracked), "crosswalk": edition and edition.number}
+def _rules(env: Environment, entity: Entity) -> dict[str, Any]:
+    return {"tracked": list(entity.tracked), "crosswalk": env.crosswalk.snapshot().number if entity.is_der else None}
 
 
-def _bookmarks(history: HistoryTable, entity: Entity, edition: Snapshot | None) -> dict[Feed, Bookmark | None]:
+def _bookmarks(env: Environment, entity: Entity) -> dict[Feed, Bookmark | None]:
     """How far the history has read each feed.
 
     Changed rules can change records that are not delivered again, so then the feeds are read from the start.
     """
-    notes = history.note("bookmarks") if history.note("rules") == _rules(entity, edition) else {}
+    history = env.history(entity)
+    notes = history.note("bookmarks") if history.note("rules") == _rules(env, entity) else {}
     return {feed: Bookmark.from_note(notes.get(feed.name)) for feed in entity.feeds}
-
-
-def _segment_rows(env: Environment, feed: Feed, stamps: Sequence[datetime]) -> DataFrame:
-    """Raw rows that include each segment's latest one at each load, since a segment that is not resent still counts.
-
-    A stored table of the latest segments stands in for all older rows, and a single load brings it up to date.
-    """
-    latest = env.table(f"state/{feed.name}_latest")
-    bookmark = Bookmark.from_note(latest.note("bookmark"))
-    if bookmark and bookmark.before > stamps[0]:
-        # Left by a later load that failed; it would hide rows that these earlier loads must see.
-        bookmark = None
-    rows, reached = env.raw(feed).read_since(bookmark, stamps[-1])
-    if bookmark:
-        rows = union_all([latest.read(), rows])
-    if len(stamps) > 1:
-        return rows
-    if reached != bookmark:
-        latest.rebuild(latest_rows(feed, rows), bookmark=reached.to_note())
-    return latest.read()

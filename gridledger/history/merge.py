@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import VERSIONING, Entity
 from gridledger.conform.records import conform_at
+from gridledger.functions.records import row_of
 from gridledger.operators.frames import union_all
-from gridledger.operators.versions import to_versions
+from gridledger.operators.versions import in_time_order, to_versions
 from gridledger.sources.dataset import load_stamps
 from gridledger.sources.feeds import RawRows
 
@@ -20,12 +22,23 @@ def timeline_of(current: DataFrame, observed: DataFrame) -> DataFrame:
     return union_all([current.drop("effective_to", "is_current", "row_hash"), observed])
 
 
-def merge_versions(entity: Entity, current: DataFrame, observed: DataFrame) -> DataFrame:
-    """The versions that the observations close, and all that are open after them.
+def opened_versions(entity: Entity, observed: DataFrame, current: DataFrame | None, loads: int) -> DataFrame:
+    """The versions that the observations of a number of ``loads`` open after the ``current`` ones, if there are any.
 
-    A key that is not observed again, or is observed unchanged, keeps its version as it is.
+    A key that is observed unchanged opens none. Of the current versions, only keys and tracked columns are read.
     """
-    return to_versions(timeline_of(current, observed), entity.identity, entity.tracked)
+    if loads == 1:
+        still_open = {"effective_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
+        versions, is_first = observed.withColumns(still_open), F.lit(True)
+    else:
+        versions = to_versions(observed, entity.identity, entity.tracked)
+        is_first = F.lag("effective_from").over(in_time_order(entity.identity)).isNull()
+    if current is None:
+        return versions
+    tracked = row_of(*entity.tracked)
+    held = current.select(*entity.identity, tracked.alias("held"))
+    compared = versions.withColumn("is_first", is_first).join(held, list(entity.identity), "left")
+    return compared.where(~(F.col("is_first") & tracked.eqNullSafe(F.col("held")))).drop("is_first", "held")
 
 
 def replay_history(entity: Entity, raw: RawRows, stamps: Sequence[datetime] | None = None) -> DataFrame:
@@ -38,11 +51,6 @@ def replay_history(entity: Entity, raw: RawRows, stamps: Sequence[datetime] | No
     return to_versions(observed, entity.identity, entity.tracked)
 
 
-def replay_current(entity: Entity, raw: RawRows, stamps: Sequence[datetime] | None = None) -> DataFrame:
-    """The versions of ``replay_history`` that are open after the last load."""
-    return replay_history(entity, raw, stamps).where("is_current")
-
-
 def current_state(versions: DataFrame) -> DataFrame:
     """The open versions without the columns that only history needs."""
     return versions.where("is_current").drop(*(attribute.name for attribute in VERSIONING))

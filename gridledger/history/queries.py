@@ -20,17 +20,18 @@ from gridledger.conform.entities import (
     Entity,
 )
 from gridledger.conform.mappings import as_is
-from gridledger.conform.records import conform, flattened
+from gridledger.conform.records import flattened
 from gridledger.environment import Environment
-from gridledger.functions.periods import instant, split_last, start_of_next_month
+from gridledger.functions.periods import split_last, start_of_next_month
 from gridledger.history import reports
 from gridledger.history.changes import publish_history_changes
 from gridledger.history.full_exports import merge_exports
 from gridledger.history.integrity import audit_history
-from gridledger.history.loads import backfill, revise_crosswalk, run_load, run_loads
+from gridledger.history.layout import lookup_costs
+from gridledger.history.loads import backfill, revise_crosswalk, run_loads
 from gridledger.history.merge import replay_history
 from gridledger.history.segment_rollup import roll_up_month
-from gridledger.operators.frames import union_all
+from gridledger.operators.frames import layout_files, union_all
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.runtime.concurrency import run_each, run_together
@@ -89,7 +90,7 @@ def crosswalk_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     revise_crosswalk(env, read_table(spark, data_dir, "der_type_edits"))
     _, newest = split_last(stamps)
     reload_ts = start_of_next_month(newest)
-    run_load(env, reload_ts, LEAN_DER_ENTITIES)
+    run_loads(env, [reload_ts], LEAN_DER_ENTITIES)
     return union_all(
         reports.retyped_der(entity, env.history(entity).valid_after(newest), reload_ts) for entity in LEAN_DER_ENTITIES
     )
@@ -105,10 +106,7 @@ def incremental_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain U1's circuit rollup from one month's rows at a time, and show the circuits that each load redid."""
     env = open_dataset(spark, data_dir, [U1_CIRCUITS])
     earlier, newest = split_last(env.load_stamps())
-    return union_all(
-        roll_up_month(env, load_ts).last_written().select(instant(load_ts).alias("load_ts"), "*")
-        for load_ts in [*earlier, newest]
-    )
+    return union_all(roll_up_month(env, load_ts) for load_ts in [*earlier, newest])
 
 
 def history_change_feed(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
@@ -133,13 +131,16 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audit_history(entity, env.history(entity).read()) for entity in ENTITIES)
 
 
-def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of current records of each entity after the last load, which is the acceptance check of a run.
+def history_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recluster the histories after their loads, and report how many files the lookup of each circuit must open."""
+    env = _newest_load_merged(spark, data_dir)
+    run_each(spark, lambda entity: env.history(entity).recluster(layout_files(spark)), ENTITIES)
+    return lookup_costs(env.read_histories())
 
-    A history keeps one version open for every conformed record, so only the keys need to be read.
-    """
-    raw = read_feeds(spark, data_dir)
-    return reports.count_current({entity: conform(entity.only(), raw) for entity in ENTITIES})
+
+def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of open versions in each stored history after the last load: the acceptance check of a run."""
+    return reports.count_current(load_dataset(spark, data_dir))
 
 
 def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def _newest_load_merged(spark: SparkSession, data_dir: str) -> Environment:
     env = open_dataset(spark, data_dir)
     earlier, newest = split_last(env.load_stamps())
     run_loads(env, earlier)
-    run_load(env, newest)
+    run_loads(env, [newest])
     return env
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from gridledger.conform.entities import CIRCUIT
 from gridledger.conform.records import identified, measures_of, typed
 from gridledger.environment import Environment
-from gridledger.functions.periods import start_of_load_month
+from gridledger.functions.periods import instant, start_of_load_month
 from gridledger.operators.rollup import Measure, roll_up
 from gridledger.sources.feeds import U1_CIRCUITS
-from gridledger.tables.keyed import KeyedTable
 from gridledger.tables.live_view import LiveView
 
 
@@ -24,13 +24,12 @@ def segment_rollup(env: Environment, name: str) -> LiveView:
     segments. Circuits whose segments were only delivered again are left alone.
     """
     return LiveView(
-        facts=env.winning_rows(f"state/{name}", U1_CIRCUITS.key),
+        facts=env.bucketed_table(f"state/{name}", [U1_CIRCUITS.id]),
+        keys=U1_CIRCUITS.key,
         precedence=U1_CIRCUITS.precedence(U1_CIRCUITS.columns),
         watched=U1_CIRCUITS.values,
-        group=[U1_CIRCUITS.id],
         compute=_circuits,
-        table=env.keyed_table(f"live/{name}", ["circuit_id"]),
-        retracts=False,
+        table=env.bucketed_table(f"live/{name}", ["circuit_id"]),
     )
 
 
@@ -38,12 +37,16 @@ def segment_updates(raw_rows: DataFrame) -> DataFrame:
     return identified(U1_CIRCUITS, raw_rows).select(*U1_CIRCUITS.columns, "_ingested_at")
 
 
-def roll_up_month(env: Environment, load_ts: datetime) -> KeyedTable:
-    """Apply the raw rows of one load's month to the stored rollup, and return it. Loads must come in order."""
-    rollup = segment_rollup(env, "monthly_circuit_rollup")
+def roll_up_month(env: Environment, load_ts: datetime) -> DataFrame:
+    """Apply the raw rows of one load's month to the stored rollup, and return the circuits that it redid.
+
+    Loads must come in order. Each circuit's row names the ``load_ts`` that wrote it.
+    """
+    stamp, rollup = instant(load_ts), segment_rollup(env, "monthly_circuit_rollup")
+    stamped = replace(rollup, compute=lambda segments: _circuits(segments).select(stamp.alias("load_ts"), "*"))
     month = env.raw(U1_CIRCUITS).read_between(start_of_load_month(load_ts), load_ts)
-    rollup.apply(segment_updates(month), load_ts.isoformat())
-    return rollup.table
+    stamped.apply(segment_updates(month), load_ts.isoformat())
+    return rollup.table.last_written().where(F.col("load_ts") == stamp)
 
 
 def _circuits(segments: DataFrame) -> DataFrame:

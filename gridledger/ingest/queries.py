@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gridledger.ingest.deliveries import WaitingFiles, delivered_name
 from gridledger.ingest.headers import rescued_text
 from gridledger.ingest.loader import Ingest
 from gridledger.operators.frames import union_all
-from gridledger.plans.drills import DrillStop, stop
+from gridledger.plans.drills import expected_stop, stop
 from gridledger.sources.dataset import read_waiting_lines
 from gridledger.sources.feeds import AUDIT_COLUMNS, FEEDS, Feed
 
@@ -55,7 +55,9 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     its progress, and is restarted. One further run finds nothing new.
     """
     env, files = Environment.temporary(spark), WaitingFiles(read_waiting_lines(spark, data_dir))
-    months = files.months()
+    months = list(pairwise([None, *files.month_ends()]))
+    days = files.day_ends()
+    last_with_work = next((month for month in months if days and days[-1] <= month[1]), None)
     stored, parts_seen = [], dict.fromkeys(FEEDS, 0)
 
     def run(run_no: int) -> None:
@@ -65,9 +67,9 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             stored.append(added.select(feed.label(), F.lit(run_no).alias("run_no"), "_source_file", "_rescued_data"))
 
     for run_no, month in enumerate(months, start=1):
-        files.land(env, month)
-        if month == months[-1]:
-            with suppress(DrillStop):
+        files.land(env, *month)
+        if month == last_with_work:
+            with expected_stop():
                 Ingest(env, after_store=stop).run()
         run(run_no)
     run(len(months) + 1)
@@ -85,8 +87,8 @@ def ingest_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     env, files = Environment.temporary(spark), WaitingFiles(read_waiting_lines(spark, data_dir))
     for feed in FEEDS:
         env.raw(feed).declare(feed.schema)
-    for month in files.months():
-        files.land(env, month)
+    for month in pairwise([None, *files.month_ends()]):
+        files.land(env, *month)
         Ingest(env, widen=True).run()
     return union_all(_column_fill(env, feed) for feed in FEEDS)
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from gridledger.functions.records import column_named
 
+MIN_LAYOUT_FILES = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
@@ -51,3 +53,13 @@ def clustered(rows: DataFrame, by: Sequence[str], files: int | None = None) -> D
     """
     ranged = rows.repartitionByRange(files, *by) if files else rows.repartitionByRange(*by)
     return ranged.sortWithinPartitions(*by)
+
+
+def layout_files(spark: SparkSession) -> int:
+    """A number of files for ``clustered`` that lets lookups skip most of a table, however small it is."""
+    return max(MIN_LAYOUT_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def file_path_of(stored: DataFrame) -> Column:
+    """The column ``file_path`` for rows read from a table. A table without files has no such column of its own."""
+    return (F.col("_metadata.file_path") if stored.inputFiles() else F.lit("")).alias("file_path")

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.records import row_of
 
-# At eight bytes each, the most key hashes that are ever broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
@@ -32,16 +29,3 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     key = row_of(*wanted.columns)
     return rows.join(wanted.distinct().select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, at_most: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
-    """Like ``restrict`` but without shuffling ``rows``; None if more than ``at_most`` rows are wanted.
-
-    Only the wanted rows' hashes are broadcast, so the result may hold the odd row that nobody asked for.
-    """
-    at_most = min(at_most, MAX_BROADCAST_KEYS)
-    if wanted.count() > at_most:
-        return None
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted_hash")))
-    return rows.join(hashes, key_hash == F.col("_wanted_hash"), "left_semi")

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.amounts import add_up, rounded_total, summand
-from gridledger.operators.versions import in_time_order, valid_at_each
+from gridledger.functions.records import row_of
+from gridledger.operators.versions import in_time_order, is_valid, valid_at_each
 from gridledger.runtime.session import built_once
 
 
@@ -43,16 +44,39 @@ def roll_up(children: DataFrame, parent: Sequence[str], measures: Measures) -> D
     return children.groupBy(*parent).agg(*aggregates)
 
 
-def roll_up_at_each(
-    observations: DataFrame, parent: Sequence[str], child: Sequence[str], measures: Measures, stamps: Sequence[datetime]
+def roll_up_changes(
+    observations: DataFrame, parent: Sequence[str], child: Sequence[str], measures: Measures, watched: Sequence[str]
 ) -> DataFrame:
-    """``roll_up`` as of each of the ``stamps``, which becomes ``effective_from``.
+    """``roll_up`` as of each ``effective_from`` at which a child of that parent is new or differs in ``watched``.
 
     ``observations`` has one row per child and ``effective_from``; it counts until the child is observed again.
+    Children that count for the same period are combined first, so none is repeated for each moment.
     """
-    until = F.lead("effective_from").over(in_time_order([*parent, *child]))
-    counting = valid_at_each(observations.withColumn("effective_to", until), stamps)
-    return roll_up(counting, [*parent, "load_ts"], measures).withColumnRenamed("load_ts", "effective_from")
+    in_order, values = in_time_order([*parent, *child]), row_of(*child, *watched)
+    until, is_change = F.lead("effective_from").over(in_order), ~F.lag(values).over(in_order).eqNullSafe(values)
+    counting = observations.withColumns({"effective_to": until, "is_change": is_change})
+    periods = _by_period(counting, parent, {**measures, "is_change": GREATEST})
+    moments = F.collect_set(F.when(F.col("is_change"), F.col("effective_from"))).over(Window.partitionBy(*parent))
+    repeated = periods.withColumn("moments", moments).withColumn("load_ts", F.explode("moments"))
+    totals = _at_each_load(repeated.where(is_valid(F.col("load_ts"))), parent, measures)
+    return totals.withColumnRenamed("load_ts", "effective_from")
+
+
+def roll_up_at_each(
+    versions: DataFrame, parent: Sequence[str], measures: Measures, stamps: Sequence[datetime]
+) -> DataFrame:
+    """``roll_up`` of the versions that are valid at each of the ``stamps``, which becomes ``load_ts``."""
+    return _at_each_load(valid_at_each(_by_period(versions, parent, measures), stamps), parent, measures)
+
+
+def _by_period(versions: DataFrame, parent: Sequence[str], measures: Measures) -> DataFrame:
+    partial = {name: Measure(each.combine, prepare=each.prepare) for name, each in measures.items()}
+    return roll_up(versions, [*parent, "effective_from", "effective_to"], partial)
+
+
+def _at_each_load(periods: DataFrame, parent: Sequence[str], measures: Measures) -> DataFrame:
+    final = {name: Measure(each.combine, finish=each.finish) for name, each in measures.items()}
+    return roll_up(periods, [*parent, "load_ts"], final)
 
 
 @built_once

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gridledger.duckdb_sql import decimal, difference, number, statement, total
-from gridledger.history.expected import HISTORY_STEPS
+from gridledger.history.expected import HISTORY_STEPS, LAST_LOAD
 
 PLANNING_STEPS = {
     **HISTORY_STEPS,
@@ -143,3 +143,57 @@ TRANSFER_GROUPS_SQL = statement(
     },
     "SELECT source_utility, circuit_id, min(other_id) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL",
 )
+
+
+def _with_loads_of(*entities: str) -> dict[str, str]:
+    return {**HISTORY_STEPS, "loads": f"{HISTORY_STEPS['loads']} WHERE entity IN {list(entities)}"}
+
+
+def _moved(*kinds: str) -> str:
+    return f"coalesce({total(f'IF(kind IN {list(kinds)} AND isfinite(mw), mw, NULL)')}, 0)"
+
+
+ROLLFORWARD_SQL = statement(
+    {
+        **_with_loads_of("installed_der"),
+        "compared": """
+            SELECT load_ts, source_utility, circuit_id, nameplate_rating_mw AS mw, row_number() OVER der = 1 AS is_new,
+                   lag(circuit_id) OVER der AS old_circuit_id, lag(nameplate_rating_mw) OVER der AS old_mw,
+                   circuit_id IS NOT DISTINCT FROM old_circuit_id AS stayed
+            FROM installed_der_by_load WINDOW der AS (PARTITION BY der_bk ORDER BY load_ts)""",
+        "movements": """
+            SELECT load_ts, source_utility, circuit_id, 'closing' AS kind, mw FROM compared
+            UNION ALL SELECT load_ts, source_utility, circuit_id, IF(is_new, 'new', IF(stayed, 'resized', 'in')), mw
+                FROM compared
+            UNION ALL SELECT load_ts, source_utility, old_circuit_id, 'opening', old_mw FROM compared WHERE NOT is_new
+            UNION ALL SELECT load_ts, source_utility, old_circuit_id, IF(stayed, 'resized', 'out'),
+                IF(stayed, -old_mw, old_mw) FROM compared WHERE NOT is_new""",
+    },
+    f"""
+    SELECT load_ts, source_utility, circuit_id, {_moved("opening")} AS opening_mw, {_moved("new")} AS new_mw,
+           {_moved("in")} AS moved_in_mw, {_moved("out")} AS moved_out_mw, {_moved("resized")} AS resized_mw,
+           {_moved("closing")} AS closing_mw, count(*) FILTER (kind = 'closing') AS closing_count
+    FROM movements GROUP BY load_ts, source_utility, circuit_id""",
+)
+
+STUDY_STALENESS_SQL = statement(
+    {
+        **_with_loads_of("circuit", "installed_der"),
+        "studies": """
+            SELECT *, (SELECT min(effective_from) FROM circuit_history
+                       WHERE circuit_bk = latest.circuit_bk AND hca_refresh_date = latest.hca_refresh_date) AS loaded_at
+            FROM circuit_history AS latest WHERE is_current""",
+        "added": """
+            SELECT source_utility, circuit_id, der_bk, nameplate_rating_mw
+            FROM installed_der_history AS der JOIN studies USING (source_utility, circuit_id)
+            WHERE der.is_current AND NOT EXISTS (
+                FROM installed_der_history AS earlier WHERE earlier.der_bk = der.der_bk
+                AND earlier.circuit_id = der.circuit_id AND earlier.effective_from <= loaded_at)""",
+    },
+    f"""
+    SELECT source_utility, circuit_id, max_hosting_capacity_mw, hca_refresh_date, dg_connected_since_refresh,
+           ({LAST_LOAD}::DATE - hca_refresh_date)::INT AS study_age_days, loaded_at AS study_loaded_at,
+           IF(loaded_at IS NULL, NULL, count(der_bk)) AS added_der_count,
+           IF(loaded_at IS NULL, NULL, coalesce({total("nameplate_rating_mw")}, 0)) AS added_mw
+    FROM studies LEFT JOIN added USING (source_utility, circuit_id) GROUP BY 1, 2, 3, 4, 5, loaded_at""",
+)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, INSTALLED_DER, PLANNED_DER
 from gridledger.conform.links import circuits_in_feeds
 from gridledger.conform.records import all_der, conform, conform_all_der, conform_at
+from gridledger.functions.periods import split_last
 from gridledger.history.merge import replay_history
-from gridledger.planning import capacity, queue
+from gridledger.planning import capacity, installed, queue
 from gridledger.planning.capacity import CAPACITY, RATING
 from gridledger.planning.transfers import transfer_groups
 from gridledger.sources.dataset import load_stamps, read_feeds
@@ -34,8 +35,24 @@ def der_circuit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosting capacity that each installed DER's circuit had during every period of the DER's history."""
     raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
     stamps = load_stamps(raw)
-    installed, circuits = (replay_history(entity.only_tracked(), raw, stamps) for entity in (INSTALLED_DER, CIRCUIT))
-    return capacity.capacity_timeline(installed, circuits)
+    der, circuits = (replay_history(entity.only_tracked(), raw, stamps) for entity in (INSTALLED_DER, CIRCUIT))
+    return capacity.capacity_timeline(der, circuits)
+
+
+def installed_capacity_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feeder's installed capacity changed from load to load: new, moved in, moved out and resized."""
+    raw = read_feeds(spark, data_dir, INSTALLED_FEEDS)
+    stamps = load_stamps(raw)
+    return installed.capacity_rollforward(replay_history(INSTALLED_DER.only("circuit_id", RATING), raw, stamps), stamps)
+
+
+def capacity_study_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each feeder's hosting capacity study is at the last load, and how much DER has been connected since."""
+    raw = read_feeds(spark, data_dir, CIRCUIT_FEEDS + INSTALLED_FEEDS)
+    stamps = load_stamps(raw)
+    circuits = replay_history(CIRCUIT.only(CAPACITY, "hca_refresh_date", "dg_connected_since_refresh"), raw, stamps)
+    der = replay_history(INSTALLED_DER.only("circuit_id", RATING), raw, stamps)
+    return installed.study_staleness(circuits, der, now=split_last(stamps)[1])
 
 
 def der_capacity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

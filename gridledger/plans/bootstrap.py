@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from gridledger.conform.crosswalk import standard_crosswalk
+from gridledger.conform.crosswalk import STANDARD_ENTRIES, standard_crosswalk
 from gridledger.conform.entities import ENTITIES, Entity
 from gridledger.environment import Environment
 from gridledger.history.loads import backfill
+from gridledger.plans.run_log import RUN_LOG_SCHEMA
 from gridledger.runtime.concurrency import run_each, run_together
 from gridledger.runtime.files import Folder
-from gridledger.serving.publish import STORED_FEEDER_SCHEMA
+from gridledger.serving.publish import DER_LAYOUT, FEEDER_LAYOUT, STORED_FEEDER_SCHEMA
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA
 from gridledger.sources.dataset import table_path
 from gridledger.sources.feeds import FEEDS, Feed
 
 
-def set_up(env: Environment, entities: Iterable[Entity] = ENTITIES, reset_crosswalk: bool = False) -> None:
-    """Make the landing folders, declare the raw, history and serving tables, and seed the crosswalk.
+def set_up(env: Environment, entities: Iterable[Entity] = ENTITIES, keep_crosswalk: bool = False) -> None:
+    """Make the landing folders, declare the raw, history, serving and log tables, and seed the crosswalk.
 
     A table that exists keeps its rows and gains the columns that its declaration has gained. A crosswalk that has
-    been revised stays as it is unless ``reset_crosswalk`` is set.
+    been revised is replaced by the standard one, unless ``keep_crosswalk`` is set.
     """
     for feed in FEEDS:
         Folder(env.spark, env.landing(feed)).create()
     _declare_raw_tables(env)
     for entity in entities:
-        env.history(entity).declare(entity.history_schema, comment=f"Every version of every {entity.name} record")
-    env.feeder.declare(STORED_FEEDER_SCHEMA, comment="One row per feeder, for lookups by hosting capacity")
-    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA, comment="One row per DER, for lookups by circuit id")
-    if reset_crosswalk or not env.crosswalk.exists():
-        env.crosswalk.rebuild(standard_crosswalk(env.spark).coalesce(1))
+        comment = f"Every version of every {entity.name} record"
+        env.history(entity).declare(entity.history_schema, comment=comment, clustered_by=entity.layout)
+    comment = "One row per feeder, for lookups by hosting capacity"
+    env.feeder.declare(STORED_FEEDER_SCHEMA, comment=comment, clustered_by=FEEDER_LAYOUT)
+    comment = "One row per DER, for lookups by circuit id"
+    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA, comment=comment, clustered_by=DER_LAYOUT)
+    env.run_log.declare(RUN_LOG_SCHEMA, comment="What each run did to each table")
+    # Writing the same seed again would make the next load conform all DER anew.
+    seed = hashlib.sha256(repr(STANDARD_ENTRIES).encode()).hexdigest()
+    if env.crosswalk.note("seed") != seed and not (keep_crosswalk and env.crosswalk.exists()):
+        env.crosswalk.rebuild(standard_crosswalk(env.spark).coalesce(1), seed=seed)
 
 
 def adopt_dataset(env: Environment, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> None:

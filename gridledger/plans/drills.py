@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from gridledger.environment import Environment
@@ -16,6 +18,16 @@ def stop(at: object) -> None:
     raise DrillStop(f"stopped on purpose at {at}")
 
 
+@contextmanager
+def expected_stop() -> Iterator[None]:
+    """Carry on after the deliberate stop of a block. A drill whose stop never came has rehearsed nothing, and fails."""
+    try:
+        yield
+    except DrillStop:
+        return
+    raise RuntimeError("the job ran to its end although the drill should have stopped it")
+
+
 def stopping_at(env: Environment, target: Table) -> Environment:
     """The same environment, except that a job stops when it has written data for ``target`` but not published it."""
 

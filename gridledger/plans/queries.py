@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.conform.crosswalk import CODE
 from gridledger.conform.entities import DER_ENTITIES, INSTALLED_DER
 from gridledger.conform.records import all_der
 from gridledger.environment import Environment
 from gridledger.history.integrity import check_one_current_version
-from gridledger.history.loads import backfill
+from gridledger.history.loads import backfill, revise_crosswalk
+from gridledger.history.reports import restatement
 from gridledger.ingest.deliveries import WaitingFiles
 from gridledger.ingest.loader import Ingest
-from gridledger.plans.bootstrap import open_dataset
-from gridledger.plans.drills import DrillStop, stopping_at
-from gridledger.plans.refresh import refresh
+from gridledger.operators.frames import union_all
+from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
+from gridledger.plans.drills import expected_stop, stopping_at
+from gridledger.plans.refresh import one_load_at, refresh
+from gridledger.plans.retraction import withdraw_files
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY, FEEDER_SCHEMA
-from gridledger.sources.dataset import read_waiting_lines
+from gridledger.sources.dataset import read_table, read_waiting_lines
+from gridledger.sources.feeds import FEEDS
+from gridledger.streaming.arrivals import deliver
+
+
+def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a filled environment again after ``der_type_edits``: the crosswalk, with the versions of each code."""
+    env = load_dataset(spark, data_dir)
+    revise_crosswalk(env, read_table(spark, data_dir, "der_type_edits"))
+    set_up(env)
+    versions = all_der(*(env.history(entity).read() for entity in DER_ENTITIES)).groupBy(*CODE).count()
+    entries = env.crosswalk.read().join(versions, CODE, "left")
+    return entries.withColumn("stored_versions", F.zeroifnull("count")).drop("count")
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +53,9 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     env = _with_waiting_files(spark, data_dir)
     Ingest(env).run()
     backfill(env, env.load_stamps()[:-1])
-    for table in (env.history(INSTALLED_DER), env.der_by_feeder):
-        with suppress(DrillStop):
+    merges = [env.history(INSTALLED_DER)] if env.load_stamps() else []
+    for table in (*merges, env.der_by_feeder):
+        with expected_stop():
             refresh(stopping_at(env, table))
         check_one_current_version(env.read_histories())
     refresh(env)
@@ -52,6 +69,30 @@ def monthly_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select(*DER_BY_FEEDER_SCHEMA.names, "version_count", "effective_from")
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recurring job after each month of the raw tables and each day of waiting files, and return its log."""
+    past, env = open_dataset(spark, data_dir), Environment.temporary(spark)
+    files = WaitingFiles(read_waiting_lines(spark, data_dir))
+    set_up(env)
+    days = files.day_ends()
+    for start, run_ts in pairwise([None, *sorted({*past.load_stamps(), *days})]):
+        period = {feed: past.raw(feed).read_between(start, run_ts) for feed in FEEDS}
+        deliver(env, {feed: rows for feed, rows in period.items() if rows.inputFiles()})
+        if run_ts in days:
+            files.land(env, start, run_ts)
+        refresh(env, one_load_at(run_ts))
+    return env.run_log.read()
+
+
+def delivery_retraction(spark: SparkSession, data_dir: str, suffix: str = "_resent.csv") -> DataFrame:
+    """Withdraw the loaded files whose path ends in ``suffix``, and show what that does to every version."""
+    env = load_dataset(spark, data_dir)
+    before = env.read_histories()
+    paths = union_all(rows.select("_source_file") for rows in env.read_raw().values())
+    withdraw_files(env, paths.where(F.col("_source_file").endswith(suffix)))
+    return union_all(restatement(entity, before[entity], after) for entity, after in env.read_histories().items())
+
+
 def _with_waiting_files(spark: SparkSession, data_dir: str) -> Environment:
     env = open_dataset(spark, data_dir)
     WaitingFiles(read_waiting_lines(spark, data_dir)).land(env)

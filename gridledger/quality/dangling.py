@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from gridledger.conform.crosswalk import CODE
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, LINK, Entity
-from gridledger.conform.links import circuits_in_history, flag_links
+from gridledger.conform.links import circuits_in_history
 from gridledger.conform.records import DER_STATUSES, latest_rows, raw_columns, typed
 from gridledger.environment import Environment
 from gridledger.functions.amounts import rounded_sum
 from gridledger.functions.periods import instant
-from gridledger.history.merge import current_state
 from gridledger.operators.lookup import lookup
 from gridledger.operators.near_match import within_one_edit
 from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import U1_CIRCUITS
-from gridledger.tables.table import states_of
 
 
 def unmapped_codes(der: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -73,13 +71,6 @@ def stale_links(env: Environment, entity: Entity) -> DataFrame:
     )
 
 
-def repair_links(env: Environment, entity: Entity) -> None:
-    """Rebuild a current-state DER table with its link flags judged by today's circuits. History is left as it is."""
-    history = env.history(entity)
-    circuits = circuits_in_history(env.history(CIRCUIT).current())
-    env.current(entity).rebuild(flag_links(current_state(history.current()), circuits), built_from=states_of(history))
-
-
 def lapsed_segments(segment_rows: DataFrame, since: datetime) -> DataFrame:
     """U1's circuits with segments last delivered before ``since``, and their capacity with and without those.
 

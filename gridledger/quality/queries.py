@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.conform.crosswalk import standard_crosswalk
-from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, LEAN_ENTITIES, Entity, entity_of
-from gridledger.conform.links import circuits_in_feeds, flag_links, flag_version_links
-from gridledger.conform.records import conform, conform_all_der
+from gridledger.conform.entities import CIRCUIT, DER_ENTITIES, LEAN_ENTITIES, Entity
+from gridledger.conform.links import circuits_in_feeds, flag_version_links
+from gridledger.conform.records import conform_all_der
 from gridledger.functions.periods import split_last, start_of_load_month
 from gridledger.history.merge import replay_history
 from gridledger.operators.frames import union_all
@@ -17,9 +15,9 @@ from gridledger.plans.bootstrap import load_dataset, open_dataset
 from gridledger.quality import dangling, raw_checks, sketches
 from gridledger.quality.quarantine import quarantine_new_rows
 from gridledger.quality.snapshot import quality_at_each, rebuild_data_quality
-from gridledger.runtime.concurrency import run_each
+from gridledger.serving.publish import rebuild_current_state
 from gridledger.sources.dataset import load_stamps, read_feed, read_feeds
-from gridledger.sources.feeds import CIRCUIT_FEEDS, DER_FEEDS, U1_CIRCUITS, Feed
+from gridledger.sources.feeds import DER_FEEDS, U1_CIRCUITS
 
 
 def monitoring_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +75,9 @@ def lapsed_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each feed's raw rows went on their way to the serving tables."""
-    raw = read_feeds(spark, data_dir)
-
-    def records(feed: Feed) -> DataFrame:
-        return conform(entity_of(feed).only("circuit_id"), {feed: raw[feed]}).select(feed.label(), *CIRCUIT_KEY)
-
-    der = flag_links(union_all(map(records, DER_FEEDS)), circuits_in_feeds(raw))
-    return raw_checks.reconcile(raw, union_all([der, *map(records, CIRCUIT_FEEDS)]))
+    env = load_dataset(spark, data_dir)
+    rebuild_current_state(env)
+    return raw_checks.reconcile(env)
 
 
 def unmapped_der_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +95,7 @@ def orphan_circuit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the current-state DER whose circuit arrived after they were flagged as unlinked, and list them."""
     env = load_dataset(spark, data_dir, [CIRCUIT.only(), *DER_ENTITIES])
-    run_each(spark, partial(dangling.repair_links, env), DER_ENTITIES)
+    rebuild_current_state(env, relink=True)
     return union_all(dangling.stale_links(env, entity) for entity in DER_ENTITIES)
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, Entity
+from gridledger.conform.links import flag_links
 from gridledger.conform.spellings import spellings
+from gridledger.environment import Environment
 from gridledger.functions.parsing import parse_date, parse_number
-from gridledger.functions.periods import month_start
+from gridledger.functions.periods import EPOCH, instant, month_start
 from gridledger.operators.frames import constant_rows, union_all
 from gridledger.operators.lookup import lookup
 from gridledger.operators.running import running_total
@@ -109,12 +112,20 @@ def column_profile(raw: RawRows) -> DataFrame:
     )
 
 
-def reconcile(raw: RawRows, records: DataFrame) -> DataFrame:
+def reconcile(env: Environment) -> DataFrame:
     """For each feed, how its raw rows divide into rejected, superseded, rolled-up and current ones.
 
-    ``records`` has a row per current record, with its ``feed`` and, for DER, ``has_valid_circuit_link`` as of now.
-    It is counted apart from the raw rows, so the two only add up if conforming lost and invented nothing.
+    The current ones are counted in the stored current-state tables, so the parts only add up to the raw rows if no
+    layer on the way lost or invented a record.
     """
+
+    def stored(entity: Entity) -> DataFrame:
+        feed = F.coalesce(*(F.when(F.col("source_utility") == each.utility, each.name) for each in entity.feeds))
+        return env.current(entity).read().withColumn("feed", feed)
+
+    raw, circuits = env.read_raw(), stored(CIRCUIT)
+    known = circuits.select(*CIRCUIT_KEY, instant(EPOCH).alias("known_at")).distinct()
+    records = union_all([flag_links(union_all(map(stored, DER_ENTITIES)), known), circuits])
     has_id, copies, keys = F.col("record_id").isNotNull(), F.col("copies"), F.col("keys")
     delivered = (
         union_all(keyed_rows(feed, rows) for feed, rows in raw.items())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from gridledger.duckdb_sql import statement, total
 from gridledger.history.expected import HISTORY_STEPS, LAST_LOAD
 
@@ -31,9 +33,9 @@ SERVING_STEPS = {
 }
 
 
-def _net_changes(states: str, key: str) -> str:
+def net_changes(states: str, key: str, steps: Mapping[str, str] = SERVING_STEPS) -> str:
     steps = {
-        **SERVING_STEPS,
+        **steps,
         "before_each_load": f"""
             SELECT next_ts AS load_ts, {states}.* EXCLUDE (load_ts)
             FROM {states} JOIN (SELECT *, lead(load_ts) OVER (ORDER BY load_ts) AS next_ts FROM loads) USING (load_ts)
@@ -116,9 +118,9 @@ FEEDERS_AS_OF_SQL = statement(
     WHERE load_ts = (SELECT max(load_ts) FROM loads WHERE load_ts <= TIMESTAMP '2025-03-15')""",
 )
 
-FEEDER_CHANGES_SQL = _net_changes("served_feeders_by_load", "source_utility, circuit_id")
+FEEDER_CHANGES_SQL = net_changes("served_feeders_by_load", "source_utility, circuit_id")
 
-DER_CHANGES_SQL = _net_changes("served_der_by_load", "source_utility, der_status, der_id")
+DER_CHANGES_SQL = net_changes("served_der_by_load", "source_utility, der_status, der_id")
 
 REPLICA_SQL = f"""
     SELECT * EXCLUDE (load_ts, change_type), count(*) OVER der AS upsert_count,

@@ -5,6 +5,7 @@ Each table notes which states of its inputs it was built from. A restarted job s
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,21 +14,28 @@ from pyspark.sql.types import StructType
 
 from gridledger import __version__
 from gridledger.conform.entities import CIRCUIT, CIRCUIT_KEY, DER_ENTITIES, ENTITIES, STRING, Attribute, Entity
+from gridledger.conform.links import circuits_in_history, flag_links
 from gridledger.environment import Environment
 from gridledger.history.merge import current_state
 from gridledger.operators.frames import clustered
 from gridledger.runtime.concurrency import run_each, run_together
-from gridledger.serving.rows import DER_KEY, FEEDER_SCHEMA, der_rows, feeder_rows
+from gridledger.serving.rows import DER_KEY, FEEDER_SCHEMA, der_rows, der_totals, feeder_rows
 from gridledger.tables.table import states_of
 
 STORED_FEEDER_SCHEMA = StructType(
     [*FEEDER_SCHEMA, Attribute("pipeline_version", STRING, "Version of the library that built the row").field]
 )
+FEEDER_LAYOUT = (CIRCUIT.capacity, *CIRCUIT_KEY)
+DER_LAYOUT = ("circuit_id", *DER_KEY)
 
 
-def rebuild_current_state(env: Environment) -> None:
-    """Replace the rows and schema of each entity's current-state table by those of its open versions."""
-    run_each(env.spark, partial(_rebuild_current, env), ENTITIES)
+def rebuild_current_state(env: Environment, entities: Iterable[Entity] = ENTITIES, relink: bool | None = None) -> None:
+    """Replace the rows and schema of each entity's current-state table by those of its open versions.
+
+    With ``relink``, DER get link flags judged by today's circuits instead of those that history keeps. The tables
+    remember the choice for later rebuilds.
+    """
+    run_each(env.spark, partial(_rebuild_current, env, relink), entities)
 
 
 def rebuild_serving_tables(env: Environment) -> None:
@@ -35,36 +43,32 @@ def rebuild_serving_tables(env: Environment) -> None:
 
 
 def rebuild_feeder(env: Environment) -> None:
+    """Replace the feeder table, laid out by capacity so that the threshold lookup skips the files below it."""
     # Freshness is the start of the circuit's version, which only the history has. Its open versions are read
     # in place of the current-state table, which saves joining the two.
     inputs = states_of(env.history(CIRCUIT), *map(env.current, DER_ENTITIES))
     if env.feeder.note("built_from") != inputs:
-        write_feeder(env, feeder_rows(env.history(CIRCUIT).current(), _current_der(env)), built_from=inputs)
+        feeders = feeder_rows(env.history(CIRCUIT).current(), der_totals(_current_der(env)))
+        stamped = feeders.withColumn("pipeline_version", F.lit(__version__))
+        env.feeder.overwrite(clustered(stamped, FEEDER_LAYOUT), built_from=inputs)
 
 
-def rebuild_der_by_feeder(env: Environment) -> None:
+def rebuild_der_by_feeder(env: Environment, files: int | None = None) -> None:
+    """Replace the DER table, laid out by circuit so that one feeder's DER lie in few files."""
     inputs = states_of(*map(env.current, DER_ENTITIES))
     if env.der_by_feeder.note("built_from") != inputs:
-        write_der_by_feeder(env, _current_der(env), built_from=inputs)
-
-
-def write_feeder(env: Environment, feeders: DataFrame, built_from: list[int] | None = None) -> None:
-    """Replace the feeder table, laid out by capacity so that the threshold lookup skips the files below it."""
-    rows = clustered(feeders.withColumn("pipeline_version", F.lit(__version__)), [CIRCUIT.capacity, *CIRCUIT_KEY])
-    env.feeder.overwrite(rows, built_from=built_from)
-
-
-def write_der_by_feeder(
-    env: Environment, der: DataFrame, files: int | None = None, built_from: list[int] | None = None
-) -> None:
-    """Replace the DER table, laid out by circuit so that one feeder's DER lie in few files."""
-    env.der_by_feeder.overwrite(clustered(der, ["circuit_id", *DER_KEY], files), built_from=built_from)
-
-
-def _rebuild_current(env: Environment, entity: Entity) -> None:
-    inputs = states_of(env.history(entity))
-    if env.current(entity).note("built_from") != inputs:
-        env.current(entity).rebuild(current_state(env.history(entity).current()), built_from=inputs)
+        env.der_by_feeder.overwrite(clustered(_current_der(env), DER_LAYOUT, files), built_from=inputs)
+
+
+def _rebuild_current(env: Environment, relink: bool | None, entity: Entity) -> None:
+    table, circuits = env.current(entity), env.history(CIRCUIT)
+    relink = entity.is_der and (table.note("relink", False) if relink is None else relink)
+    inputs = states_of(env.history(entity), *([circuits] if relink else []))
+    if table.note("built_from") != inputs:
+        rows = current_state(env.history(entity).current())
+        if relink:
+            rows = flag_links(rows, circuits_in_history(circuits.current()))
+        table.rebuild(rows, built_from=inputs, relink=relink)
 
 
 def _current_der(env: Environment) -> DataFrame:

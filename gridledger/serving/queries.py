@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, ENTITIES, LEAN_DER_ENTITIES, LEAN_ENTITIES, LINEAGE, LINK, Entity
-from gridledger.conform.links import circuits_in_feeds, flag_version_links
-from gridledger.conform.records import all_der, conform, conform_all_der
+from gridledger.conform.entities import DER_ENTITIES, ENTITIES, LEAN_DER_ENTITIES, LEAN_ENTITIES, LINEAGE, LINK, Entity
 from gridledger.environment import Environment
-from gridledger.history.merge import replay_current
-from gridledger.operators.frames import union_all
+from gridledger.operators.frames import layout_files, union_all
 from gridledger.plans.bootstrap import load_dataset
 from gridledger.serving import lookups
 from gridledger.serving.lookups import THRESHOLD_MW
 from gridledger.serving.past import feeders_at, publish_der_changes, publish_feeder_changes
-from gridledger.serving.publish import STORED_FEEDER_SCHEMA, rebuild_current_state, write_der_by_feeder, write_feeder
+from gridledger.serving.publish import (
+    rebuild_current_state,
+    rebuild_der_by_feeder,
+    rebuild_feeder,
+    rebuild_serving_tables,
+)
 from gridledger.serving.replica import sync_replica
-from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, FEEDER_SCHEMA, feeder_rows, with_der_totals, with_freshness
-from gridledger.sources.dataset import load_stamps, read_feeds
-from gridledger.sources.feeds import CIRCUIT_FEEDS, RawRows
+from gridledger.serving.rows import FEEDER_SCHEMA
 
 DEFAULT_CIRCUIT_ID = "0015838"
 DEFAULT_MOMENT = datetime(2025, 3, 15, tzinfo=UTC)
-MIN_LAYOUT_FILES = 8
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the current-state table of each entity from its history, and list the records of all three."""
-    env = load_dataset(spark, data_dir)
-    rebuild_current_state(env)
+    env = _with_current_state(spark, data_dir)
 
     def records(entity: Entity) -> DataFrame:
         common = (F.col(entity.key).alias("business_key"), F.col(entity.capacity).alias("capacity_mw"))
@@ -44,23 +43,16 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platinum_feeder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feeder table: each circuit's current state, its DER totals, and its freshness.
-
-    A DER's circuit and rating are tracked, so its latest record has those of its current version.
-    """
-    env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
-    env.feeder.declare(STORED_FEEDER_SCHEMA)
-    write_feeder(env, feeder_rows(replay_current(CIRCUIT.only_tracked(), raw), _current_der(raw)))
+    """The stored feeder table: each circuit's current state, its DER totals, and its freshness."""
+    env = _with_current_state(spark, data_dir)
+    rebuild_feeder(env)
     return env.feeder.read().select(*FEEDER_SCHEMA.names)
 
 
 def platinum_der_by_feeder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The stored DER table: the current state of installed and planned DER together, laid out by feeder."""
-    env, raw = Environment.temporary(spark), read_feeds(spark, data_dir)
-    stamps = load_stamps(raw)
-    current = all_der(*(replay_current(entity, raw, stamps) for entity in LEAN_DER_ENTITIES))
-    env.der_by_feeder.declare(DER_BY_FEEDER_SCHEMA)
-    write_der_by_feeder(env, flag_version_links(current, circuits_in_feeds(raw)), files)
+    env = _with_current_state(spark, data_dir, DER_ENTITIES)
+    rebuild_der_by_feeder(env, files)
     return env.der_by_feeder.read()
 
 
@@ -76,9 +68,7 @@ def der_for_feeder(spark: SparkSession, data_dir: str, circuit_id: str = DEFAULT
 
 def top_capacity_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """The five feeders with the most hosting capacity above the threshold."""
-    raw = read_feeds(spark, data_dir)
-    feeders = lookups.feeders_over(_capacities(raw), threshold_mw)
-    return lookups.most_capacity(with_der_totals(feeders, _current_der(raw)))
+    return lookups.most_capacity(feeders_over_threshold(spark, data_dir, threshold_mw))
 
 
 def busiest_feeder_ders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,27 +78,24 @@ def busiest_feeder_ders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshest_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five feeders whose data changed most recently. An unchanged redelivery does not make one fresher."""
-    circuits = replay_current(CIRCUIT.only_tracked(), read_feeds(spark, data_dir, CIRCUIT_FEEDS))
-    return lookups.freshest(with_freshness(circuits))
+    return lookups.freshest(platinum_feeder(spark, data_dir))
 
 
 def shared_circuit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit ids that both utilities use, for which a lookup by id alone mixes two feeders' DER."""
-    raw = read_feeds(spark, data_dir)
-    return lookups.ids_of_both_utilities(with_der_totals(_capacities(raw), _current_der(raw)))
+    return lookups.ids_of_both_utilities(platinum_feeder(spark, data_dir))
 
 
 def ders_on_high_capacity_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = THRESHOLD_MW) -> DataFrame:
     """Both lookups in bulk: all installed and planned DER of every feeder above the threshold."""
-    raw = read_feeds(spark, data_dir)
-    feeders = with_der_totals(lookups.feeders_over(_capacities(raw), threshold_mw), _current_der(raw))
-    return lookups.der_on_feeders(_current_der(raw, "der_type"), feeders)
+    env = _with_current_state(spark, data_dir)
+    rebuild_serving_tables(env)
+    return lookups.der_on_feeders(env.der_by_feeder.read(), lookups.feeders_over(env.feeder.read(), threshold_mw))
 
 
 def clustered_serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the DER table clustered by circuit, and report the range of circuit ids in each file."""
-    files = max(MIN_LAYOUT_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return lookups.circuit_ranges_by_file(platinum_der_by_feeder(spark, data_dir, files))
+    return lookups.circuit_ranges_by_file(platinum_der_by_feeder(spark, data_dir, layout_files(spark)))
 
 
 def feeder_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
@@ -131,9 +118,7 @@ def serving_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_replica(load_dataset(spark, data_dir, LEAN_DER_ENTITIES)).read()
 
 
-def _capacities(raw: RawRows) -> DataFrame:
-    return conform(CIRCUIT.only(CIRCUIT.capacity), raw)
-
-
-def _current_der(raw: RawRows, *further: str) -> DataFrame:
-    return conform_all_der(raw, "circuit_id", "nameplate_rating_mw", *further)
+def _with_current_state(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Environment:
+    env = load_dataset(spark, data_dir, entities)
+    rebuild_current_state(env, entities)
+    return env

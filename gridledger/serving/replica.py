@@ -9,27 +9,27 @@ from pyspark.sql import functions as F
 
 from gridledger.environment import Environment
 from gridledger.history.changes import PREIMAGE, ChangeFeed
-from gridledger.operators.lookup import restrict
 from gridledger.serving.past import publish_der_changes
 from gridledger.serving.rows import DER_BY_FEEDER_SCHEMA, DER_KEY
-from gridledger.tables.keyed import KeyedTable
+from gridledger.tables.bucketed import BucketedTable
 
 
-def sync_replica(env: Environment) -> KeyedTable:
+def sync_replica(env: Environment) -> BucketedTable:
     """Apply, in order, every load that the copy has not seen, and return the copy."""
-    feed, replica = publish_der_changes(env), env.keyed_table("replica/der_by_feeder", DER_KEY)
+    feed = publish_der_changes(env)
+    replica = env.bucketed_table(f"replica/{feed.name}", DER_KEY)
     replica.declare(_as_first_write(feed.since()).schema)
     for load_ts in feed.loads():
         apply_load(replica, feed, load_ts)
     return replica
 
 
-def apply_load(replica: KeyedTable, feed: ChangeFeed, load_ts: datetime) -> None:
+def apply_load(replica: BucketedTable, feed: ChangeFeed, load_ts: datetime) -> None:
     """Upsert the rows that one load inserted or changed. The load is noted with them, so a repeat does nothing."""
     if replica.has_reached(load_ts.isoformat()):
         return
     rows = _as_first_write(feed.of_load(load_ts).where(F.col("change_type") != PREIMAGE))
-    earlier = restrict(replica.read(), rows.select(*DER_KEY)).select(
+    earlier = replica.read_buckets(replica.buckets_of(rows)).select(
         *DER_KEY, F.struct("upsert_count", "first_synced_at").alias("earlier")
     )
     updated = rows.join(earlier, DER_KEY, "left").withColumns(
@@ -38,7 +38,7 @@ def apply_load(replica: KeyedTable, feed: ChangeFeed, load_ts: datetime) -> None
             "first_synced_at": F.coalesce("earlier.first_synced_at", "first_synced_at"),
         }
     )
-    replica.upsert(updated.select(*rows.columns), position=load_ts.isoformat())
+    replica.upsert(updated.select(*rows.columns), rows.select(*DER_KEY), position=load_ts.isoformat())
 
 
 def _as_first_write(changes: DataFrame) -> DataFrame:

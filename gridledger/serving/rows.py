@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from gridledger.conform.entities import (
     Attribute,
 )
 from gridledger.conform.records import DER_STATUSES, all_der
-from gridledger.functions.amounts import rounded_sum
-from gridledger.runtime.session import built_once
+from gridledger.operators.rollup import ROUNDED_SUM, Measure, roll_up, roll_up_at_each
 
 _circuit, _installed, _planned = CIRCUIT.schema, INSTALLED_DER.schema, PLANNED_DER.schema
 
@@ -69,42 +69,36 @@ def der_rows(installed: DataFrame, planned: DataFrame, keep: Sequence[Column | s
     return all_der(installed, planned).select(*DER_BY_FEEDER_SCHEMA.names, *keep)
 
 
-def der_totals(der: DataFrame, by: Sequence[str] = CIRCUIT_KEY) -> DataFrame:
-    """The number and capacity of the installed and of the planned DER on each circuit that any DER names."""
-    totals = (total(status) for status in DER_STATUSES for total in (_der_count, _der_capacity))
-    return der.where(F.col("circuit_id").isNotNull()).groupBy(*by).agg(*totals)
+def der_totals(der: DataFrame, stamps: Sequence[datetime] | None = None) -> DataFrame:
+    """The number and capacity of the installed and of the planned DER on each circuit that any DER names.
 
-
-def with_der_totals(circuits: DataFrame, der: DataFrame, by: Sequence[str] = CIRCUIT_KEY) -> DataFrame:
-    """Add the totals of each circuit's DER. Without DER the counts are zero and the capacities null.
-
-    The DER are added up before the join, so a feeder with a large share of them still joins as one row.
+    With ``stamps``, the DER are versions, and there are totals for each ``load_ts``.
+    """
+    shares, measures = {}, {}
+    for status in DER_STATUSES:
+        count, capacity, has_status = f"{status}_der_count", f"{status}_capacity_mw", F.col("der_status") == status
+        shares |= {count: has_status.cast("int"), capacity: F.when(has_status, F.col("nameplate_rating_mw"))}
+        measures |= {count: Measure(F.sum), capacity: ROUNDED_SUM}
+    named = der.where(F.col("circuit_id").isNotNull()).withColumns(shares)
+    if stamps is None:
+        return roll_up(named, CIRCUIT_KEY, measures)
+    return roll_up_at_each(named, CIRCUIT_KEY, measures, stamps)
+
+
+def feeder_rows(circuit_versions: DataFrame, totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per circuit version, with its ``der_totals``. Columns in ``keep`` are matched and carried along.
+
+    The DER were added up before this join, so a feeder with a large share of them still joins as one row. Without
+    DER the counts are zero and the capacities null.
     """
     installed, planned = F.zeroifnull("installed_der_count"), F.zeroifnull("planned_der_count")
-    return circuits.join(der_totals(der, by), list(by), "left").withColumns(
-        {"installed_der_count": installed, "planned_der_count": planned, "total_der_count": installed + planned}
-    )
-
-
-def with_freshness(circuit_versions: DataFrame) -> DataFrame:
-    """Add what the feeder table says about a circuit's data: whether it has a capacity, and when it last changed."""
-    return circuit_versions.withColumns(
-        {"has_capacity": F.col(CIRCUIT.capacity).isNotNull(), "data_loaded_at": F.col("effective_from")}
+    feeders = circuit_versions.join(totals, [*keep, *CIRCUIT_KEY], "left").withColumns(
+        {
+            "has_capacity": F.col(CIRCUIT.capacity).isNotNull(),
+            "installed_der_count": installed,
+            "planned_der_count": planned,
+            "total_der_count": installed + planned,
+            "data_loaded_at": F.col("effective_from"),
+        }
     )
-
-
-def feeder_rows(circuit_versions: DataFrame, der: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per circuit version, with the totals of its DER. Columns in ``keep`` are matched and carried along."""
-    feeders = with_der_totals(with_freshness(circuit_versions), der, [*keep, *CIRCUIT_KEY])
     return feeders.select(*FEEDER_SCHEMA.names, *keep)
-
-
-@built_once
-def _der_count(status: str) -> Column:
-    return F.count_if(F.col("der_status") == status).alias(f"{status}_der_count")
-
-
-@built_once
-def _der_capacity(status: str) -> Column:
-    rating = F.when(F.col("der_status") == status, F.col("nameplate_rating_mw"))
-    return rounded_sum(rating).alias(f"{status}_capacity_mw")

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each processes what waits in the inboxes, records its progress, and returns its table."""
+"""The streaming jobs. Each processes the raw rows that it has not seen, records its progress, and returns its table."""
 
 from __future__ import annotations
 
@@ -19,16 +19,17 @@ from gridledger.functions.records import business_key
 from gridledger.history.segment_rollup import segment_rollup, segment_updates
 from gridledger.operators.frames import union_all
 from gridledger.operators.latest import unseen_rows
-from gridledger.operators.lookup import lookup
+from gridledger.operators.lookup import lookup, restrict
 from gridledger.operators.versions import dense_changes
 from gridledger.runtime.concurrency import run_together
+from gridledger.runtime.scratch import materialize
 from gridledger.runtime.session import sibling_session
 from gridledger.serving.lookups import THRESHOLD_MW
 from gridledger.serving.rows import DER_KEY, der_totals
 from gridledger.sources.feeds import CIRCUIT_FEEDS, FEEDS, INSTALLED_FEEDS, U1_CIRCUITS, U2_CIRCUITS, Feed
-from gridledger.streaming.inbox import arrivals
+from gridledger.streaming.arrivals import arrivals
 from gridledger.streaming.runner import run_batches
-from gridledger.tables.keyed import KeyedTable
+from gridledger.tables.bucketed import BucketedTable
 from gridledger.tables.live_view import LiveView
 from gridledger.tables.table import Table
 
@@ -52,12 +53,12 @@ def follow_all(env: Environment) -> None:
     run_together(env.spark, *(partial(job, env) for job in jobs))
 
 
-def follow_circuit_rollup(env: Environment) -> KeyedTable:
+def follow_circuit_rollup(env: Environment) -> BucketedTable:
     """U1's circuits, rolled up from the latest row of each segment."""
     return _maintain(segment_rollup(env, "circuit_rollup"), segment_updates(arrivals(env, U1_CIRCUITS)))
 
 
-def follow_queue_history(env: Environment, crosswalk: DataFrame | None = None) -> KeyedTable:
+def follow_queue_history(env: Environment, crosswalk: DataFrame | None = None) -> BucketedTable:
     """Type 2 history of queue requests with a version for every delivery that changes one.
 
     Deliveries that changed nothing are kept as facts too, because a late row before them can make them a change.
@@ -69,34 +70,34 @@ def follow_queue_history(env: Environment, crosswalk: DataFrame | None = None) -
         opened = dense_changes(observed, ["der_bk"], tracked).drop("previous")
         return opened.withColumn("is_current", F.col("effective_to").isNull())
 
-    version_key = ["der_bk", "effective_from"]
     view = LiveView(
-        facts=env.winning_rows("state/queue_history", version_key),
+        facts=env.bucketed_table("state/queue_history", ["der_bk"]),
+        keys=["der_bk", "effective_from"],
         precedence=["raw_text"],
         watched=["raw_text"],
-        group=["der_bk"],
         compute=versions,
-        table=env.keyed_table("live/queue_history", version_key),
+        table=env.bucketed_table("live/queue_history", ["der_bk"]),
     )
     deliveries = _deliveries(env, PLANNED_DER.only_tracked()).withColumnRenamed("_ingested_at", "effective_from")
     return _maintain(view, deliveries.withColumn("der_bk", business_key("source_utility", "der_id")).drop("der_id"))
 
 
-def follow_der_totals(env: Environment) -> KeyedTable:
+def follow_der_totals(env: Environment) -> BucketedTable:
     """Each circuit's installed and planned DER totals. A DER that moves is taken off its old circuit."""
     counted = ["circuit_id", "nameplate_rating_mw"]
     view = LiveView(
-        facts=env.winning_rows("state/der_totals", DER_KEY),
+        facts=env.bucketed_table("state/der_totals", DER_KEY),
+        keys=DER_KEY,
         precedence=["_ingested_at", "raw_text"],
         watched=counted,
-        group=CIRCUIT_KEY,
         compute=der_totals,
-        table=env.keyed_table("live/der_totals", CIRCUIT_KEY),
+        table=env.bucketed_table("live/der_totals", CIRCUIT_KEY),
+        members=env.bucketed_table("state/der_by_circuit", CIRCUIT_KEY),
     )
     return _maintain(view, all_der(*(_deliveries(env, entity.only(*counted)) for entity in DER_ENTITIES)))
 
 
-def follow_threshold_crossings(env: Environment, threshold_mw: float = THRESHOLD_MW) -> KeyedTable:
+def follow_threshold_crossings(env: Environment, threshold_mw: float = THRESHOLD_MW) -> BucketedTable:
     """An alert for each reading that takes one of U2's circuits above the threshold or back under it."""
     mw = CIRCUIT.capacity
 
@@ -113,17 +114,17 @@ def follow_threshold_crossings(env: Environment, threshold_mw: float = THRESHOLD
 
     name = f"crossings_of_{float(threshold_mw)}_mw"
     view = LiveView(
-        facts=env.winning_rows(f"state/{name}", ["circuit_id", "_ingested_at"]),
+        facts=env.bucketed_table(f"state/{name}", ["circuit_id"]),
+        keys=["circuit_id", "_ingested_at"],
         precedence=["raw_text"],
         watched=[mw],
-        group=["circuit_id"],
         compute=crossings,
-        table=env.keyed_table(f"live/{name}", ["circuit_id", "crossed_at"]),
+        table=env.bucketed_table(f"live/{name}", ["circuit_id"]),
     )
     return _maintain(view, _deliveries(env, CIRCUIT.only(mw), [U2_CIRCUITS]).drop("source_utility"))
 
 
-def follow_circuit_links(env: Environment) -> KeyedTable:
+def follow_circuit_links(env: Environment) -> BucketedTable:
     """Every pair of an installed DER and a circuit it has named, from the moment that both have arrived.
 
     The facts are first sightings. That of a circuit itself has no ``der_id``.
@@ -137,11 +138,11 @@ def follow_circuit_links(env: Environment) -> KeyedTable:
         return rows.select(feed.source_utility(), der_id, feed.circuit, earliness).toDF(*link, "earliness")
 
     def links(first_seen: DataFrame) -> DataFrame:
-        is_circuit, circuit = F.col("der_id").isNull(), F.struct("earliness", "is_changed").alias("circuit")
-        circuits = first_seen.where(is_circuit).select(*CIRCUIT_KEY, circuit)
+        is_circuit = F.col("der_id").isNull()
+        circuits = first_seen.where(is_circuit).select(*CIRCUIT_KEY, F.col("earliness").alias("circuit_earliness"))
         pairs = lookup(first_seen.where(~is_circuit), circuits, CIRCUIT_KEY, "inner")
-        named, seen = -F.col("earliness"), -F.col("circuit.earliness")
-        return pairs.where(F.col("is_changed") | F.col("circuit.is_changed")).select(
+        named, seen = -F.col("earliness"), -F.col("circuit_earliness")
+        return pairs.select(
             *link,
             F.timestamp_micros(named).alias("named_at"),
             F.timestamp_micros(seen).alias("circuit_seen_at"),
@@ -149,18 +150,17 @@ def follow_circuit_links(env: Environment) -> KeyedTable:
         )
 
     view = LiveView(
-        facts=env.winning_rows("state/circuit_links", link),
+        facts=env.bucketed_table("state/circuit_links", CIRCUIT_KEY),
+        keys=link,
         precedence=["earliness"],
         watched=["earliness"],
-        group=CIRCUIT_KEY,
         compute=links,
-        table=env.keyed_table("live/circuit_links", link),
-        retracts=False,
+        table=env.bucketed_table("live/circuit_links", CIRCUIT_KEY),
     )
     return _maintain(view, union_all(map(sightings, CIRCUIT_FEEDS + INSTALLED_FEEDS)))
 
 
-def follow_feed_metrics(env: Environment) -> KeyedTable:
+def follow_feed_metrics(env: Environment) -> BucketedTable:
     """Daily volume and defects of every feed.
 
     There is no watermark, so a late row still counts in its own day. The state is one row per feed and day.
@@ -187,9 +187,14 @@ def follow_feed_metrics(env: Environment) -> KeyedTable:
             F.max("_ingested_at").alias("last_ingested_at"),
         )
     )
-    table = env.keyed_table("live/feed_metrics", ["feed", "window_start"])
-    # A repeated batch carries the same totals again, so upserting it twice is harmless.
-    run_batches(days, table.checkpoint, lambda changed, _: table.upsert(changed), "update")
+    table = env.bucketed_table("live/feed_metrics", ["feed", "window_start"])
+
+    def store(totals: DataFrame, _: int) -> None:
+        # A repeated batch carries the same totals again, so upserting it twice is harmless.
+        changed = materialize(totals)
+        table.upsert(changed, changed.select(*table.by))
+
+    run_batches(days, table.checkpoint, store, "update")
     return table
 
 
@@ -215,16 +220,23 @@ def follow_enriched_der(env: Environment, circuits: DataFrame, crosswalk: DataFr
 def follow_new_content(env: Environment, feed: Feed = U1_CIRCUITS) -> Table:
     """Each combination of a feed's business values once, however many months later it comes again.
 
-    The table is its own record of what has been seen. Copies are collapsed before they are shuffled, which a
-    streaming ``dropDuplicates`` would not do.
+    The table is its own record of what has been seen, and a batch is compared only with its own ids' rows there.
+    Copies are collapsed before they are shuffled, which a streaming ``dropDuplicates`` would not do.
     """
     contents = identified(feed, arrivals(env, feed)).select(*feed.columns)
-    table = env.table(f"live/{feed.name}_new_content")
+    table = env.bucketed_table(f"live/{feed.name}_new_content", [feed.id])
     table.declare(contents.schema)
-    return _append(table, contents, lambda batch: unseen_rows(batch, table.read()))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_reached(batch_id):
+            seen = restrict(table.read_buckets(table.buckets_of(batch)), batch.select(*feed.key))
+            table.write_buckets(unseen_rows(batch, seen), position=batch_id)
+
+    run_batches(contents, table.checkpoint, store)
+    return table
 
 
-def _maintain(view: LiveView, stream: DataFrame) -> KeyedTable:
+def _maintain(view: LiveView, stream: DataFrame) -> BucketedTable:
     run_batches(stream, view.table.checkpoint, view.apply)
     return view.table
 

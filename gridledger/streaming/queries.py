@@ -24,7 +24,7 @@ from gridledger.sources.feeds import (
     Feed,
 )
 from gridledger.streaming import jobs
-from gridledger.streaming.inbox import replay
+from gridledger.streaming.arrivals import replay
 from gridledger.tables.table import Table
 
 

@@ -1,8 +1,8 @@
-"""A stored Type 2 history. Closed versions are written once and never touched again; open ones lie apart."""
+"""A stored Type 2 history. Closed versions are written once; open ones lie apart, in files that loads replace."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.periods import instant
-from gridledger.operators.frames import fit_schema
+from gridledger.operators.frames import clustered, file_path_of, fit_schema, union_all
 from gridledger.operators.versions import ends_after
 from gridledger.runtime.files import Folder
-from gridledger.tables.table import Part, Table
+from gridledger.tables.table import Part, Snapshot, Table
 
 OPEN, CLOSED = "open", "closed"
 
 
 class HistoryTable(Table):
-    """Holds one folder of open versions, and one of closed versions for each write that closed any."""
+    """Each write gives its files separate ranges of the columns that the table was declared ``clustered_by``.
+
+    What a write closes and opens is published by one marker, so no reader sees a key closed but not yet reopened.
+    """
 
     def loads(self) -> list[datetime]:
         """The stamps of the loads merged so far, in order."""
@@ -43,32 +46,70 @@ class HistoryTable(Table):
         parts = (part for part in snapshot.parts if not _closed_by(part) or _closed_by(part) > moment)
         return self.scan(snapshot, parts).where(ends_after(instant(moment)))
 
-    def advance(
-        self, versions: DataFrame, loads: Sequence[datetime], layout: Sequence[str], row_hash: Column, **notes: Any
-    ) -> None:
-        """Store the outcome of ``loads``: the versions they closed and all that are open after them.
+    def pass_over(self, loads: Sequence[datetime], **notes: Any) -> None:
+        """Record loads that change nothing. No data is written."""
+        base = self.snapshot()
+        self._publish(base, base.parts, loads=_noted([*self.loads(), *loads]), **notes)
 
-        Both kinds are written by one job and published by one marker, so no reader sees a key closed but not
-        yet reopened. ``row_hash`` is computed last, so that digests, which do not compress, are never shuffled.
+    def restate(self, versions: DataFrame, loads: Sequence[datetime], row_hash: Column, **notes: Any) -> None:
+        """Make ``versions``, the outcome of ``loads``, the whole history."""
+        self._store(self.snapshot(), versions, (), loads, row_hash, **notes)
 
-        Rows with one value of the first ``layout`` column go to one file, unless they are too many for it, and each
-        file is sorted so that a lookup skips all other pages. Range partitioning would run the merge twice, once
-        for its sample.
+    def advance(self, opened: DataFrame, key: str, loads: Sequence[datetime], row_hash: Column, **notes: Any) -> None:
+        """Add the versions that ``loads`` opened. A key's earliest one closes its current version.
+
+        Only the files that hold such a version are rewritten. One name per file is fetched to know which.
         """
+        base, current = self.snapshot(), self.current()
+        holders = current.select(key, file_path_of(current)).join(opened, key, "left_semi")
+        names = {_name(path) for (path,) in holders.select("file_path").distinct().collect()}
+        outdated = [part for part in base.parts if _name(part.folder) in names]
+        ends = opened.groupBy(key).agg(F.min("effective_from").alias("effective_to"))
+        rewritten = self.scan(base, outdated).drop("effective_to").join(ends, key, "left")
+        versions = union_all([rewritten.withColumn("is_current", F.col("effective_to").isNull()), opened])
+        kept = [part for part in base.parts if _name(part.folder) not in names]
+        self._store(base, versions, kept, [*self.loads(), *loads], row_hash, **notes)
+
+    def replace_current(self, versions: DataFrame, loads: Sequence[datetime], row_hash: Column) -> None:
+        """Store ``versions``, closed and open, in place of all that were open before ``loads``."""
+        base = self.snapshot()
+        self._store(base, versions, list(filter(_closed_by, base.parts)), [*self.loads(), *loads], row_hash)
+
+    def recluster(self, files: int | None = None) -> None:
+        """Rewrite all versions as they are, so that the ranges of files from different loads no longer overlap."""
         base = self.snapshot()
+        if base.parts:
+            self._store(base, self.scan(base), (), self.loads(), F.col("row_hash"), files)
+
+    def _store(
+        self,
+        base: Snapshot,
+        versions: DataFrame,
+        kept: Collection[Part],
+        loads: Sequence[datetime],
+        row_hash: Column,
+        files: int | None = None,
+        **notes: Any,
+    ) -> None:
+        """``row_hash`` is computed last, so that digests, which do not compress, are not shuffled."""
         state = F.when(F.col("is_current"), OPEN).otherwise(CLOSED)
-        rows = fit_schema(versions, base.schema).hint("rebalance", layout[0]).withColumn("state", state)
-        rows = rows.sortWithinPartitions("state", *layout).withColumn("row_hash", row_hash)
-        folder = self._write(rows, partition_by="state")
-
-        written = Folder(self.spark, self.path)
-        added = (
-            Part(f"{folder}/state={CLOSED}", {"closed_by": loads[-1].isoformat()}),
-            Part(f"{folder}/state={OPEN}"),
-        )
-        parts = [*filter(_closed_by, base.parts), *(part for part in added if written.contains(part.folder))]
-        merged = [*base.notes.get("loads", []), *(stamp.astimezone(UTC).isoformat() for stamp in loads)]
-        self._publish(base, parts, loads=merged, **notes)
+        rows = fit_schema(versions, base.schema).withColumn("state", state)
+        rows = clustered(rows, ["state", *base.notes["clustered_by"]], files).withColumn("row_hash", row_hash)
+        folders, parts = self._write_partitions(rows, "state"), list(kept)
+        if CLOSED in folders:
+            parts.append(Part(folders[CLOSED], {"closed_by": loads[-1].isoformat()}))
+        if OPEN in folders:
+            names = Folder(self.spark, f"{self.path}/{folders[OPEN]}").names()
+            parts += [Part(f"{folders[OPEN]}/{name}") for name in names if name.endswith(".parquet")]
+        self._publish(base, parts, loads=_noted(loads), **notes)
+
+
+def _noted(loads: Iterable[datetime]) -> list[str]:
+    return [stamp.astimezone(UTC).isoformat() for stamp in loads]
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _closed_by(part: Part) -> datetime | None:

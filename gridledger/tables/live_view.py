@@ -1,8 +1,8 @@
 """A stored table that follows arriving rows exactly, however late they are.
 
 Watermarks bound a stream's state by dropping late rows, which these tables must not do. Their state is a table of
-facts instead, one per key. Each batch updates the facts, and the view is derived again for just the groups in
-which a fact changed.
+facts instead, one per key. Each batch updates the buckets of facts that it falls into, and the view is derived again
+for just the groups in which a fact changed.
 """
 
 from __future__ import annotations
@@ -10,48 +10,60 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.records import fields_of
+from gridledger.operators.latest import supersede
 from gridledger.operators.lookup import restrict
-from gridledger.tables.keyed import KeyedTable, WinningRows
+from gridledger.tables.bucketed import BucketedTable
 
 
 @dataclass(frozen=True)
 class LiveView:
-    """Of the arriving rows with one key of ``facts``, that with the greatest ``precedence`` is the fact.
+    """Of the arriving rows with the same ``keys``, that with the greatest ``precedence`` is the fact.
 
-    ``compute`` turns all facts of some values of ``group`` into those groups' rows of ``table``. It is run again
-    only where a ``watched`` column changes. With ``retracts``, a row that it no longer returns is removed.
+    ``compute`` turns all facts of some groups into those groups' rows of ``table``. It is run again only where a
+    ``watched`` column changes, and sees which facts did as ``is_changed``. Both ``facts`` and ``table`` are bucketed
+    by the group. If a fact can move between groups, ``facts`` is bucketed by key and ``members`` by group instead.
     """
 
-    facts: WinningRows
+    facts: BucketedTable
+    keys: Sequence[str]
     precedence: Sequence[str]
     watched: Sequence[str]
-    group: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
-    table: KeyedTable
-    retracts: bool = True
+    table: BucketedTable
+    members: BucketedTable | None = None
 
     def apply(self, rows: DataFrame, position: int | str) -> None:
         """Take in a batch of rows, unless its ``position`` was applied before.
 
-        Each table notes the position with its rows, so a stop between the two writes is finished on restart.
+        Each table notes the position with its rows, so a stop between two writes is finished on restart.
         """
         if not self.facts.has_reached(position):
-            self.facts.offer(rows, self.precedence, self.watched, position=position)
-        if not self.table.has_reached(position):
-            facts, groups = self.facts.read(), self._changed_groups()
-            derived = self.compute(restrict(facts, groups) if self.table.exists() else facts)
-            if self.retracts:
-                self.table.replace_groups(groups, derived, position=position)
-            else:
-                self.table.upsert(derived, position=position)
-
-    def _changed_groups(self) -> DataFrame:
-        changes = self.facts.changes()
-        entered = changes.select(*self.group)
-        if set(self.group) <= set(self.facts.keys):
-            return entered
-        earlier = (name if name in self.facts.keys else f"before.{name}" for name in self.group)
-        return entered.union(changes.where(F.col("before").isNotNull()).select(*earlier))
+            self._update_facts(rows, position)
+        if self.table.has_reached(position):
+            return
+        grouped = self.members or self.facts
+        changed = affected = self.facts.last_written().where("is_changed")
+        if self.members:
+            changed = changed.select(*self.keys, *self.watched)
+            affected = changed.union(affected.where(F.col("before").isNotNull()).select(*self.keys, "before.*"))
+            if not self.members.has_reached(position):
+                self.members.upsert(changed, affected, position=position)
+        groups, facts = affected.select(*grouped.by), grouped.last_written()
+        derived = self.compute(restrict(facts, groups) if self.table.exists() else facts)
+        self.table.upsert(derived, groups.toDF(*self.table.by), position=position)
+
+    def _update_facts(self, rows: DataFrame, position: int | str) -> None:
+        def watched_in(row: str) -> Column:
+            return F.when(F.col(row).isNotNull(), fields_of(F.col(row), self.watched))
+
+        buckets = self.facts.buckets_of(rows)
+        stored = self.facts.read_buckets(buckets) if buckets else rows.limit(0)
+        is_changed = ~watched_in("before").eqNullSafe(watched_in("after"))
+        before = [F.when(is_changed, watched_in("before")).alias("before")] if self.members else []
+        contest = supersede(stored, rows, self.keys, self.precedence)
+        facts = contest.select(*self.keys, "after.*", is_changed.alias("is_changed"), *before)
+        self.facts.write_buckets(facts, buckets, position=position)

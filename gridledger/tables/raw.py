@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.functions.periods import from_micros, instant, month_start, start_of_next_month
+from gridledger.functions.periods import from_micros, is_between, month_start, start_of_next_month
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.runtime.files import Folder
 from gridledger.sources.dataset import with_clean_names
@@ -72,10 +72,24 @@ class RawTable(Table):
             start = min([bookmark.before, *(first for part in added for first, _ in _spans(part))])
         return self._between(snapshot, start, end), Bookmark(end, len(snapshot.parts))
 
-    def has_rows_since(self, bookmark: Bookmark | None) -> bool:
-        """Whether there is any row that a reader with this bookmark has not seen. Reads no data."""
-        ends = ((number, last) for number, part in enumerate(self.snapshot().parts) for _, last in _spans(part))
-        return any(not bookmark or number >= bookmark.parts or last >= bookmark.before for number, last in ends)
+    def has_rows_since(self, bookmark: Bookmark | None, before: datetime | None = None) -> bool:
+        """Whether a reader with this bookmark may have rows to read, at all or ``before`` a time. Reads no data."""
+        return any(
+            not bookmark or number >= bookmark.parts or last >= bookmark.before
+            for number, part in enumerate(self.snapshot().parts)
+            for first, last in _spans(part)
+            if before is None or first < before
+        )
+
+    def file_patterns(self) -> dict[str, StructType | None]:
+        """Wildcards for the published files: one for all written parts, and one with its schema for each adopted."""
+        parts = self._snapshot_or_blank().parts
+        written = ",".join(part.folder.removeprefix("data/") for part in parts if "schema" not in part.labels)
+        patterns = {f"{self.path}/data/{{{written or 'none'}}}": None}
+        for part in (part for part in parts if "schema" in part.labels):
+            parent, _, name = part.folder.rpartition("/")
+            patterns[f"{parent}/{{{name}}}"] = StructType.fromJson(part.labels["schema"])
+        return patterns
 
     def read_added(self, parts_seen: int) -> tuple[DataFrame, int]:
         """The rows added after the first ``parts_seen`` parts, and the number of parts to pass next time."""
@@ -87,8 +101,7 @@ class RawTable(Table):
             return any(first < end and (start is None or last >= start) for first, last in _spans(part))
 
         rows = self.scan(snapshot, filter(overlaps, snapshot.parts))
-        rows = rows.where(F.col("_ingested_at") < instant(end))
-        return rows.where(F.col("_ingested_at") >= instant(start)) if start else rows
+        return rows.where(is_between(F.col("_ingested_at"), start, end))
 
     def _labels(self, rows: DataFrame) -> dict[str, Any]:
         micros = F.unix_micros("_ingested_at")

@@ -7,6 +7,7 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
@@ -23,7 +24,7 @@ from gridledger.runtime.files import Folder
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder, relative to the table or as a full URI, with labels that let readers skip it."""
+    """A Parquet folder or file, relative to the table or as a full URI, with labels that let readers skip it."""
 
     folder: str
     labels: dict[str, Any] = field(default_factory=dict)
@@ -148,6 +149,12 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
+    def _write_partitions(self, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write one folder for each value of ``column``, and return the folders by value."""
+        folder, prefix = self._write(rows, column), f"{column}="
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+
     def _publish(self, base: Snapshot, parts: Iterable[Part], /, **notes: Any) -> None:
         snapshot = Snapshot(base.number + 1, base.schema, tuple(parts), {**base.notes, **notes})
         if self._before_publish:
@@ -155,6 +162,7 @@ class Table:
         self._markers.publish_text(f"{snapshot.number:012d}.json", snapshot.to_json())
 
 
-def states_of(*tables: Table) -> list[int]:
-    """The tables' snapshot numbers, which a derived table notes in order to know when it is out of date."""
-    return [table.snapshot().number for table in tables]
+def states_of(*tables: Table) -> list[str]:
+    """A digest of each table's columns and parts, which a derived table notes to know when it is out of date."""
+    contents = (replace(table.snapshot(), number=0, notes={}).to_json() for table in tables)
+    return [hashlib.sha256(content.encode()).hexdigest() for content in contents]

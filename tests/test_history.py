@@ -1,21 +1,29 @@
 """Merging loads into stored histories."""
 
+from itertools import pairwise
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT, ENTITIES, INSTALLED_DER, PLANNED_DER
+from gridledger.conform.records import conform_at
+from gridledger.history import loads
 from gridledger.history.changes import publish_history_changes, version_changes
 from gridledger.history.expected import CIRCUIT_HISTORY_SQL, PLANNED_HISTORY_SQL
 from gridledger.history.full_exports import merge_exports
 from gridledger.history.integrity import audit_history, check_one_current_version
-from gridledger.history.loads import revise_crosswalk, run_load
+from gridledger.history.layout import lookup_costs, versions_on_circuit
+from gridledger.history.loads import load_drop, revise_crosswalk, run_load, run_loads
 from gridledger.plans.bootstrap import load_dataset, open_dataset, set_up
 from gridledger.plans.drills import DrillStop, stopping_at
 from gridledger.sources.feeds import U1_CIRCUITS, U1_PLANNED, U2_CIRCUITS, U2_INSTALLED, U2_PLANNED
 from tests.datasets import EDITS_SCHEMA, write_awkward_dataset
-from tests.support import add_raw, assert_matches_sql, assert_rows, at, frame
+from tests.support import add_raw, assert_matches_sql, assert_rows, at, frame, raw_frame, settings
 
 FEBRUARY, MARCH, APRIL, MAY = (at(f"2025-0{month}-01") for month in range(2, 6))
+SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def versions(env, entity, *columns: str):
@@ -102,18 +110,21 @@ def test_a_link_flag_is_judged_when_its_version_opens(env):
     )
 
 
-def test_a_revised_crosswalk_survives_setup_and_retypes_der_that_are_not_sent_again(spark, env):
+def test_a_revised_crosswalk_can_be_kept_through_setup_and_retypes_der_that_are_not_sent_again(spark, env):
     add_raw(env, U2_INSTALLED, ("2025-01-05", "a", None, "Tidal"), ("2025-01-05", "b", None, "Wind"))
     run_load(env, FEBRUARY, [INSTALLED_DER])
     revise_crosswalk(env, frame(spark, EDITS_SCHEMA, [(1, "U2", "Tidal", "HYDRO")]))
-    set_up(env)
+    set_up(env, keep_crosswalk=True)
     run_load(env, MARCH, [INSTALLED_DER])
     assert_rows(
         versions(env, INSTALLED_DER, "der_type"),
         [("a", "OTHER", FEBRUARY, MARCH), ("a", "HYDRO", MARCH, None), ("b", "WIND", FEBRUARY, None)],
     )
-    set_up(env, reset_crosswalk=True)
+    set_up(env)
+    seeded = env.crosswalk.snapshot()
+    set_up(env)
     assert env.crosswalk.read().where(F.col("der_type_source") == "Tidal").isEmpty()
+    assert env.crosswalk.snapshot() == seeded
 
 
 @pytest.mark.parametrize("runs", [[MAY], [FEBRUARY, MARCH, MARCH, APRIL, MAY]], ids=["at once", "load by load"])
@@ -148,6 +159,83 @@ def test_stored_histories_keep_their_types_comments_and_layout(loaded):
         assert circuits == sorted(circuits)
 
 
+def test_a_load_writes_nothing_for_idle_and_unchanged_entities_and_says_what_it_did(env):
+    add_raw(env, U2_INSTALLED, ("2025-01-05", "idle"))
+    add_raw(env, U2_PLANNED, ("2025-01-05", "resent"), ("2025-02-05", "resent"))
+    add_raw(env, U2_CIRCUITS, ("2025-01-05", "c", "1"), ("2025-02-05", "c", "2"), ("2025-02-05", "new"))
+    run_load(env, FEBRUARY)
+    files = set(Path(env.root, "history").glob("*_der/**/*.parquet"))
+    assert run_load(env, MARCH) == {"circuit": (2, 1, 2), "installed_der": (0, 0, 1), "planned_der": (0, 0, 1)}
+    assert set(Path(env.root, "history").glob("*_der/**/*.parquet")) == files
+    assert all(env.history(entity).loads() == [FEBRUARY, MARCH] for entity in ENTITIES)
+
+
+def test_one_changed_key_is_linked_alone_and_rewrites_only_its_file(spark, env, monkeypatch):
+    export = [(f"d{number}", f"c{number}") for number in range(200)]
+    add_raw(env, U2_INSTALLED, *((day, *row) for day in ("2025-01-05", "2025-02-05") for row in export))
+    add_raw(env, U2_INSTALLED, ("2025-02-06", "d7", "moved"))
+    with settings(spark, SEVERAL_FILES):
+        run_load(env, FEBRUARY)
+    files, linked, flag = set(env.history(INSTALLED_DER).current().inputFiles()), [], loads.flag_version_links
+    monkeypatch.setattr(loads, "flag_version_links", lambda der, circuits: linked.append(der) or flag(der, circuits))
+    assert run_load(env, MARCH)["installed_der"] == (1, 1, 200)
+    assert_rows(linked[0].select("der_id"), [("d7",)])
+    assert len(files) == 8 and len(files - set(env.history(INSTALLED_DER).current().inputFiles())) == 1
+
+
+def test_a_backfill_rolls_up_only_changed_circuits_and_the_next_load_needs_none_of_its_rows(env):
+    days = ("2025-01-05", "2025-02-05")
+    add_raw(env, U1_CIRCUITS, *((day, *row) for day in days for row in [("calm", "1", "5"), ("busy", "1", day[6])]))
+    rolled_up = conform_at(CIRCUIT, env.read_raw([U1_CIRCUITS]), [FEBRUARY, MARCH])
+    expected = [("calm", FEBRUARY), ("busy", FEBRUARY), ("busy", MARCH)]
+    assert_rows(rolled_up.select("circuit_id", "effective_from"), expected)
+
+    run_loads(env, [FEBRUARY, MARCH])
+    for file in Path(env.raw(U1_CIRCUITS).path).rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    add_raw(env, U1_CIRCUITS, ("2025-03-05", "calm", "2", "3"))
+    run_load(env, APRIL)
+    current = env.history(CIRCUIT).current().select("circuit_id", "voltage_kv", "segment_count")
+    assert_rows(current, [("calm", 5.0, 2), ("busy", 2.0, 1)])
+
+
+def test_a_drop_is_reported_with_the_versions_before_and_after_it(spark, env):
+    add_raw(env, U2_CIRCUITS, ("2025-01-05", "same", "1"), ("2025-01-05", "changed", "1"))
+    run_load(env, FEBRUARY)
+    drop = raw_frame(spark, U2_CIRCUITS, ("2025-02-05", "same", "1.0"), *[("2025-02-05", "changed", "2")] * 2)
+    assert_rows(load_drop(env, {U2_CIRCUITS: drop}, MARCH), [("circuit", "U2", 3, 2, 3, 2, MARCH)])
+
+
+def test_each_write_has_separate_ranges_and_reclustering_mends_the_overlap_of_loads(spark, env):
+    history, circuits = env.history(INSTALLED_DER), [None] * 30 + ["c150"] * 300 + [f"c{n:03d}" for n in range(300)]
+
+    def circuits_by_file() -> list[list[str | None]]:
+        return [pq.read_table(file)["circuit_id"].to_pylist() for file in history.read().inputFiles()]
+
+    def ranges() -> list[tuple[str, str]]:
+        return sorted((min(named), max(named)) for held in circuits_by_file() if (named := list(filter(None, held))))
+
+    add_raw(env, U2_INSTALLED, *(("2025-01-05", f"d{number}", circuit) for number, circuit in enumerate(circuits)))
+    add_raw(env, U2_INSTALLED, *(("2025-02-05", f"d{n}", f"c{n % 300:03d}") for n in range(620, 950)))
+    with settings(spark, SEVERAL_FILES):
+        run_load(env, FEBRUARY)
+        assert all(end <= next_start for (_, end), (next_start, _) in pairwise(ranges()))
+        assert sum("c150" in held for held in circuits_by_file()) > 2
+        run_load(env, MARCH)
+    before = history.read()
+    history.recluster(files=12)
+    assert_rows(history.read(), before)
+
+    costs, spans, files = lookup_costs(env.read_histories()).collect(), ranges(), circuits_by_file()
+    for _, value, version_count, _, table_files, lookup_files in costs:
+        enclosing = sum(start <= value <= end for start, end in spans) if value else sum(None in held for held in files)
+        assert (version_count, table_files, lookup_files) == (sum(f.count(value) for f in files), len(files), enclosing)
+    assert len(files) >= 12 and sum(cost.lookup_files for cost in costs) <= len(files) + 2 * len(costs)
+    assert versions_on_circuit(INSTALLED_DER, history.read(), "U2", "c150").count() == 302
+    add_raw(env, U2_INSTALLED, ("2025-03-05", "d0", "c001"))
+    assert run_load(env, APRIL)["installed_der"] == (1, 1, 950)
+
+
 def test_the_audit_counts_each_kind_of_damage(loaded):
     one = loaded.history(CIRCUIT).current().orderBy("circuit_bk").limit(1)
     damaged = one.union(one.withColumns({"effective_from": F.lit(at("2026-01-01")), "notes": F.lit("altered")}))

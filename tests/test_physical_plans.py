@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from gridledger.conform.entities import CIRCUIT, PLANNED_DER
 from gridledger.conform.queries import conform_installed_der, latest_segments
 from gridledger.history.merge import replay_history
-from gridledger.history.queries import current_counts
+from gridledger.ingest.headers import file_headers
 from gridledger.operators.lookup import lookup, restrict
 from gridledger.serving.queries import der_for_feeder, feeders_over_threshold, top_capacity_feeders
-from gridledger.sources.dataset import read_feeds
-from gridledger.sources.feeds import FEEDS
+from gridledger.sources.dataset import read_feeds, read_waiting_lines
 from tests.support import executed_plan, settings
 
 
@@ -43,9 +42,9 @@ def test_replaying_all_loads_reads_and_shuffles_each_feeds_rows_once(spark, samp
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
-def test_counting_records_reads_only_their_ids(spark, sample_dir):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(current_counts(spark, sample_dir)))
-    assert set(re.findall(r"(\w+):", ",".join(schemas))) == {feed.id for feed in FEEDS}
+def test_headers_are_found_without_sorting_the_lines(spark, sample_dir):
+    plan = executed_plan(file_headers(read_waiting_lines(spark, sample_dir), ["feed", "file_name"]))
+    assert "partial_min" in plan and "Sort" not in plan
 
 
 def test_only_the_standard_crosswalk_is_broadcast_unmeasured_and_no_row_visits_python(spark, sample_dir):

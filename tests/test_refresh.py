@@ -8,12 +8,14 @@ import pytest
 from gridledger.cli import main
 from gridledger.conform.entities import CIRCUIT, ENTITIES, INSTALLED_DER
 from gridledger.environment import Environment
+from gridledger.history.changes import ChangeFeed
 from gridledger.history.loads import run_load
 from gridledger.plans.bootstrap import open_dataset
-from gridledger.plans.drills import DrillStop, stopping_at
-from gridledger.plans.refresh import by_clock, refresh, self_check
-from gridledger.sources.feeds import U2_CIRCUITS, U2_INSTALLED
-from tests.support import add_raw, assert_rows, at, drop_file
+from gridledger.plans.drills import DrillStop, expected_stop, stopping_at
+from gridledger.plans.refresh import by_clock, one_load_at, refresh, self_check
+from gridledger.plans.retraction import withdraw_files
+from gridledger.sources.feeds import U1_CIRCUITS, U2_CIRCUITS, U2_INSTALLED
+from tests.support import add_raw, assert_rows, at, drop_file, frame
 
 
 def states(env: Environment) -> dict[str, int]:
@@ -70,6 +72,56 @@ def test_corrections_from_the_command_line_reach_the_served_der(env, tmp_path, r
     assert_rows(served, [("waiting", "SOLAR", True), ("retyped", "HYDRO", False)])
 
 
+def test_every_run_logs_its_counts_publishes_its_changes_and_keeps_a_link_repair(env, run, caplog):
+    drop_file(env, U2_INSTALLED, "first.csv", "der_id,der_interconnection_location\nwaiting,late\n")
+    run("refresh")
+    run("repair-links")
+    drop_file(env, U2_CIRCUITS, "second.csv", "master_cdf\nlate\n")
+    drop_file(env, U2_INSTALLED, "second.csv", "der_id\nanother\n")
+    run("refresh")
+    assert "history installed_der: 2 rows, 1 merged, 0 closed, 1 changes published" in caplog.text
+    assert env.run_log.read().count() == 2 * 14
+    assert_rows(ChangeFeed(env, "feeder").since().select("change_type", "installed_der_count"), [("insert", 1)])
+    assert_rows(env.der_by_feeder.read().where("has_valid_circuit_link").select("der_id"), [("waiting",)])
+    run("repair-links", "--undo")
+    assert env.der_by_feeder.read().where("has_valid_circuit_link").isEmpty()
+    run("recluster")
+    assert "U2|waiting" in run("circuit-history", "U2", "late")
+
+
+def test_a_second_drop_in_one_month_is_served_and_rows_left_unloaded_fail_the_run(env):
+    add_raw(env, U2_CIRCUITS, ("2025-05-02", "corrected", None, "9"))
+    refresh(env)
+    add_raw(env, U2_CIRCUITS, ("2025-05-20", "corrected", None, "1"), ("2025-05-20", "new", None, "2"))
+    with pytest.raises(ValueError, match="circuit are not loaded"):
+        refresh(env, one_load_at(at("2025-06-01")))
+    assert refresh(env).counts["history", "circuit"][2:] == (3, 2, 1, 4)
+    assert_rows(env.feeder.read().select("circuit_id", "max_hosting_capacity_mw"), [("corrected", 1.0), ("new", 2.0)])
+
+
+def test_a_withdrawal_survives_a_stop_is_safe_to_repeat_and_binds_later_loads(spark, env, run):
+    add_raw(env, U1_CIRCUITS, ("2025-01-05", "c", "1", "5"), ("2025-02-05", "c", "1", "9"), ("2025-02-05", "x", "1"))
+    refresh(env)
+    bad_file = "u1_circuits_2025-02-05.csv"
+    with pytest.raises(DrillStop):
+        withdraw_files(stopping_at(env, env.history(CIRCUIT)), frame(spark, "path string", [(bad_file,)]))
+    run("withdraw", bad_file)
+    assert_rows(env.feeder.read().select("circuit_id", "voltage_kv", "data_loaded_at"), [("c", 5.0, at("2025-02-01"))])
+    restated = states(env)
+    run("withdraw", bad_file)
+    assert states(env) == restated
+
+    add_raw(env, U1_CIRCUITS, ("2025-03-05", "c", "2", "1"))
+    refresh(env)
+    assert_rows(env.feeder.read().select("voltage_kv", "segment_count"), [(5.0, 2)])
+    assert_rows(ChangeFeed(env, "feeder").since().select("circuit_id", "voltage_kv").distinct(), [("c", 5.0)])
+
+
+def test_a_drill_that_is_not_stopped_fails():
+    with pytest.raises(RuntimeError, match="ran to its end"), expected_stop():
+        pass
+
+
 def test_raw_rows_reach_the_streaming_jobs_once(env, run):
     add_raw(env, U2_INSTALLED, ("2025-01-05", "d", "old"))
     run("stream")
@@ -97,7 +149,7 @@ def test_after_two_failures_every_table_ends_as_after_an_undisturbed_run(spark,
 
     before = states(env)
     assert refresh(env) == outcome
-    assert states(env) == {**before, "serving_der_by_feeder": before["serving_der_by_feeder"] + 1}
+    assert states(env) == before | {name: before[name] + 1 for name in ("serving_der_by_feeder", "monitoring_run_log")}
     recovered = env.tables()
     for name, table in calm.tables().items():
         assert_rows(recovered[name].read(), table.read())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridledger.plans.drills import DrillStop, stop
 from gridledger.sources.feeds import U2_CIRCUITS
-from gridledger.tables.keyed import MAX_PARTS, KeyedTable, WinningRows
+from gridledger.tables.bucketed import BUCKETS_SETTING, BucketedTable
 from gridledger.tables.table import Table
-from tests.support import add_raw, assert_rows, at, frame, raw_frame
+from tests.support import add_raw, assert_rows, at, frame, raw_frame, settings
 
 
 @pytest.fixture
@@ -68,35 +68,30 @@ def test_declaring_a_wider_schema_twice_adds_its_column_once(spark, table):
     assert_rows(table.read(), [("a", 1, None), ("b", 2, "Y")])
 
 
-def test_upserts_keep_one_row_per_key_and_few_parts(spark, tmp_path, pairs):
-    keyed, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
-    for write in range(MAX_PARTS + 2):
+def test_upserts_keep_one_row_per_key_and_one_folder_per_bucket(spark, tmp_path, pairs):
+    stored, expected = BucketedTable(spark, str(tmp_path), ["key"]), {}
+    for write in range(6):
         rows = {f"k{write}": write, None if write % 2 else "k1": -write}
-        keyed.upsert(pairs(*rows.items()))
+        with settings(spark, {BUCKETS_SETTING: str(3 + write)}):
+            stored.upsert(pairs(*rows.items()), pairs(*rows.items()).select("key"))
         expected.update(rows)
-        assert len(keyed.snapshot().parts) <= MAX_PARTS
-    assert_rows(keyed.read(), expected.items())
-
-
-def test_replacing_groups_writes_only_differences_and_removes_what_is_gone(spark, tmp_path, pairs):
-    keyed = KeyedTable(spark, str(tmp_path), ["key"])
-    keyed.upsert(pairs(("kept", 1), ("gone", 1), ("elsewhere", 2)))
-    keyed.replace_groups(frame(spark, "value int", [(1,)]), pairs(("kept", 1), ("new", 1)))
-    assert_rows(keyed.read(), [("kept", 1), ("new", 1), ("elsewhere", 2)])
-    assert_rows(keyed.last_written(), [("new", 1)])
-
-
-@pytest.mark.parametrize(("other_keys", "rows_written"), [(0, 4), (100, 3)])
-def test_small_and_large_offers_find_the_same_winners_and_changes(spark, tmp_path, other_keys, rows_written):
-    winners, schema = WinningRows(spark, str(tmp_path), ["key"]), "key string, time int, mw int"
-    others = [(f"k{number}", 1, 0) for number in range(other_keys)]
-    winners.offer(frame(spark, schema, [("late", 5, 1), ("same", 1, 1), ("moved", 1, 1), *others]), ["time"], ["mw"])
-    offered = [("late", 2, 9), ("same", 2, 1), ("moved", 2, None), ("new", 2, None)]
-    winners.offer(frame(spark, schema, offered), ["time"], ["mw"])
-    assert_rows(winners.read().drop("is_changed"), [("late", 5, 1), *offered[1:], *others])
-    assert_rows(winners.read().where("is_changed").select("key"), [("moved",), ("new",)])
-    assert_rows(winners.changes().select("key", "before.mw"), [("moved", 1), ("new", None)])
-    assert winners.last_written().count() == rows_written
+        assert len(stored.snapshot().parts) <= 3
+    assert_rows(stored.read(), expected.items())
+
+
+def test_an_upsert_replaces_whole_groups_and_removes_what_is_gone(spark, tmp_path, pairs):
+    stored, groups = BucketedTable(spark, str(tmp_path), ["value"]), frame(spark, "value int", [(1,), (3,)])
+    stored.write_buckets(pairs(("kept", 1), ("gone", 1), ("elsewhere", 2), ("emptied", 3)))
+    stored.upsert(pairs(("kept", 1), ("new", 1)), groups)
+    assert_rows(stored.read(), [("kept", 1), ("new", 1), ("elsewhere", 2)])
+
+
+def test_a_hot_value_is_spread_over_several_files_of_its_bucket(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=8).select(F.lit("hot"), F.sha2(F.col("id").cast("string"), 256))
+    stored = BucketedTable(spark, str(tmp_path), ["key"])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        stored.write_buckets(rows.toDF("key", "value"))
+    assert len(stored.snapshot().parts) == 1 and len(stored.read().inputFiles()) > 3
 
 
 def test_reading_a_month_opens_only_the_parts_that_hold_it(env):
