@@ -3,6 +3,7 @@
 They take *documents*: a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says otherwise:
 
 - A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD.
+- A text is processed whole, however long it is.
 - Other columns are never read, whatever their names. Filters return them unchanged and reports leave them out.
 - No documents give no rows, with the usual columns.
 

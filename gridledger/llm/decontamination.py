@@ -2,8 +2,8 @@
 
 MinHash measures resemblance, and a short item hardly resembles a long document that contains it. So items are
 partitioned by size, and for each partition documents are cut into overlapping windows of twice that size. Within a
-partition, containment implies a known least resemblance, which says how many hash functions it needs. An item and a
-window that agree on one minimum are a candidate, and the item's real shingles are then looked up in the document's.
+partition, containment implies a known least chance that some window has the item's minimum, which says how many hash
+functions it needs. Any agreement makes a candidate, and the item's real shingles are then looked up in the document's.
 
 The corpus is never shuffled. The items travel to it, in blocks of bounded size with one scan for each.
 """
@@ -34,7 +34,7 @@ BLOCK_BYTES = 16 << 20
 # The chance of missing an item that is only just contained; a whole copy is missed about once in ten million times.
 MISS_PROBABILITY = 1e-3
 _ITEM_OVERHEAD_BYTES = 256
-_LEAST_SIZE = 16
+_LEAST_SIZE = 4
 _SCREEN_BITS = 22
 
 
@@ -47,9 +47,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` wherever a document has ``threshold`` of an item's distinct shingles.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not count. The search is tuned for shingles
-    that lie together, as those of a quoted or edited item do. An item with fewer words than a shingle identifies
-    nothing and is never found. Repeated items count once; repeated documents and null ids are reported as they are.
+    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not count, nor where in a text the shingles
+    lie. Null and empty texts contain nothing. An item with fewer words than a shingle identifies nothing and is never
+    found. Repeated items count once; repeated documents and null ids are reported as they are.
     """
     found = _search(texts_of(documents), benchmark, shingle_words, threshold, block_bytes)
     return found.select("identity.doc_id", "item_id", "containment")
@@ -89,20 +89,22 @@ def _search_batch(batch: pa.RecordBatch, index: Broadcast) -> pa.RecordBatch:
 
 
 class ItemIndex:
-    """The MinHash signatures of a block of items, in partitions of up to 16, 32, 64... shingles."""
+    """The MinHash signatures of a block of items, in partitions of up to 4, 8, 16... distinct shingles."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float):
         self.ids, self.width, self.threshold = items["item_id"].combine_chunks(), width, threshold
         words = split_terms(items["text"].combine_chunks())
         self.words, self.offsets = words.strings(), words.offsets
         shingles, counts = _shingle_hashes(words, width)
-        sizes = np.where(counts > 0, 2 ** np.ceil(np.log2(np.maximum(counts, _LEAST_SIZE))), 0).astype(np.int64)
+        distinct = np.array([len(self._shingles_of(item)) for item in range(len(items))], np.int64)
+        sizes = np.where(distinct > 0, 2 ** np.ceil(np.log2(np.maximum(distinct, _LEAST_SIZE))), 0).astype(np.int64)
         self.partitions = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             members = np.flatnonzero(sizes == size)
-            fewest = min(len(self._shingles_of(item)) for item in members)
-            resemblance = threshold * fewest / (2 * size + (1 - threshold) * fewest)
-            functions = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-resemblance))
+            # The item's least shingle must be in the text, and be less than the other shingles of its window.
+            fewest = distinct[members].min()
+            chance = threshold * fewest / (fewest + 2 * size)
+            functions = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-chance))
             own = shingles[np.repeat(sizes == size, counts)]
             self.partitions[size] = _Partition(members, own, offsets_of(counts[members])[:-1], functions)
 

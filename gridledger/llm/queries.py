@@ -137,4 +137,5 @@ def _is_held_out(folds: int) -> Column:
 
 
 def _for_every_document(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows that share an id share what was found under it. Nothing can be ascribed to a row without one."""
     return texts_of(documents).select("doc_id").join(found, "doc_id", "left")

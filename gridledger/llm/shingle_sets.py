@@ -31,7 +31,7 @@ def sketches(texts: DataFrame, width: int, size: int) -> DataFrame:
 
 
 def least_shared(size: int, similarity: float, miss_probability: float) -> int:
-    """How many of the ``size`` least hashes of their union two sets this similar share, but for ``miss_probability``."""
+    """How many of their union's ``size`` least hashes two sets this similar share, but for ``miss_probability``."""
     chances = (math.comb(size, hits) * similarity**hits * (1 - similarity) ** (size - hits) for hits in range(size))
     needed = sum(chance <= miss_probability for chance in accumulate(chances))
     if not needed:

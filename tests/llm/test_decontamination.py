@@ -29,8 +29,9 @@ def test_whole_edited_and_partial_items_are_found_in_texts_of_any_length(spark,
             around = prose(random, length)
             cut = random.randint(0, length)
             documents.append((100 + len(documents), " ".join(around[:cut] + quote + around[cut:])))
-    documents += [documents[-5], (None, items[2][1])]
-    items += [(None, items[3][1]), (1, None), (2, "too short to tell"), (3, "ha " * 40)]
+    scattered = [word for start in range(0, 500, 20) for word in words[start : start + 20] + prose(random, 900)]
+    documents += [documents[-5], (None, items[2][1]), (98, "ha " * 7), (99, " ".join(scattered))]
+    items += [(None, items[3][1]), (1, None), (2, "too short to tell"), (3, "ha " * 20_000)]
 
     found = find_benchmark_items(corpus(spark, documents), frame(spark, ITEMS, items * 2), block_bytes=block_bytes)
     wanted = [(item_id, own) for item_id, text in items if (own := shingles(text))]

@@ -18,7 +18,8 @@ from tests import support
 from tests.llm.support import BYTE_BPE, PIECE_BPE, WORD_BPE, corpus, library_ids, odd_documents
 from tests.support import assert_rows, executed_plan
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000▁aZ1.'éΣ\u0301日の", "  ", "'s", "<|endoftext|>", "<s>", "word ", "x" * 1100]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000▁aZ1.'éΣ\u0301日の"]
+FRAGMENTS += ["  ", "'s", "<|endoftext|>", "<s>", "word ", "x" * 1100]
 
 
 def assert_encodes_like(encoder, texts: list[str], expected: list[list[int]]) -> None:

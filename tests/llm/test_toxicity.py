@@ -59,7 +59,8 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
 
 
 def test_passages_are_located_in_a_long_text_and_unseen_inflections_count(spark, model):
-    first, second, filler = "Grumbix, snarfles lo WUZZOCK", "dröbble wuzzock dröbble", " ".join(prose(Random(3), 20_000))
+    first, second = "Grumbix, snarfles lo WUZZOCK", "dröbble wuzzock dröbble"
+    filler = " ".join(prose(Random(3), 20_000))
     text = f"İ\U0001f600 {filler} {first}. {filler} {second}!"
     _, found = sorted(score_toxicity(corpus(spark, [(0, "é grumbix"), (1, text)]).coalesce(1), model).collect())
     assert [text[passage.start : passage.end] for passage in found.passages] == [first, second]
