@@ -37,7 +37,8 @@ def merge_exports(env: Environment, entity: Entity, through: datetime | None = N
     history.declare(entity.history_schema.add(END_REASON.field), clustered_by=entity.layout)
     stamps = history.pending(stamp for stamp in env.load_stamps(entity.feeds) if through is None or stamp <= through)
     if stamps:
-        raw = {feed: env.raw(feed).read_between(start_of_load_month(stamps[0]), stamps[-1]) for feed in entity.feeds}
+        period = start_of_load_month(stamps[0]), stamps[-1]
+        raw = {feed: env.not_withdrawn(env.raw(feed).read_between(*period)) for feed in entity.feeds}
         exports = {feed.utility: sorted(env.raw(feed).load_stamps() & set(stamps)) for feed in entity.feeds}
         observed = conform_at(entity, raw, stamps, env.crosswalk.read(), keep_repeats=True)
         versions = versions_by_export(entity, timeline_of(history.current(), observed), exports)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).create_temporary(label)
+        shared = Path(tempfile.gettempdir()).as_uri()
+    return Folder(spark, shared).create_temporary(f"gridledger-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
