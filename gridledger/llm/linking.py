@@ -29,19 +29,19 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     Whatever reaches the pivot within its block is connected already, so a crowd of near copies costs one comparison
     each. Only the strays, which do not, then meet all other members, one pair of blocks at a time.
     """
-    payloads = materialize(_only_those_of(members, payloads))
     pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
     groups = members.groupBy("group").agg(pivot, _blocks_for(F.col("cost"), block_cost).alias("blocks"))
     dealt = lookup(members.drop("centrality"), groups, ["group"], "inner").withColumn("block", _block_among("blocks"))
     as_pivot = {"doc_id": F.col("pivot"), "cost": F.lit(0)}
     blocks = dealt.where(F.col("doc_id") != F.col("pivot")).unionByName(dealt.withColumns(as_pivot).distinct())
-    schema = "group long, doc_id long, root long, cost long, is_stray boolean"
-    first = materialize(_compare(blocks, payloads, ["group", "block"], partial(_link_block, matcher=matcher), schema))
+    loaded, payload_type = lookup(blocks, _screened(payloads, members), ["doc_id"]), dict(payloads.dtypes)["payload"]
+    schema = f"group long, doc_id long, root long, cost long, is_stray boolean, payload {payload_type}"
+    first = materialize(_compare(loaded, ["group", "block"], partial(_link_block, matcher=matcher), schema))
 
     links = first.select("group", "doc_id", "root")
     if not first.where("is_stray").isEmpty():
         link, schema = partial(_link_tile, matcher=matcher), "group long, doc_id long, root long"
-        links = links.union(_compare(_tiles(first, block_cost), payloads, ["group", "left", "right"], link, schema))
+        links = links.union(_compare(_tiles(first, block_cost), ["group", "left", "right"], link, schema))
     return links.where(F.col("doc_id") != F.col("root"))
 
 
@@ -64,14 +64,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links = steps.select(moved.alias("node"), F.coalesce("above", "parent").alias("parent"))
 
 
-def _only_those_of(members: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The members' payloads. A broadcast bitmap of hashed ids, of fixed size, keeps most others out of the shuffle."""
+def _screened(payloads: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' payloads and few others. A broadcast bitmap of fixed size keeps the rest out of the shuffle."""
     digest = F.xxhash64("doc_id")
     word = F.pmod(F.shiftright(digest, 6), F.lit(SCREEN_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
     screen = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return payloads.join(F.broadcast(screen), is_set, "left_semi").join(members, "doc_id", "left_semi")
+    return payloads.join(F.broadcast(screen), is_set, "left_semi")
 
 
 def _blocks_for(cost: Column, block_cost: int) -> Column:
@@ -92,18 +92,15 @@ def _tiles(members: DataFrame, block_cost: int) -> DataFrame:
     strays = F.col("stray_blocks")
     block = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("settled_blocks"))
     partners = strays + F.when(is_stray, F.col("settled_blocks")).otherwise(0)
-    paired = lookup(members, groups.where(strays.isNotNull()), ["group"], "inner").select(
-        "group", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    )
+    partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
+    unsettled = lookup(members, materialize(groups.where(strays.isNotNull())), ["group"], "inner")
+    paired = unsettled.select("group", "doc_id", "payload", block.alias("block"), partner)
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     return paired.withColumns(sides).drop("partner")
 
 
-def _compare(
-    placed: DataFrame, payloads: DataFrame, keys: list[str], link: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    loaded = lookup(placed, payloads, ["doc_id"], "inner")
-    return map_groups(loaded.repartition(*keys).distinct(), keys, link, schema)
+def _compare(placed: DataFrame, keys: list[str], link: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return map_groups(placed.repartition(*keys).distinct(), keys, link, schema)
 
 
 def _link_block(block: pa.Table, matcher: Matcher) -> pa.Table:
@@ -115,9 +112,11 @@ def _link_block(block: pa.Table, matcher: Matcher) -> pa.Table:
     if len(rest):
         row, column = np.nonzero(matches(rest, everyone))
         labels = _merged(labels, rest[row], column)
-    is_stray = (labels != labels[pivot]) & (block["blocks"][0].as_py() > 1)
-    links = {"group": block["group"], "doc_id": doc_ids, "root": _least_ids(doc_ids, labels)}
-    return pa.table({**links, "cost": block["cost"], "is_stray": is_stray})
+    # A group of one block is done. The members of any other keep their payloads for the strays' sake.
+    is_done = np.full(len(block), block["blocks"][0].as_py() == 1)
+    links = {"group": block["group"], "doc_id": doc_ids, "root": _least_ids(doc_ids, labels), "cost": block["cost"]}
+    payloads = block["payload"].take(pa.array(everyone, mask=is_done))
+    return pa.table({**links, "is_stray": (labels != labels[pivot]) & ~is_done, "payload": payloads})
 
 
 def _link_tile(tile: pa.Table, matcher: Matcher) -> pa.Table:

@@ -48,12 +48,12 @@ def find_near_duplicates(
     sketched = materialize(sketches(texts, shingle_words, sketch_size))
     filled = sketched.where(F.col("n_shingles") > 0)
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("rows"))
-    repeated = materialize(firsts.where(F.col("rows") > 1).drop("rows"))
-    copies = lookup(filled.select("doc_id", "digest"), repeated, ["digest"], "inner").select("doc_id", "root")
-    originals = lookup(filled, repeated, ["digest"]).where(F.coalesce("root", "doc_id") == F.col("doc_id"))
+    repeated = lookup(filled.select("doc_id", "digest"), firsts.where(F.col("rows") > 1), ["digest"], "inner")
+    copies = materialize(repeated.where(F.col("doc_id") != F.col("root")).select("doc_id", "root"))
+    originals = firsts.select(F.col("root").alias("doc_id"))
 
     needed = least_shared(sketch_size, threshold, MISS_PROBABILITY)
-    neighbours = _neighbourhoods(_rarest_values(originals, sketch_size, needed))
+    neighbours = _neighbourhoods(_rarest_values(filled, originals, sketch_size, needed))
     release_shuffles(documents.sparkSession)
     plausible = link_within_groups(
         neighbours.withColumn("cost", F.lit(1).cast("long")),
@@ -87,8 +87,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return unwrapped(rows.withColumn("place", place).where(F.col("place") == 1), documents)
 
 
-def _rarest_values(sketched: DataFrame, sketch_size: int, needed: int) -> DataFrame:
-    """Each sketch under its shared values, except the most frequent ones, which are too few to make a match alone.
+def _rarest_values(sketched: DataFrame, originals: DataFrame, sketch_size: int, needed: int) -> DataFrame:
+    """Each original under its shared values, except the most frequent ones, which are too few to make a match alone.
 
     Two sketches that share enough are both listed under the rarest value that they share.
     """
@@ -100,8 +100,9 @@ def _rarest_values(sketched: DataFrame, sketch_size: int, needed: int) -> DataFr
         F.sum(F.floor(4 * F.log2("frequency"))).alias("centrality"),
     )
     listed = F.size("shared") - F.ceil(F.least("n_shingles", F.lit(sketch_size)) * needed / sketch_size) + 1
+    candidates = shared.where(listed > 0).join(originals, "doc_id", "left_semi")
     return materialize(
-        shared.where(listed > 0).select(
+        candidates.select(
             "doc_id",
             "centrality",
             F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("cost"),
