@@ -116,8 +116,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the disk that the shuffles of stored steps still take.
 
     Spark notices that a shuffle is no longer needed only when garbage is collected, which it otherwise asks for
-    every half hour.
+    every half hour. It also holds on to its most recent query, so a trivial one is run first.
     """
+    spark.range(1).collect()
     spark._jvm.System.gc()
 
 
