@@ -27,9 +27,10 @@ VARYING_IN_NAME = r"(19|20)\d{2}[-_]?\d{2}([-_]?\d{2})?|_full"
 
 # How many standard deviations from normal a file must be.
 SIGNIFICANT = 5.0
-# How far from normal it must be as well: half its usual rows, or capacities ten times too large or too small.
-TRUNCATED_SHARE = 0.5
-SCALE_DECADES = 1.0
+# How far from normal it must be as well: a quarter of its usual rows missing, or capacities that are nearer to ten
+# times too large or too small than to the usual ones.
+TRUNCATED_SHARE = 0.75
+SCALE_DECADES = 0.5
 # A stale file has at most this share of the usual number of records never seen before. That must explain its records
 # this many times better than being sound does.
 STALE_NOVELTY = 0.1
