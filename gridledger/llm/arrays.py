@@ -60,6 +60,12 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]].astype(keys.dtype), ranks
 
 
+def places_among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is among distinct ascending ones; -1 if it is not."""
+    places = np.searchsorted(ordered, values)
+    return np.where(places < np.searchsorted(ordered, values, side="right"), places, -1)
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     covered = 1

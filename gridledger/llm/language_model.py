@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import offsets_of, row_sums, run_offsets
+from gridledger.llm.arrays import offsets_of, places_among, row_sums, run_offsets
 from gridledger.llm.batches import (
     map_groups,
     map_partitions,
@@ -31,7 +31,8 @@ from gridledger.llm.batches import (
     shuffle_partitions,
 )
 from gridledger.llm.documents import texts_of
-from gridledger.llm.ngram_blocks import Block, open_parcels, pack, token_stream, unpack
+from gridledger.llm.ngram_blocks import Block, open_parcels, token_stream
+from gridledger.llm.parcels import pack, unpack
 from gridledger.llm.shared_files import empty_folder, map_arrays, write_arrays
 from gridledger.llm.succinct.ngram_trie import Quantiser, build_trie, look_up
 from gridledger.llm.words import split_words
@@ -84,9 +85,7 @@ class NgramModel:
     def place_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's home shard, and its number among the spread words, from 1; 0 if it is not spread."""
         hashes = split_words(vocabulary).hashes()
-        after = np.searchsorted(self.spread_hashes, hashes, side="right")
-        spread = np.where(after > np.searchsorted(self.spread_hashes, hashes), after, 0)
-        return (hashes % len(self.has_trie)).astype(np.int64), spread
+        return (hashes % len(self.has_trie)).astype(np.int64), places_among(self.spread_hashes, hashes) + 1
 
     def block_of(self, stream: np.ndarray, homes: np.ndarray, spread: np.ndarray) -> Block:
         shards = len(self.has_trie)
@@ -173,12 +172,11 @@ def _counted_parcels(batch: pa.RecordBatch, model: NgramModel) -> pa.RecordBatch
 
 def _build_shard(parcels: pa.Table, model: NgramModel) -> pa.Table:
     """Write the shard's trie. Report it in a row without a ``word``, and the successors of spread words in it."""
-    shard, totals = parcels["shard"][0].as_py(), dict(zip(model.spread_hashes.tolist(), model.spread_counts.tolist()))
-    arrays, successors = build_trie(open_parcels(parcels)[0], totals, model.discount, model.quantiser)
+    shard, (forest, _) = parcels["shard"][0].as_py(), open_parcels(parcels, model.order)
+    arrays, successors = build_trie(forest, model.spread_hashes, model.spread_counts, model.discount, model.quantiser)
     write_arrays(model.trie_path(shard), arrays)
-    words = np.searchsorted(model.spread_hashes, np.fromiter(successors, np.uint64)).tolist()
-    report = {"shard": [shard] * (len(words) + 1), "word": [None, *words], "successors": [None, *successors.values()]}
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in report.items()})
+    report = [(shard, None, None), *((shard, word, count) for word, count in successors.items())]
+    return pa.table([pa.array(column, pa.int64()) for column in zip(*report)], ["shard", "word", "successors"])
 
 
 def _questions(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -192,8 +190,8 @@ def _questions(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator
         yield pa.record_batch({"block": np.full(len(block.shards), key), "shard": block.shards, **parcels})
         doc_ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
         unnamed = np.flatnonzero(batch["doc_id"].is_null())
-        layout = pack([doc_ids, unnamed, stream, homes, spread])
-        yield pa.record_batch({"block": [key], "shard": [-1 - key], "words": [b""], "numbers": [layout]})
+        layout = pack([(part, offsets_of([len(part)])) for part in (doc_ids, unnamed, stream, homes, spread)])
+        yield pa.record_batch({"block": [key], "shard": [-1 - key], "words": [b""], "numbers": layout})
 
 
 def _answers(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -205,26 +203,26 @@ def _answers(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[p
 
 
 def _answered(parcels: pa.RecordBatch, shard: int, model: NgramModel) -> pa.RecordBatch:
-    forest, sizes = open_parcels(parcels)
+    forest, offsets = open_parcels(parcels, model.order)
     if model.has_trie[shard]:
         found = look_up(map_arrays(model.trie_path(shard)), forest)
     else:
         found = [np.zeros((2, len(level.hashes)), np.int64) for level in forest]
-    by_parcel = zip(*(np.hsplit(level, offsets_of(counts)[1:-1]) for level, counts in zip(found, sizes.T)))
-    numbers = [pack([row for level in levels for row in level]) for levels in by_parcel]
+    # The longest n-grams are no one's context, so the last row says nothing.
+    numbers = pack([(row, borders) for level, borders in zip(found, offsets) for row in level][:-1])
     return pa.record_batch(
         {"block": parcels["block"], "shard": parcels["shard"], "words": [b""] * len(numbers), "numbers": numbers}
     )
 
 
 def _scores(rows: pa.Table, model: NgramModel) -> pa.Table:
-    layout, *answers = rows.sort_by("shard")["numbers"].to_pylist()
-    doc_ids, unnamed, stream, homes, spread = unpack(layout)
+    parcels = rows.sort_by("shard")["numbers"]
+    doc_ids, unnamed, stream, homes, spread = (values for values, _ in unpack(parcels[:1]))
     levels, quantiser = model.block_of(stream, homes, spread).levels, model.quantiser
-    found = [np.concatenate(column) for column in zip(*map(unpack, answers))]
+    found = [values for values, _ in unpack(parcels[1:])]
 
     # A spread word is known to each of its shards only in part, if at all.
-    counts, leftovers = found[0], [quantiser.decode(codes, absent=1) for codes in found[1:-1:2]]
+    counts, leftovers = found[0], [quantiser.decode(codes, absent=1) for codes in found[1::2]]
     roots = np.flatnonzero(spread[levels[0].word])
     known_as = spread[levels[0].word[roots]] - 1
     counts[roots] = model.spread_counts[known_as]

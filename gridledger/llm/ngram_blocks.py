@@ -6,17 +6,16 @@ one shard, and a frequent n-gram is in it only once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from gridledger.llm.arrays import dense_ranks, offsets_of, ranges, run_offsets
-from gridledger.llm.batches import text_bytes
+from gridledger.llm.batches import BATCH_BYTES, byte_lengths, byte_slices, text_bytes, texts_from
+from gridledger.llm.parcels import pack, squeezed, unpack, unsqueezed
 from gridledger.llm.succinct.ngram_trie import Ngrams
 from gridledger.llm.words import split_words
 
@@ -56,63 +55,30 @@ class Block:
         for level in self.levels[1:]:
             borders.append(np.searchsorted(level.parent, borders[-1]))
         self.shards = self.levels[0].parent[borders[0][:-1]].astype(np.int64)
-        self._borders = np.stack(borders, axis=1).tolist()
+        self._borders = borders
 
     def parcels(self, vocabulary: pa.Array, counted: bool) -> dict[str, pa.Array]:
         """For each of ``shards``: its n-grams' ``words``, and the ``numbers`` of their children and occurrences."""
         space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
-        spaced = pc.binary_join_element_wise(vocabulary, nothing, space)
-        spellings = [text_bytes(spaced.take(level.word)) for level in self.levels]
-        children = [np.bincount(below.parent, minlength=len(level.word)) for level, below in pairwise(self.levels)]
-        counts = [np.bincount(level.node) for level in self.levels if counted]
-        words, numbers = [], []
-        for begins, ends in pairwise(self._borders):
-            pieces = zip(spellings, begins, ends)
-            words.append(_compressed(b"".join(data[at[begin] : at[end]] for (data, at), begin, end in pieces)))
-            own = [array[begin:end] for arrays in (children, counts) for array, begin, end in zip(arrays, begins, ends)]
-            numbers.append(pack([np.subtract(ends, begins), *own]))
-        return {"words": pa.array(words, pa.binary()), "numbers": pa.array(numbers, pa.binary())}
-
-
-def open_parcels(parcels: pa.Table | pa.RecordBatch) -> tuple[list[Ngrams], np.ndarray]:
-    """The n-grams of several parcels as one forest, and how many each parcel has on each level."""
-    sizes, *columns = zip(*map(unpack, parcels["numbers"].to_pylist()))
-    sizes, columns = np.stack(sizes), list(map(np.concatenate, columns))
-    order = sizes.shape[1]
-    hashes = np.concatenate(list(_word_hashes(parcels["words"].to_pylist())))
-    starts = offsets_of(sizes.ravel())[:-1].reshape(sizes.shape)
-    forest = []
-    for depth in range(order):
-        own = hashes[ranges(starts[:, depth], sizes[:, depth])]
+        spaced, words = pc.binary_join_element_wise(vocabulary, nothing, space), []
+        for level, borders in zip(self.levels, self._borders):
+            data, offsets = text_bytes(spaced.take(level.word))
+            words.append(texts_from(data, offsets[borders], pa.large_binary()))
+        children = (np.bincount(below.parent, minlength=len(level.word)) for level, below in pairwise(self.levels))
+        counts = (np.bincount(level.node) for level in self.levels if counted)
+        return {"words": squeezed(words), "numbers": pack([*zip(children, self._borders), *zip(counts, self._borders)])}
+
+
+def open_parcels(parcels: pa.Table | pa.RecordBatch, order: int) -> tuple[list[Ngrams], list[np.ndarray]]:
+    """The n-grams of several parcels as one forest, and the offsets of the parcels on each of its levels."""
+    numbers, offsets = zip(*unpack(parcels["numbers"]))
+    children, counts = numbers[: order - 1], numbers[order - 1 :]
+    offsets = [*offsets[: order - 1], offsets_of(children[-1])[offsets[order - 2]]]
+    words = (parcels["words"][rows] for rows in byte_slices(byte_lengths(parcels["words"]), BATCH_BYTES // 4))
+    hashes = np.concatenate([split_words(unsqueezed(some)).hashes() for some in words])
+    forest, starts = [], sum(offsets)[:-1]
+    for depth, lengths in enumerate(map(np.diff, offsets)):
+        own, starts = hashes[ranges(starts, lengths)], starts + lengths
         none = np.zeros(len(own), np.int8)
-        counts = columns[order - 1 + depth] if len(columns) >= order else none
-        forest.append(Ngrams(own, columns[depth] if depth < order - 1 else none, counts))
-    return forest, sizes
-
-
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress arrays of numbers that are not negative. Bytes of equal weight are put together, as they are alike."""
-    widths = [np.min_scalar_type(int(array.max(initial=0))).itemsize for array in arrays]
-    header = np.array([len(arrays), *map(len, arrays), *widths], "<u4")
-    planes = (array.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T for array, width in zip(arrays, widths))
-    return _compressed(b"".join(part.tobytes() for part in (header, *planes)))
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    data = zstandard.decompress(packed)
-    count = int.from_bytes(data[:4], "little")
-    arrays, at = [], 4 + 8 * count
-    for length, width in np.frombuffer(data, "<u4", 2 * count, 4).reshape(2, count).T.tolist():
-        planes = np.frombuffer(data, np.uint8, length * width, at).reshape(width, length)
-        arrays.append(planes.T.ravel().view(f"<u{width}").astype(np.int64))
-        at += length * width
-    return arrays
-
-
-def _compressed(data: bytes) -> bytes:
-    return zstandard.compress(data, level=1)
-
-
-def _word_hashes(parcels: list[bytes], step: int = 16) -> Iterator[np.ndarray]:
-    for begin in range(0, len(parcels), step):
-        yield split_words(pa.array(map(zstandard.decompress, parcels[begin : begin + step]), pa.binary())).hashes()
+        forest.append(Ngrams(own, children[depth] if depth < order - 1 else none, counts[depth] if counts else none))
+    return forest, offsets

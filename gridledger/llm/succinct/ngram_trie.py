@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridledger.llm.arrays import dense_ranks, offsets_of, row_numbers
+from gridledger.llm.arrays import dense_ranks, offsets_of, places_among, row_numbers
 from gridledger.llm.succinct.elias_fano import EliasFano
 
 ABSENT = 0
@@ -43,20 +43,19 @@ class Quantiser:
 
 
 def build_trie(
-    forest: list[Ngrams], shared_totals: dict[int, int], discount: float, quantiser: Quantiser
+    forest: list[Ngrams], shared_hashes: np.ndarray, shared_counts: np.ndarray, discount: float, quantiser: Quantiser
 ) -> tuple[dict[str, np.ndarray], dict[int, int]]:
     """Add up counted n-grams, smooth them by absolute discounting, and return the arrays of their trie.
 
     An n-gram stores its discounted probability, and a context the mass that discounting leaves for shorter contexts.
-    ``shared_totals`` gives, by hash, the true count of first words whose n-grams are spread over several tries. The
-    second result says how many successors each of those has in this one.
+    The first words whose n-grams are spread over several tries are given by ascending hash, with their true counts.
+    The second result says, by place among those, how many successors each has in this trie.
     """
-    vocabulary = np.unique(np.concatenate([level.hashes for level in forest]), return_counts=True)[0]
+    ranked = [dense_ranks(level.hashes) for level in forest]
+    vocabulary, _ = dense_ranks(np.concatenate([hashes for hashes, _ in ranked]))
     arrays = EliasFano.encode(vocabulary).arrays("vocabulary")
     parents, totals = np.zeros(len(forest[0].hashes), np.int64), np.ones(1)
-    shared, successors = {}, {}
-    for depth, level in enumerate(forest):
-        hashes, places = dense_ranks(level.hashes)
+    for depth, (level, (hashes, places)) in enumerate(zip(forest, ranked)):
         keys, nodes = dense_ranks(parents * len(vocabulary) + np.searchsorted(vocabulary, hashes)[places])
         context, word = np.divmod(keys, len(vocabulary))
         counts = np.bincount(nodes, level.counts).astype(np.int64)
@@ -66,15 +65,14 @@ def build_trie(
         arrays |= EliasFano.encode(pointers).arrays(f"pointers{depth}")
         arrays |= EliasFano.encode(np.append(0, offsets_of(widths)[context] + word + 1)).arrays(f"words{depth}")
         if depth == 0:
-            roots = np.flatnonzero(np.isin(hashes, np.fromiter(shared_totals, np.uint64)))
-            shared = dict(zip(hashes[roots].tolist(), roots))
-            counts[roots] = [shared_totals[key] for key in shared]
+            shared_as = places_among(shared_hashes, hashes)
+            counts[shared_as >= 0] = shared_counts[shared_as[shared_as >= 0]]
             arrays |= EliasFano.encode(offsets_of(counts)).arrays("counts")
         else:
             arrays[f"probabilities{depth}"] = quantiser.encode((counts - discount) / totals[context])
             arrays[f"leftovers{depth - 1}"] = quantiser.encode(discount * children / totals)
         if depth == 1:
-            successors = {key: int(children[root]) for key, root in shared.items()}
+            successors = dict(zip(shared_as[shared_as >= 0].tolist(), children[shared_as >= 0].tolist()))
         parents, totals = np.repeat(nodes, level.children), counts
     return arrays, successors
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as some
 
 from gridledger.llm.arrays import dense_ranks, offsets_of, sliding_minimum
+from gridledger.llm.parcels import pack, unpack
 from gridledger.llm.shared_files import map_arrays, write_arrays
 from gridledger.llm.succinct.elias_fano import EliasFano
 from gridledger.llm.succinct.fm_index import SEPARATOR, FmIndex
@@ -73,3 +74,11 @@ def test_ranks_and_sliding_minima(values, width):
     assert distinct.tolist() == sorted(set(values)) and distinct[ranks].tolist() == values
     expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
     assert sliding_minimum(np.array(values, np.uint64), width).tolist() == expected
+
+
+@thorough
+@given(some.lists(some.tuples(numbers, numbers), min_size=1, max_size=5))
+def test_parcels_give_back_their_numbers_row_by_row(rows):
+    columns = [(np.array(sum(column, []), np.uint64), offsets_of(list(map(len, column)))) for column in zip(*rows)]
+    for (values, offsets), (found, found_offsets) in zip(columns, unpack(pack(columns)), strict=True):
+        assert found.view(np.uint64).tolist() == values.tolist() and found_offsets.tolist() == offsets.tolist()
