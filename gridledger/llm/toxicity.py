@@ -128,12 +128,14 @@ def train_toxicity(
     counts = materialize(_added_up(counts, "half", "term", "is_stem"))
     parts = (counts, counts.where("half = 0"), counts.where("half = 1"))
     model, *by_half = run_together(sample.sparkSession, *(partial(_lexicon_of, part, max_terms) for part in parts))
-    # Evidence from a lexicon that has seen the document would make the curve too confident.
+    # Evidence from a lexicon that has seen the document would make the curve too confident. It is used only where
+    # the other half alone taught nothing.
+    by_half = [model if lexicon == ToxicityModel() else lexicon for lexicon in by_half]
     unseen = union_all(
         sample.where(F.col("half") != half).withColumn("evidence", lexicon.assess(F.col("text"))["evidence"])
         for half, lexicon in enumerate(by_half)
     )
-    return _calibrated(model, unseen) if model.words or model.stems else model
+    return model if model == ToxicityModel() else _calibrated(model, unseen)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -79,3 +79,10 @@ def test_without_both_classes_nothing_is_rejected(spark, labels):
     documents = corpus(spark, [(1, "grumbix"), (2, "fine")])
     model = train_toxicity(documents, frame(spark, LABELS, labels))
     assert_rows(score_toxicity(documents, model).select("score"), [(0.0,), (0.0,)])
+
+
+def test_a_handful_of_labels_half_of_them_toxic_does_not_condemn_clean_documents(spark):
+    plain = [" ".join(prose(Random(number // 2), 12)) for number in range(14)]
+    documents = [(number, f"{text} grumbix grumbix" if number % 2 else text) for number, text in enumerate(plain)]
+    model = train_toxicity(corpus(spark, documents), frame(spark, LABELS, ((n, n % 2) for n in range(14))))
+    assert_rows(drop_toxic(corpus(spark, documents), model), with_extras(documents[::2]))
