@@ -19,18 +19,21 @@ Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 # The most 64-bit words in the bitmap of wanted ids, however many ids there are.
 SCREEN_WORDS = 1 << 20
+# Comparing with the pivot costs the same in blocks of any size, and smaller ones load the tasks more evenly.
+PIVOT_BLOCK_SHARE = 1 / 8
 
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
     """Links (``group``, ``doc_id``, ``root``) that connect just what all matching pairs of each group would connect.
 
     ``members`` has ``group``, ``doc_id``, ``cost`` and ``centrality``; ``payloads`` has ``doc_id`` and ``payload``.
-    A group is dealt into blocks of about ``block_cost``, and its most central member, the pivot, joins every block.
+    A group is dealt into small blocks, and its most central member, the pivot, joins every block.
     Whatever reaches the pivot within its block is connected already, so a crowd of near copies costs one comparison
-    each. Only the strays, which do not, then meet all other members, one pair of blocks at a time.
+    each. Only the strays, which do not, then meet all other members, in pairs of blocks of about ``block_cost``.
     """
     pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
-    groups = members.groupBy("group").agg(pivot, _blocks_for(F.col("cost"), block_cost).alias("blocks"))
+    block_count = _blocks_for(F.col("cost"), PIVOT_BLOCK_SHARE * block_cost).alias("blocks")
+    groups = members.groupBy("group").agg(pivot, block_count)
     dealt = lookup(members.drop("centrality"), groups, ["group"], "inner").withColumn("block", _block_among("blocks"))
     as_pivot = {"doc_id": F.col("pivot"), "cost": F.lit(0)}
     blocks = dealt.where(F.col("doc_id") != F.col("pivot")).unionByName(dealt.withColumns(as_pivot).distinct())
@@ -74,7 +77,7 @@ def _screened(payloads: DataFrame, members: DataFrame) -> DataFrame:
     return payloads.join(F.broadcast(screen), is_set, "left_semi")
 
 
-def _blocks_for(cost: Column, block_cost: int) -> Column:
+def _blocks_for(cost: Column, block_cost: float) -> Column:
     return F.floor(F.sum(cost) / block_cost) + 1
 
 
