@@ -23,13 +23,13 @@ SCREEN_WORDS = 1 << 20
 PIVOT_BLOCK_SHARE = 1 / 8
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
-    """Links (``group``, ``doc_id``, ``root``) that connect just what all matching pairs of each group would connect.
+def link_around_pivots(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
+    """Deal each group into small blocks, add its most central member to each, and link what matches within a block.
 
     ``members`` has ``group``, ``doc_id``, ``cost`` and ``centrality``; ``payloads`` has ``doc_id`` and ``payload``.
-    A group is dealt into small blocks, and its most central member, the pivot, joins every block.
-    Whatever reaches the pivot within its block is connected already, so a crowd of near copies costs one comparison
-    each. Only the strays, which do not, then meet all other members, in pairs of blocks of about ``block_cost``.
+    Each member comes back with the smallest id that it reaches in its block as ``root``. A group of one block is
+    done, and only the others keep their ``payload``. In those, all that reaches the pivot is connected, so a crowd
+    of near copies costs one comparison each. A member that does not ``is_stray``, and may still match in another block.
     """
     pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
     block_count = _blocks_for(F.col("cost"), PIVOT_BLOCK_SHARE * block_cost).alias("blocks")
@@ -39,13 +39,16 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     blocks = dealt.where(F.col("doc_id") != F.col("pivot")).unionByName(dealt.withColumns(as_pivot).distinct())
     loaded, payload_type = lookup(blocks, _screened(payloads, members), ["doc_id"]), dict(payloads.dtypes)["payload"]
     schema = f"group long, doc_id long, root long, cost long, is_stray boolean, payload {payload_type}"
-    first = materialize(_compare(loaded, ["group", "block"], partial(_link_block, matcher=matcher), schema))
+    return materialize(_compare(loaded, ["group", "block"], partial(_link_block, matcher=matcher), schema))
 
-    links = first.select("group", "doc_id", "root")
-    if not first.where("is_stray").isEmpty():
-        link, schema = partial(_link_tile, matcher=matcher), "group long, doc_id long, root long"
-        links = links.union(_compare(_tiles(first, block_cost), ["group", "left", "right"], link, schema))
-    return links.where(F.col("doc_id") != F.col("root"))
+
+def link_strays(members: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
+    """Let the strays of ``link_around_pivots`` meet all ``members`` of their groups, in pairs of blocks.
+
+    Returns just enough links, as ``doc_id`` and ``root``, to connect what the matching pairs would.
+    """
+    link = partial(_link_tile, matcher=matcher)
+    return _compare(_tiles(members, block_cost), ["group", "left", "right"], link, "doc_id long, root long")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def _tiles(members: DataFrame, block_cost: int) -> DataFrame:
     block = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("settled_blocks"))
     partners = strays + F.when(is_stray, F.col("settled_blocks")).otherwise(0)
     partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    unsettled = lookup(members, materialize(groups.where(strays.isNotNull())), ["group"], "inner")
+    unsettled = lookup(members, groups.where(strays.isNotNull()), ["group"], "inner")
     paired = unsettled.select("group", "doc_id", "payload", block.alias("block"), partner)
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     return paired.withColumns(sides).drop("partner")
@@ -127,7 +130,7 @@ def _link_tile(tile: pa.Table, matcher: Matcher) -> pa.Table:
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
     row, column = np.nonzero(matcher(tile["payload"].combine_chunks())(left, right))
     roots = _least_ids(doc_ids, _merged(np.arange(len(tile)), left[row], right[column]))
-    return pa.table({"group": tile["group"], "doc_id": doc_ids, "root": roots}).filter(roots != doc_ids)
+    return pa.table({"doc_id": doc_ids, "root": roots}).filter(roots != doc_ids)
 
 
 def _merged(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -5,19 +5,23 @@
    as many as it takes to be sure of meeting every sketch that shares enough. Boilerplate thus makes no long lists.
 3. The least values of the union of two sketches estimate their similarity. Documents with no plausible partner go.
 4. Only the texts of the rest are compared, and their exact Jaccard similarity decides every link.
+
+The work on a large family is linear as long as its members are either near copies of its centre, or told apart by
+shingles that no other has. Only those that are neither are compared with the whole family, in blocks.
 """
 
 from __future__ import annotations
 
+import sys
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.batches import release_shuffles
 from gridledger.llm.documents import field_of, texts_of, unwrapped, wrapped
-from gridledger.llm.linking import link_within_groups, smallest_reachable
+from gridledger.llm.linking import link_around_pivots, link_strays, smallest_reachable
 from gridledger.llm.shingle_sets import EstimatedSimilarity, ExactSimilarity, least_shared, sketches
 from gridledger.operators.lookup import lookup
 from gridledger.runtime.scratch import materialize
@@ -55,21 +59,11 @@ def find_near_duplicates(
     needed = least_shared(sketch_size, threshold, MISS_PROBABILITY)
     neighbours = _neighbourhoods(_rarest_values(filled, originals, sketch_size, needed))
     release_shuffles(documents.sparkSession)
-    plausible = link_within_groups(
-        neighbours.withColumn("cost", F.lit(1).cast("long")),
-        filled.select("doc_id", F.col("sketch").alias("payload")),
-        partial(EstimatedSimilarity, size=sketch_size, needed=needed),
-        documents_per_block,
-    )
-    partnered = plausible.select("group", F.explode(F.array("doc_id", "root")).alias("doc_id"))
-    verified = link_within_groups(
-        materialize(neighbours.join(partnered, ["group", "doc_id"], "left_semi")),
-        texts.withColumnRenamed("text", "payload"),
-        partial(ExactSimilarity, width=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6)),
-        documents_per_block,
-    )
+    plausible = _plausible(neighbours, filled, sketch_size, needed, documents_per_block)
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    links = _verified_links(plausible, texts, shingle_words, exact_threshold, documents_per_block)
 
-    components = smallest_reachable(verified.select("doc_id", "root").union(copies))
+    components = smallest_reachable(links.union(copies))
     sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(components, "doc_id", "left").select(
         "doc_id",
@@ -117,3 +111,53 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     lists = postings.groupBy("value").agg(leader, F.count("*").alias("length")).where(F.col("length") > 1)
     members = lookup(postings, lists, ["value"], "inner").select("group", "doc_id", "cost", "centrality")
     return materialize(members.distinct())
+
+
+def _plausible(neighbours: DataFrame, sketched: DataFrame, size: int, needed: int, block_cost: int) -> DataFrame:
+    """Drop the members that were compared with their whole neighbourhood, and whose sketch is like no other's."""
+    estimated = link_around_pivots(
+        neighbours.withColumn("cost", F.lit(1).cast("long")),
+        sketched.select("doc_id", F.col("sketch").alias("payload")),
+        partial(EstimatedSimilarity, size=size, needed=needed),
+        block_cost,
+    )
+    open_cases = estimated.where((F.col("doc_id") != F.col("root")) | F.col("payload").isNotNull())
+    remaining = open_cases.select("group", F.explode(F.array("doc_id", "root")).alias("doc_id"))
+    return materialize(neighbours.join(remaining, ["group", "doc_id"], "left_semi"))
+
+
+def _verified_links(
+    members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_cost: int
+) -> DataFrame:
+    """Links (``doc_id``, ``root``) that connect just what all similar pairs within the neighbourhoods would."""
+    exact = partial(ExactSimilarity, width=width, threshold=threshold)
+    compared = link_around_pivots(members, texts.withColumnRenamed("text", "payload"), exact, block_cost)
+    links, strays = compared.select("doc_id", "root"), compared.where("is_stray")
+    if strays.isEmpty():
+        return links
+    unsettled = lookup(compared, materialize(strays.select("group").distinct()), ["group"], "inner")
+    return links.union(link_strays(_able_to_link(unsettled, width, threshold), exact, block_cost))
+
+
+def _able_to_link(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Drop the members that have too many shingles of their own to reach the threshold with any other.
+
+    At best, a member has all its other shingles in common with the smallest set of its group that could link at all.
+    """
+    members = members.withColumn("text_hash", F.xxhash64("payload"))
+    whole_sets = sketches(members.select("text_hash", "payload").toDF("doc_id", "text"), width, size=sys.maxsize)
+    # Each text's own hash is counted as one more shingle, so that texts which share all others keep a row.
+    shingles = whole_sets.select("doc_id", "n_shingles", F.explode(F.array_append("sketch", F.col("doc_id"))))
+    holders = shingles.groupBy("col").agg(
+        F.min("doc_id").alias("text_hash"), F.max("doc_id").alias("last"), F.min("n_shingles").alias("size")
+    )
+    own = holders.where(F.col("text_hash") == F.col("last")).groupBy("text_hash", "size").count()
+    sizes = materialize(own.select("text_hash", "size", (F.col("size") - F.col("count") + 1).alias("shared")))
+
+    def reaches(union: Column) -> Column:
+        return F.col("shared") * threshold.denominator >= union * threshold.numerator
+
+    viable = members.join(sizes.where(reaches(F.col("size"))), "text_hash")
+    smallest = materialize(viable.groupBy("group").agg(F.min("size").alias("smallest")))
+    best_union = F.col("size") + F.col("smallest") - F.col("shared")
+    return materialize(lookup(viable, smallest, ["group"], "inner").where(reaches(best_union)))

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridledger.llm.linking import smallest_reachable
+from gridledger.llm import near_duplicates
+from gridledger.llm.linking import link_strays, smallest_reachable
 from gridledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from gridledger.llm.shingle_sets import EstimatedSimilarity, least_shared
 from tests.llm.support import Document, corpus, odd_documents, prose, with_extras, words_of
@@ -59,6 +60,17 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, document
     assert_rows(found, all_pairs(documents, width, percent))
 
 
+def test_a_large_family_just_below_the_threshold_is_never_compared_pair_by_pair(spark, monkeypatch):
+    template = " ".join(f"w{number}" for number in range(100))
+    endings = (" ".join(f"{doc_id}-{number}" for number in range(10 + doc_id % 9)) for doc_id in range(600))
+    documents = [(doc_id, f"{template} {ending}") for doc_id, ending in enumerate(endings)]
+    documents += [(1000 + doc_id, f"{text} more") for doc_id, text in documents[100:105]]
+    met = []
+    monkeypatch.setattr(near_duplicates, "link_strays", lambda *given: met.append(given[0]) or link_strays(*given))
+    assert_rows(find_near_duplicates(corpus(spark, documents), 3, 0.85), all_pairs(documents, 3, 85))
+    assert met[0].select("doc_id").distinct().count() == 10
+
+
 def test_exactly_the_threshold_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(20)]
     documents = [(3, " ".join(words)), (2, " ".join(words[:17])), (1, " ".join(words[4:])), (4, None), (5, None)]
