@@ -19,8 +19,8 @@ import tokenizers
 from gridledger.llm.arrays import offsets_of, row_sums, run_offsets
 from gridledger.llm.batches import byte_lengths, byte_slices, lists_from, text_bytes, texts_from
 
-# Larger batches repeat more of their words.
-ENCODING_BATCH_BYTES = 8 << 20
+# Larger batches repeat more of their words, but encoding one takes about fifteen times its size in memory.
+ENCODING_BATCH_BYTES = 3 << 20
 _CALL_BYTES = 64 << 10
 _PART_BYTES = 1 << 10
 _REMEMBERED_BYTES = 48 << 20

@@ -51,7 +51,7 @@ _ASSESSMENT = (
     " passages: array<struct<start: long, end: long, score: double, expected: double>>>"
 )
 _COUNTS = ["toxic_witnesses", "clean_witnesses", "toxic_tokens", "clean_tokens"]
-_COUNTING_BATCH_BYTES = 4 << 20
+_COUNTING_BATCH_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ def train_toxicity(
     schema = "half long, term string, is_stem boolean, " + ", ".join(f"{name} double" for name in _COUNTS)
     counts = map_texts(sample, _count_terms, schema, _COUNTING_BATCH_BYTES)
     counts = materialize(_added_up(counts, "half", "term", "is_stem"))
-    parts = (counts, counts.where("half = 0"), counts.where("half = 1"))
+    parts = (_added_up(counts, "term", "is_stem"), counts.where("half = 0"), counts.where("half = 1"))
     model, *by_half = run_together(sample.sparkSession, *(partial(_lexicon_of, part, max_terms) for part in parts))
     # Evidence from a lexicon that has seen the document would make the curve too confident. It is used only where
     # the other half alone taught nothing.
@@ -189,7 +189,7 @@ def _lexicon_of(counts: DataFrame, max_terms: int) -> ToxicityModel:
     totals = _added_up(counts.where(~F.col("is_stem"))).first()
     if not totals.toxic_tokens or not totals.clean_tokens:
         return ToxicityModel()
-    return _scoring_model(_telling_terms(_added_up(counts, "term", "is_stem"), totals).take(max_terms), totals)
+    return _scoring_model(_telling_terms(counts, totals).take(max_terms), totals)
 
 
 def _telling_terms(counts: DataFrame, totals: Row) -> DataFrame:
