@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import offsets_of, ranges, row_numbers, run_offsets, scrambled, window_hashes, window_starts
-from gridledger.llm.batches import map_texts
-from gridledger.llm.documents import identity, readable, texts_of, unwrapped, wrapped
+from gridledger.llm.batches import map_texts, text_expression
+from gridledger.llm.documents import readable, texts_of, unwrapped, wrapped
 from gridledger.llm.words import Words, split_terms
 from gridledger.operators.frames import union_all
 from gridledger.operators.running import running_total
@@ -51,43 +51,51 @@ def find_benchmark_items(
     lie. Null and empty texts contain nothing. An item with fewer words than a shingle identifies nothing and is never
     found. Repeated items count once; repeated documents and null ids are reported as they are.
     """
-    found = _search(texts_of(documents), benchmark, shingle_words, threshold, block_bytes)
-    return found.select("identity.doc_id", "item_id", "containment")
+    texts, schema = texts_of(documents), "doc_id long, item_id long, containment double"
+    indexes = _indexes(benchmark, shingle_words, threshold, block_bytes)
+    return union_all(map_texts(texts, partial(_matches, index=index), schema) for index in indexes)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.5,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in whose own text ``find_benchmark_items`` finds nothing."""
-    found = _search(texts_of(documents), benchmark, shingle_words, threshold, BLOCK_BYTES)
-    rows = wrapped(documents).select(identity(), "row")
-    return unwrapped(rows.join(materialize(found.select("identity").distinct()), "identity", "left_anti"), documents)
+    for number, index in enumerate(_indexes(benchmark, shingle_words, threshold, block_bytes)):
+        if number:
+            # Otherwise the filters would run in one task, which would hold all blocks at once.
+            documents = unwrapped(materialize(wrapped(documents).select("row")), documents)
+        is_clean = text_expression(partial(_is_clean, index=index), "boolean", F.col("text"))
+        documents = unwrapped(wrapped(documents).where(is_clean), documents)
+    return documents
 
 
-def _search(texts: DataFrame, benchmark: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
-    context, rows = texts.sparkSession.sparkContext, texts.select(identity(), "text")
-    schema = "identity struct<doc_id: long, text_hash: long>, item_id long, containment double"
-    indexes = (context.broadcast(ItemIndex(items, width, threshold)) for items in _blocks(benchmark, block_bytes))
-    return union_all(map_texts(rows, partial(_search_batch, index=index), schema) for index in indexes)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks of bounded size; one empty block if there are none."""
+def _indexes(benchmark: DataFrame, width: int, threshold: float, block_bytes: int) -> Iterator[Broadcast]:
+    """An ``ItemIndex`` for each block of distinct items; one of nothing if there are none."""
     items = benchmark.select(F.col("item_id").cast("long"), readable(F.col("text")).alias("text")).distinct()
     size = F.octet_length("text").cast("long") + _ITEM_OVERHEAD_BYTES
     block = F.floor((F.col("running_total") - size) / block_bytes).alias("block")
     placed = materialize(running_total(items, [], ["item_id", "text"], size).select("item_id", "text", block))
     for number in range((placed.agg(F.max("block")).first()[0] or 0) + 1):
-        yield placed.where(F.col("block") == number).toArrow()
+        index = ItemIndex(placed.where(F.col("block") == number).toArrow(), width, threshold)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 
-def _search_batch(batch: pa.RecordBatch, index: Broadcast) -> pa.RecordBatch:
+def _matches(batch: pa.RecordBatch, index: Broadcast) -> pa.RecordBatch:
     rows, items, shares = index.value.search(split_terms(batch["text"]))
     return pa.record_batch(
-        {"identity": batch["identity"].take(rows), "item_id": index.value.ids.take(items), "containment": shares}
+        {"doc_id": batch["doc_id"].take(rows), "item_id": index.value.ids.take(items), "containment": shares}
     )
 
 
+def _is_clean(texts: pa.Array, index: Broadcast) -> pa.Array:
+    rows, _, _ = index.value.search(split_terms(texts))
+    return pa.array(np.bincount(rows, minlength=len(texts)) == 0)
+
+
 class ItemIndex:
     """The MinHash signatures of a block of items, in partitions of up to 4, 8, 16... distinct shingles."""
 

@@ -45,6 +45,10 @@ def test_only_the_rows_that_contain_an_item_go(spark):
     item = "what is the boiling point of made up water"
     clean = [(1, "unrelated words in a row here"), (None, "unnamed"), (2, None), (3, ""), (3, "")]
     rows = corpus(spark, [*clean, (1, f"Q: {item}?"), (None, item)])
-    assert_rows(drop_contaminated(rows, frame(spark, ITEMS, [(1, item)])), with_extras(clean))
+    kept = drop_contaminated(rows, frame(spark, ITEMS, [(1, item)]))
+    assert_rows(kept, with_extras(clean))
+    assert "Exchange" not in executed_plan(kept)
+    in_two_blocks = drop_contaminated(rows, frame(spark, ITEMS, [(1, item), clean[0]]), block_bytes=200)
+    assert_rows(in_two_blocks, with_extras(clean[1:]))
     assert_rows(drop_contaminated(rows, frame(spark, ITEMS, [])), rows)
     assert_rows(drop_contaminated(corpus(spark, []), frame(spark, ITEMS, [(1, item)])), [])
