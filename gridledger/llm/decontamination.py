@@ -31,7 +31,7 @@ from gridledger.runtime.scratch import materialize
 
 # The most benchmark text, beyond one item, that is ever fetched or broadcast at once.
 BLOCK_BYTES = 16 << 20
-# The chance of missing an item that is only just contained; a whole copy is missed about once in ten million times.
+# The chance of missing an item that is only just contained; a whole copy is missed less than once in a million times.
 MISS_PROBABILITY = 1e-3
 _ITEM_OVERHEAD_BYTES = 256
 _LEAST_SIZE = 4
