@@ -93,10 +93,10 @@ class Table:
         return reached is not None and reached >= position
 
     def declare(self, schema: StructType, **notes: Any) -> None:
-        """Create the table, or add the columns it lacks. No data is rewritten: older rows read null in new columns."""
+        """Create the table, or add the columns and notes it lacks. Older rows stay, and read null in new columns."""
         base = self._snapshot_or_blank()
         added = [column for column in schema if column.name not in base.schema.names]
-        if added:
+        if added or notes.keys() - base.notes.keys():
             self._publish(replace(base, schema=StructType([*base.schema, *added])), base.parts, **notes)
 
     def read(self) -> DataFrame:
