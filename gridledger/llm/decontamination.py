@@ -47,9 +47,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` wherever a document has ``threshold`` of an item's distinct shingles.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not count, nor where in a text the shingles
-    lie. Null and empty texts contain nothing. An item with fewer words than a shingle identifies nothing and is never
-    found. Repeated items count once; repeated documents and null ids are reported as they are.
+    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not count, nor where in a text the shingles lie.
+    Null and empty texts contain nothing. An item with fewer words than a shingle identifies nothing and is never found.
+    Repeated items count once; repeated documents and null ids are reported as they are. Long texts are read whole,
+    other columns are ignored, and either table being empty gives no rows.
     """
     texts, schema = texts_of(documents), "doc_id long, item_id long, containment double"
     indexes = _indexes(benchmark, shingle_words, threshold, block_bytes)

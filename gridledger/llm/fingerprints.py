@@ -41,7 +41,10 @@ _CACHED_BYTES = 1 << 16
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for every row, repeated rows and those without an id included."""
+    """``doc_id`` and ``fingerprint`` for every row, repeated rows and those without an id included.
+
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
+    """
     return texts_of(documents).select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
 
 

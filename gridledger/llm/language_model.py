@@ -128,8 +128,9 @@ def train_ngram_model(
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known`` from training, and two base-10 log-probabilities.
 
-    ``score`` is the model's. ``unigram_score`` is that of the add-one estimates alone, from exact counts. An empty
-    text is its end token. Repeated rows and those without an id are scored like any other.
+    ``score`` is the model's. ``unigram_score`` is that of the add-one estimates alone, from exact counts. An empty text
+    is its end token. Repeated rows and those without an id are scored like any other. Long texts are read whole, other
+    columns are ignored, and no documents give no rows.
     """
     # Sorted, so that a task which is run again makes the same blocks as the one whose parcels are under way.
     texts = texts_of(documents).sortWithinPartitions("doc_id", "text")

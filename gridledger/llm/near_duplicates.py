@@ -43,10 +43,11 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, the smallest id it reaches as ``component_id``, and ``kept`` if its own.
 
-    Documents are linked if the Jaccard similarity of their sets of shingles is ``threshold`` or more. Words lie
-    between ASCII white space, with A to Z lower-cased. A text with too few words is one shingle; one without words
-    has none and is linked with nothing. Rows without a ``doc_id`` are left out. Rows that share one are a single
-    document, which has the links of all their texts and the size of the largest set.
+    Documents are linked if the Jaccard similarity of their sets of shingles is ``threshold`` or more. Words lie between
+    ASCII white space, with A to Z lower-cased. A text with too few words is one shingle; one without words has none and
+    is linked with nothing. Rows without a ``doc_id`` are left out. Rows that share one are a single document, which has
+    the links of all their texts and the size of the largest set. Long texts are read whole, other columns are ignored,
+    and no documents give no rows.
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
     sketched = materialize(sketches(texts, shingle_words, sketch_size))

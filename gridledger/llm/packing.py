@@ -57,8 +57,9 @@ def pack_documents(
 ) -> Packing:
     """Encode the documents, end each with ``end_id``, and pack them into few sequences of ``capacity`` tokens at most.
 
-    A longer document is cut into full pieces and a remainder. An empty text is its end id alone. Every row is packed
-    as a document of its own, even if it repeats another or has no id. Pieces of one length are interchangeable.
+    A longer document is cut into full pieces and a remainder. An empty text is its end id alone. Every row is packed as
+    a document of its own, even if it repeats another or has no id. Pieces of one length are interchangeable. A null
+    text is an empty one, other columns are ignored, and no documents give no pieces.
     """
     cut = partial(_cut_pieces, tokenizer_path=tokenizer_path, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"

@@ -72,9 +72,10 @@ _SPAN = ["kind", "role", "start", "end", "is_weak", "is_linked"]
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``is_weak`` and ``is_linked``.
 
-    A span is a whole match, in code points from 0 with an exclusive end. Spans of different kinds may overlap, but
-    a weak one inside a strong one is dropped. Null and empty texts have no spans. Repeated rows are reported once;
-    other rows that share a ``doc_id`` or lack one are each scanned on their own.
+    A span is a whole match, in code points from 0 with an exclusive end. Spans of different kinds may overlap, but a
+    weak one inside a strong one is dropped. Null and empty texts have no spans. Repeated rows are reported once; other
+    rows that share a ``doc_id`` or lack one are each scanned on their own. Long texts are read whole, other columns are
+    ignored, and no documents give no rows.
     """
     return _reported_spans(texts_of(documents), reach).select("identity.doc_id", *_SPAN)
 

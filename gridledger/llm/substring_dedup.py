@@ -62,10 +62,11 @@ _PASSAGE_SCHEMA = "doc_id long, version int, first long"
 def remove_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     """Take out every word within ``window_words`` consecutive words that a document with a smaller id also has.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_words`` before, ``n_removed``, and ``removed``: the maximal spans
-    of word numbers, with exclusive ends. A word goes with the white space after it. Words lie between ASCII white
-    space and are compared exactly. All is judged on the input, and repeats within one document stay. Rows without a
-    ``doc_id`` are left out. Rows that share one are each returned, and none of them is earlier than another.
+    Returns ``doc_id``, the remaining ``text``, ``n_words`` before, ``n_removed``, and ``removed``: the maximal spans of
+    word numbers, with exclusive ends. A word goes with the white space after it. Words lie between ASCII white space
+    and are compared exactly. All is judged on the input, and repeats within one document stay. Rows without a
+    ``doc_id`` are left out. Rows that share one are each returned, and none of them is earlier than another. A null
+    text comes back empty. Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull()).withColumn("version", F.hash("text"))
     passages, phrase_words, repeats = texts.withColumn("first", F.lit(0).cast("long")), window_words // 4 + 1, []

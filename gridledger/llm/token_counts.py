@@ -23,7 +23,8 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, even if it is repeated or lacks an id.
 
-    A null or empty text has 0 of both, and a long one is never truncated. Other columns are left out.
+    A null or empty text has 0 of both, and a long one is never truncated. Other columns are ignored, and no
+    documents give no rows.
     """
     return texts_of(documents).select(
         "doc_id",

@@ -73,9 +73,10 @@ def write_tokens(
 ) -> None:
     """Encode the documents, end each with ``end_id``, and store them by ascending ``doc_id`` in a new ``folder``.
 
-    An empty text is stored as its end id. Rows without a ``doc_id`` have no place in the order and are left out;
-    rows that share one are all stored, in the order of their texts. A file is closed once it has ``tokens_per_file``.
-    Only the manifest makes a file part of the store, so what a lost task has written is never read.
+    An empty text is stored as its end id. Rows without a ``doc_id`` have no place in the order and are left out; rows
+    that share one are all stored, in the order of their texts. A file is closed once it has ``tokens_per_file``. Only
+    the manifest makes a file part of the store, so what a lost task has written is never read. A null text is an empty
+    one, long texts are stored whole, other columns are ignored, and no documents give an empty store.
     """
     folder = empty_folder(documents.sparkSession, folder)
     named = texts_of(documents).where(F.col("doc_id").isNotNull())

@@ -139,7 +139,10 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and the fields of ``model.assess`` for every row, repeated rows and those without an id included."""
+    """``doc_id`` and the fields of ``model.assess`` for every row, repeated rows and those without an id included.
+
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
+    """
     return texts_of(documents).select("doc_id", model.assess(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
