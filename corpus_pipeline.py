@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder, which holds
-``labels.parquet`` and ``benchmark.parquet``. All but the last return the columns that they were given.
+``labels.parquet`` and ``benchmark.parquet``. All but the last return the columns that they were given, whatever
+their names. Every stage reads texts whole, accepts nulls in any column, and makes no rows out of none.
 """
 
 from __future__ import annotations
