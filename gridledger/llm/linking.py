@@ -43,7 +43,7 @@ def link_around_pivots(members: DataFrame, payloads: DataFrame, matcher: Matcher
 
 
 def link_strays(members: DataFrame, matcher: Matcher, block_cost: int) -> DataFrame:
-    """Let the strays of ``link_around_pivots`` meet all ``members`` of their groups, in pairs of blocks.
+    """Let each member that ``is_stray`` meet all of its group, in pairs of blocks. The others are connected already.
 
     Returns just enough links, as ``doc_id`` and ``root``, to connect what the matching pairs would.
     """

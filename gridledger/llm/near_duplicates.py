@@ -6,13 +6,13 @@
 3. The least values of the union of two sketches estimate their similarity. Documents with no plausible partner go.
 4. Only the texts of the rest are compared, and their exact Jaccard similarity decides every link.
 
-The work on a large family is linear as long as its members are either near copies of its centre, or told apart by
-shingles that no other has. Only those that are neither are compared with the whole family, in blocks.
+A crowd of near copies is joined into a family at one comparison each. Families that resemble each other, such as two
+revisions of a template, are told apart by counting the shingles that occur in only one of them, which is linear too.
+Only the documents that this leaves in doubt are compared with their whole neighbourhood, in blocks.
 """
 
 from __future__ import annotations
 
-import sys
 from fractions import Fraction
 from functools import partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.batches import release_shuffles
 from gridledger.llm.documents import field_of, texts_of, unwrapped, wrapped
 from gridledger.llm.linking import link_around_pivots, link_strays, smallest_reachable
-from gridledger.llm.shingle_sets import EstimatedSimilarity, ExactSimilarity, least_shared, sketches
+from gridledger.llm.shingle_sets import EstimatedSimilarity, ExactSimilarity, least_shared, sketches, with_shingles
 from gridledger.operators.lookup import lookup
 from gridledger.runtime.scratch import materialize
 
@@ -32,6 +32,8 @@ MISS_PROBABILITY = 1e-9
 DOCUMENTS_PER_BLOCK = 512
 # A longer document takes the place of several in a block.
 SHINGLES_PER_PLACE = 512
+# The first pass rules out the loose relatives of a family, whose shingles would otherwise keep it in doubt.
+PRUNING_PASSES = 2
 
 
 def find_near_duplicates(
@@ -136,29 +138,44 @@ def _verified_links(
     links, strays = compared.select("doc_id", "root"), compared.where("is_stray")
     if strays.isEmpty():
         return links
-    unsettled = lookup(compared, materialize(strays.select("group").distinct()), ["group"], "inner")
-    return links.union(link_strays(_able_to_link(unsettled, width, threshold), exact, block_cost))
+    links = smallest_reachable(links).toDF("doc_id", "root")
+    unsettled = lookup(compared.drop("root"), materialize(strays.select("group").distinct()), ["group"], "inner")
+    family = F.coalesce("root", "doc_id").alias("family")
+    members = lookup(unsettled, links, ["doc_id"]).select("group", "doc_id", "cost", "payload", family)
+    in_doubt = materialize(_contested(members).distinct())
+    for _ in range(PRUNING_PASSES):
+        if in_doubt.isEmpty():
+            return links
+        in_doubt = materialize(_contested(_able_to_link(in_doubt, width, threshold)))
+    return links.union(link_strays(in_doubt, exact, block_cost))
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of groups that hold more than one ``family``. Each ``is_stray`` unless it belongs to the largest."""
+    families = members.groupBy("group", "family").agg(F.sum("cost").alias("cost"))
+    largest = F.max(F.struct("cost", "family"))["family"].alias("largest")
+    groups = families.groupBy("group").agg(largest, F.count("*").alias("families")).where(F.col("families") > 1)
+    contested = lookup(members, materialize(groups.drop("families")), ["group"], "inner")
+    return contested.withColumn("is_stray", F.col("family") != F.col("largest")).drop("largest")
 
 
 def _able_to_link(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Drop the members that have too many shingles of their own to reach the threshold with any other.
+    """Drop the members that share too few shingles with the other families of their group to reach the threshold.
 
-    At best, a member has all its other shingles in common with the smallest set of its group that could link at all.
+    At best, a member has all of those in common with the smallest set of its group that could link at all.
     """
-    members = members.withColumn("text_hash", F.xxhash64("payload"))
-    whole_sets = sketches(members.select("text_hash", "payload").toDF("doc_id", "text"), width, size=sys.maxsize)
-    # Each text's own hash is counted as one more shingle, so that texts which share all others keep a row.
-    shingles = whole_sets.select("doc_id", "n_shingles", F.explode(F.array_append("sketch", F.col("doc_id"))))
-    holders = shingles.groupBy("col").agg(
-        F.min("doc_id").alias("text_hash"), F.max("doc_id").alias("last"), F.min("n_shingles").alias("size")
-    )
-    own = holders.where(F.col("text_hash") == F.col("last")).groupBy("text_hash", "size").count()
-    sizes = materialize(own.select("text_hash", "size", (F.col("size") - F.col("count") + 1).alias("shared")))
+    named = members.withColumn("member", F.xxhash64("group", "doc_id", "payload"))
+    sets = with_shingles(named.select("group", "family", "member", F.col("payload").alias("text")), width)
+    postings = sets.select("group", "family", "member", "n_shingles", F.explode("shingles").alias("shingle"))
+    postings = postings.withColumn("shingle", F.xxhash64("group", "shingle"))
+    holders = postings.groupBy("shingle").agg((F.min("family") != F.max("family")).alias("is_shared"))
+    shared = lookup(postings, materialize(holders.where("is_shared").select("shingle")), ["shingle"], "inner")
+    sizes = shared.groupBy("member", "n_shingles").agg(F.count("*").alias("shared"))
 
     def reaches(union: Column) -> Column:
         return F.col("shared") * threshold.denominator >= union * threshold.numerator
 
-    viable = members.join(sizes.where(reaches(F.col("size"))), "text_hash")
-    smallest = materialize(viable.groupBy("group").agg(F.min("size").alias("smallest")))
-    best_union = F.col("size") + F.col("smallest") - F.col("shared")
-    return materialize(lookup(viable, smallest, ["group"], "inner").where(reaches(best_union)))
+    viable = named.join(materialize(sizes.where(reaches(F.col("n_shingles")))), "member")
+    smallest = materialize(viable.groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+    best_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
+    return materialize(lookup(viable, smallest, ["group"], "inner").where(reaches(best_union)).select(members.columns))

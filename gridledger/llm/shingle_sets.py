@@ -30,6 +30,13 @@ def sketches(texts: DataFrame, width: int, size: int) -> DataFrame:
     return map_texts(texts, partial(_sketch_batch, width=width, size=size), schema)
 
 
+def with_shingles(rows: DataFrame, width: int) -> DataFrame:
+    """The rows with ``n_shingles`` and the hashes of all their distinct ``shingles`` in place of their ``text``."""
+    others = (f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
+    schema = ", ".join([*others, "n_shingles long", "shingles array<long>"])
+    return map_texts(rows, partial(_shingle_batch, width=width), schema)
+
+
 def least_shared(size: int, similarity: float, miss_probability: float) -> int:
     """How many of their union's ``size`` least hashes two sets this similar share, but for ``miss_probability``."""
     chances = (math.comb(size, hits) * similarity**hits * (1 - similarity) ** (size - hits) for hits in range(size))
@@ -111,10 +118,7 @@ class ExactSimilarity(_Sets):
 
 
 def _sketch_batch(batch: pa.RecordBatch, width: int, size: int) -> pa.RecordBatch:
-    words = split_words(pc.ascii_lower(batch["text"]))
-    hashes, offsets = _filled_up(words.hashes(), words.offsets, width)
-    starts, counts = window_starts(offsets, width)
-    shingles, offsets = _distinct_by_row(window_hashes(hashes, width)[starts].view(np.int64), offsets_of(counts))
+    shingles, offsets = _hashed_sets(batch["text"], width)
     retained = np.minimum(np.diff(offsets), size)
     return pa.record_batch(
         {
@@ -126,6 +130,20 @@ def _sketch_batch(batch: pa.RecordBatch, width: int, size: int) -> pa.RecordBatc
     )
 
 
+def _shingle_batch(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    shingles, offsets = _hashed_sets(batch["text"], width)
+    sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
+    return sized.append_column("shingles", lists_from(shingles, offsets))
+
+
+def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct shingles in ascending order, and their offsets."""
+    words = split_words(pc.ascii_lower(texts))
+    hashes, offsets = _filled_up(words.hashes(), words.offsets, width)
+    starts, counts = window_starts(offsets, width)
+    return _distinct_by_row(window_hashes(hashes, width)[starts].view(np.int64), offsets_of(counts))
+
+
 def _filled_up(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Add zeros to the texts that have words, but too few, so that they make exactly one shingle."""
     counts = np.diff(offsets)

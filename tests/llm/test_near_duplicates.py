@@ -60,15 +60,52 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, document
     assert_rows(found, all_pairs(documents, width, percent))
 
 
-def test_a_large_family_just_below_the_threshold_is_never_compared_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def compared_in_pairs(monkeypatch) -> set[int]:
+    """Fills with the ids of the documents that have to meet their whole neighbourhood."""
+    doc_ids = set()
+
+    def recording(members, *rest):
+        doc_ids.update(row.doc_id for row in members.collect())
+        return link_strays(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "link_strays", recording)
+    return doc_ids
+
+
+def two_revisions() -> list[Document]:
+    """Two crowds of near copies, which have 88 of their 100 words in common, and loose relatives of both."""
+    common, texts = [f"w{number}" for number in range(88)], []
+    for revision in "ab":
+        template = common + [f"{revision}{number}" for number in range(12)]
+        for copy in range(150):
+            ending = [f"{revision}-{copy}-{number}" for number in range(1 if copy % 10 else 30)]
+            texts.append(" ".join(template + ending))
+    return list(enumerate(texts))
+
+
+def test_two_crowds_that_resemble_each_other_are_never_compared_pair_by_pair(spark, compared_in_pairs):
+    documents = two_revisions()
+    assert_rows(find_near_duplicates(corpus(spark, documents), 3, 0.85), all_pairs(documents, 3, 85))
+    assert not compared_in_pairs
+
+
+def test_a_single_link_between_two_crowds_is_found(spark):
+    documents = two_revisions()
+    one, other = documents[1][1].split(), documents[151][1].split()
+    documents += [(300, " ".join(one[:94])), (301, " ".join(other[:97]))]
+    expected = all_pairs(documents, 3, 85)
+    assert expected[1][2] == expected[151][2]
+    assert_rows(find_near_duplicates(corpus(spark, documents), 3, 0.85, documents_per_block=32), expected)
+
+
+def test_a_large_family_just_below_the_threshold_is_never_compared_pair_by_pair(spark, compared_in_pairs):
     template = " ".join(f"w{number}" for number in range(100))
     endings = (" ".join(f"{doc_id}-{number}" for number in range(10 + doc_id % 9)) for doc_id in range(600))
     documents = [(doc_id, f"{template} {ending}") for doc_id, ending in enumerate(endings)]
     documents += [(1000 + doc_id, f"{text} more") for doc_id, text in documents[100:105]]
-    met = []
-    monkeypatch.setattr(near_duplicates, "link_strays", lambda *given: met.append(given[0]) or link_strays(*given))
     assert_rows(find_near_duplicates(corpus(spark, documents), 3, 0.85), all_pairs(documents, 3, 85))
-    assert met[0].select("doc_id").distinct().count() == 10
+    assert not compared_in_pairs
 
 
 def test_exactly_the_threshold_links_and_one_row_of_each_group_stays(spark):
