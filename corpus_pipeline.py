@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.batches import release_shuffles
+from gridledger.llm.batches import freeing_shuffles
 from gridledger.llm.decontamination import drop_contaminated
 from gridledger.llm.documents import field_of, unwrapped, wrapped
 from gridledger.llm.near_duplicates import drop_near_duplicates
@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing what each one keeps before the next reads it."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs

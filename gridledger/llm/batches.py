@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -28,6 +29,7 @@ BATCH_BYTES = 2 << 20
 _ROW_BYTES = 16
 # Spark's own limit is 64 MB, of which each task holds several copies outside the heap.
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def byte_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -112,14 +114,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the disk that the shuffles of stored steps still take.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: within the block, each query's shuffle files go as soon as it has ended.
 
-    Spark notices that a shuffle is no longer needed only when garbage is collected, which it otherwise asks for
-    every half hour. It also holds on to its most recent query, so a trivial one is run first.
+    Otherwise Spark keeps them until garbage is next collected, and the steps of one job add up on the executors' disks.
     """
-    spark.range(1).collect()
-    spark._jvm.System.gc()
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def _prepare(spark: SparkSession) -> None:

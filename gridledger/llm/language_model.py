@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import offsets_of, places_among, row_sums, run_offsets
 from gridledger.llm.batches import (
+    freeing_shuffles,
     map_groups,
     map_partitions,
     map_texts,
     rebatched,
-    release_shuffles,
     shuffle_partitions,
 )
 from gridledger.llm.documents import texts_of
@@ -107,14 +107,12 @@ def train_ngram_model(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
     spark, texts = documents.sparkSession, texts_of(documents).select("text")
-    model = _planned_model(texts, empty_folder(spark, folder), order, discount, tokens_per_shard)
-    release_shuffles(spark)
-
-    schema = "shard long, words binary, numbers binary"
-    parcels = map_texts(texts, partial(_counted_parcels, model=model), schema, BLOCK_BYTES)
-    schema = "shard long, word long, successors long"
-    built = materialize(map_groups(parcels, ["shard"], partial(_build_shard, model=model), schema))
-    release_shuffles(spark)
+    with freeing_shuffles(spark):
+        model = _planned_model(texts, empty_folder(spark, folder), order, discount, tokens_per_shard)
+        schema = "shard long, words binary, numbers binary"
+        parcels = map_texts(texts, partial(_counted_parcels, model=model), schema, BLOCK_BYTES)
+        schema = "shard long, word long, successors long"
+        built = materialize(map_groups(parcels, ["shard"], partial(_build_shard, model=model), schema))
 
     has_trie, successors = model.has_trie.copy(), model.spread_successors.copy()
     has_trie[built.where(F.col("word").isNull()).toArrow()["shard"].to_numpy()] = 1

@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.llm.batches import release_shuffles
+from gridledger.llm.batches import freeing_shuffles
 from gridledger.llm.documents import field_of, texts_of, unwrapped, wrapped
 from gridledger.llm.linking import link_around_pivots, link_strays, smallest_reachable
 from gridledger.llm.shingle_sets import EstimatedSimilarity, ExactSimilarity, least_shared, sketches, with_shingles
@@ -56,17 +56,17 @@ def find_near_duplicates(
     filled = sketched.where(F.col("n_shingles") > 0)
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("rows"))
     repeated = lookup(filled.select("doc_id", "digest"), firsts.where(F.col("rows") > 1), ["digest"], "inner")
-    copies = materialize(repeated.where(F.col("doc_id") != F.col("root")).select("doc_id", "root"))
+    copies = repeated.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
     originals = firsts.select(F.col("root").alias("doc_id"))
 
     needed = least_shared(sketch_size, threshold, MISS_PROBABILITY)
-    neighbours = _neighbourhoods(_rarest_values(filled, originals, sketch_size, needed))
-    release_shuffles(documents.sparkSession)
-    plausible = _plausible(neighbours, filled, sketch_size, needed, documents_per_block)
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    links = _verified_links(plausible, texts, shingle_words, exact_threshold, documents_per_block)
+    with freeing_shuffles(documents.sparkSession):
+        neighbours = _neighbourhoods(_rarest_values(filled, originals, sketch_size, needed))
+        plausible = _plausible(neighbours, filled, sketch_size, needed, documents_per_block)
+        links = _verified_links(plausible, texts, shingle_words, exact_threshold, documents_per_block)
+        components = smallest_reachable(links.union(materialize(copies)))
 
-    components = smallest_reachable(links.union(copies))
     sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(components, "doc_id", "left").select(
         "doc_id",

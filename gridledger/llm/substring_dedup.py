@@ -32,11 +32,11 @@ from gridledger.llm.arrays import (
     window_starts,
 )
 from gridledger.llm.batches import (
+    freeing_shuffles,
     lists_from,
     map_partitions,
     map_texts,
     rebatched,
-    release_shuffles,
     shuffle_partitions,
     text_bytes,
     texts_from,
@@ -71,8 +71,8 @@ def remove_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     texts = texts_of(documents).where(F.col("doc_id").isNotNull()).withColumn("version", F.hash("text"))
     passages, phrase_words, repeats = texts.withColumn("first", F.lit(0).cast("long")), window_words // 4 + 1, []
     while not repeats or not passages.isEmpty():
-        judged = materialize(_match_with_owners(passages, window_words, phrase_words))
-        release_shuffles(documents.sparkSession)
+        with freeing_shuffles(documents.sparkSession):
+            judged = materialize(_match_with_owners(passages, window_words, phrase_words))
         repeats.append(judged.where(F.col("text").isNull()))
         passages, phrase_words = judged.where(F.col("text").isNotNull()).drop("end"), window_words
 
