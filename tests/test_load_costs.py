@@ -8,11 +8,14 @@ from contextlib import contextmanager
 import pytest
 
 from gridledger.conform.entities import CIRCUIT, INSTALLED_DER
+from gridledger.history import loads
 from gridledger.history.loads import run_loads
+from gridledger.history.reports import restatement
 from gridledger.operators import lookup
+from gridledger.plans.retraction import withdraw_files
 from gridledger.serving.past import publish_der_changes
-from gridledger.sources.feeds import U1_CIRCUITS, U2_INSTALLED
-from tests.support import add_raw, assert_rows, at, frame
+from gridledger.sources.feeds import U1_CIRCUITS, U2_CIRCUITS, U2_INSTALLED
+from tests.support import add_raw, assert_rows, at, executed_plan, frame
 
 FEBRUARY, MARCH, APRIL = (at(f"2025-0{month}-01") for month in range(2, 5))
 KEYS = 2000
@@ -72,3 +75,31 @@ def test_publishing_a_change_does_not_shuffle_the_unchanged_der(spark, env):
     assert env.history(INSTALLED_DER).current().count() == KEYS
     expected = [("update_preimage", "c7"), ("update_postimage", "moved")]
     assert_rows(feed.of_load(MARCH).select("change_type", "circuit_id"), expected)
+
+
+def test_a_withdrawal_redoes_only_the_der_in_its_files_and_those_whose_link_it_breaks(spark, env, monkeypatch):
+    add_raw(env, U2_CIRCUITS, ("2025-01-06", "false"))
+    bad = [("2025-02-05", "d7", "moved"), ("2025-02-05", "invented")]
+    add_raw(env, U2_INSTALLED, *installed("2025-01-05"), ("2025-01-05", "stranded", "false"), *bad)
+    run_loads(env, [FEBRUARY, MARCH])
+    before, read, conform = env.history(INSTALLED_DER).read(), {}, loads.conform_at
+    monkeypatch.setattr(loads, "conform_at", lambda *given, **named: read.update(given[1]) or conform(*given, **named))
+    files = [("u2_circuits_2025-01-06.csv",), ("u2_installed_der_2025-02-05.csv",)]
+    withdraw_files(env, frame(spark, "path string", files))
+    assert_rows(read[U2_INSTALLED].select("der_id"), [("d7",), ("stranded",)])
+    report = restatement(INSTALLED_DER, before, env.history(INSTALLED_DER).read())
+    assert "row_hash" not in executed_plan(report)
+    assert_rows(
+        report.where("outcome != 'kept'").select("business_key", "outcome"),
+        [("U2|d7", "altered"), ("U2|d7", "removed"), ("U2|invented", "removed"), ("U2|stranded", "altered")],
+    )
+
+
+def test_a_withdrawal_puts_late_rows_of_other_der_into_their_own_load(spark, env):
+    add_raw(env, U2_INSTALLED, *installed("2025-01-05"), ("2025-01-06", "invented"))
+    run_loads(env, [FEBRUARY])
+    add_raw(env, U2_INSTALLED, ("2025-01-07", "late"))
+    run_loads(env, [MARCH])
+    withdraw_files(env, frame(spark, "path string", [("u2_installed_der_2025-01-06.csv",)]))
+    unplaced = env.history(INSTALLED_DER).read().where("circuit_id IS NULL")
+    assert_rows(unplaced.select("der_id", "effective_from"), [("late", FEBRUARY)])
