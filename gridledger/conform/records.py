@@ -15,7 +15,7 @@ from gridledger.functions.periods import first_stamp_after, instant, load_number
 from gridledger.functions.records import business_key, listed_keys, row_of
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.operators.latest import latest_per_key, latest_per_period
-from gridledger.operators.rollup import Measures, roll_up, roll_up_changes
+from gridledger.operators.rollup import Measures, roll_up, roll_up_changes, roll_up_periods
 from gridledger.runtime.session import built_once
 from gridledger.sources.feeds import AUDIT_COLUMNS, Feed, RawRows
 
@@ -36,6 +36,26 @@ def latest_rows(feed: Feed, rows: DataFrame, wanted: Iterable[str] | None = None
     return latest_per_key(identified(feed, rows).select(*feed.key, *order), feed.key, order)
 
 
+def latest_by_load(
+    feed: Feed,
+    rows: DataFrame,
+    stamps: Sequence[datetime],
+    wanted: Iterable[str] | None = None,
+    keep_repeats: bool = True,
+) -> DataFrame:
+    """``latest_rows`` among those that each load is the first to see, with its stamp as ``effective_from``.
+
+    Without ``keep_repeats``, a row may be left out if the load before brought the same text.
+    """
+    order, time = feed.precedence(wanted), F.col("_ingested_at")
+    text = row_of(*(name for name in order if name in feed.values)).alias("text")
+    rows = identified(feed, rows).select(*feed.key, text, *(name for name in order if name in AUDIT_COLUMNS))
+    load_no, changes_in = load_number(time, stamps), None if keep_repeats else "text"
+    latest = latest_per_period(rows, feed.key, ["_ingested_at", "text"], load_no, len(stamps), changes_in)
+    latest = latest.select("*", "text.*")
+    return latest.select(*feed.key, *order, first_stamp_after(time, stamps).alias("effective_from"))
+
+
 def raw_columns(entity: Entity, feed: Feed) -> set[str]:
     """The raw columns from which a feed's records of the entity are made."""
     return {column for source in entity.sources_in(feed).values() for column in source.columns}
@@ -89,24 +109,22 @@ def conform_at(
 
     All loads are worked out in one pass over the rows, instead of one pass per load over everything before it. A
     record may be left out where the load brings no row for it or, without ``keep_repeats``, the same text again.
+    Of the ``settled`` feeds, which deliver segments, ``raw`` holds the rows that ``LatestSegments.merge`` gives.
     """
     if len(stamps) == 1:
         return conform(entity, raw, crosswalk, settled).withColumn("effective_from", instant(stamps[0]))
-    load_no = load_number(F.col("_ingested_at"), stamps)
-    stamp = first_stamp_after(F.col("_ingested_at"), stamps).alias("effective_from")
 
     def observed(feed: Feed) -> DataFrame:
-        order = feed.precedence(raw_columns(entity, feed))
-        text = row_of(*(name for name in order if name in feed.values)).alias("text")
-        rows = identified(feed, raw[feed]).select(*feed.key, text, *(name for name in order if name in AUDIT_COLUMNS))
+        measures = measures_of(entity, feed)
+        if feed in settled:
+            segments = typed(entity, feed, raw[feed], keep=["effective_from", "effective_to"])
+            return roll_up_periods(segments.withColumn("is_change", F.lit(True)), entity.identity, measures)
         # A segment that is only sent again still lends its lineage to a version that another segment opens.
-        changes_in = None if keep_repeats or (feed.section and entity.has_lineage) else "text"
-        latest = latest_per_period(rows, feed.key, ["_ingested_at", "text"], load_no, len(stamps), changes_in)
-        latest = latest.select("*", "text.*")
+        needs_repeats = keep_repeats or bool(feed.section and entity.has_lineage)
+        latest = latest_by_load(feed, raw[feed], stamps, raw_columns(entity, feed), needs_repeats)
         if not feed.section:
-            return typed(entity, feed, latest, keep=[stamp])
-        segments = typed(entity, feed, latest, keep=[stamp, feed.section])
-        measures = measures_of(entity, feed)
+            return typed(entity, feed, latest, keep=["effective_from"])
+        segments = typed(entity, feed, latest, keep=["effective_from", feed.section])
         watched = [name for name in entity.tracked if name in measures]
         return roll_up_changes(segments, entity.identity, [feed.section], measures, watched)
 

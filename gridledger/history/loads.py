@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from gridledger.history.reports import drop_effect, version_counts
 from gridledger.history.segments import LatestSegments
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import by_key_hash, set_aside
-from gridledger.runtime.concurrency import run_each, run_together
+from gridledger.runtime.concurrency import run_each
 from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed, RawRows
 from gridledger.tables.raw import Bookmark
@@ -151,7 +150,7 @@ def _equals_replay(env: Environment, entity: Entity) -> bool:
 
 
 def _merge(env: Environment, entity: Entity, stamps: list[datetime], circuits: DataFrame | None, anew: bool) -> None:
-    history, raw, segments = env.history(entity), {}, []
+    history, raw = env.history(entity), {}
     bookmarks = dict.fromkeys(entity.feeds) if anew else _bookmarks(env, entity)
     notes = {"bookmarks": {}, "rules": _rules(env, entity), "withdrawals": env.withdrawals()}
     notes["replay_of"] = entity.schema.names if anew or _equals_replay(env, entity) else None
@@ -160,16 +159,13 @@ def _merge(env: Environment, entity: Entity, stamps: list[datetime], circuits: D
         notes["bookmarks"][feed.name] = reached.to_note()
         if env.raw(feed).has_rows_since(bookmark, before=stamps[-1]):
             raw[feed] = env.not_withdrawn(arrived)
-            if feed.section and len(stamps) == 1:
+            if feed.section:
                 raw[feed] = LatestSegments(env, feed, stamps).merge(of_circuits_in=raw[feed] if bookmark else None)
-            elif feed.section:
-                segments.append(LatestSegments(env, feed, stamps))
-                raw[feed] = segments[-1].rows(of_circuits_in=raw[feed] if bookmark else None)
 
     if not raw:
         history.pass_over(history.pending(stamps), **notes)
         return
-    settled = [feed for feed in raw if feed.section and len(stamps) == 1]
+    settled = [feed for feed in raw if feed.section]
     observed = conform_at(entity, raw, stamps, env.crosswalk.read() if entity.is_der else None, settled=settled)
     current = None if anew else history.current()
     if entity.is_der and not anew:
@@ -178,9 +174,9 @@ def _merge(env: Environment, entity: Entity, stamps: list[datetime], circuits: D
     if entity.is_der:
         if circuits is None:
             circuits = circuits_in_history(env.history(CIRCUIT).valid_after(stamps[0]))
-        opened = flag_version_links(opened, circuits)
-    store_versions = partial(_store, env, entity, opened, stamps, anew, notes)
-    run_together(env.spark, store_versions, *(each.store for each in segments))
+        # Stored, the circuits have a known size, so Spark can broadcast them instead of shuffling a whole history.
+        opened = flag_version_links(opened, materialize(circuits) if anew else circuits)
+    _store(env, entity, opened, stamps, anew, notes)
 
 
 def _store(

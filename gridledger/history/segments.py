@@ -5,15 +5,18 @@ A segment that is not sent again still counts towards its circuit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gridledger.conform.records import latest_rows
+from gridledger.conform.records import identified
 from gridledger.environment import Environment
+from gridledger.functions.periods import first_stamp_after
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import restrict, set_aside
+from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed
 from gridledger.tables.raw import Bookmark
 
@@ -28,34 +31,61 @@ class LatestSegments:
         # If a later load failed after storing its segments, they would hide rows that these loads must see.
         self._is_ahead = bool(self._bookmark) and self._bookmark.before > stamps[0]
         arrived, self._reached = env.raw(feed).read_since(None if self._is_ahead else self._bookmark, stamps[-1])
-        self._arrived = env.not_withdrawn(arrived)
+        self._arrived, self._stamps = env.not_withdrawn(arrived), stamps
+        self._is_behind = not self._is_ahead and self._reached != self._bookmark
 
     def merge(self, of_circuits_in: DataFrame | None = None) -> DataFrame:
-        """Store the new rows, and return each segment's latest, for all circuits or those of some raw rows."""
+        """Store the new rows, and return each segment's latest, for all circuits or at least those of some raw rows.
+
+        Over several loads a segment has a row for each that delivered it, with the period in which it counts. One
+        shuffle serves both the stored table and the result.
+        """
+        is_partial = of_circuits_in is not None and self._bookmark and not self._is_ahead
+        circuits = of_circuits_in.select(self._feed.id) if is_partial else None
+        rows = self._after_one_load(circuits) if len(self._stamps) == 1 else self._after_each_load(circuits)
+        return rows if circuits is None else restrict(rows, circuits)
+
+    def _after_one_load(self, circuits: DataFrame | None) -> DataFrame:
+        table, feed, rows = self._table, self._feed, self._arrived
         if self._is_ahead:
-            return latest_rows(self._feed, self._arrived)
-        self.store()
-        if of_circuits_in is None:
-            return self._table.read()
-        circuits = of_circuits_in.select(self._feed.id)
-        return restrict(self._table.read_buckets(self._table.buckets_of(circuits)), circuits)
-
-    def rows(self, of_circuits_in: DataFrame | None = None) -> DataFrame:
-        """Raw rows that include each segment's latest at each load, for all circuits or those of some raw rows."""
-        if self._is_ahead or not self._bookmark:
-            return self._arrived
-        if of_circuits_in is None:
-            return union_all([self._table.read(), self._arrived])
-        circuits = of_circuits_in.select(self._feed.id)
-        stored = self._table.read_buckets(self._table.buckets_of(circuits))
-        return restrict(union_all([stored, self._arrived]), circuits)
-
-    def store(self) -> None:
-        """Rewrite the buckets of the circuits that have new rows."""
-        if not self._is_ahead and self._reached != self._bookmark:
-            rows, untouched, buckets = self._arrived, None, self._table.buckets_of(self._arrived)
+            return _latest(self._with_periods(rows))
+        if self._is_behind:
+            buckets, untouched = table.buckets_of(rows), None
             if buckets:
-                contested, untouched = set_aside(self._table.read_buckets(buckets), rows.select(*self._feed.key))
+                contested, untouched = set_aside(table.read_buckets(buckets), rows.select(*feed.key))
                 rows = union_all([contested, rows])
-            latest = latest_rows(self._feed, rows)
-            self._table.write_buckets(latest, buckets, untouched, bookmark=self._reached.to_note())
+            latest = _latest(self._with_periods(rows))
+            self._store(latest if untouched is None else latest.unionByName(untouched), buckets)
+        return table.read() if circuits is None else table.read_buckets(table.buckets_of(circuits))
+
+    def _after_each_load(self, circuits: DataFrame | None) -> DataFrame:
+        table, feed, rows, buckets = self._table, self._feed, self._arrived, ()
+        if self._bookmark and not self._is_ahead:
+            if circuits is None:
+                buckets = range(table.note("buckets"))
+            else:
+                buckets = table.buckets_of(circuits.union(rows.select(feed.id)))
+            rows = union_all([table.read_buckets(buckets), rows])
+        periods = materialize(self._with_periods(rows))
+        if self._is_behind:
+            self._store(_latest(periods), buckets)
+        return periods
+
+    def _with_periods(self, rows: DataFrame) -> DataFrame:
+        """Each segment's latest row of each load, which counts from that load until the next that delivers it."""
+        feed, start, end = self._feed, F.col("effective_from"), F.col("effective_to")
+        dealt = self._table.dealt_to_tasks(identified(feed, rows).select(*feed.key, *feed.precedence()), feed.key)
+        in_order = Window.partitionBy(*feed.key, "task").orderBy(*feed.precedence())
+        return (
+            dealt.withColumn("effective_from", first_stamp_after(F.col("_ingested_at"), self._stamps))
+            .withColumn("effective_to", F.lead(start).over(in_order))
+            .where(~end.eqNullSafe(start))
+            .drop("task")
+        )
+
+    def _store(self, latest: DataFrame, buckets: Collection[int]) -> None:
+        self._table.write_buckets(latest, buckets, rebalance=False, bookmark=self._reached.to_note())
+
+
+def _latest(periods: DataFrame) -> DataFrame:
+    return periods.where(F.col("effective_to").isNull()).drop("effective_from", "effective_to")

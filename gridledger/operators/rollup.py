@@ -54,7 +54,11 @@ def roll_up_changes(
     """
     in_order, values = in_time_order([*parent, *child]), row_of(*child, *watched)
     until, is_change = F.lead("effective_from").over(in_order), ~F.lag(values).over(in_order).eqNullSafe(values)
-    counting = observations.withColumns({"effective_to": until, "is_change": is_change})
+    return roll_up_periods(observations.withColumns({"effective_to": until, "is_change": is_change}), parent, measures)
+
+
+def roll_up_periods(counting: DataFrame, parent: Sequence[str], measures: Measures) -> DataFrame:
+    """``roll_up`` of children that count for a period, as of each start of a period that is marked ``is_change``."""
     periods = _by_period(counting, parent, {**measures, "is_change": GREATEST})
     moments = F.collect_set(F.when(F.col("is_change"), F.col("effective_from"))).over(Window.partitionBy(*parent))
     repeated = periods.withColumn("moments", moments).withColumn("load_ts", F.explode("moments"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from itertools import accumulate
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from gridledger.tables.table import Audit, Part, Table
 
 # How many buckets new tables get. By default there is one for each core of the cluster.
 BUCKETS_SETTING = "spark.gridledger.buckets"
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 class BucketedTable(Table):
@@ -37,20 +40,32 @@ class BucketedTable(Table):
         """All rows of the buckets to which the most recent write added any."""
         return self.read_buckets(set(self.note("written", [])))
 
+    def dealt_to_tasks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle rows so that each ``task`` has whole keys of one bucket, and can write them without another shuffle.
+
+        A bucket gets tasks in proportion to its rows, so a hot value is spread. One count per bucket is fetched.
+        """
+        count = self._bucket_count()
+        bucket = self._bucket(count).cast("int")
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        share = min(MAX_ROWS_PER_TASK, 1 + sum(sizes.values()) // self.spark.sparkContext.defaultParallelism)
+        tasks = [ceil(sizes.get(number, 0) / max(share, MIN_ROWS_PER_TASK)) for number in range(count)]
+        first_task = F.lit([0, *accumulate(tasks)])[bucket]
+        task = first_task + F.pmod(F.hash(*keys), F.lit(tasks)[bucket])
+        return rows.withColumn("task", task).repartitionById(max(1, sum(tasks)), "task")
+
     def write_buckets(
-        self, rows: DataFrame, replaced: Collection[int] = (), carried: DataFrame | None = None, **notes: Any
+        self, rows: DataFrame, replaced: Collection[int] = (), rebalance: bool = True, **notes: Any
     ) -> None:
         """Add ``rows`` to their buckets, in place of all that the ``replaced`` ones held.
 
-        Rebalancing gives a bucket one file, unless a hot value makes it too large for one task. Rows that are
-        ``carried`` over from the replaced buckets are read bucket by bucket, so they are written without a shuffle.
+        Rebalancing gives a bucket one file, unless a hot value makes it too large for one task. Rows that come
+        bucket by bucket, from stored buckets or from ``dealt_to_tasks``, need no ``rebalance``.
         """
-        base = self._snapshot_or_blank()
-        default = self.spark.sparkContext.defaultParallelism
-        count = base.notes.get("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
-        dealt = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
-        if carried is not None:
-            dealt = dealt.unionByName(carried.withColumn("bucket", self._bucket(count)))
+        base, count = self._snapshot_or_blank(), self._bucket_count()
+        dealt = rows.withColumn("bucket", self._bucket(count))
+        if rebalance:
+            dealt = dealt.hint("rebalance", "bucket")
         folders = {int(bucket): folder for bucket, folder in self._write_partitions(dealt, "bucket").items()}
         parts = [part for part in base.parts if part.labels["bucket"] not in replaced]
         parts += [Part(folder, {"bucket": bucket}) for bucket, folder in folders.items()]
@@ -66,5 +81,9 @@ class BucketedTable(Table):
             rows = kept.unionByName(rows)
         self.write_buckets(rows, buckets, **notes)
 
+    def _bucket_count(self) -> int:
+        default = self.spark.sparkContext.defaultParallelism
+        return self.note("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
+
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.by), F.lit(count))

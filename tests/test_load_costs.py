@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.conform.entities import CIRCUIT, INSTALLED_DER
 from gridledger.history import loads
@@ -15,6 +16,7 @@ from gridledger.operators import lookup
 from gridledger.plans.retraction import withdraw_files
 from gridledger.serving.past import publish_der_changes
 from gridledger.sources.feeds import U1_CIRCUITS, U2_CIRCUITS, U2_INSTALLED
+from gridledger.tables import bucketed
 from tests.support import add_raw, assert_rows, at, executed_plan, frame
 
 FEBRUARY, MARCH, APRIL = (at(f"2025-0{month}-01") for month in range(2, 5))
@@ -103,3 +105,32 @@ def test_a_withdrawal_puts_late_rows_of_other_der_into_their_own_load(spark, env
     withdraw_files(env, frame(spark, "path string", [("u2_installed_der_2025-01-06.csv",)]))
     unplaced = env.history(INSTALLED_DER).read().where("circuit_id IS NULL")
     assert_rows(unplaced.select("der_id", "effective_from"), [("late", FEBRUARY)])
+
+
+def test_several_loads_shuffle_each_segment_row_once(spark, env):
+    rows = [row for month in "123" for row in segments(f"2025-0{month}-05")]
+    add_raw(env, U1_CIRCUITS, *rows[:KEYS])
+    add_raw(env, U1_CIRCUITS, *rows[KEYS:-KEYS], ("2025-02-06", "c1", "1", "9"))
+    add_raw(env, U1_CIRCUITS, *rows[-KEYS:])
+    with shuffled(spark) as cost:
+        run_loads(env, [FEBRUARY, MARCH, APRIL], [CIRCUIT])
+    assert 0 < cost["rows"] < len(rows) + KEYS / 10
+    versions = env.history(CIRCUIT).read().where("circuit_id = 'c1'").select("voltage_kv", "effective_from")
+    assert_rows(versions, [(4.0, FEBRUARY), (9.0, MARCH), (4.0, APRIL)])
+
+
+def test_catching_up_on_several_loads_builds_on_the_stored_segments(env):
+    add_raw(env, U1_CIRCUITS, *((f"2025-0{month}-05", "c", month) for month in "1234"))
+    add_raw(env, U1_CIRCUITS, ("2025-01-05", "idle", "1"), ("2025-04-05", "idle", "2"))
+    for stamps in ([FEBRUARY], [MARCH, APRIL], [at("2025-05-01")]):
+        run_loads(env, stamps, [CIRCUIT])
+    expected = [("c", 1), ("c", 2), ("c", 3), ("c", 4), ("idle", 1), ("idle", 2)]
+    assert_rows(env.history(CIRCUIT).read().select("circuit_id", "segment_count"), expected)
+
+
+def test_a_hot_value_is_dealt_to_several_tasks_that_hold_whole_keys(spark, env, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_ROWS_PER_TASK", 10_000)
+    rows = spark.range(40_000).select(F.lit("hot").alias("circuit"), (F.col("id") % KEYS).alias("section"))
+    dealt = env.bucketed_table("state/segments", ["circuit"]).dealt_to_tasks(rows, rows.columns)
+    places = dealt.select("section", F.spark_partition_id()).distinct().collect()
+    assert len(places) == KEYS and len({task for _, task in places}) == 4
