@@ -99,7 +99,9 @@ class HistoryTable(Table):
         """Rewrite all versions as they are, so that the ranges of files from different loads no longer overlap."""
         base = self.snapshot()
         if base.parts:
-            self._store(base, self.scan(base), (), self.loads(), F.col("row_hash"), files)
+            # Digests do not compress in a shuffle, where their bytes take half the room of their hex digits.
+            versions = self.scan(base).withColumn("row_hash", F.unhex("row_hash").cast("string"))
+            self._store(base, versions, (), self.loads(), F.lower(F.hex("row_hash")), files)
 
     def _store(
         self,

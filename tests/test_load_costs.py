@@ -16,7 +16,7 @@ from gridledger.history import loads
 from gridledger.history.loads import run_loads
 from gridledger.history.reports import restatement
 from gridledger.operators import lookup
-from gridledger.operators.frames import fit_schema
+from gridledger.operators.frames import clustered, fit_schema
 from gridledger.operators.latest import latest_per_key
 from gridledger.plans.retraction import withdraw_files
 from gridledger.serving.past import publish_der_changes
@@ -165,3 +165,15 @@ def test_the_latest_rows_are_found_with_fewer_bytes_than_their_columns_take(spar
     with shuffled(spark) as cost:
         assert_rows(latest_rows(U2_PLANNED, requests), expected)
     assert 0 < cost["bytes"] < 0.75 * by_column["bytes"]
+
+
+def test_reclustering_shuffles_digests_as_bytes_and_stores_them_unchanged(spark, env):
+    add_raw(env, U2_INSTALLED, *(("2025-01-05", f"d{number}", "c", None, str(number)) for number in range(KEYS)))
+    run_loads(env, [FEBRUARY])
+    history = env.history(INSTALLED_DER)
+    with shuffled(spark) as in_hex:
+        before = clustered(history.read(), INSTALLED_DER.layout, 2).toArrow()
+    with shuffled(spark) as cost:
+        history.recluster(files=2)
+    assert 0 < cost["bytes"] < in_hex["bytes"] - 20 * KEYS
+    assert_rows(history.read(), before)
