@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.periods import instant
 from gridledger.operators.frames import clustered, file_path_of, fit_schema, union_all
-from gridledger.operators.lookup import by_key_hash
+from gridledger.operators.lookup import by_key_hash, set_aside
 from gridledger.operators.versions import ends_after
 from gridledger.runtime.files import Folder
 from gridledger.runtime.session import sibling_session
@@ -78,16 +78,22 @@ class HistoryTable(Table):
     def advance(self, opened: DataFrame, key: str, loads: Sequence[datetime], row_hash: Column, **notes: Any) -> None:
         """Add the versions that ``loads`` opened. A key's earliest one closes its current version.
 
-        Only the files that hold such a version are rewritten. One name per file is fetched to know which.
+        Only the files that hold such a version are rewritten. One name per file is fetched to know which. If few
+        keys change, the other versions in those files are just copied.
         """
-        base, current = self.snapshot(), self.current()
-        holders = current.select(key, file_path_of(current)).join(opened, key, "left_semi")
+        base, current, keys = self.snapshot(), self.current(), opened.select(key)
+        holders, others = set_aside(current.select(key, file_path_of(current)), keys)
+        if others is None:
+            holders = holders.join(keys, key, "left_semi")
         names = {_name(path) for (path,) in holders.select("file_path").distinct().collect()}
         outdated = [part for part in base.parts if _name(part.folder) in names]
         ends = opened.groupBy(key).agg(F.min("effective_from").alias("effective_to"))
-        rewritten = self.scan(base, outdated).drop("effective_to").join(ends, key, "left")
+        kept, rewritten = [part for part in base.parts if _name(part.folder) not in names], self.scan(base, outdated)
+        if outdated and others is not None:
+            kept += self._files_in(self._copy_without(keys, base, outdated, OPEN))
+            rewritten = by_key_hash(rewritten, keys, "left_semi")
+        rewritten = rewritten.drop("effective_to").join(ends, key, "left")
         versions = union_all([rewritten.withColumn("is_current", F.col("effective_to").isNull()), opened])
-        kept = [part for part in base.parts if _name(part.folder) not in names]
         self._store(base, versions, kept, [*self.loads(), *loads], row_hash, **notes)
 
     def replace_current(self, versions: DataFrame, loads: Sequence[datetime], row_hash: Column) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from gridledger.plans.retraction import withdraw_files
 from gridledger.serving.past import publish_der_changes
 from gridledger.sources.feeds import U1_CIRCUITS, U2_CIRCUITS, U2_INSTALLED, U2_PLANNED
 from gridledger.tables import bucketed
-from tests.support import add_raw, assert_rows, at, executed_plan, frame
+from tests.support import add_raw, assert_rows, at, executed_plan, frame, settings
 
 FEBRUARY, MARCH, APRIL = (at(f"2025-0{month}-01") for month in range(2, 5))
 KEYS = 2000
@@ -177,3 +178,22 @@ def test_reclustering_shuffles_digests_as_bytes_and_stores_them_unchanged(spark,
         history.recluster(files=2)
     assert 0 < cost["bytes"] < in_hex["bytes"] - 20 * KEYS
     assert_rows(history.read(), before)
+
+
+def test_merging_few_changes_shuffles_no_other_version_and_keeps_the_ranges_of_files(spark, env):
+    moved = {f"d{number}" for number in range(0, 50, 2)}
+    add_raw(env, U2_INSTALLED, *installed("2025-01-05"), *(("2025-02-05", der_id, "moved") for der_id in moved))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_loads(env, [FEBRUARY])
+    history = env.history(INSTALLED_DER)
+
+    def unmoved_by_file() -> set[tuple]:
+        held = (pq.read_table(file)["der_id"].to_pylist() for file in history.current().inputFiles())
+        return {tuple(der_id for der_id in ids if der_id not in moved) for ids in held} - {()}
+
+    before = unmoved_by_file()
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), shuffled(spark) as cost:
+        run_loads(env, [MARCH])
+    assert 0 < cost["rows"] < KEYS / 4
+    assert unmoved_by_file() == before
+    assert (history.current().count(), history.read().count()) == (KEYS, KEYS + len(moved))
