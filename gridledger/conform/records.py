@@ -13,7 +13,7 @@ from gridledger.conform.entities import DER_ENTITIES, EFFECTIVE_FROM, Entity
 from gridledger.conform.mappings import Source
 from gridledger.functions.packed_text import packed, unpack
 from gridledger.functions.periods import first_stamp_after, instant, load_number
-from gridledger.functions.records import business_key, listed_keys, row_of
+from gridledger.functions.records import business_key, listed_keys
 from gridledger.operators.frames import fit_schema, union_all
 from gridledger.operators.latest import latest_per_key, latest_per_period
 from gridledger.operators.rollup import Measures, roll_up, roll_up_changes, roll_up_periods
@@ -50,11 +50,11 @@ def latest_by_load(
     Without ``keep_repeats``, a row may be left out if the load before brought the same text.
     """
     order, time = feed.precedence(wanted), F.col("_ingested_at")
-    text = row_of(*(name for name in order if name in feed.values)).alias("text")
-    rows = identified(feed, rows).select(*feed.key, text, *(name for name in order if name in AUDIT_COLUMNS))
+    values, audit = ([name for name in order[1:] if name in group] for group in (feed.values, AUDIT_COLUMNS))
+    rows = identified(feed, rows).select(*feed.key, time, packed(*values).alias("text"), packed(*audit).alias("audit"))
     load_no, changes_in = load_number(time, stamps), None if keep_repeats else "text"
     latest = latest_per_period(rows, feed.key, ["_ingested_at", "text"], load_no, len(stamps), changes_in)
-    latest = latest.select("*", "text.*")
+    latest = unpack(latest, text=values, audit=audit)
     return latest.select(*feed.key, *order, first_stamp_after(time, stamps).alias("effective_from"))
 
 

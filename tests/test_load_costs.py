@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger.conform.entities import CIRCUIT, INSTALLED_DER
-from gridledger.conform.records import latest_rows
+from gridledger.conform.entities import CIRCUIT, INSTALLED_DER, PLANNED_DER
+from gridledger.conform.records import conform_at, latest_rows
 from gridledger.functions.packed_text import packed, unpack
 from gridledger.history import loads
 from gridledger.history.loads import run_loads
@@ -197,3 +197,12 @@ def test_merging_few_changes_shuffles_no_other_version_and_keeps_the_ranges_of_f
     assert 0 < cost["rows"] < KEYS / 4
     assert unmoved_by_file() == before
     assert (history.current().count(), history.read().count()) == (KEYS, KEYS + len(moved))
+
+
+def test_several_loads_are_conformed_with_fewer_bytes_than_the_raw_columns_take(spark, requests):
+    with shuffled(spark) as by_column:
+        latest_per_key(requests, U2_PLANNED.key, U2_PLANNED.precedence()).toArrow()
+    with shuffled(spark) as cost:
+        records = conform_at(PLANNED_DER, {U2_PLANNED: requests}, [FEBRUARY, MARCH]).toArrow()
+    assert 0 < cost["bytes"] < 0.75 * by_column["bytes"]
+    assert_rows(records, conform_at(PLANNED_DER, {U2_PLANNED: requests}, [FEBRUARY]))
