@@ -25,6 +25,7 @@ from gridledger.history.segments import LatestSegments
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import by_key_hash, set_aside
 from gridledger.runtime.concurrency import run_each
+from gridledger.runtime.files import PARQUET_CODEC
 from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed, RawRows
 from gridledger.tables.raw import Bookmark
@@ -183,7 +184,7 @@ def _store(
     env: Environment, entity: Entity, opened: DataFrame, stamps: list[datetime], anew: bool, notes: dict[str, Any]
 ) -> None:
     # Stored once, because finding the files to rewrite and sampling their ranges would each repeat the merge.
-    history, opened = env.history(entity), materialize(opened)
+    history, opened = env.history(entity), materialize(opened, PARQUET_CODEC)
     if anew:
         history.restate(opened, stamps, entity.row_hash(), **notes)
     elif opened.isEmpty():

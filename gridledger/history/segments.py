@@ -16,6 +16,7 @@ from gridledger.environment import Environment
 from gridledger.functions.periods import first_stamp_after
 from gridledger.operators.frames import union_all
 from gridledger.operators.lookup import restrict, set_aside
+from gridledger.runtime.files import PARQUET_CODEC
 from gridledger.runtime.scratch import materialize
 from gridledger.sources.feeds import Feed
 from gridledger.tables.raw import Bookmark
@@ -66,7 +67,7 @@ class LatestSegments:
             else:
                 buckets = table.buckets_of(circuits.union(rows.select(feed.id)))
             rows = union_all([table.read_buckets(buckets), rows])
-        periods = materialize(self._with_periods(rows))
+        periods = materialize(self._with_periods(rows), PARQUET_CODEC)
         if self._is_behind:
             self._store(_latest(periods), buckets)
         return periods

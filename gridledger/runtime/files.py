@@ -8,6 +8,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Snappy, the default, leaves digits and hex digests almost as large as they are.
+PARQUET_CODEC = "zstd"
+
 
 class Folder:
     """A folder addressed through Hadoop's ``FileSystem``, so local, HDFS and object-store paths all work."""

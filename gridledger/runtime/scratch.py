@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared).create_temporary(f"gridledger-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts lineage in a way that survives the loss of any executor, and gives the optimizer the real size
@@ -32,5 +32,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

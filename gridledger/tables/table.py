@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridledger.operators.frames import fit_schema, no_rows
-from gridledger.runtime.files import Folder
+from gridledger.runtime.files import PARQUET_CODEC, Folder
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None, subfolder: str | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}" + (f"/{subfolder}" if subfolder else "")
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by, compression=PARQUET_CODEC)
         return folder
 
     def _write_partitions(self, rows: DataFrame, column: str) -> dict[str, str]:

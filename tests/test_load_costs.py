@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -206,3 +207,9 @@ def test_several_loads_are_conformed_with_fewer_bytes_than_the_raw_columns_take(
         records = conform_at(PLANNED_DER, {U2_PLANNED: requests}, [FEBRUARY, MARCH]).toArrow()
     assert 0 < cost["bytes"] < 0.75 * by_column["bytes"]
     assert_rows(records, conform_at(PLANNED_DER, {U2_PLANNED: requests}, [FEBRUARY]))
+
+
+def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, env):
+    table = env.table("state/digests")
+    table.rebuild(spark.range(KEYS, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("digest")))
+    assert 0 < sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 40 * KEYS
