@@ -19,6 +19,7 @@ from gridledger.sources.feeds import DATE, NUMBER, TEXT, Feed, RawRows, by_feed
 
 KEY = ["record_id", "section_id"]
 FILE = ["feed", "source_file", "ingested_at"]
+ROWS_PER_TASK = 500_000
 
 
 def keyed_rows(feed: Feed, rows: DataFrame, *keep: Column | str) -> DataFrame:
@@ -33,13 +34,19 @@ def keyed_rows(feed: Feed, rows: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def file_ledger(raw: RawRows) -> DataFrame:
-    """Each ingested file's rows, distinct keys and rescued rows, and the size its raw table had grown to."""
+def file_ledger(raw: RawRows, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each ingested file's rows, distinct keys and rescued rows, and the size its raw table had grown to.
+
+    Keys compress so well that a task sized by bytes would hold millions in memory. They are dealt out by their number
+    instead, and not collapsed beforehand, as a file repeats few of them.
+    """
     rows = union_all(keyed_rows(feed, raw[feed], "_batch_id", "_rescued_data") for feed in raw)
     # Text in an aggregate makes Spark sort its input, so the batch id is a grouping key until few rows are left.
     counts = (F.count("*").alias("rows"), F.count("_rescued_data").alias("rescued"))
     batches = rows.groupBy(*FILE, "_batch_id").agg(*counts)
-    keys = rows.where(F.col("record_id").isNotNull()).select(*FILE, *KEY).distinct().groupBy(*FILE).count()
+    keys = rows.where(F.col("record_id").isNotNull()).select(*FILE, *KEY)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() // rows_per_task)
+    keys = keys.repartition(tasks, *FILE, *KEY).distinct().groupBy(*FILE).count()
     files = (
         union_all([batches, keys])
         .groupBy(*FILE)

@@ -1,5 +1,6 @@
 """How much the loads shuffle and write. All rows are made up for the tests."""
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from gridledger.operators import lookup
 from gridledger.operators.frames import clustered, fit_schema
 from gridledger.operators.latest import latest_per_key
 from gridledger.plans.retraction import withdraw_files
+from gridledger.quality import raw_checks
 from gridledger.serving.past import publish_der_changes
 from gridledger.sources.feeds import U1_CIRCUITS, U2_CIRCUITS, U2_INSTALLED, U2_PLANNED
 from gridledger.tables import bucketed
@@ -213,3 +215,12 @@ def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, env):
     table = env.table("state/digests")
     table.rebuild(spark.range(KEYS, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("digest")))
     assert 0 < sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 40 * KEYS
+
+
+def test_the_ledger_deals_keys_out_by_their_number_before_holding_any(requests, monkeypatch):
+    counted, total = [], raw_checks.running_total
+    monkeypatch.setattr(raw_checks, "running_total", lambda *given: counted.append(given[0]) or total(*given))
+    ledger = raw_checks.file_ledger({U2_PLANNED: requests.union(requests)}, rows_per_task=KEYS // 10)
+    assert_rows(ledger.select("row_count", "key_count"), [(20 * KEYS, 10 * KEYS)])
+    dealt = re.search(r"Exchange hashpartitioning\(.*record_id.*, (\d+)\).*\n(.*)", executed_plan(counted[0]))
+    assert int(dealt[1]) > 200 and "Aggregate" not in dealt[2]
